@@ -31,8 +31,13 @@ def clean_with_workings(rows: DataFrame, spec: SeriesSpec, grid: Grid | None = N
     a task, as with years of readings a second apart, each step splits the entity instead.
     """
     grid = grid or measure_grid(rows, spec)
-    split = grid.outgrows_task(rows.sparkSession)
-    slots = assign_period(restore_gaps(rows, spec, grid), spec)
+    return clean_slots(restore_gaps(rows, spec, grid), spec, grid)
+
+
+def clean_slots(slots: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFrame:
+    """Flag, mask and impute rows that already fill the grid."""
+    split = grid.outgrows_task(slots.sparkSession)
+    slots = assign_period(slots, spec)
     if not split:
         slots = slots.sortWithinPartitions(*spec.entity, spec.period, spec.time)
     return impute(mask_outliers(slots, spec, split), spec, split)

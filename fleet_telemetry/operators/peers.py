@@ -70,3 +70,30 @@ def score_against_peers(
     lower, upper = sigma_bounds("peer_mean", "peer_stddev", threshold)
     bounded = attach_peer_baseline(rows, peers, value).withColumns({"lower_bound": lower, "upper_bound": upper})
     return add_scores(bounded, value, "peer_mean", "peer_stddev", threshold)
+
+
+def attach_leave_one_out_baseline(rows: DataFrame, peers: Sequence[str], value: str) -> DataFrame:
+    """Give each row the baseline of the other rows in its group. Values and group keys must not be null.
+
+    The row's own share is taken out of the group's totals, so no pairs are formed. Where one row makes up
+    nearly all of a group's spread, that subtraction would leave only rounding error. A group has at most one
+    such row, and for it the others are aggregated afresh.
+    """
+    others, gap = F.col("peer_count") - 1, F.col(value) - F.col("peer_mean")
+    squares = F.col("peer_stddev") ** 2 * others
+    own_squares = F.try_divide(gap**2 * F.col("peer_count"), others)
+    dominates = (others > 1) & (F.col("peer_stddev") > NOISE) & (own_squares > 0.99 * squares)
+    marked = attach_peer_baseline(rows, peers, value).withColumn("_dominates", dominates)
+
+    ordinary = F.when(~F.col("_dominates"), F.col(value))
+    afresh = marked.groupBy(*peers).agg(
+        F.bool_or("_dominates").alias("_needed"), F.avg(ordinary).alias("_mean"), F.stddev(ordinary).alias("_stddev")
+    )
+    mean = F.col("peer_mean") - F.try_divide(gap, others)
+    stddev = F.when(others > 1, F.sqrt(F.greatest(squares - own_squares, F.lit(0.0)) / (others - 1)))
+    baseline = {
+        "peer_count": others,
+        "peer_mean": F.when(F.col("_dominates"), F.col("_mean")).otherwise(mean),
+        "peer_stddev": F.when(F.col("_dominates"), F.col("_stddev")).otherwise(stddev),
+    }
+    return join_lookup(marked, afresh.where("_needed"), peers).withColumns(baseline).select(*rows.columns, *baseline)

@@ -41,8 +41,9 @@ def read_feeds(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_feeds(spark: SparkSession, path: str) -> DataFrame:
-    """``read_feeds`` as a stream of the files that appear under ``path``."""
-    return _typed(spark.readStream.schema(_TEXT_SCHEMA).options(**_FEED_OPTIONS).csv(path))
+    """``read_feeds`` as a stream of the files that appear under ``path``, with the ``fields`` also as text."""
+    text_rows = spark.readStream.schema(_TEXT_SCHEMA).options(**_FEED_OPTIONS).csv(path)
+    return _typed(text_rows, F.array(*FIELDS).alias("fields"))
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -80,9 +81,9 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).options(**_LOSSLESS_OPTIONS).csv(folder)
 
 
-def _typed(text_rows: DataFrame) -> DataFrame:
+def _typed(text_rows: DataFrame, *extra: Column) -> DataFrame:
     fields = [parse_field(name, data_type).alias(name) for name, data_type in FIELDS.items()]
-    return text_rows.select(*fields, _file_name().alias("source_file"))
+    return text_rows.select(*fields, _file_name().alias("source_file"), *extra)
 
 
 def _file_name() -> Column:

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 _run_folders: dict[tuple[str, str], str] = {}
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -18,9 +20,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later readers get column pruning and true sizes from the table, which a checkpoint would not give them.
     """
+    if rows in _materialized:
+        return rows
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
 
 
 def _shared_folder(spark: SparkSession) -> str:

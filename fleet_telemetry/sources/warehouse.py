@@ -111,6 +111,12 @@ class Warehouse:
             self.overwrite(table, combine(changes), partition_by)
         return touched
 
+    def append_batch(self, table: str, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
+        """Add a numbered batch exactly once: it has partitions of its own, which a repeat overwrites."""
+        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._create(table, numbered, partition_by, "batch_id")
+        self._insert(table, numbered, partition_by or "batch_id", overwrite=True)
+
     def dates(self, table: str) -> list[date]:
         """The dates that a date-partitioned table holds, from the catalog alone."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
@@ -141,11 +147,10 @@ class Warehouse:
         if self.has(table):
             self.spark.sql(f"DROP TABLE {self._name(table)}")
 
-    def _create(self, table: str, like: DataFrame, partition_by: str | None) -> None:
+    def _create(self, table: str, like: DataFrame, *partition_by: str | None) -> None:
         columns = ", ".join(f"{_identifier(name)} {data_type}" for name, data_type in like.dtypes)
-        layout = ""
-        if partition_by:
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_identifier(partition_by)})"
+        levels = ", ".join(_identifier(name) for name in partition_by if name)
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({levels})" if levels else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) USING parquet {layout}")
 
     def _insert(self, table: str, rows: DataFrame, partition_by: str | None, overwrite: bool) -> None:

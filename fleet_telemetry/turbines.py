@@ -3,14 +3,14 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.time import interval
 from fleet_telemetry.operators.cleaning import clean
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD, score_against_peers
 from fleet_telemetry.operators.summary import summarise
-from fleet_telemetry.sources.dataset import load_readings
+from fleet_telemetry.sources.dataset import load, load_readings
 from fleet_telemetry.spec import Measure, SeriesSpec
 
 DEFAULT_MULTIPLIER = 1.5
@@ -50,10 +50,16 @@ _SCORE_NAMES = {
 
 
 def spec_for(readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLIER) -> SeriesSpec:
-    """The turbine spec. Rows without an ``ingest_seq``, as from CSV files, compete by their values instead."""
+    """The turbine spec for the measures that ``readings`` has.
+
+    Rows without an ``ingest_seq``, as from CSV files, compete by their values instead.
+    """
     measures = (replace(SPEED, iqr_multiplier=iqr_multiplier), replace(POWER, iqr_multiplier=iqr_multiplier), DIRECTION)
-    precedence = READINGS.precedence if "ingest_seq" in readings.columns else ()
-    return replace(READINGS, measures=measures, precedence=precedence)
+    return replace(
+        READINGS,
+        measures=tuple(measure for measure in measures if measure.name in readings.columns),
+        precedence=READINGS.precedence if "ingest_seq" in readings.columns else (),
+    )
 
 
 def clean_turbines(readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLIER) -> DataFrame:
@@ -79,6 +85,11 @@ def score_readings(
     return score_fleet(summarise_days(clean_turbines(readings, iqr_multiplier)), threshold)
 
 
+def hourly_order() -> WindowSpec:
+    """A turbine's cleaned hours in time order. Cleaning leaves them so, which saves a shuffle and a sort."""
+    return Window.partitionBy("turbine_id").orderBy("event_date", "reading_time")
+
+
 def under_performing(scored: DataFrame) -> DataFrame:
     """The anomalous turbine-days that lie below the fleet."""
     return scored.where("is_anomaly AND z_score < 0")
@@ -94,6 +105,30 @@ def model_key() -> Column:
     return F.nullif(F.upper(F.trim("model_name")), F.lit("")).alias("model_key")
 
 
+def sites(register: DataFrame) -> DataFrame:
+    """The ``site_id`` of each turbine that has one."""
+    return register.select("turbine_id", "site_id").where("site_id IS NOT NULL")
+
+
+def valid_orders(work_orders: DataFrame) -> DataFrame:
+    """The work orders that name a turbine and span some time. A null ``ended_at`` means still open."""
+    return work_orders.where(
+        "turbine_id IS NOT NULL AND started_at IS NOT NULL AND (ended_at IS NULL OR ended_at > started_at)"
+    )
+
+
+def measured_hours(cleaned: DataFrame) -> DataFrame:
+    """The hours whose ``speed`` and ``power`` were both measured and believed, under those two short names."""
+    return cleaned.withColumns({"speed": F.col(SPEED.masked), "power": F.col(POWER.masked)}).where(
+        "speed IS NOT NULL AND power IS NOT NULL"
+    )
+
+
+def fault_labels(reviews: DataFrame) -> DataFrame:
+    """Each reviewed turbine-day's ``fault_label``: whether any complete review of it found a fault."""
+    return reviews.dropna().groupBy(*DAY_KEY).agg(F.bool_or("fault_found").alias("fault_label"))
+
+
 def load_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned hourly series of a data set."""
     return clean_turbines(load_readings(spark, data_dir))
@@ -102,3 +137,8 @@ def load_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored daily summary of a data set."""
     return score_readings(load_readings(spark, data_dir))
+
+
+def load_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset register of a data set: one row per turbine, with its site, model and position."""
+    return load(spark, data_dir, "turbines")
