@@ -1,20 +1,19 @@
 """What the wind offered and what the turbines made of it. An hour at one MW is one MWh."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from fleet_telemetry.functions.numeric import floor_div, total
+from fleet_telemetry.functions.numeric import total
+from fleet_telemetry.functions.sql import columns, double, named
 from fleet_telemetry.functions.time import period_start
 from fleet_telemetry.operators.quantiles import attach_quantiles, bounded_median
 from fleet_telemetry.turbines import (
     DAY_KEY,
-    DIRECTION,
+    MODEL_KEY,
     POWER,
-    SPEED,
+    believed_values,
     load_cleaned,
     load_register,
     measured_hours,
-    model_key,
     sites,
 )
 
@@ -22,50 +21,35 @@ BIN_WIDTH = 0.5
 SECTOR_DEGREES = 30
 
 
-def speed_bin(width: float = BIN_WIDTH) -> Column:
-    """The lower edge of the bin that holds a measured hour's speed."""
-    return (F.floor(F.col("speed") / width) * width).alias("bin_start")
-
-
 def roll_up_energy(cleaned: DataFrame, register: DataFrame) -> DataFrame:
     """Monthly measured and imputed energy per turbine, per site and for the fleet.
 
     Turbines without a site together form the scope ``unassigned``, so that sites add up to the fleet.
     """
-    months = cleaned.groupBy("turbine_id", period_start("event_date", "month").alias("month_start")).agg(
-        F.sum(POWER.masked).alias("measured"), F.sum(F.when(F.col(POWER.imputed), F.col(POWER.final))).alias("imputed")
-    )
-    scopes = F.stack(
-        F.lit(3),
-        *(F.lit("turbine"), "turbine_id"),
-        *(F.when(F.isnull("site_id"), "unassigned").otherwise("site"), F.coalesce("site_id", F.lit(0))),
-        *(F.lit("fleet"), F.lit(0).cast("bigint")),
-    )
+    scopes = """stack(3,
+        'turbine', turbine_id,
+        if(site_id IS NULL, 'unassigned', 'site'), coalesce(site_id, 0),
+        'fleet', 0L) AS (scope, scope_id)"""
     return (
-        months.join(sites(register), "turbine_id", "left")
-        .select("month_start", scopes.alias("scope", "scope_id"), "measured", "imputed")
+        cleaned.groupBy("turbine_id", *named(month_start=period_start("event_date", "month")))
+        .agg(*named(measured=f"sum({POWER.masked})", imputed=f"sum({POWER.final}) FILTER (WHERE {POWER.imputed})"))
+        .join(sites(register), "turbine_id", "left")
+        .selectExpr("month_start", scopes, "measured", "imputed")
         .groupBy("month_start", "scope", "scope_id")
-        .agg(
-            F.count("*").alias("turbine_count"),
-            total("measured").alias("measured_mwh"),
-            total("imputed").alias("imputed_mwh"),
-        )
+        .agg(*named(turbine_count="count(*)", measured_mwh=total("measured"), imputed_mwh=total("imputed")))
     )
 
 
 def bin_power(cleaned: DataFrame, bin_width: float = BIN_WIDTH) -> DataFrame:
     """Each turbine's measured power by wind speed bin. Nothing imputed counts."""
-    return (
-        measured_hours(cleaned)
-        .groupBy("turbine_id", speed_bin(bin_width))
-        .agg(
-            F.count("*").alias("hour_count"),
-            F.avg("speed").alias("avg_wind_speed"),
-            F.avg("power").alias("avg_power_mw"),
-            bounded_median("power").alias("median_power_mw"),
-            F.stddev_samp("power").alias("stddev_power_mw"),
-        )
+    figures = named(
+        hour_count="count(*)",
+        avg_wind_speed="avg(speed)",
+        avg_power_mw="avg(power)",
+        median_power_mw=bounded_median("power"),
+        stddev_power_mw="stddev_samp(power)",
     )
+    return _binned_hours(cleaned, bin_width).groupBy("turbine_id", "bin_start").agg(*figures)
 
 
 def estimate_losses(cleaned: DataFrame, register: DataFrame, bin_width: float = BIN_WIDTH) -> DataFrame:
@@ -73,47 +57,38 @@ def estimate_losses(cleaned: DataFrame, register: DataFrame, bin_width: float =
 
     A handful of models share all hours between them, so the medians are found without gathering any group.
     """
-    models = register.select("turbine_id", model_key()).where("model_key IS NOT NULL")
-    hours = measured_hours(cleaned).select(*DAY_KEY, speed_bin(bin_width), "power").join(models, "turbine_id")
-    return (
-        attach_quantiles(hours, ["model_key", "bin_start"], [(F.col("power"), {"expected": 0.5})], split=True)
-        .groupBy(*DAY_KEY, "model_key")
-        .agg(
-            F.count("*").alias("hour_count"),
-            F.sum("power").alias("actual_mwh"),
-            F.sum("expected").alias("expected_mwh"),
-            F.sum(F.greatest(F.col("expected") - F.col("power"), F.lit(0.0))).alias("lost_mwh"),
-        )
+    models = register.selectExpr("turbine_id", MODEL_KEY).where("model_key IS NOT NULL")
+    hours = _binned_hours(cleaned, bin_width).select(*DAY_KEY, "bin_start", "power").join(models, "turbine_id")
+    compared = attach_quantiles(hours, ["model_key", "bin_start"], {"power": {"expected": 0.5}}, split=True)
+    figures = named(
+        hour_count="count(*)",
+        actual_mwh="sum(power)",
+        expected_mwh="sum(expected)",
+        lost_mwh="sum(greatest(expected - power, 0))",
     )
+    return compared.groupBy(*DAY_KEY, "model_key").agg(*figures)
 
 
 def wind_by_sector(cleaned: DataFrame, register: DataFrame) -> DataFrame:
     """Per site and compass sector, named by its centre, the share of hours and their mean speed and power."""
-    centre = floor_div((F.col(DIRECTION.masked) + SECTOR_DEGREES // 2) % 360, SECTOR_DEGREES) * SECTOR_DEGREES
-    figures = F.struct(
-        F.count("*").alias("hours"),
-        F.avg(SPEED.masked).alias("avg_wind_speed"),
-        F.avg(POWER.masked).alias("avg_power_mw"),
+    centre = f"int((direction + {SECTOR_DEGREES // 2}) % 360 div {SECTOR_DEGREES}) * {SECTOR_DEGREES}"
+    figures = named(
+        hour_count="coalesce(sector.hours, 0)",
+        share="coalesce(sector.hours, 0) / site_hours",
+        avg_wind_speed="sector.speed",
+        avg_power_mw="sector.power",
     )
-    roses = (
-        cleaned.dropna(subset=[DIRECTION.masked, SPEED.masked])
+    return (
+        believed_values(cleaned)
+        .where("direction IS NOT NULL AND speed IS NOT NULL")
         .join(sites(register), "turbine_id")
-        .groupBy("site_id", centre.cast("int").alias("centre"))
-        .agg(figures.alias("figures"))
+        .groupBy("site_id", *named(centre=centre))
+        .agg(*named(sector="struct(count(*) AS hours, avg(speed) AS speed, avg(power) AS power)"))
         .groupBy("site_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("centre", "figures"))).alias("sectors"),
-            F.sum("figures.hours").alias("site_hours"),
-        )
-    )
-    sector = F.try_element_at("sectors", "sector_degrees")
-    hour_count = F.coalesce(sector["hours"], F.lit(0))
-    return roses.withColumn("sector_degrees", F.explode(F.lit(list(range(0, 360, SECTOR_DEGREES))))).select(
-        "site_id",
-        "sector_degrees",
-        hour_count.alias("hour_count"),
-        (hour_count / F.col("site_hours")).alias("share"),
-        *[sector[name].alias(name) for name in ("avg_wind_speed", "avg_power_mw")],
+        .agg(*named(rose="map_from_entries(collect_list(struct(centre, sector)))", site_hours="sum(sector.hours)"))
+        .withColumns(columns(sector_degrees=f"explode(sequence(0, 359, {SECTOR_DEGREES}))"))
+        .withColumns(columns(sector="try_element_at(rose, sector_degrees)"))
+        .select("site_id", "sector_degrees", *figures)
     )
 
 
@@ -135,3 +110,7 @@ def lost_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, how strongly and how productively the wind blows from each direction at each site."""
     return wind_by_sector(load_cleaned(spark, data_dir), load_register(spark, data_dir))
+
+
+def _binned_hours(cleaned: DataFrame, width: float) -> DataFrame:
+    return measured_hours(cleaned).withColumns(columns(bin_start=f"floor(speed / {double(width)}) * {double(width)}"))

@@ -1,9 +1,9 @@
 """Alternatives to the standard way of regularising and filling a series, and a backtest that compares them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from fleet_telemetry.functions.numeric import floor_div, total
+from fleet_telemetry.functions.numeric import total
+from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.functions.time import HOUR, floor_time
 from fleet_telemetry.neighbours import RADIUS_M, find_spots
 from fleet_telemetry.operators.impute import next_valid, previous_valid
@@ -13,22 +13,29 @@ from fleet_telemetry.operators.summary import by_measure
 from fleet_telemetry.sources.dataset import load_readings
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.spec import Measure
-from fleet_telemetry.turbines import DIRECTION, KEY, POWER, READINGS, SPEED, hourly_order, load_cleaned, load_register
+from fleet_telemetry.turbines import (
+    DIRECTION,
+    HOURLY_ORDER,
+    KEY,
+    POWER,
+    READINGS,
+    SPEED,
+    believed_values,
+    load_cleaned,
+    load_register,
+)
 
 
 def resample(readings: DataFrame) -> DataFrame:
     """Each turbine-hour's mean plausible speed and power and its latest valid direction, which is never averaged."""
-    valid_direction_time = F.when(in_range(DIRECTION), F.col("reading_time"))
-    return (
-        dedupe(readings, READINGS)
-        .groupBy("turbine_id", floor_time("reading_time", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.avg(plausible_value(SPEED)).alias("avg_wind_speed"),
-            F.avg(plausible_value(POWER)).alias("avg_power_output"),
-            F.max_by(DIRECTION.name, valid_direction_time).alias("last_wind_direction"),
-        )
+    figures = named(
+        reading_count="count(*)",
+        avg_wind_speed=f"avg({plausible_value(SPEED)})",
+        avg_power_output=f"avg({plausible_value(POWER)})",
+        last_wind_direction=f"max_by(wind_direction, reading_time) FILTER (WHERE {in_range(DIRECTION)})",
     )
+    hour = named(hour_start=floor_time("reading_time", HOUR))
+    return dedupe(readings, READINGS).groupBy("turbine_id", *hour).agg(*figures)
 
 
 def interpolate(cleaned: DataFrame, max_gap_hours: int = 6) -> DataFrame:
@@ -37,40 +44,30 @@ def interpolate(cleaned: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     A gap at either end of the series has only one anchor and is not filled.
     """
     measures = (SPEED, POWER)
-    position, slot_count = F.col("position"), F.count("*").over(Window.partitionBy("turbine_id"))
-
-    def anchors(measure: Measure) -> dict[str, Column]:
-        return {name: F.col(measure.column(name)) for name in ("clean_raw", "before", "after")}
-
-    before, after = F.col("before"), F.col("after")
-    gap = F.coalesce(after["position"], F.col("slot_count") + 1) - F.coalesce(before["position"], F.lit(0)) - 1
-    on_line = before["value"] + (after["value"] - before["value"]) * ((position - before["position"]) / (gap + 1))
+    anchors = by_measure(measures, lambda m: {name: m.column(name) for name in ("clean_raw", "before", "after")})
+    gap_hours = "coalesce(after.slot, slot_count + 1) - coalesce(before.slot, 0) - 1"
+    on_line = "before.value + (after.value - before.value) * ((slot - before.slot) / (after.slot - before.slot))"
+    fill = named(gap_hours=gap_hours, filled_value=f"if({gap_hours} <= {max_gap_hours}, {on_line}, NULL)")
     return (
         _with_anchors(cleaned, measures)
-        .withColumn("slot_count", slot_count)
-        .where(F.isnull(SPEED.masked) | F.isnull(POWER.masked))
-        .select(*KEY, position, "slot_count", F.inline(by_measure(measures, anchors)))
+        .withColumns(columns(slot_count="count(*) OVER (PARTITION BY turbine_id)"))
+        .where(" OR ".join(f"{measure.masked} IS NULL" for measure in measures))
+        .selectExpr(*KEY, "slot", "slot_count", f"inline({anchors})")
         .where("clean_raw IS NULL")
-        .select(*KEY, "measure_name", gap.alias("gap_hours"), F.when(gap <= max_gap_hours, on_line).alias("filled_value"))
+        .select(*KEY, "measure_name", *fill)
     )
 
 
 def nearest_direction(cleaned: DataFrame) -> DataFrame:
     """For each null direction, the valid one nearest in time, the earlier on a tie, beside the carried one."""
-    position = F.col("position")
-    before, after = F.col(DIRECTION.column("before")), F.col(DIRECTION.column("after"))
-    later_is_nearer = after["position"] - position < position - before["position"]
-    donor = F.when(later_is_nearer | before.isNull(), after).otherwise(before)
-    return (
-        _with_anchors(cleaned, (DIRECTION,))
-        .where(F.isnull(DIRECTION.masked))
-        .select(
-            *KEY,
-            donor["value"].alias("nearest_direction"),
-            (donor["position"] - position).cast("bigint").alias("offset_hours"),
-            F.col(DIRECTION.final).alias("carried_direction"),
-        )
+    before, after = DIRECTION.column("before"), DIRECTION.column("after")
+    donor = f"if({after}.slot - slot < slot - {before}.slot OR {before} IS NULL, {after}, {before})"
+    fill = named(
+        nearest_direction=f"{donor}.value",
+        offset_hours=f"bigint({donor}.slot - slot)",
+        carried_direction=DIRECTION.final,
     )
+    return _with_anchors(cleaned, (DIRECTION,)).where(f"{DIRECTION.masked} IS NULL").select(*KEY, *fill)
 
 
 def borrow_wind(cleaned: DataFrame, register: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
@@ -80,23 +77,25 @@ def borrow_wind(cleaned: DataFrame, register: DataFrame, radius_m: float = RADIU
     among its own donors.
     """
     spots = find_spots(register, radius_m)
-    hours = materialize(cleaned.select(*KEY, SPEED.masked, SPEED.final).join(spots.members, "turbine_id", "left"))
+    hours = believed_values(cleaned).select(*KEY, "speed", SPEED.final)
+    hours = materialize(hours.join(spots.members, "turbine_id", "left"))
     offered = (
-        hours.dropna(subset=["spot", SPEED.masked])
-        .groupBy(F.col("spot").alias("neighbour"), "reading_time")
-        .agg(F.count("*").alias("donors"), F.sum(SPEED.masked).alias("speed_sum"))
+        hours.where("spot IS NOT NULL AND speed IS NOT NULL")
+        .groupBy(*named(neighbour="spot"), "reading_time")
+        .agg(*named(donors="count(*)", speed_sum="sum(speed)"))
+    )
+    borrowed = "sum(speed_sum) / sum(donors)"
+    fill = named(
+        donor_count=total("donors"),
+        neighbour_wind_speed=borrowed,
+        filled_wind_speed=f"coalesce({borrowed}, max({SPEED.final}))",
     )
-    borrowed = F.sum("speed_sum") / F.sum("donors")
     return (
-        hours.where(F.isnull(SPEED.masked))
+        hours.where("speed IS NULL")
         .join(spots.nearby, "spot", "left")
         .join(offered, ["neighbour", "reading_time"], "left")
         .groupBy(*KEY)
-        .agg(
-            total("donors").alias("donor_count"),
-            borrowed.alias("neighbour_wind_speed"),
-            F.coalesce(borrowed, F.max(SPEED.final)).alias("filled_wind_speed"),
-        )
+        .agg(*fill)
     )
 
 
@@ -105,30 +104,23 @@ def backtest_fills(cleaned: DataFrame) -> DataFrame:
 
     Hiding a value moves the day's median by at most one rank, so each day is sorted once, not once per hour.
     """
-    power = F.col(POWER.masked)
-    hours = cleaned.withColumns(
-        {"before": F.lag(power).over(hourly_order()), "after": F.lead(power).over(hourly_order())}
-    ).where(power.isNotNull())
-    by_power = F.sort_array(F.collect_list(F.struct(power.alias("power"), "before", "after")))
-    middle = floor_div(F.size("sorted"), 2).cast("int")
     trials = (
-        hours.groupBy("turbine_id", "event_date")
-        .agg(by_power.alias("sorted"))
-        .select(
-            "turbine_id",
-            F.get("sorted", middle - 1)["power"].alias("lower"),
-            F.get("sorted", middle)["power"].alias("upper"),
-            F.inline("sorted"),
-        )
+        believed_values(cleaned)
+        .withColumns(columns(before=f"lag(power) OVER ({HOURLY_ORDER})", after=f"lead(power) OVER ({HOURLY_ORDER})"))
+        .where("power IS NOT NULL")
+        .groupBy("turbine_id", "event_date")
+        .agg(*named(sorted="sort_array(collect_list(struct(power, before, after)))", half="int(count(*) div 2)"))
+        .withColumns(columns(lower="get(sorted, half - 1).power", upper="get(sorted, half).power"))
+        .selectExpr("turbine_id", "lower", "upper", "inline(sorted)")
         .where("before IS NOT NULL AND after IS NOT NULL")
     )
-    estimates = {
-        "day_median_mae": F.expr("if(power <= lower, upper, lower)"),
-        "carry_mae": F.col("before"),
-        "midpoint_mae": F.expr("(before + after) / 2"),
-    }
-    errors = [F.avg(F.abs(estimate - F.col("power"))).alias(name) for name, estimate in estimates.items()]
-    return trials.groupBy("turbine_id").agg(F.count("*").alias("trial_count"), *errors)
+    errors = named(
+        trial_count="count(*)",
+        day_median_mae="avg(abs(power - if(power <= lower, upper, lower)))",
+        carry_mae="avg(abs(power - before))",
+        midpoint_mae="avg(abs(power - (before + after) / 2))",
+    )
+    return trials.groupBy("turbine_id").agg(*errors)
 
 
 def resample_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,11 +149,10 @@ def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_anchors(cleaned: DataFrame, measures: tuple[Measure, ...]) -> DataFrame:
-    """Number each turbine's slots, and add the ``position`` and ``value`` of the valid slot on either side."""
-    points, anchors = {}, {}
+    """Number each turbine's slots, and add the ``slot`` and ``value`` of the valid one on either side."""
+    anchors = {}
     for measure in measures:
-        point, value = measure.column("point"), F.col(measure.masked)
-        points[point] = F.when(value.isNotNull(), F.struct("position", value.alias("value")))
-        anchors[measure.column("before")] = previous_valid(point, hourly_order())
-        anchors[measure.column("after")] = next_valid(point, hourly_order())
-    return cleaned.withColumn("position", F.row_number().over(hourly_order())).withColumns(points).withColumns(anchors)
+        point = f"if({measure.masked} IS NULL, NULL, struct(slot, {measure.masked} AS value))"
+        anchors[measure.column("before")] = previous_valid(point, HOURLY_ORDER)
+        anchors[measure.column("after")] = next_valid(point, HOURLY_ORDER)
+    return cleaned.withColumns(columns(slot=f"row_number() OVER ({HOURLY_ORDER})")).withColumns(columns(**anchors))

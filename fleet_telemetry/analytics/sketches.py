@@ -1,9 +1,9 @@
 """Approximate answers with a stated error, from summaries that stay small however much data there is."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from fleet_telemetry.functions.numeric import finite
+from fleet_telemetry.functions.sql import double, named
 from fleet_telemetry.functions.time import period_start
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.keys import dedupe, require_keys
@@ -11,7 +11,7 @@ from fleet_telemetry.operators.summary import aggregate_by_measure
 from fleet_telemetry.sources.dataset import load_readings
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.spec import Measure
-from fleet_telemetry.turbines import KEY, POWER, READINGS, SPEED, load_cleaned
+from fleet_telemetry.turbines import POWER, READINGS, SPEED, believed_values, load_cleaned
 
 POWER_SKETCHES_TABLE = "daily_power_sketches"
 COVERAGE_SKETCHES_TABLE = "daily_coverage_sketches"
@@ -28,10 +28,10 @@ def estimate_quartiles(readings: DataFrame, rank_error: float = 1e-4) -> DataFra
     The summaries are kept four times finer than promised, which leaves room for merging them in any order.
     """
 
-    def quartiles(measure: Measure) -> dict[str, Column]:
+    def quartiles(measure: Measure) -> dict[str, str]:
         value = finite(measure.name)
-        estimates = F.percentile_approx(value, [0.25, 0.5, 0.75], round(4 / rank_error))
-        return {"value_count": F.count(value), **{f"q{place + 1}": estimates[place] for place in range(3)}}
+        estimates = f"percentile_approx({value}, array(0.25, 0.5, 0.75), {round(4 / rank_error)})"
+        return {"value_count": f"count({value})", **{f"q{place + 1}": f"{estimates}[{place}]" for place in range(3)}}
 
     estimated = aggregate_by_measure(dedupe(readings, READINGS), READINGS.entity, (SPEED, POWER), quartiles)
     return estimated.where("value_count > 0")
@@ -39,55 +39,43 @@ def estimate_quartiles(readings: DataFrame, rank_error: float = 1e-4) -> DataFra
 
 def sketch_power(cleaned: DataFrame) -> DataFrame:
     """One mergeable summary of the fleet's measured power per date."""
-    return (
-        cleaned.where(F.isnotnull(POWER.masked))
-        .groupBy("event_date")
-        .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_double(POWER.masked, _KLL_SIZE).alias("sketch"))
-    )
+    summary = named(value_count="count(*)", sketch=f"kll_sketch_agg_double(power, {_KLL_SIZE})")
+    return believed_values(cleaned).where("power IS NOT NULL").groupBy("event_date").agg(*summary)
 
 
 def power_bands(sketches: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of power per day, per month and over all time, from daily sketches."""
-    merged = (
-        _in_periods(sketches, "day", "month", "all")
-        .groupBy("grain", "period_start")
-        .agg(
-            F.coalesce("period_start", F.min("event_date")).alias("first_date"),
-            F.sum("value_count").alias("value_count"),
-            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
-        )
+    merged = named(
+        first_date="min(event_date)",
+        value_count="sum(value_count)",
+        sketch=f"kll_merge_agg_double(sketch, {_KLL_SIZE})",
+    )
+    bands = [f"kll_sketch_get_quantile_double(sketch, {double(rank / 100)}) AS p{rank:02}_mw" for rank in (5, 50, 95)]
+    return (
+        _by_period(sketches, "day", "month", "all")
+        .agg(*merged)
+        .selectExpr("grain", "coalesce(period_start, first_date) AS period_start", "value_count", *bands)
     )
-    bands = [
-        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
-        for name, share in (("p05_mw", 0.05), ("p50_mw", 0.5), ("p95_mw", 0.95))
-    ]
-    return merged.select("grain", F.col("first_date").alias("period_start"), "value_count", *bands)
 
 
 def sketch_coverage(readings: DataFrame) -> DataFrame:
     """Per date, the number of keyed rows and mergeable summaries of the distinct turbines and readings."""
-    return (
-        assign_period(require_keys(readings, READINGS), READINGS)
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg("turbine_id", _HLL_BITS).alias("turbines"),
-            F.hll_sketch_agg(F.xxhash64(*KEY), _HLL_BITS).alias("readings"),
-        )
+    summary = named(
+        row_count="count(*)",
+        turbines=f"hll_sketch_agg(turbine_id, {_HLL_BITS})",
+        readings=f"hll_sketch_agg(xxhash64(turbine_id, reading_time), {_HLL_BITS})",
     )
+    return assign_period(require_keys(readings, READINGS), READINGS).groupBy("event_date").agg(*summary)
 
 
 def coverage_counts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct turbines and readings per day and per week, from daily sketches."""
-    return (
-        _in_periods(sketches, "day", "week")
-        .groupBy("grain", "period_start")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("turbines")).alias("turbine_estimate"),
-            F.hll_sketch_estimate(F.hll_union_agg("readings")).alias("reading_estimate"),
-        )
+    counts = named(
+        row_count="sum(row_count)",
+        turbine_estimate="hll_sketch_estimate(hll_union_agg(turbines))",
+        reading_estimate="hll_sketch_estimate(hll_union_agg(readings))",
     )
+    return _by_period(sketches, "day", "week").agg(*counts)
 
 
 def approx_turbine_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +95,9 @@ def approx_coverage_counts(spark: SparkSession, data_dir: str, database: str | N
     return coverage_counts(Warehouse(spark, database).replace(COVERAGE_SKETCHES_TABLE, sketches))
 
 
-def _in_periods(daily: DataFrame, *grains: str) -> DataFrame:
-    """Each daily row once per grain, with the ``period_start`` it belongs to; null for the grain ``all``."""
-    starts = {grain: F.lit(None) if grain == "all" else period_start("event_date", grain) for grain in grains}
-    periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
-    return daily.select("*", F.inline(F.array(*periods)))
+def _by_period(daily: DataFrame, *grains: str) -> GroupedData:
+    """Daily rows grouped by each ``grain`` and its ``period_start``, which is null for the grain ``all``."""
+    starts = {grain: "date(NULL)" if grain == "all" else period_start("event_date", grain) for grain in grains}
+    periods = ", ".join(f"'{grain}', {start}" for grain, start in starts.items())
+    stacked = daily.selectExpr("*", f"stack({len(grains)}, {periods}) AS (grain, period_start)")
+    return stacked.groupBy("grain", "period_start")

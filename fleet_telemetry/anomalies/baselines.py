@@ -1,9 +1,9 @@
 """Scoring turbines against other baselines than the plain mean of the whole fleet."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.numeric import NOISE, denoise
+from fleet_telemetry.functions.sql import columns, double, named
 from fleet_telemetry.operators.joins import join_by_date
 from fleet_telemetry.operators.peers import (
     DEFAULT_THRESHOLD,
@@ -20,12 +20,12 @@ from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.turbines import (
     DAILY_MEAN,
     DAY_KEY,
+    HOURLY_ORDER,
     KEY,
+    MODEL_KEY,
     POWER,
-    hourly_order,
     load_cleaned,
     load_register,
-    model_key,
     score_fleet,
     sites,
     summarise_days,
@@ -39,13 +39,16 @@ _PEER_SCORES = ["peer_count", "peer_mean AS peer_mean_mw", "peer_stddev AS peer_
 
 def daily_means(cleaned: DataFrame) -> DataFrame:
     """The mean power of each turbine-day that has one."""
-    return summarise_days(cleaned).select(*DAY_KEY, DAILY_MEAN).where(F.isnotnull(DAILY_MEAN))
+    return summarise_days(cleaned).select(*DAY_KEY, DAILY_MEAN).where(f"{DAILY_MEAN} IS NOT NULL")
 
 
 def score_against_twins(cleaned: DataFrame, register: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Score each turbine-day against turbines of the same site and model; one that lacks either has no peers."""
-    kinds = register.select("turbine_id", "site_id", model_key())
-    days = summarise_days(cleaned).join(kinds, "turbine_id", "left").select(*DAY_KEY, "site_id", "model_key", DAILY_MEAN)
+    days = (
+        summarise_days(cleaned)
+        .join(register.selectExpr("turbine_id", "site_id", MODEL_KEY), "turbine_id", "left")
+        .select(*DAY_KEY, "site_id", "model_key", DAILY_MEAN)
+    )
     scored = score_against_peers(days, ["event_date", "site_id", "model_key"], DAILY_MEAN, threshold)
     return scored.fillna({"peer_count": 0}).selectExpr(*days.columns, *_PEER_SCORES)
 
@@ -54,24 +57,23 @@ def score_against_others(cleaned: DataFrame, register: DataFrame, threshold: flo
     """Score each turbine-day against the other turbines of its site, so its own value never moves its baseline."""
     days = daily_means(cleaned).join(sites(register), "turbine_id").select(*DAY_KEY, "site_id", DAILY_MEAN)
     compared = attach_leave_one_out_baseline(days, ["event_date", "site_id"], DAILY_MEAN)
-    compared = compared.withColumn("peer_stddev", denoise("peer_stddev", _SMALLEST_SPREAD_MW))
-    scored = add_scores(compared, DAILY_MEAN, "peer_mean", "peer_stddev", threshold)
-    return scored.selectExpr(*days.columns, *_PEER_SCORES)
+    compared = compared.withColumns(columns(peer_stddev=denoise("peer_stddev", _SMALLEST_SPREAD_MW)))
+    return add_scores(compared, DAILY_MEAN, threshold).selectExpr(*days.columns, *_PEER_SCORES)
 
 
 def score_robustly(cleaned: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score each turbine-day against the fleet's exact median and median absolute deviation."""
 
-    def attach_median(days: DataFrame, value: Column, name: str) -> DataFrame:
+    def attach_median(days: DataFrame, value: str, name: str) -> DataFrame:
         medians = exact_quantiles(days, ["event_date"], value, {name: 0.5}).drop("value_count")
         return join_by_date(days, materialize(medians), "event_date")
 
-    gap, spread = F.col(DAILY_MEAN) - F.col("fleet_median_mw"), F.col("fleet_mad_mw")
-    centred = attach_median(materialize(daily_means(cleaned)), F.col(DAILY_MEAN), "fleet_median_mw")
+    centred = attach_median(materialize(daily_means(cleaned)), DAILY_MEAN, "fleet_median_mw")
+    score = f"{_MAD_PER_SIGMA} * {z_score(DAILY_MEAN, 'fleet_median_mw', 'fleet_mad_mw')}"
     return (
-        attach_median(centred, F.abs(gap), "fleet_mad_mw")
-        .withColumn("robust_score", F.when(spread > NOISE, _MAD_PER_SIGMA * gap / spread).otherwise(0.0))
-        .withColumn("is_anomaly", F.abs("robust_score") > threshold)
+        attach_median(centred, f"abs({DAILY_MEAN} - fleet_median_mw)", "fleet_mad_mw")
+        .withColumns(columns(robust_score=score))
+        .withColumns(columns(is_anomaly=f"abs(robust_score) > {double(threshold)}"))
     )
 
 
@@ -81,36 +83,36 @@ def clip_sigma(cleaned: DataFrame, threshold: float = DEFAULT_THRESHOLD, passes:
     What is left of a date is always an interval of values. So each pass only narrows a pair of limits per
     date, by one aggregation, and the turbine-days themselves are never shuffled or rewritten.
     """
-    days, value = materialize(daily_means(cleaned)), F.col(DAILY_MEAN)
-    limited, limits, removed_in = days, [], F.lit(None).cast("int")
+    days = materialize(daily_means(cleaned).withColumnRenamed(DAILY_MEAN, "mean"))
+    low, high = sigma_bounds(threshold, stddev=f"if(peer_stddev > {NOISE}, peer_stddev, NULL)")
+    limits, removals = [], []
+    left = peer_baseline(days, ["event_date"], "mean")
     for number in range(1, passes + 1):
-        left = limited.withColumn("left", F.when(removed_in.isNull(), value))
-        names = [f"low_{number}", f"high_{number}"]
-        bounds = sigma_bounds("peer_mean", F.when(F.col("peer_stddev") > NOISE, F.col("peer_stddev")), threshold)
-        narrowed = peer_baseline(left, ["event_date", *limits], "left").withColumns(dict(zip(names, bounds)))
-        limits += names
-        limited = join_by_date(days, narrowed.select("event_date", *limits), "event_date")
-        removed_in = F.coalesce(removed_in, F.when(~value.between(*map(F.col, names)), number))
-
-    left = limited.withColumn("left", F.when(removed_in.isNull(), value))
-    return join_by_date(days, peer_baseline(left, ["event_date", *limits], "left"), "event_date").select(
-        *DAY_KEY,
-        removed_in.alias("removed_in_round"),
-        removed_in.isNotNull().alias("is_anomaly"),
-        F.col("peer_count").alias("clipped_count"),
-        F.col("peer_mean").alias("clipped_mean_mw"),
-        F.col("peer_stddev").alias("clipped_stddev_mw"),
+        limits += [f"low_{number}", f"high_{number}"]
+        removals.append(f"WHEN mean < low_{number} OR mean > high_{number} THEN {number}")
+        narrowed = left.selectExpr("event_date", *limits[:-2], f"{low} AS low_{number}", f"{high} AS high_{number}")
+        kept = f"if(CASE {' '.join(removals)} END IS NULL, mean, NULL) AS kept"
+        left = peer_baseline(
+            join_by_date(days, narrowed, "event_date").selectExpr("*", kept), ["event_date", *limits], "kept"
+        )
+
+    removed_in = f"CASE {' '.join(removals)} END"
+    outcome = named(
+        removed_in_round=removed_in,
+        is_anomaly=f"{removed_in} IS NOT NULL",
+        clipped_count="peer_count",
+        clipped_mean_mw="peer_mean",
+        clipped_stddev_mw="peer_stddev",
     )
+    return join_by_date(days, left, "event_date").select(*DAY_KEY, *outcome)
 
 
 def score_rolling(cleaned: DataFrame, hours: int = 24, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Score every hour's trailing mean power against the fleet's at that hour, once the trail is complete."""
-    trail = hourly_order().rowsBetween(1 - hours, 0)
+    trail = f"OVER ({HOURLY_ORDER} ROWS {hours - 1} PRECEDING)"
     means = (
-        cleaned.select(
-            *KEY, F.avg(POWER.final).over(trail).alias("rolling_avg_mw"), F.count(POWER.final).over(trail).alias("size")
-        )
-        .where(F.col("size") == hours)
+        cleaned.select(*KEY, *named(rolling_avg_mw=f"avg({POWER.final}) {trail}", size=f"count({POWER.final}) {trail}"))
+        .where(f"size = {hours}")
         .drop("size")
     )
     return score_against_peers(means, ["reading_time"], "rolling_avg_mw", threshold).selectExpr(
@@ -120,28 +122,20 @@ def score_rolling(cleaned: DataFrame, hours: int = 24, threshold: float = DEFAUL
 
 def score_measured_only(cleaned: DataFrame, min_hours: int = 12, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Score each turbine-day on its measured power alone, and compare the flag with the published one."""
-    count = F.count(POWER.masked)
-    mean = F.when(count >= min_hours, F.avg(POWER.masked))
-    days = materialize(summarise_days(cleaned, count.alias("measured_count"), mean.alias("measured_avg_mw")))
+    count = f"count({POWER.masked})"
+    mean = f"if({count} >= {min_hours}, avg({POWER.masked}), NULL)"
+    days = materialize(summarise_days(cleaned, measured_count=count, measured_avg_mw=mean))
     baseline = peer_baseline(days, ["event_date"], "measured_avg_mw")
-
-    against_fleet = ("measured_avg_mw", "peer_mean", "peer_stddev")
-    known, published = F.isnotnull("measured_avg_mw"), F.col("is_anomaly")
-    measured = is_outside(*against_fleet, threshold)
-    verdict = (
-        F.when(~known, "unknown")
-        .when(published & measured, "confirmed")
-        .when(published, "created")
-        .when(measured, "hidden")
-        .otherwise("normal")
-    )
-    return join_by_date(score_fleet(days, threshold), baseline, "event_date").select(
-        *DAY_KEY,
-        "measured_count",
-        "measured_avg_mw",
-        F.when(known, z_score(*against_fleet)).alias("measured_z_score"),
-        verdict.alias("verdict"),
+    is_measured_anomaly = is_outside("measured_avg_mw", threshold)
+    comparison = named(
+        measured_z_score=f"if(measured_avg_mw IS NULL, NULL, {z_score('measured_avg_mw')})",
+        verdict=f"""CASE
+            WHEN measured_avg_mw IS NULL THEN 'unknown'
+            WHEN is_anomaly THEN if({is_measured_anomaly}, 'confirmed', 'created')
+            ELSE if({is_measured_anomaly}, 'hidden', 'normal') END""",
     )
+    both = join_by_date(score_fleet(days, threshold), baseline, "event_date")
+    return both.select(*DAY_KEY, "measured_count", "measured_avg_mw", *comparison)
 
 
 def site_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

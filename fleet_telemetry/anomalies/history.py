@@ -4,53 +4,54 @@ A turbine has one row per date here, so the calendar bounds every window and arr
 """
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.kernels import segment_numbers
 from fleet_telemetry.functions.numeric import NOISE
+from fleet_telemetry.functions.sql import columns, double, named
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD, add_scores
-from fleet_telemetry.operators.runs import group_runs
+from fleet_telemetry.operators.runs import aggregate_runs
 from fleet_telemetry.turbines import DAILY_MEAN, DAY_KEY, load_scored
 
-MIN_COMPLETE_PCT = 50
+# A day that is mostly imputed says little about the turbine, so its score is not used.
+_USABLE_SCORE = "if(completeness_pct >= 50, z_score, NULL) AS score"
 
 
 def score_against_own_past(
     scored: DataFrame, lookback_days: int = 14, min_days: int = 7, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Score each day's ratio to the fleet mean against the same turbine's ratios on the dates before it."""
-    past = Window.partitionBy("turbine_id").orderBy(F.unix_date("event_date")).rangeBetween(-lookback_days, -1)
+    past = f"""OVER (
+        PARTITION BY turbine_id ORDER BY unix_date(event_date) RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING)"""
+    history = columns(
+        history_days=f"count(*) {past}",
+        history_mean=f"if(count(*) {past} >= {min_days}, avg(fleet_ratio) {past}, NULL)",
+        history_stddev=f"if(count(*) {past} >= {min_days}, stddev_samp(fleet_ratio) {past}, NULL)",
+    )
     compared = (
-        scored.where(F.isnotnull(DAILY_MEAN) & (F.col("fleet_mean_power_mw") > NOISE))
-        .select(*DAY_KEY, (F.col(DAILY_MEAN) / F.col("fleet_mean_power_mw")).alias("fleet_ratio"))
-        .withColumn("history_days", F.count("*").over(past))
-        .withColumns(
-            {
-                name: F.when(F.col("history_days") >= min_days, statistic("fleet_ratio").over(past))
-                for name, statistic in (("history_mean", F.avg), ("history_stddev", F.stddev_samp))
-            }
-        )
+        scored.where(f"{DAILY_MEAN} IS NOT NULL AND fleet_mean_power_mw > {NOISE}")
+        .selectExpr(*DAY_KEY, f"{DAILY_MEAN} / fleet_mean_power_mw AS fleet_ratio")
+        .withColumns(history)
     )
-    return add_scores(compared, "fleet_ratio", "history_mean", "history_stddev", threshold)
+    return add_scores(compared, "fleet_ratio", threshold, "history_mean", "history_stddev")
 
 
 def find_streaks(scored: DataFrame) -> DataFrame:
     """Each turbine's runs of anomalous days on one side of the fleet, sized by the energy gained or lost."""
-    latest_date = scored.select(F.max("event_date")).scalar()
-    energy_gap = (F.col(DAILY_MEAN) - F.col("fleet_mean_power_mw")) * F.col("expected_reading_count")
-    anomalies = scored.where("is_anomaly").withColumn("side", F.when(F.col("z_score") < 0, "low").otherwise("high"))
-    return (
-        group_runs(anomalies, ["turbine_id", "side"], F.unix_date("event_date"))
-        .agg(
-            F.min("event_date").alias("first_date"),
-            F.max("event_date").alias("last_date"),
-            F.count("*").alias("day_count"),
-            F.max_by("z_score", F.abs("z_score")).alias("peak_z_score"),
-            F.sum(energy_gap).alias("energy_gap_mwh"),
-        )
-        .select("turbine_id", "first_date", "last_date", "side", "day_count", "peak_z_score", "energy_gap_mwh")
-        .withColumn("is_ongoing", F.col("last_date") == latest_date)
+    streaks = aggregate_runs(
+        scored.where("is_anomaly").withColumns(columns(side="if(z_score < 0, 'low', 'high')")),
+        ["turbine_id", "side"],
+        "unix_date(event_date)",
+        first_date="min(event_date)",
+        last_date="max(event_date)",
+        day_count="count(*)",
+        peak_z_score="max_by(z_score, abs(z_score))",
+        energy_gap_mwh=f"sum(({DAILY_MEAN} - fleet_mean_power_mw) * expected_reading_count)",
+    )
+    is_ongoing = (F.col("last_date") == scored.select(F.max("event_date")).scalar()).alias("is_ongoing")
+    return streaks.select(
+        "turbine_id", "first_date", "last_date", "side", "day_count", "peak_z_score", "energy_gap_mwh", is_ongoing
     )
 
 
@@ -59,18 +60,15 @@ def accumulate_drift(scored: DataFrame, allowance: float = 0.5, alarm_level: flo
 
     A day adds however far its score lies below ``-allowance``. Days without a usable score change nothing.
     """
-
-    def extend(sums: Column, day: Column) -> Column:
-        last = F.element_at(sums, -1)
-        carried = F.when(last > alarm_level, 0.0).otherwise(last)
-        return F.array_append(sums, F.greatest(F.coalesce(carried - day["score"] - allowance, carried), F.lit(0.0)))
-
-    sums = F.slice(F.aggregate("days", F.array(F.lit(0.0)), extend), 2, F.size("days"))
+    carried = f"if(element_at(sums, -1) > {double(alarm_level)}, 0, element_at(sums, -1))"
+    next_sum = f"greatest(coalesce({carried} - day.score - {double(allowance)}, {carried}), 0)"
+    from_zero = f"aggregate(days, array(0D), (sums, day) -> array_append(sums, {next_sum}))"
     return (
-        _pack_days(scored.withColumn("score", _usable_score()))
-        .select("turbine_id", F.inline(F.arrays_zip("days", sums.alias("drift_sum"))))
-        .select("days.event_date", "turbine_id", "drift_sum", (F.col("drift_sum") > alarm_level).alias("is_alarm"))
-        .withColumn("alarm_count", F.count_if("is_alarm").over(Window.partitionBy("turbine_id").orderBy("event_date")))
+        _pack_days(scored.selectExpr(*DAY_KEY, _USABLE_SCORE))
+        .withColumns(columns(drift_sum=f"slice({from_zero}, 2, size(days))"))
+        .selectExpr("turbine_id", "inline(arrays_zip(days, drift_sum))")
+        .selectExpr("days.event_date", "turbine_id", "drift_sum", f"drift_sum > {double(alarm_level)} AS is_alarm")
+        .withColumns(columns(alarm_count="count_if(is_alarm) OVER (PARTITION BY turbine_id ORDER BY event_date)"))
     )
 
 
@@ -84,16 +82,18 @@ def find_segments(scored: DataFrame, penalty: float = 6.0, min_days: int = 3) ->
     def segments(scores: pd.Series) -> pd.Series:
         return scores.map(lambda values: segment_numbers(values, penalty, min_days))
 
+    figures = named(
+        first_date="min(days.event_date)",
+        last_date="max(days.event_date)",
+        day_count="count(*)",
+        mean_z_score="avg(days.score)",
+    )
     return (
-        _pack_days(scored.withColumn("score", _usable_score()).where("score IS NOT NULL"))
-        .select("turbine_id", F.inline(F.arrays_zip("days", segments("days.score").alias("segment_no"))))
+        _pack_days(scored.selectExpr(*DAY_KEY, _USABLE_SCORE).where("score IS NOT NULL"))
+        .withColumn("segment_no", segments("days.score"))
+        .selectExpr("turbine_id", "inline(arrays_zip(days, segment_no))")
         .groupBy("turbine_id", "segment_no")
-        .agg(
-            F.min("days.event_date").alias("first_date"),
-            F.max("days.event_date").alias("last_date"),
-            F.count("*").alias("day_count"),
-            F.avg("days.score").alias("mean_z_score"),
-        )
+        .agg(*figures)
     )
 
 
@@ -117,9 +117,5 @@ def performance_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_segments(load_scored(spark, data_dir))
 
 
-def _usable_score() -> Column:
-    return F.when(F.col("completeness_pct") >= MIN_COMPLETE_PCT, F.col("z_score"))
-
-
 def _pack_days(days: DataFrame) -> DataFrame:
-    return days.groupBy("turbine_id").agg(F.sort_array(F.collect_list(F.struct("event_date", "score"))).alias("days"))
+    return days.groupBy("turbine_id").agg(*named(days="sort_array(collect_list(struct(event_date, score)))"))

@@ -1,8 +1,8 @@
 """Turning anomalies into work: what is worst, what is unexplained, what belongs together, where it came from."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from fleet_telemetry.functions.sql import columns, double, named
 from fleet_telemetry.functions.time import MICROSECOND, interval, midnight
 from fleet_telemetry.neighbours import RADIUS_M, find_spots
 from fleet_telemetry.operators.cleaning import clean
@@ -30,13 +30,13 @@ def rank_worst(scored: DataFrame, per_day: int = 5, min_complete_pct: float = 75
 
     Power is rounded for ranking so that rounding noise cannot break ties. Each task sends on only its own top few.
     """
-    by_power = Window.partitionBy("event_date").orderBy(F.round(DAILY_MEAN, 6), "turbine_id")
+    rank = f"row_number() OVER (PARTITION BY event_date ORDER BY round({DAILY_MEAN}, 6), turbine_id)"
     figures = [DAILY_MEAN, "fleet_mean_power_mw", "z_score", "completeness_pct"]
     return (
         under_performing(scored)
-        .where(F.col("completeness_pct") >= min_complete_pct)
-        .select("event_date", F.row_number().over(by_power).alias("severity_rank"), "turbine_id", *figures)
-        .where(F.col("severity_rank") <= per_day)
+        .where(f"completeness_pct >= {double(min_complete_pct)}")
+        .selectExpr("event_date", f"{rank} AS severity_rank", "turbine_id", *figures)
+        .where(f"severity_rank <= {per_day}")
     )
 
 
@@ -47,31 +47,28 @@ def without_work(scored: DataFrame, work_orders: DataFrame) -> DataFrame:
     Reduced to one row per turbine and date, these and the days are swept once in date order, with no range join.
     """
     orders = valid_orders(work_orders)
-    starts = orders.select(
-        "turbine_id",
-        F.to_date("started_at").alias("event_date"),
-        F.struct(F.isnull("ended_at").alias("is_open"), "ended_at").alias("started"),
+    starts = orders.selectExpr(
+        "turbine_id", "date(started_at) AS event_date", "struct(ended_at IS NULL AS is_open, ended_at) AS started"
     )
-    ends = orders.where("ended_at IS NOT NULL").select(
+    ends = orders.where("ended_at IS NOT NULL").selectExpr(
         "turbine_id",
-        F.date_add(F.to_date(F.col("ended_at") - interval(MICROSECOND)), 1).alias("event_date"),
-        F.struct("ended_at", "work_order_id").alias("finished"),
+        f"date(ended_at - {interval(MICROSECOND)}) + 1 AS event_date",
+        "struct(ended_at, work_order_id) AS finished",
     )
-    days = under_performing(scored).select(*DAY_KEY, F.struct("z_score", "completeness_pct").alias("anomaly"))
-    so_far = Window.partitionBy("turbine_id").orderBy("event_date")
-    in_work = F.col("started.is_open") | (F.col("started.ended_at") > midnight("event_date"))
+    days = under_performing(scored).selectExpr(*DAY_KEY, "struct(z_score, completeness_pct) AS anomaly")
+    so_far = "OVER (PARTITION BY turbine_id ORDER BY event_date)"
     return (
         days.unionByName(starts, allowMissingColumns=True)
         .unionByName(ends, allowMissingColumns=True)
         .groupBy(*DAY_KEY)
-        .agg(*[F.max(name).alias(name) for name in ("anomaly", "started", "finished")])
-        .withColumns({name: F.max(name).over(so_far) for name in ("started", "finished")})
-        .where(F.isnotnull("anomaly") & ~in_work.eqNullSafe(True))
-        .select(
+        .agg(*named(anomaly="max(anomaly)", started="max(started)", finished="max(finished)"))
+        .withColumns(columns(started=f"max(started) {so_far}", finished=f"max(finished) {so_far}"))
+        .where(f"anomaly IS NOT NULL AND (started.is_open OR started.ended_at > {midnight('event_date')}) IS NOT TRUE")
+        .selectExpr(
             *DAY_KEY,
             "anomaly.*",
-            F.col("finished.work_order_id").alias("last_work_order_id"),
-            F.datediff("event_date", F.to_date("finished.ended_at")).alias("days_since_work"),
+            "finished.work_order_id AS last_work_order_id",
+            "datediff(event_date, date(finished.ended_at)) AS days_since_work",
         )
     )
 
@@ -81,20 +78,18 @@ def trace_anomalies(readings: DataFrame) -> DataFrame:
 
     The hours are cleaned once and reduced to one row per day and origin, from which the scores follow too.
     """
-    origins = materialize(
-        clean(readings, READINGS)
-        .groupBy(*DAY_KEY, "source_file", "delivery_id", MISSING)
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(POWER.outlier).alias("power_outlier_count"),
-            F.max("ingested_at").alias("last_ingested_at"),
-            F.sum(POWER.final).alias("energy"),
-            F.count(POWER.final).alias("hours"),
-        )
+    figures = named(
+        reading_count="count(*)",
+        power_outlier_count=f"count_if({POWER.outlier})",
+        last_ingested_at="max(ingested_at)",
+        energy=f"sum({POWER.final})",
+        hours=f"count({POWER.final})",
     )
-    days = origins.groupBy(*DAY_KEY).agg(F.try_divide(F.sum("energy"), F.sum("hours")).alias(DAILY_MEAN))
+    origin = [*DAY_KEY, "source_file", "delivery_id", MISSING]
+    origins = materialize(clean(readings, READINGS).groupBy(*origin).agg(*figures))
+    days = origins.groupBy(*DAY_KEY).agg(*named(avg_power_output_mw="try_divide(sum(energy), sum(hours))"))
     anomalies = score_fleet(days).where("is_anomaly")
-    return origins.where(~F.col(MISSING)).join(anomalies, DAY_KEY, "semi").drop(MISSING, "energy", "hours")
+    return origins.where(f"NOT {MISSING}").join(anomalies, DAY_KEY, "semi").drop(MISSING, "energy", "hours")
 
 
 def group_incidents(scored: DataFrame, register: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
@@ -104,31 +99,30 @@ def group_incidents(scored: DataFrame, register: DataFrame, radius_m: float = RA
     on each date one node per position stands in for all that share the position.
     """
     spots = find_spots(register, radius_m)
-    streak = Window.partitionBy("turbine_id", "_run")
-    node = F.struct(F.min("event_date").over(streak).alias("date"), "turbine_id")
+    streak = "struct(min(event_date) OVER (PARTITION BY turbine_id, _run) AS first_date, turbine_id)"
     days = materialize(
-        label_runs(under_performing(scored), ["turbine_id"], F.unix_date("event_date"))
-        .select(*DAY_KEY, node.alias("node"))
+        label_runs(under_performing(scored), ["turbine_id"], "unix_date(event_date)")
+        .selectExpr(*DAY_KEY, f"{streak} AS node")
         .join(spots.members, "turbine_id", "left")
     )
     place = ["event_date", "spot"]
-    leaders = materialize(days.where("spot IS NOT NULL").groupBy(*place).agg(F.min("node").alias("a")))
-    same_spot = join_lookup(days, leaders, place, "inner").select("a", F.col("node").alias("b"))
+    leaders = materialize(days.where("spot IS NOT NULL").groupBy(*place).agg(*named(a="min(node)")))
+    same_spot = join_lookup(days, leaders, place, "inner").selectExpr("a", "node AS b")
     next_spot = leaders.join(spots.nearby.where("spot < neighbour"), "spot").join(
         leaders.toDF("event_date", "neighbour", "b"), ["event_date", "neighbour"]
     )
     components = connected_components(same_spot.unionByName(next_spot.select("a", "b")))
 
-    members = materialize(
-        days.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
-    incidents = members.groupBy("component").agg(
-        F.min("node")["date"].alias("incident_date"),
-        F.min("node")["turbine_id"].alias("incident_turbine_id"),
-        F.count("*").alias("incident_size"),
-        F.count_distinct("turbine_id").alias("incident_turbines"),
-    )
-    return join_lookup(members, incidents, ["component"]).select(*DAY_KEY, *incidents.drop("component").columns)
+    members = days.join(components, "node", "left").withColumns(columns(component="coalesce(component, node)"))
+    members = materialize(members)
+    figures = {
+        "incident_date": "min(node).first_date",
+        "incident_turbine_id": "min(node).turbine_id",
+        "incident_size": "count(*)",
+        "incident_turbines": "count(DISTINCT turbine_id)",
+    }
+    incidents = members.groupBy("component").agg(*named(**figures))
+    return join_lookup(members, incidents, ["component"]).select(*DAY_KEY, *figures)
 
 
 def worst_turbines_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from fleet_telemetry.functions.sql import columns, double, named
 from fleet_telemetry.operators.cleaning import clean_slots
 from fleet_telemetry.operators.grid import measure_grid, restore_gaps
 from fleet_telemetry.operators.peers import attach_peer_baseline, is_outside
 from fleet_telemetry.sources.dataset import load, load_readings
 from fleet_telemetry.spec import Measure
-from fleet_telemetry.turbines import DAY_KEY, POWER, READINGS, SPEED, fault_labels, load_scored
+from fleet_telemetry.turbines import DAY_KEY, KEY, POWER, READINGS, SPEED, fault_labels, load_scored
 
 _SETTING = ["iqr_multiplier", "stddev_threshold"]
 
@@ -23,48 +23,39 @@ def sweep(
 ) -> DataFrame:
     """Outlier and anomaly counts for every combination of multiplier and threshold, zeros included."""
     days = attach_peer_baseline(_days_by_multiplier(readings, multipliers), ["iqr_multiplier", "event_date"], "mean")
-    flagged = is_outside("mean", "peer_mean", "peer_stddev", F.col("stddev_threshold"))
-    is_low = F.col("mean") < F.col("peer_mean")
-    counts = {
-        "speed_outlier_count": F.sum("speed_outliers"),
-        "power_outlier_count": F.sum("power_outliers"),
-        "turbine_day_count": F.count("*"),
-        "low_anomaly_count": F.count_if(flagged & is_low),
-        "high_anomaly_count": F.count_if(flagged & ~is_low),
-        "flagged_turbine_count": F.count_distinct(F.when(flagged, F.col("turbine_id"))),
-    }
-    found = (
-        days.withColumn("stddev_threshold", _each(thresholds))
-        .groupBy(*_SETTING)
-        .agg(*[count.alias(name) for name, count in counts.items()])
+    flagged = is_outside("mean", "stddev_threshold")
+    counts = named(
+        speed_outlier_count="sum(speed_outliers)",
+        power_outlier_count="sum(power_outliers)",
+        turbine_day_count="count(*)",
+        low_anomaly_count=f"count_if({flagged} AND mean < peer_mean)",
+        high_anomaly_count=f"count_if({flagged} AND mean > peer_mean)",
+        flagged_turbine_count=f"count(DISTINCT if({flagged}, turbine_id, NULL))",
     )
-    settings = _listing(readings.sparkSession, "iqr_multiplier", multipliers)
-    return settings.withColumn("stddev_threshold", _each(thresholds)).join(found, _SETTING, "left").fillna(0)
+    found = _for_each(days, "stddev_threshold", thresholds).groupBy(*_SETTING).agg(*counts)
+    settings = _for_each(_listing(readings.sparkSession, "iqr_multiplier", multipliers), "stddev_threshold", thresholds)
+    return settings.join(found, _SETTING, "left").fillna(0)
 
 
 def evaluate_rule(
     scored: DataFrame, reviews: DataFrame, thresholds: Sequence[float] = (1.0, 1.5, 2.0, 2.5, 3.0)
 ) -> DataFrame:
     """The fleet rule's confusion matrix, precision and recall on the reviewed turbine-days, per threshold."""
-    flagged, faulty = (F.abs("z_score") > F.col("stddev_threshold")).eqNullSafe(True), F.col("fault_label")
-    found = (
-        scored.join(fault_labels(reviews), DAY_KEY)
-        .withColumn("stddev_threshold", _each(thresholds))
-        .groupBy("stddev_threshold")
-        .agg(
-            F.count_if(flagged & faulty).alias("true_positives"),
-            F.count_if(flagged & ~faulty).alias("false_positives"),
-            F.count_if(~flagged & faulty).alias("false_negatives"),
-            F.count_if(~flagged & ~faulty).alias("true_negatives"),
-        )
+    flagged = "((abs(z_score) > stddev_threshold) IS TRUE)"
+    counts = named(
+        true_positives=f"count_if({flagged} AND fault_label)",
+        false_positives=f"count_if({flagged} AND NOT fault_label)",
+        false_negatives=f"count_if(NOT {flagged} AND fault_label)",
+        true_negatives=f"count_if(NOT {flagged} AND NOT fault_label)",
     )
-    return (
-        _listing(scored.sparkSession, "stddev_threshold", thresholds)
-        .join(found, "stddev_threshold", "left")
-        .fillna(0)
-        .withColumn("precision_rate", F.expr("try_divide(true_positives, true_positives + false_positives)"))
-        .withColumn("recall_rate", F.expr("try_divide(true_positives, true_positives + false_negatives)"))
+    rates = columns(
+        precision_rate="try_divide(true_positives, true_positives + false_positives)",
+        recall_rate="try_divide(true_positives, true_positives + false_negatives)",
     )
+    reviewed = scored.join(fault_labels(reviews), DAY_KEY)
+    found = _for_each(reviewed, "stddev_threshold", thresholds).groupBy("stddev_threshold").agg(*counts)
+    settings = _listing(scored.sparkSession, "stddev_threshold", thresholds)
+    return settings.join(found, "stddev_threshold", "left").fillna(0).withColumns(rates)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,26 +77,29 @@ def _days_by_multiplier(readings: DataFrame, multipliers: Sequence[float]) -> Da
     def variant(measure: Measure, number: int) -> Measure:
         return replace(measure, name=measure.column(str(number)), iqr_multiplier=multipliers[number])
 
+    def figures(number: int) -> str:
+        speed, power = variant(SPEED, number), variant(POWER, number)
+        return f"""struct(
+            {double(multipliers[number])} AS iqr_multiplier, avg({power.final}) AS mean,
+            count_if({speed.outlier}) AS speed_outliers, count_if({power.outlier}) AS power_outliers)"""
+
     numbers = range(len(multipliers))
-    copies = {variant(measure, number): F.col(measure.name) for number in numbers for measure in (SPEED, POWER)}
+    copies = {variant(measure, number): measure for number in numbers for measure in (SPEED, POWER)}
     grid = measure_grid(readings, READINGS)
-    slots = restore_gaps(readings, READINGS, grid).withColumns({copy.name: value for copy, value in copies.items()})
-    figures = [
-        F.struct(
-            F.lit(float(multipliers[number])).alias("iqr_multiplier"),
-            F.count_if(variant(SPEED, number).outlier).alias("speed_outliers"),
-            F.count_if(variant(POWER, number).outlier).alias("power_outliers"),
-            F.avg(variant(POWER, number).final).alias("mean"),
-        )
-        for number in numbers
-    ]
-    cleaned = clean_slots(slots, replace(READINGS, measures=tuple(copies)), grid)
-    return cleaned.groupBy(*DAY_KEY).agg(F.array(*figures).alias("figures")).select(*DAY_KEY, F.inline("figures"))
+    slots = restore_gaps(readings, READINGS, grid).selectExpr(
+        *KEY, *[f"{measure.name} AS {copy.name}" for copy, measure in copies.items()]
+    )
+    return (
+        clean_slots(slots, replace(READINGS, measures=tuple(copies)), grid)
+        .groupBy(*DAY_KEY)
+        .agg(*named(figures=f"array({', '.join(map(figures, numbers))})"))
+        .selectExpr(*DAY_KEY, "inline(figures)")
+    )
 
 
-def _each(numbers: Sequence[float]) -> Column:
-    return F.explode(F.lit([float(number) for number in numbers]))
+def _for_each(rows: DataFrame, name: str, numbers: Sequence[float]) -> DataFrame:
+    return rows.selectExpr("*", f"explode(array({', '.join(map(double, numbers))})) AS {name}")
 
 
 def _listing(spark: SparkSession, name: str, numbers: Sequence[float]) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(_each(numbers).alias(name))
+    return _for_each(spark.range(1, numPartitions=1), name, numbers).drop("id")

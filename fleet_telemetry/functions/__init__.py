@@ -1 +1,5 @@
-"""Column expressions built from Spark's own functions."""
+"""Building blocks for expressions, as Spark SQL text.
+
+Every ``Column`` operation costs about a dozen calls into the JVM, which adds up to seconds for a plan the size
+of the cleaning. An expression given as text costs three calls however long it is, and optimises the same.
+"""

@@ -1,9 +1,6 @@
 """Splitting CSV lines and typing their fields, strictly: a field that is not well formed becomes null."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from fleet_telemetry.functions.numeric import as_column
+from fleet_telemetry.functions.sql import text_literal
 
 # The accepted spelling of each type. A plain cast would also take a "T" in a time or "1.5f" for a number.
 _INTEGER = r"^[+-]?[0-9]++\z"
@@ -19,19 +16,17 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',(?:"(?={_QUOTED_TEXT}"(?:,|\z)))?+((?<="){_QUOTED_TEXT}|[^,]*+)'
 
 
-def is_blank(line: Column | str) -> Column:
+def is_blank(line: str) -> str:
     """Whether a line is empty or holds only spaces."""
-    return F.trim(line) == ""
+    return f"(trim({line}) = '')"
 
 
-def split_fields(line: Column | str) -> Column:
+def split_fields(line: str) -> str:
     """The fields of a line without their enclosing quotes; a comma inside quotes does not split."""
-    line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    with_quotes = f"regexp_extract_all(',' || {line}, {text_literal(_FIELD)}, 1)"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def parse_field(text: Column | str, data_type: str) -> Column:
+def parse_field(text: str, data_type: str) -> str:
     """A field as ``data_type``, or null if it is absent, empty, misspelt or out of the type's range."""
-    text = as_column(text)
-    return F.when(text.rlike(_SPELLING[data_type]), text.try_cast(data_type))
+    return f"if({text} RLIKE {text_literal(_SPELLING[data_type])}, try_cast({text} AS {data_type}), NULL)"

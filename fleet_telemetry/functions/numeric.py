@@ -1,45 +1,34 @@
 """Number tests and roundings that behave the same with ANSI mode on or off."""
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Anything this close to zero is rounding noise, such as the deviation of values that are all equal.
 NOISE = 1e-9
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given either the column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def is_finite(value: Column | str) -> Column:
+def is_finite(value: str) -> str:
     """False for NaN, which Spark sorts above infinity, and for both infinities; null for null."""
-    return F.abs(as_column(value).cast("double")) < math.inf
+    return f"(abs(double({value})) < double('inf'))"
 
 
-def finite(value: Column | str) -> Column:
+def finite(value: str) -> str:
     """The value if it is finite, else null."""
-    return F.when(is_finite(value), as_column(value))
+    return f"if({is_finite(value)}, {value}, NULL)"
 
 
-def denoise(value: Column | str, noise: float = NOISE) -> Column:
+def denoise(value: str, noise: float = NOISE) -> str:
     """The value, or exactly zero if it is smaller in size than ``noise``."""
-    return F.when(F.abs(value) < noise, 0.0).otherwise(as_column(value))
+    return f"if(abs({value}) < {noise}, 0D, {value})"
 
 
-def floor_div(value: Column | str, divisor: int) -> Column:
+def floor_div(value: str, divisor: int) -> str:
     """Exact integer division by a positive number, rounded towards minus infinity."""
-    value, by = as_column(value), F.lit(divisor)
-    return F.call_function("div", value - F.pmod(value, by), by)
+    return f"((({value}) - pmod({value}, {divisor})) div {divisor})"
 
 
-def ceil_div(value: Column | str, divisor: int) -> Column:
+def ceil_div(value: str, divisor: int) -> str:
     """Exact integer division by a positive number, rounded towards plus infinity."""
-    return floor_div(as_column(value) + (divisor - 1), divisor)
+    return floor_div(f"({value}) + {divisor - 1}", divisor)
 
 
-def total(value: Column | str) -> Column:
+def total(value: str) -> str:
     """A sum that is 0 rather than null when there is nothing to add up."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return f"coalesce(sum({value}), 0)"

@@ -5,12 +5,9 @@ which moves it around daylight-saving changes. These helpers use intervals only,
 the zone of the session or of the machine.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from fleet_telemetry.functions.numeric import as_column, floor_div
+from fleet_telemetry.functions.numeric import floor_div
 
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
@@ -24,56 +21,60 @@ def naive_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def instant(moment: datetime) -> Column:
+def instant(moment: datetime) -> str:
     """A ``timestamp_ntz`` literal."""
-    return F.expr(f"TIMESTAMP_NTZ '{naive_utc(moment).isoformat(sep=' ')}'")
+    return f"TIMESTAMP_NTZ '{naive_utc(moment).isoformat(sep=' ')}'"
+
+
+def calendar_date(day: date) -> str:
+    """A date literal."""
+    return f"DATE '{day.isoformat()}'"
 
 
-def interval(span: timedelta) -> Column:
+def interval(span: timedelta) -> str:
     """A day-time interval literal."""
-    return F.expr(f"INTERVAL {span // MICROSECOND} MICROSECONDS")
+    return f"(INTERVAL {span // MICROSECOND} MICROSECONDS)"
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
+def micros_between(start: str, end: str) -> str:
     """``end - start`` in microseconds."""
-    return F.call_function("div", as_column(end) - as_column(start), interval(MICROSECOND))
+    return f"((({end}) - ({start})) div {interval(MICROSECOND)})"
 
 
-def steps_between(start: Column | str, end: Column | str, step: timedelta) -> Column:
+def steps_between(start: str, end: str, step: timedelta) -> str:
     """``end - start`` in whole steps, rounded down also when it is negative."""
     return floor_div(micros_between(start, end), step // MICROSECOND)
 
 
-def step_number(time: Column | str, step: timedelta) -> Column:
+def step_number(time: str, step: timedelta) -> str:
     """The number of whole steps between 1970 and ``time``."""
     return steps_between(instant(EPOCH), time, step)
 
 
-def floor_time(time: Column | str, step: timedelta) -> Column:
+def floor_time(time: str, step: timedelta) -> str:
     """``time`` rounded down to a multiple of ``step``."""
-    return as_column(time) - interval(MICROSECOND) * _micros_into_step(time, step)
+    return f"({time} - {interval(MICROSECOND)} * {_micros_into_step(time, step)})"
 
 
-def is_aligned(time: Column | str, step: timedelta) -> Column:
+def is_aligned(time: str, step: timedelta) -> str:
     """Whether ``time`` falls exactly on a multiple of ``step``."""
-    return _micros_into_step(time, step) == 0
+    return f"({_micros_into_step(time, step)} = 0)"
 
 
-def drop_zone(time: Column | str) -> Column:
+def drop_zone(time: str) -> str:
     """The UTC wall-clock time of a zoned ``timestamp``."""
-    return instant(EPOCH) + interval(MICROSECOND) * F.unix_micros(time)
+    return f"({instant(EPOCH)} + {interval(MICROSECOND)} * unix_micros({time}))"
 
 
-def midnight(date: Column | str) -> Column:
+def midnight(day: str) -> str:
     """The first instant of a date."""
-    return as_column(date).cast("timestamp_ntz")
+    return f"CAST({day} AS TIMESTAMP_NTZ)"
 
 
-def period_start(time: Column | str, grain: str) -> Column:
+def period_start(time: str, grain: str) -> str:
     """The first date of the day, Monday-based week or month that holds a time or date."""
-    date = F.to_date(time)
-    return date if grain == "day" else F.trunc(date, grain)
+    return f"date({time})" if grain == "day" else f"trunc(date({time}), '{grain}')"
 
 
-def _micros_into_step(time: Column | str, step: timedelta) -> Column:
-    return F.pmod(micros_between(instant(EPOCH), time), F.lit(step // MICROSECOND))
+def _micros_into_step(time: str, step: timedelta) -> str:
+    return f"pmod({micros_between(instant(EPOCH), time)}, {step // MICROSECOND})"

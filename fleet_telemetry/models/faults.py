@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_telemetry.functions.sql import columns
 from fleet_telemetry.models.fitting import SCORE_FROM
 from fleet_telemetry.models.power import with_expected_power
 from fleet_telemetry.operators.quantiles import bounded_quantiles
 from fleet_telemetry.sources.dataset import load
 from fleet_telemetry.sources.scratch import materialize
-from fleet_telemetry.turbines import DAY_KEY, POWER, SPEED, fault_labels, load_cleaned, score_fleet, summarise_days
+from fleet_telemetry.turbines import DAY_KEY, believed_values, fault_labels, load_cleaned, score_fleet, summarise_days
 
 FEATURES = [
     "yield_ratio",
@@ -37,21 +38,17 @@ def describe_days(cleaned: DataFrame) -> DataFrame:
     The main one is the day's energy over what the turbine's own power curve gives for that day's wind. A long
     fault drags the curve down too, so the ratio is also set against the turbine's better days.
     """
-    hours = with_expected_power(
-        cleaned.withColumns({"speed": F.col(SPEED.masked), "power": F.col(POWER.masked)}), F.lit(True)
-    )
-    power, expected = F.col("power"), F.col("expected")
-    should_run = power.isNotNull() & (expected > 0)
+    should_run = "FILTER (WHERE power IS NOT NULL AND expected > 0)"
     days = summarise_days(
-        hours,
-        F.try_divide(F.sum(F.when(should_run, power)), F.sum(F.when(should_run, expected))).alias("yield_ratio"),
-        F.try_divide(F.count_if(power * 10 < expected), F.count_if(should_run)).alias("stalled_share"),
-        F.avg(expected).alias("expected_mw"),
+        with_expected_power(believed_values(cleaned)),
+        yield_ratio=f"try_divide(sum(power) {should_run}, sum(expected) {should_run})",
+        stalled_share=f"avg(int(power * 10 < expected)) {should_run}",
+        expected_mw="avg(expected)",
     )
-    turbine = Window.partitionBy("turbine_id")
-    good_day = bounded_quantiles("yield_ratio", [0.8]).over(turbine)[0]
-    days = days.withColumn("yield_against_good_days", F.try_divide("yield_ratio", good_day)).withColumn(
-        "recent_yield", F.avg("yield_against_good_days").over(turbine.orderBy("event_date").rowsBetween(-2, 0))
+    good_day = f"({bounded_quantiles('yield_ratio', [0.8])} OVER (PARTITION BY turbine_id))[0]"
+    last_three_days = "OVER (PARTITION BY turbine_id ORDER BY event_date ROWS 2 PRECEDING)"
+    days = days.withColumns(columns(yield_against_good_days=f"try_divide(yield_ratio, {good_day})")).withColumns(
+        columns(recent_yield=f"avg(yield_against_good_days) {last_three_days}")
     )
     return score_fleet(days).select(*DAY_KEY, *FEATURES).fillna(_UNKNOWN, FEATURES)
 

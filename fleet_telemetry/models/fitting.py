@@ -5,57 +5,58 @@ from datetime import date
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from fleet_telemetry.functions.sql import columns, double, named, quoted
 from fleet_telemetry.operators.impute import next_valid, previous_valid
 from fleet_telemetry.operators.quantiles import bounded_median
 
 # By default, models learn from the dates before this one and score this one and those after it.
 SCORE_FROM = date(2024, 3, 25)
 
+_ROWS_PER_WEIGHT = 5
 
-def attach_curve(hours: DataFrame, x: str, y: str, learn_from: Column, bin_width: float, name: str) -> DataFrame:
+
+def attach_curve(hours: DataFrame, x: str, y: str, bin_width: float, name: str, learn_from: str = "true") -> DataFrame:
     """Add the column ``name``: the value at ``x`` of the turbine's own curve of ``y`` over ``x``.
 
     The curve runs straight from knot to knot and flat beyond the outer ones. Each bin of ``x`` gives a knot at the
     medians of its ``learn_from`` rows, so stops and faults in a minority of hours do not bend it. Fitting and
     applying are windows within a turbine, and add no shuffle to cleaned hours. Without knots the value is null.
     """
-    value = F.col(x)
-    usable = learn_from & value.isNotNull() & F.isnotnull(y)
-    same_bin = Window.partitionBy("turbine_id", "_bin")
-    along_curve = Window.partitionBy("turbine_id").orderBy("_bin", x)
-    medians = {f"_{axis}": bounded_median(F.when(usable, F.col(source))).over(same_bin) for axis, source in zip("xy", (x, y))}
-    below, above = F.coalesce("_below", "_above"), F.coalesce("_above", "_below")
-    share = F.coalesce(F.try_divide(value - below["_x"], above["_x"] - below["_x"]), F.lit(0.0))
+    usable = f"({learn_from}) AND {x} IS NOT NULL AND {y} IS NOT NULL"
+    along_curve = f"PARTITION BY turbine_id ORDER BY _bin, {x}"
+
+    def bin_median(value: str) -> str:
+        return f"{bounded_median(f'if({usable}, {value}, NULL)')} OVER (PARTITION BY turbine_id, _bin)"
+
+    on_line = f"_below.y + (_above.y - _below.y) * try_divide({x} - _below.x, _above.x - _below.x)"
     return (
-        hours.withColumn("_bin", F.floor(value / bin_width))
+        hours.withColumns(columns(_bin=f"floor({x} / {double(bin_width)})"))
         .sortWithinPartitions("turbine_id", "_bin", x)
-        .withColumns(medians)
-        .withColumn("_knot", F.when(value == F.col("_x"), F.struct("_x", "_y")))
-        .withColumns({"_below": previous_valid("_knot", along_curve), "_above": next_valid("_knot", along_curve)})
-        .select(*hours.columns, F.when(value.isNotNull(), below["_y"] + (above["_y"] - below["_y"]) * share).alias(name))
+        .withColumns(columns(_knot=f"if({x} = {bin_median(x)}, struct({x} AS x, {bin_median(y)} AS y), NULL)"))
+        .withColumns(columns(_below=previous_valid("_knot", along_curve), _above=next_valid("_knot", along_curve)))
+        .withColumns(columns(**{name: f"if({x} IS NULL, NULL, coalesce({on_line}, _below.y, _above.y))"}))
+        .drop("_bin", "_knot", "_below", "_above")
     )
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], target: str, case: Column | None = None) -> Column:
+def fit_linear(rows: DataFrame, features: Sequence[str], target: str, case: str = "0") -> str:
     """Fit ``target`` by least squares in one pass, and return the expression that predicts it.
 
-    Features and target must not be null. ``case``, which must have only a few values, gets a separate fit for
+    Features and target must not be null. ``case``, an integer with only a few values, gets a separate fit for
     each. The prediction is null for a case that had too few rows to learn from.
     """
-    case = F.lit(True) if case is None else case
-    terms = ["1D", *(f"`{name}`" for name in (*features, target))]
+    terms = ["1D", *map(quoted, features), quoted(target)]
     cells = list(combinations_with_replacement(range(len(terms)), 2))
-    moments = F.expr(f"array({', '.join(f'sum({terms[i]} * {terms[j]})' for i, j in cells)})")
-    prediction = F.lit(None).cast("double")
-    for value, sums in rows.groupBy(case.alias("case")).agg(moments).collect():
+    moments = f"array({', '.join(f'sum({terms[i]} * {terms[j]})' for i, j in cells)})"
+    blends = []
+    for value, sums in rows.groupBy(*named(_case=f"int({case})")).agg(*named(_moments=moments)).collect():
         gram = np.zeros((len(terms), len(terms)))
         for (i, j), moment in zip(cells, sums):
             gram[i, j] = gram[j, i] = moment
-        if gram[0, 0] >= 5 * len(terms):
-            weights = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1], rcond=1e-10)[0].tolist()
-            blend = F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms)))
-            prediction = F.when(case == value, blend).otherwise(prediction)
-    return prediction
+        if gram[0, 0] >= _ROWS_PER_WEIGHT * len(terms):
+            weights = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1], rcond=1e-10)[0]
+            blend = " + ".join(f"{double(weight)} * {term}" for weight, term in zip(weights, terms))
+            blends.append(f"WHEN {value} THEN {blend}")
+    return f"CASE {case} {' '.join(blends)} END" if blends else "double(NULL)"

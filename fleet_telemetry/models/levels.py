@@ -7,9 +7,10 @@ bounds those, so they are solved for by conjugate gradients, where each step is
 import json
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.operators.components import connected_components
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.turbines import POWER, load_cleaned
@@ -21,44 +22,42 @@ def fit_levels(cleaned: DataFrame, min_hours: int = 12) -> DataFrame:
     """Each turbine's plain mean and weather-adjusted level, from its days with at least ``min_hours`` of power."""
     cells = (
         cleaned.groupBy("turbine_id", "event_date")
-        .agg(F.avg(POWER.masked).alias("value"), F.count(POWER.masked).alias("hours"))
-        .where(F.col("hours") >= min_hours)
+        .agg(*named(value=f"avg({POWER.masked})", hours=f"count({POWER.masked})"))
+        .where(f"hours >= {min_hours}")
     )
     return separate_effects(cells)
 
 
 def separate_effects(cells: DataFrame) -> DataFrame:
     """Fit ``value = turbine level + date effect``, with the effects of each connected set of dates summing to 0."""
-    day = F.unix_date("event_date").alias("day")
-    turbines = materialize(
-        cells.groupBy("turbine_id").agg(
-            F.count("*").alias("day_count"),
-            F.avg("value").alias("plain_mean_mw"),
-            F.sort_array(F.collect_list(F.struct(day, "value"))).alias("cells"),
-        )
+    per_turbine = named(
+        day_count="count(*)",
+        plain_mean_mw="avg(value)",
+        cells="sort_array(collect_list(struct(unix_date(event_date) AS day, value)))",
     )
+    turbines = materialize(cells.groupBy("turbine_id").agg(*per_turbine))
     per_day = (
-        turbines.select("plain_mean_mw", F.inline("cells"))
+        turbines.selectExpr("plain_mean_mw", "inline(cells)")
         .groupBy("day")
-        .agg(F.count("*"), F.sum(F.col("value") - F.col("plain_mean_mw")), F.max(F.abs("value")))
+        .agg(*named(cells="count(*)", surplus="sum(value - plain_mean_mw)", largest="max(abs(value))"))
         .collect()
     )
     if not per_day:
         return turbines.drop("cells").withColumn("level_mw", F.col("plain_mean_mw"))
 
-    first_day, size = min(per_day)[0], max(per_day)[0] - min(per_day)[0] + 1
-    cell_counts, surplus = np.zeros(size), np.zeros(size)
-    for number, count, excess, _ in per_day:
-        cell_counts[number - first_day], surplus[number - first_day] = count, excess
-    turbines = turbines.withColumn("days", F.transform("cells.day", lambda number: number - first_day))
+    first_day = min(per_day).day
+    cell_counts, surplus = np.zeros((2, max(per_day).day - first_day + 1))
+    for row in per_day:
+        cell_counts[row.day - first_day], surplus[row.day - first_day] = row.cells, row.surplus
+    turbines = turbines.withColumns(columns(days=f"transform(cells.day, day -> day - ({first_day}))"))
     # Turbines that were measured on the same dates act alike in the equations, and most are.
-    patterns = materialize(turbines.groupBy("days").agg(F.count("*").alias("turbines")))
+    patterns = materialize(turbines.groupBy("days").agg(*named(turbines="count(*)")))
 
-    effects = _solve(patterns, cell_counts, surplus, _TOLERANCE * max(row[3] for row in per_day))
+    effects = _solve(patterns, cell_counts, surplus, _TOLERANCE * max(row.largest for row in per_day))
     for days in _connected_days(patterns, np.flatnonzero(cell_counts)):
         effects[days] -= effects[days].mean()
-    level = F.col("plain_mean_mw") - _mean_over_days(effects)
-    return turbines.select("turbine_id", "day_count", "plain_mean_mw", level.alias("level_mw"))
+    level = f"plain_mean_mw - {_mean_over_days(effects)} AS level_mw"
+    return turbines.selectExpr("turbine_id", "day_count", "plain_mean_mw", level)
 
 
 def weather_adjusted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +70,8 @@ def _solve(patterns: DataFrame, cell_counts: np.ndarray, surplus: np.ndarray, to
 
     def explained_by(effects: np.ndarray) -> np.ndarray:
         absorbed = (
-            patterns.withColumn("absorbed", _mean_over_days(effects) * F.col("turbines"))
-            .select(F.explode("days").alias("day"), "absorbed")
+            patterns.selectExpr("days", f"{_mean_over_days(effects)} * turbines AS absorbed")
+            .selectExpr("explode(days) AS day", "absorbed")
             .groupBy("day")
             .sum("absorbed")
         )
@@ -95,7 +94,7 @@ def _solve(patterns: DataFrame, cell_counts: np.ndarray, surplus: np.ndarray, to
 
 def _connected_days(patterns: DataFrame, days: np.ndarray) -> list[list[int]]:
     """The sets of dates that are linked through turbines measured on more than one of them."""
-    if not patterns.where(F.size("days") == len(days)).isEmpty():
+    if not patterns.where(f"size(days) = {len(days)}").isEmpty():
         return [days.tolist()]
     component = dict(connected_components(patterns.selectExpr("days[0] AS a", "explode(days) AS b")).collect())
     sets = {}
@@ -104,7 +103,7 @@ def _connected_days(patterns: DataFrame, days: np.ndarray) -> list[list[int]]:
     return list(sets.values())
 
 
-def _mean_over_days(per_day: np.ndarray) -> Column:
+def _mean_over_days(per_day: np.ndarray) -> str:
     """The mean of a vector over a row's ``days``. As JSON, the vector reaches Spark as one constant."""
-    vector = F.from_json(F.lit(json.dumps(per_day.tolist())), "array<double>")
-    return F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + F.get(vector, day)) / F.size("days")
+    vector = f"from_json('{json.dumps(per_day.tolist())}', 'array<double>')"
+    return f"(aggregate(days, 0D, (so_far, day) -> so_far + {vector}[day]) / size(days))"

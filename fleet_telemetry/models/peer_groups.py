@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_telemetry.functions.sql import named
 from fleet_telemetry.operators.quantiles import bounded_median
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.turbines import load_cleaned, measured_hours
@@ -18,12 +19,10 @@ _GOOD_ENOUGH = 0.25
 
 def curve_features(cleaned: DataFrame) -> DataFrame:
     """The ``BANDS`` features of each turbine that was measured in all of them."""
-    speed = F.col("speed")
-    medians = [
-        bounded_median(F.when((speed >= low) & (speed < high), F.col("power"))).alias(name)
-        for name, (low, high) in BANDS.items()
-    ]
-    return measured_hours(cleaned).groupBy("turbine_id").agg(*medians).dropna()
+    medians = {
+        name: bounded_median(f"if(speed >= {low} AND speed < {high}, power, NULL)") for name, (low, high) in BANDS.items()
+    }
+    return measured_hours(cleaned).groupBy("turbine_id").agg(*named(**medians)).dropna()
 
 
 def assign_peer_groups(features: DataFrame, groups: int = 5) -> DataFrame:

@@ -1,34 +1,42 @@
 """What power to expect: in a given wind, six hours from now, and together with a given speed and direction."""
 
-import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from fleet_telemetry.functions.time import HOUR, interval
+from fleet_telemetry.functions.sql import columns, double, named
+from fleet_telemetry.functions.time import HOUR, calendar_date, interval, midnight
 from fleet_telemetry.models.fitting import SCORE_FROM, attach_curve, fit_linear
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.quantiles import bounded_median
 from fleet_telemetry.sources.scratch import materialize
-from fleet_telemetry.turbines import DIRECTION, KEY, POWER, SPEED, hourly_order, load_cleaned, measured_hours
+from fleet_telemetry.turbines import (
+    DIRECTION,
+    HOURLY_ORDER,
+    KEY,
+    POWER,
+    SPEED,
+    believed_values,
+    load_cleaned,
+    measured_hours,
+)
 
 _SPEED_BIN = 1.0
 _SECTOR_DEGREES = 45
 _SIGMA_PER_MAD = 1.4826
 
 
-def with_expected_power(hours: DataFrame, learn_from: Column) -> DataFrame:
+def with_expected_power(hours: DataFrame, learn_from: str = "true") -> DataFrame:
     """Add ``expected``: the power that the turbine's own curve gives for the hour's ``speed``."""
-    return attach_curve(hours, "speed", "power", learn_from, _SPEED_BIN, "expected")
+    return attach_curve(hours, "speed", "power", _SPEED_BIN, "expected", learn_from)
 
 
 def score_shortfall(cleaned: DataFrame, score_from: date = SCORE_FROM) -> DataFrame:
     """Learn each turbine's power curve before ``score_from``, and give later hours their shortfall against it."""
-    is_training = F.col("event_date") < score_from
+    is_training = f"event_date < {calendar_date(score_from)}"
     return (
         with_expected_power(measured_hours(cleaned), is_training)
-        .where(~is_training & F.isnotnull("expected"))
+        .where(f"NOT {is_training} AND expected IS NOT NULL")
         .selectExpr(
             *KEY, "power AS actual_power_mw", "expected AS expected_power_mw", "expected - power AS shortfall_mw"
         )
@@ -42,35 +50,34 @@ def forecast(cleaned: DataFrame, hours_ahead: int = 6, score_from: date = SCORE_
     and over its life so far, the fleet's present means and the time of day. None of these looks ahead, so
     imputed values, which do, are not used; and no training row has its outcome in the scored period.
     """
-    power, speed, history = F.col(POWER.masked), F.col(SPEED.masked), hourly_order()
-    hours = materialize(
-        cleaned.select(
-            *KEY,
-            power.alias("power"),
-            speed.alias("speed"),
-            F.avg(power).over(history.rowsBetween(-23, 0)).alias("day_power"),
-            F.avg(power).over(history.rowsBetween(Window.unboundedPreceding, 0)).alias("usual_power"),
-            F.lead(power, hours_ahead).over(history).alias("outcome"),
-        ).where("power IS NOT NULL")
+    own = named(
+        day_power=f"avg(power) OVER ({HOURLY_ORDER} ROWS 23 PRECEDING)",
+        usual_power=f"avg(power) OVER ({HOURLY_ORDER} ROWS UNBOUNDED PRECEDING)",
+        outcome=f"lead(power, {hours_ahead}) OVER ({HOURLY_ORDER})",
     )
-    fleet_means = {f"fleet_{name}": F.coalesce(F.avg(name), F.lit(0.0)) for name in ("power", "speed", "day_power")}
-    fleet = hours.groupBy("reading_time").agg(*[mean.alias(name) for name, mean in fleet_means.items()])
-    clock = F.hour("reading_time") * (math.tau / 24)
-    derived = {"speed": F.coalesce("speed", "fleet_speed"), "clock_sin": F.sin(clock), "clock_cos": F.cos(clock)}
-    examples = (
-        join_lookup(hours.where("outcome IS NOT NULL"), fleet, ["reading_time"])
-        .withColumns(derived)
-        .withColumn("target_time", F.col("reading_time") + interval(hours_ahead * HOUR))
+    hours = materialize(believed_values(cleaned).select(*KEY, "power", "speed", *own).where("power IS NOT NULL"))
+    clock = "hour(reading_time) * pi() / 12"
+    per_hour = {
+        **{f"fleet_{name}": f"coalesce(avg({name}), 0)" for name in ("power", "speed", "day_power")},
+        "clock_sin": f"sin({clock})",
+        "clock_cos": f"cos({clock})",
+    }
+    fleet = hours.groupBy("reading_time").agg(
+        *named(target_time=f"reading_time + {interval(hours_ahead * HOUR)}", **per_hour)
     )
-    training = examples.where(F.to_date("target_time") < score_from)
-    prediction = fit_linear(training, ["power", "day_power", "usual_power", *fleet_means, *derived], "outcome")
-    return examples.where(F.to_date("reading_time") >= score_from).select(
+    examples = join_lookup(hours.where("outcome IS NOT NULL"), fleet, ["reading_time"]).withColumns(
+        columns(speed="coalesce(speed, fleet_speed)")
+    )
+    first_scored = midnight(calendar_date(score_from))
+    features = ["power", "speed", "day_power", "usual_power", *per_hour]
+    prediction = fit_linear(examples.where(f"target_time < {first_scored}"), features, "outcome")
+    return examples.where(f"reading_time >= {first_scored}").selectExpr(
         "turbine_id",
-        F.col("reading_time").alias("origin_time"),
+        "reading_time AS origin_time",
         "target_time",
-        F.col("power").alias("origin_power_mw"),
-        F.col("outcome").alias("actual_power_mw"),
-        F.greatest(F.coalesce(prediction, "day_power"), F.lit(0.0)).alias("forecast_power_mw"),
+        "power AS origin_power_mw",
+        "outcome AS actual_power_mw",
+        f"greatest(coalesce({prediction}, day_power), 0) AS forecast_power_mw",
     )
 
 
@@ -80,36 +87,36 @@ def score_combinations(cleaned: DataFrame, threshold: float = 5.0) -> DataFrame:
     The joint density is learned per turbine as direction, then speed given direction, then power given speed.
     ``outlier_score`` combines the three like a Mahalanobis distance, and ``main_cause`` names the largest.
     """
-    turbine = Window.partitionBy("turbine_id")
-    same_sector, same_wind = (Window.partitionBy("turbine_id", name) for name in ("sector", "wind_bin"))
-    hours = measured_hours(cleaned).where(F.isnotnull(DIRECTION.masked))
-    miss = F.col("power") - F.col("expected")
+    turbine = "OVER (PARTITION BY turbine_id)"
+    same_wind = f"OVER (PARTITION BY turbine_id, floor(speed / {_SPEED_BIN}))"
+    same_sector = "OVER (PARTITION BY turbine_id, sector)"
+    learned = columns(
+        usual_miss=f"{bounded_median('abs(power - expected)')} {same_wind}",
+        sector_speed=f"avg(speed) {same_sector}",
+        sector_spread=f"stddev_pop(speed) {same_sector}",
+        sector_hours=f"count(*) {same_sector}",
+    )
     # The floors keep a sector with few hours, or the flat zero below cut-in speed, from magnifying trifles.
-    power_spread = F.greatest(F.col("usual_miss") * _SIGMA_PER_MAD, F.max("power").over(turbine) / 100, F.lit(1e-6))
-    speed_spread = F.greatest(F.stddev_pop("speed").over(same_sector), F.lit(1.0))
-    learned = (
-        with_expected_power(hours, F.lit(True))
-        .withColumn("wind_bin", F.floor(F.col("speed") / _SPEED_BIN))
-        .withColumn("usual_miss", bounded_median(F.abs(miss)).over(same_wind))
-        .withColumn("sector", F.floor(F.col(DIRECTION.masked) / _SECTOR_DEGREES))
-        .withColumn("speed_deviation", (F.col("speed") - F.avg("speed").over(same_sector)) / speed_spread)
-        .withColumn("sector_hours", F.count("*").over(same_sector))
-        .withColumn("power_deviation", miss / power_spread)
-        .withColumn("direction_rarity", F.sqrt(2 * F.log(F.max("sector_hours").over(turbine) / F.col("sector_hours"))))
+    power_spread = f"greatest(usual_miss * {_SIGMA_PER_MAD}, max(power) {turbine} / 100, 1e-6)"
+    deviations = columns(
+        power_deviation=f"(power - expected) / {power_spread}",
+        speed_deviation="(speed - sector_speed) / greatest(sector_spread, 1)",
+        direction_rarity=f"sqrt(2 * ln(max(sector_hours) {turbine} / sector_hours))",
     )
-    parts = {POWER.name: "power_deviation", SPEED.name: "speed_deviation", DIRECTION.name: "direction_rarity"}
-    score = F.sqrt(sum(F.col(part) ** 2 for part in parts.values()))
-    largest = F.greatest(*[F.struct(F.abs(part), F.lit(cause).alias("cause")) for cause, part in parts.items()])
-    return learned.select(
-        *KEY,
-        SPEED.name,
-        DIRECTION.name,
-        POWER.name,
-        F.col("expected").alias("expected_power_mw"),
-        *parts.values(),
-        score.alias("outlier_score"),
-        (score > threshold).alias("is_outlier"),
-        largest["cause"].alias("main_cause"),
+    score = f"sqrt({' + '.join(f'pow({name}, 2)' for name in deviations)})"
+    causes = [f"(abs({name}) AS size, '{m.name}' AS cause)" for name, m in zip(deviations, (POWER, SPEED, DIRECTION))]
+    verdict = named(
+        outlier_score=score,
+        is_outlier=f"{score} > {double(threshold)}",
+        main_cause=f"greatest({', '.join(causes)}).cause",
+    )
+    return (
+        with_expected_power(measured_hours(cleaned).where("direction IS NOT NULL"))
+        .withColumns(columns(sector=f"direction div {_SECTOR_DEGREES}"))
+        .withColumns(learned)
+        .withColumns(deviations)
+        .withColumnRenamed("expected", "expected_power_mw")
+        .select(*KEY, SPEED.name, DIRECTION.name, POWER.name, "expected_power_mw", *deviations, *verdict)
     )
 
 

@@ -1,17 +1,18 @@
 """Models of wind speed: its distribution at each turbine, and its value where it was not measured."""
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.kernels import weibull_parameters
+from fleet_telemetry.functions.sql import columns, listed, named
 from fleet_telemetry.models.fitting import attach_curve, fit_linear
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.sources.scratch import materialize
-from fleet_telemetry.turbines import KEY, POWER, SPEED, hourly_order, load_cleaned, load_register, sites
+from fleet_telemetry.turbines import HOURLY_ORDER, KEY, believed_values, load_cleaned, load_register, sites
 
 # Outside these shares of its peak, a turbine's power is flat and says little about the wind.
-_TELLING_LOAD = (0.01, 0.7)
+_LOWEST_LOAD, _HIGHEST_LOAD = 0.01, 0.7
 _LOAD_BIN = 0.05
 
 
@@ -30,45 +31,41 @@ def fit_weibull(cleaned: DataFrame, min_values: int = 24) -> DataFrame:
         ]
         return pd.DataFrame(fits, columns=["weibull_shape", "weibull_scale"], dtype="float64")
 
-    value_count = F.sum("hours")
+    per_turbine = named(
+        value_count="sum(hours)",
+        mean_wind_speed="try_divide(sum(speed * hours), sum(hours))",
+        histogram="collect_list(struct(speed, hours)) FILTER (WHERE hours > 0)",
+    )
     return (
-        cleaned.withColumn("speed", F.when(F.col(SPEED.masked) > 0, F.col(SPEED.masked)))
+        believed_values(cleaned)
         .groupBy("turbine_id", "speed")
-        .agg(F.count("speed").alias("hours"))
+        .agg(*named(hours="count_if(speed > 0)"))
         .groupBy("turbine_id")
-        .agg(
-            value_count.alias("value_count"),
-            F.try_divide(F.sum(F.col("speed") * F.col("hours")), value_count).alias("mean_wind_speed"),
-            F.collect_list(F.when(F.col("hours") > 0, F.struct("speed", "hours"))).alias("histogram"),
-        )
+        .agg(*per_turbine)
         .withColumn("fit", solve("histogram.speed", "histogram.hours"))
         .select("turbine_id", "value_count", "mean_wind_speed", "fit.*")
     )
 
 
-def estimate_wind(cleaned: DataFrame, register: DataFrame, hold_out: Column | None = None) -> DataFrame:
-    """Estimate every null wind speed, and the measured ones that ``hold_out`` hides in order to test the model.
+def estimate_wind(cleaned: DataFrame, register: DataFrame, hold_out: str = "false") -> DataFrame:
+    """Estimate every null wind speed, and the measured ones that the condition ``hold_out`` hides as a test.
 
     Four clues are blended: the rest of the site, the rest of the fleet, the adjacent hours, and the speed that
     the turbine's power implies. All are relative to the turbine's mean speed. A linear blend is learned for each
     combination of clues that can be at hand, from visible hours treated as if they were unknown.
     """
-    is_hidden = F.isnotnull(SPEED.masked) & (F.lit(False) if hold_out is None else hold_out)
-    hours = materialize(_own_clues(cleaned, is_hidden).join(sites(register), "turbine_id", "left"))
-    clued = hours
+    clued = hours = materialize(_own_clues(cleaned, hold_out).join(sites(register), "turbine_id", "left"))
+    others_mean = "try_divide(group_sum - coalesce(relative, 0), group_size - int(relative IS NOT NULL))"
     for clue, group in (("site", ["site_id", "reading_time"]), ("fleet", ["reading_time"])):
-        sums = hours.groupBy(*group).agg(F.sum("relative").alias("sum"), F.count("relative").alias("count"))
-        others_mean = F.expr("try_divide(sum - coalesce(relative, 0), count - int(relative IS NOT NULL))")
-        clued = join_lookup(clued, sums, group).withColumn(clue, others_mean).drop("sum", "count")
+        sums = hours.groupBy(*group).agg(*named(group_sum="sum(relative)", group_size="count(relative)"))
+        clued = join_lookup(clued, sums, group).selectExpr(*clued.columns, f"{others_mean} AS {clue}")
 
     clues = ["site", "implied", "adjacent", "fleet"]
-    at_hand = sum(F.isnotnull(clue).cast("int") * 2**place for place, clue in enumerate(clues))
-    examples = clued.withColumns({"at_hand": at_hand, "best_clue": F.coalesce(*clues, F.lit(1.0))}).fillna(0.0, clues)
-    blend = fit_linear(examples.where("relative IS NOT NULL"), clues, "relative", F.col("at_hand"))
-    estimate = F.greatest(F.coalesce(blend, "best_clue"), F.lit(0.0)) * F.col("usual")
-    return examples.where("NOT is_visible").select(
-        *KEY, "is_hidden", "hidden_wind_speed", estimate.alias("estimated_wind_speed")
-    )
+    at_hand = " + ".join(f"if({clue} IS NULL, 0, {2**place})" for place, clue in enumerate(clues))
+    examples = clued.withColumns(columns(at_hand=at_hand, best_clue=f"coalesce({listed(clues)}, 1)")).fillna(0.0, clues)
+    blend = fit_linear(examples.where("relative IS NOT NULL"), clues, "relative", "at_hand")
+    estimate = f"greatest(coalesce({blend}, best_clue), 0) * usual AS estimated_wind_speed"
+    return examples.where("NOT is_visible").selectExpr(*KEY, "is_hidden", "hidden_wind_speed", estimate)
 
 
 def weibull_wind_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,29 +75,34 @@ def weibull_wind_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_wind_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for all missing wind speeds and, as proof, for two hours a day of each turbine's measured ones."""
-    hold_out = (F.col("turbine_id") % 12 + F.hour("reading_time")) % 12 == 0
+    hold_out = "(turbine_id % 12 + hour(reading_time)) % 12 = 0"
     return estimate_wind(load_cleaned(spark, data_dir), load_register(spark, data_dir), hold_out)
 
 
-def _own_clues(cleaned: DataFrame, is_hidden: Column) -> DataFrame:
+def _own_clues(cleaned: DataFrame, hold_out: str) -> DataFrame:
     """What a turbine's own visible data says about each of its hours, for turbines with a visible speed."""
-    turbine, speed = Window.partitionBy("turbine_id"), F.col(SPEED.masked)
-    before, after = F.lag("relative").over(hourly_order()), F.lead("relative").over(hourly_order())
+    turbine = "OVER (PARTITION BY turbine_id)"
     hours = (
-        cleaned.withColumns({"is_hidden": is_hidden, "visible": F.when(~is_hidden, speed)})
-        .withColumns({"usual": F.avg("visible").over(turbine), "peak": F.max(POWER.masked).over(turbine)})
+        believed_values(cleaned)
+        .withColumns(columns(is_hidden=f"speed IS NOT NULL AND ({hold_out})", visible=f"if({hold_out}, NULL, speed)"))
+        .withColumns(columns(usual=f"avg(visible) {turbine}", load=f"try_divide(power, max(power) {turbine})"))
         .where("usual IS NOT NULL")
-        .withColumns({"relative": F.try_divide("visible", "usual"), "load": F.try_divide(POWER.masked, "peak")})
-        .withColumns({"before": before, "after": after})
-        .withColumn("load", F.when(F.col("load").between(*_TELLING_LOAD), F.col("load")))
+        .withColumns(columns(relative="try_divide(visible, usual)"))
+        .withColumns(
+            columns(
+                before=f"lag(relative) OVER ({HOURLY_ORDER})",
+                after=f"lead(relative) OVER ({HOURLY_ORDER})",
+                load=f"if(load BETWEEN {_LOWEST_LOAD} AND {_HIGHEST_LOAD}, load, NULL)",
+            )
+        )
     )
-    return attach_curve(hours, "load", "relative", F.lit(True), _LOAD_BIN, "implied").select(
+    return attach_curve(hours, "load", "relative", _LOAD_BIN, "implied").selectExpr(
         *KEY,
         "is_hidden",
-        F.isnotnull("visible").alias("is_visible"),
-        F.when(F.col("is_hidden"), speed).alias("hidden_wind_speed"),
+        "visible IS NOT NULL AS is_visible",
+        "if(is_hidden, speed, NULL) AS hidden_wind_speed",
         "usual",
         "relative",
         "implied",
-        F.expr("coalesce((before + after) / 2, before, after) AS adjacent"),
+        "coalesce((before + after) / 2, before, after) AS adjacent",
     )

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleet_telemetry.functions.sql import quoted
+
 
 def fingerprint(rows: DataFrame, decimals: int | None = None) -> Column:
     """An aggregate that depends on all values and on how often each row occurs, but not on their order.
@@ -12,8 +14,11 @@ def fingerprint(rows: DataFrame, decimals: int | None = None) -> Column:
     It is the exact sum of 64-bit row hashes. Spark's hash skips nulls, so their places are hashed as well.
     ``decimals`` rounds doubles first, for means and deviations whose last bits depend on the order of adding.
     """
-    values = [F.round(name, decimals) if decimals and kind == "double" else name for name, kind in rows.dtypes]
-    return F.sum(F.xxhash64(*values, *map(F.isnull, rows.columns)).cast("decimal(28, 0)"))
+    parts = []
+    for name, kind in rows.dtypes:
+        value = f"round({quoted(name)}, {decimals})" if decimals and kind == "double" else quoted(name)
+        parts += [value, f"{quoted(name)} IS NULL"]
+    return F.expr(f"sum(CAST(xxhash64({', '.join(parts)}) AS DECIMAL(28, 0)))")
 
 
 def changed_dates(before: DataFrame, after: DataFrame, column: str, decimals: int | None = None) -> list[date]:

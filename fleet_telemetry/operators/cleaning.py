@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from fleet_telemetry.functions.sql import quoted
 from fleet_telemetry.operators.grid import Grid, measure_grid, restore_gaps
 from fleet_telemetry.operators.impute import assign_period, impute
 from fleet_telemetry.operators.outliers import mask_outliers
@@ -11,7 +12,7 @@ from fleet_telemetry.spec import MISSING, SeriesSpec
 def clean(rows: DataFrame, spec: SeriesSpec, grid: Grid | None = None) -> DataFrame:
     """One row per entity and slot, with each measure as it arrived, masked and filled, and flags for all three."""
     payload = [name for name in rows.columns if name not in (*spec.key, spec.period)]
-    return clean_with_workings(rows, spec, grid).select(
+    names = (
         *spec.key,
         *payload,
         MISSING,
@@ -21,6 +22,7 @@ def clean(rows: DataFrame, spec: SeriesSpec, grid: Grid | None = None) -> DataFr
         *[measure.final for measure in spec.measures],
         *[measure.imputed for measure in spec.measures],
     )
+    return clean_with_workings(rows, spec, grid).selectExpr(*map(quoted, names))
 
 
 def clean_with_workings(rows: DataFrame, spec: SeriesSpec, grid: Grid | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from fleet_telemetry.functions.sql import named
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.sources.scratch import materialize
 
@@ -14,11 +14,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph, long chains included, by a constant share on average, so the passes grow with the logarithm of the
     largest component and each is smaller than the last.
     """
-    links = edges.select(F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))")))
+    links = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
     merges = []
     while not (links := materialize(links.where("a != b").distinct())).isEmpty():
-        lowest = F.min(F.least(_ranked("a", len(merges)), _ranked("b", len(merges))))
-        merge = materialize(links.groupBy(F.col("a").alias("node")).agg(lowest["node"].alias("component")))
+        own, other = (f"struct(xxhash64({len(merges)}, {node}) AS rank, {node} AS node)" for node in "ab")
+        merge = materialize(links.groupBy(*named(node="a")).agg(*named(component=f"min(least({own}, {other})).node")))
         merges.append(merge)
         links = _follow(_follow(links, "a", merge), "b", merge)
 
@@ -30,11 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _ranked(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
-
-
 def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by the ones they merged into, where they did."""
     joined = join_lookup(rows, labels.toDF(column, "_merged"), [column])
-    return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+    merged = f"coalesce(_merged, {column}) AS {column}"
+    return joined.selectExpr(*[merged if name == column else name for name in rows.columns])

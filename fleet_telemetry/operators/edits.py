@@ -4,26 +4,26 @@ An edit has the key of a reading, an ``edit_id``, an ``edit_kind`` of ``delete``
 ``measure_name`` and a ``new_value``. Kinds and names must match exactly; other edits have no effect.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, IntegralType
 
+from fleet_telemetry.functions.sql import columns, named, quoted, text_literal
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.keys import has_key
-from fleet_telemetry.spec import SeriesSpec
+from fleet_telemetry.spec import Measure, SeriesSpec
 
 
 def delete_keys(rows: DataFrame, edits: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The rows whose key no deletion names. A null key matches nothing, so such rows stay."""
-    listed = edits.where(has_key(spec) & (F.col("edit_kind") == "delete")).select(*spec.key).distinct()
-    return join_lookup(rows, listed, spec.key, "anti").select(*rows.columns)
+    deleted = edits.where(f"{has_key(spec)} AND edit_kind = 'delete'").select(*spec.key).distinct()
+    return join_lookup(rows, deleted, spec.key, "anti").select(*rows.columns)
 
 
 def patch_values(rows: DataFrame, edits: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Set measures on every row with an edited key, and count the measures set in ``patched_measures``."""
-    matched = join_lookup(rows, net_edits(edits.where(F.col("edit_kind") == "set"), spec), spec.key)
-    patched = sum(F.isnotnull(measure.column("edit_id")).cast("int") for measure in spec.measures)
-    return overlay_edits(matched, spec).select(*rows.columns, patched.alias("patched_measures"))
+    matched = join_lookup(rows, net_edits(edits.where("edit_kind = 'set'"), spec), spec.key)
+    patched = " + ".join(f"int({_is_edited(measure)})" for measure in spec.measures)
+    return overlay_edits(matched, spec).select(*rows.columns, *named(patched_measures=patched))
 
 
 def apply_edits(rows: DataFrame, edits: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -37,27 +37,29 @@ def net_edits(edits: DataFrame, spec: SeriesSpec) -> DataFrame:
 
     The highest edit id wins. The id tells a measure that is set to null from one that is not edited.
     """
-    winners = []
+    winners = {}
     for measure in spec.measures:
-        sets_it = (F.col("edit_kind") == "set") & (F.col("measure_name") == measure.name)
-        edit_id = F.when(sets_it, F.col("edit_id"))
-        winners.append(F.max(edit_id).alias(measure.column("edit_id")))
-        winners.append(F.max_by("new_value", edit_id).alias(measure.column("edit_value")))
-    is_deleted = F.bool_or(F.col("edit_kind").eqNullSafe("delete")).alias("is_deleted")
-    return edits.where(has_key(spec)).groupBy(*spec.key).agg(is_deleted, *winners)
+        setting_it = f"FILTER (WHERE edit_kind = 'set' AND measure_name = {text_literal(measure.name)})"
+        winners[measure.column("edit_id")] = f"max(edit_id) {setting_it}"
+        winners[measure.column("edit_value")] = f"max_by(new_value, edit_id) {setting_it}"
+    by_key = edits.where(has_key(spec)).groupBy(*spec.key)
+    return by_key.agg(*named(is_deleted="bool_or(edit_kind <=> 'delete')", **winners))
 
 
 def overlay_edits(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Replace the measures of rows that carry the columns of ``net_edits``."""
     values = {}
     for measure in spec.measures:
-        new_value = _fit(F.col(measure.column("edit_value")), rows.schema[measure.name].dataType)
-        is_edited = F.isnotnull(measure.column("edit_id"))
-        values[measure.name] = F.when(is_edited, new_value).otherwise(F.col(measure.name))
-    return rows.withColumns(values)
+        new_value = _fit(quoted(measure.column("edit_value")), rows.schema[measure.name].dataType)
+        values[measure.name] = f"if({_is_edited(measure)}, {new_value}, {quoted(measure.name)})"
+    return rows.withColumns(columns(**values))
 
 
-def _fit(value: Column, data_type: DataType) -> Column:
+def _is_edited(measure: Measure) -> str:
+    return f"{quoted(measure.column('edit_id'))} IS NOT NULL"
+
+
+def _fit(value: str, data_type: DataType) -> str:
     """The value in the column's type; null if an integer column cannot hold it exactly."""
-    fitted = value.try_cast(data_type)
-    return F.when(fitted == value, fitted) if isinstance(data_type, IntegralType) else fitted
+    fitted = f"try_cast({value} AS {data_type.simpleString()})"
+    return f"if({fitted} = {value}, {fitted}, NULL)" if isinstance(data_type, IntegralType) else fitted

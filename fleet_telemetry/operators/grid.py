@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.numeric import ceil_div
+from fleet_telemetry.functions.sql import listed, named, quoted
 from fleet_telemetry.functions.time import EPOCH, MICROSECOND, instant, interval, micros_between, naive_utc
 from fleet_telemetry.operators.keys import dedupe, keep_first, precedence, require_keys
-from fleet_telemetry.settings import rows_per_task
+from fleet_telemetry.settings import rows_per_task, shuffle_partitions
 from fleet_telemetry.spec import MISSING, SeriesSpec
 
 ENTITY_BUCKETS = 1024
@@ -30,17 +30,22 @@ class Grid:
     slot_count: int
     crowded: tuple[int, ...] = ()
 
-    def time_of(self, slot: Column) -> Column:
+    @property
+    def last_slot(self) -> int:
+        """The number of the last slot."""
+        return self.slot_count - 1
+
+    def time_of(self, slot: str) -> str:
         """The time of a slot number."""
-        return instant(self.start) + interval(self.step) * slot
+        return f"({instant(self.start)} + {interval(self.step)} * ({slot}))"
 
-    def slot_of(self, time: Column | str) -> Column:
+    def slot_of(self, time: str) -> str:
         """The number of the slot at exactly this time, or ``OFF_GRID``."""
         elapsed, step = micros_between(instant(self.start), time), self.step // MICROSECOND
-        on_grid = (elapsed % step == 0) & elapsed.between(0, (self.slot_count - 1) * step)
-        return F.when(on_grid, F.call_function("div", elapsed, F.lit(step))).otherwise(OFF_GRID)
+        nearest = f"least(greatest({elapsed} div {step}, 0), {self.last_slot})"
+        return f"if({nearest} * {step} = {elapsed}, {nearest}, {OFF_GRID})"
 
-    def first_slot_from(self, time: Column | str) -> Column:
+    def first_slot_from(self, time: str) -> str:
         """The number of the first slot at or after a time, counting on beyond both ends of the grid."""
         return ceil_div(micros_between(instant(self.start), time), self.step // MICROSECOND)
 
@@ -51,7 +56,8 @@ class Grid:
 
 def time_bounds(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """One row with the ``first_time`` and ``last_time`` of all keyed rows."""
-    return require_keys(rows, spec).agg(F.min(spec.time).alias("first_time"), F.max(spec.time).alias("last_time"))
+    time = quoted(spec.time)
+    return require_keys(rows, spec).selectExpr(f"min({time}) AS first_time", f"max({time}) AS last_time")
 
 
 def entity_roster(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -65,12 +71,13 @@ def measure_grid(rows: DataFrame, spec: SeriesSpec) -> Grid:
     Unless the spec gives bounds, the grid starts at the earliest time, unrounded, and runs up to the latest.
     At most ``ENTITY_BUCKETS`` rows are collected.
     """
+    time = quoted(spec.time)
     buckets = (
         require_keys(rows, spec)
         .groupBy(*spec.entity)
-        .agg(F.min(spec.time).alias("_first"), F.max(spec.time).alias("_last"), F.count("*").alias("_rows"))
-        .groupBy(_bucket(spec).alias("number"))
-        .agg(F.min("_first").alias("first"), F.max("_last").alias("last"), F.max("_rows").alias("most_rows"))
+        .agg(*named(_first=f"min({time})", _last=f"max({time})", _rows="count(*)"))
+        .groupBy(*named(number=_bucket(spec)))
+        .agg(*named(first="min(_first)", last="max(_last)", most_rows="max(_rows)"))
         .collect()
     )
     if spec.bounds:
@@ -86,18 +93,17 @@ def measure_grid(rows: DataFrame, spec: SeriesSpec) -> Grid:
 
 def time_spine(spark: SparkSession, spec: SeriesSpec, grid: Grid) -> DataFrame:
     """One row per slot of the grid."""
-    return spark.range(grid.slot_count).select(grid.time_of(F.col("id")).alias(spec.time))
+    return spark.range(grid.slot_count).selectExpr(f"{grid.time_of('id')} AS {quoted(spec.time)}")
 
 
 def expected_slots(roster: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFrame:
     """One row per entity and slot. Entities are spread over the cluster, block by block, before they expand."""
-    block, last = rows_per_task(roster.sparkSession), grid.slot_count - 1
-    partitions = int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block, last = rows_per_task(roster.sparkSession), f"{grid.last_slot}L"
     return (
-        roster.withColumn("_first", F.explode(_ascending(F.lit(0), F.lit(last), block)))
-        .repartition(partitions, *spec.entity, "_first")
-        .withColumn("_slot", F.expr(f"explode(sequence(_first, least(_first + {block - 1}L, {last})))"))
-        .select(*spec.entity, grid.time_of(F.col("_slot")).alias(spec.time))
+        roster.selectExpr("*", f"{_count_up('0L', last, block)} AS _first")
+        .repartition(shuffle_partitions(roster.sparkSession), *spec.entity, "_first")
+        .selectExpr("*", f"{_count_up('_first', f'least(_first + {block - 1}, {last})')} AS _slot")
+        .selectExpr(*map(quoted, spec.entity), f"{grid.time_of('_slot')} AS {quoted(spec.time)}")
     )
 
 
@@ -110,7 +116,7 @@ def restore_gaps(rows: DataFrame, spec: SeriesSpec, grid: Grid | None = None) ->
     """
     grid = grid or measure_grid(rows, spec)
     restore = _restore_by_join if grid.outgrows_task(rows.sparkSession) else _restore_in_order
-    return restore(require_keys(rows, spec), spec, grid)
+    return restore(rows, spec, grid)
 
 
 def _restore_in_order(rows: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFrame:
@@ -119,45 +125,43 @@ def _restore_in_order(rows: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFram
     A duplicate shares its predecessor's slot and so emits nothing, and the last row emits the rest of the
     grid. Crowded entities are first cut down to one row per slot, across the whole cluster.
     """
-    payload = [name for name in rows.columns if name not in spec.key]
-    order = precedence(rows, spec)
-    slotted = rows.select(*spec.entity, grid.slot_of(spec.time).alias("_own"), *payload)
+    entity, order = list(map(quoted, spec.entity)), precedence(rows, spec)
+    payload = [quoted(name) for name in rows.columns if name not in spec.key]
+    slotted = require_keys(rows, spec).selectExpr(*entity, f"{grid.slot_of(quoted(spec.time))} AS _own", *payload)
     if len(grid.crowded) > ENTITY_BUCKETS // 2:
         slotted = keep_first(slotted, [*spec.entity, "_own"], order)
     elif grid.crowded:
-        crowded = _bucket(spec).isin(*grid.crowded)
-        thinned = keep_first(slotted.where(crowded), [*spec.entity, "_own"], order)
-        slotted = slotted.where(~crowded).unionByName(thinned)
-
-    own = F.col("_own")
-    history = Window.partitionBy(*spec.entity).orderBy(own, *order)
-    reach = {
-        "_from": F.lag(own, 1, OFF_GRID).over(history) + 1,
-        "_to": F.when(F.lead(own).over(history).isNull(), grid.slot_count - 1).otherwise(own),
-    }
-    arrived = F.col("_slot") == own
+        is_crowded = f"{_bucket(spec)} IN ({', '.join(map(str, grid.crowded))})"
+        thinned = keep_first(slotted.where(is_crowded), [*spec.entity, "_own"], order)
+        slotted = slotted.where(f"NOT {is_crowded}").unionByName(thinned)
+
+    history = f"(PARTITION BY {listed(spec.entity)} ORDER BY {', '.join(['_own', *order])})"
     return (
-        slotted.withColumns(reach)
-        .withColumn("_slot", F.explode(_ascending(F.col("_from"), F.col("_to"))))
-        .select(
-            *spec.entity,
-            grid.time_of(F.col("_slot")).alias(spec.time),
-            *[F.when(arrived, F.col(name)).alias(name) for name in payload],
-            (~arrived).alias(MISSING),
+        slotted.selectExpr(
+            "*",
+            f"lag(_own, 1, {OFF_GRID}) OVER {history} + 1 AS _from",
+            f"if(lead(_own) OVER {history} IS NULL, {grid.last_slot}, _own) AS _to",
+        )
+        .selectExpr("*", f"{_count_up('_from', '_to')} AS _slot")
+        .selectExpr(
+            *entity,
+            f"{grid.time_of('_slot')} AS {quoted(spec.time)}",
+            *[f"if(_slot = _own, {name}, NULL) AS {name}" for name in payload],
+            f"_slot != _own AS {MISSING}",
         )
     )
 
 
 def _restore_by_join(rows: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFrame:
     """Partitioned by entity and time, for histories that no single task should hold."""
-    arrived = dedupe(rows, spec).withColumn(MISSING, F.lit(False))
+    arrived = dedupe(rows, spec).selectExpr("*", f"false AS {MISSING}")
     return expected_slots(entity_roster(rows, spec), spec, grid).join(arrived, spec.key, "left").fillna({MISSING: True})
 
 
-def _ascending(first: Column, last: Column, step: int = 1) -> Column:
-    """The numbers from ``first`` up to ``last``; null rather than a countdown if there are none."""
-    return F.when(first <= last, F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(step).cast("bigint")))
+def _count_up(first: str, last: str, step: int = 1) -> str:
+    """A row for each number from ``first`` up to ``last``; none, rather than a countdown, if ``last`` is lower."""
+    return f"explode(if({first} <= {last}, sequence({first}, {last}, {step}L), NULL))"
 
 
-def _bucket(spec: SeriesSpec) -> Column:
-    return F.pmod(F.xxhash64(*spec.entity), F.lit(ENTITY_BUCKETS))
+def _bucket(spec: SeriesSpec) -> str:
+    return f"pmod(xxhash64({listed(spec.entity)}), {ENTITY_BUCKETS})"

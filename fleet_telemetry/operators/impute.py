@@ -1,9 +1,9 @@
 """Filling the gaps in masked values from the same entity's other readings."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleet_telemetry.functions.numeric import as_column
+from fleet_telemetry.functions.sql import columns, listed, named, quoted
 from fleet_telemetry.functions.time import period_start
 from fleet_telemetry.operators.quantiles import attach_quantiles
 from fleet_telemetry.sources.scratch import materialize
@@ -15,26 +15,26 @@ FALLBACKS = {"median": ("period_median", "entity_median"), "carry": ("previous",
 
 def assign_period(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Add the period column: the first UTC date of the row's day, week or month."""
-    return rows.withColumn(spec.period, period_start(spec.time, spec.grain))
+    return rows.withColumn(spec.period, F.expr(period_start(quoted(spec.time), spec.grain)))
 
 
-def previous_valid(value: Column | str, history: WindowSpec) -> Column:
-    """The last non-null value at or before the row."""
-    return F.last(value, ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, 0))
+def previous_valid(value: str, history: str) -> str:
+    """The last non-null value at or before the row, in a window given by its partitioning and order."""
+    return f"last({value}) IGNORE NULLS OVER ({history} ROWS UNBOUNDED PRECEDING)"
 
 
-def next_valid(name: str, history: WindowSpec) -> Column:
-    """The first non-null value of a column at or after the row.
+def next_valid(value: str, history: str) -> str:
+    """The first non-null value at or after the row.
 
     Spark re-aggregates a frame that runs to the end for every row, in quadratic time; ``lead`` scans once.
     """
-    return F.coalesce(as_column(name), F.expr(f"lead(`{name}`) IGNORE NULLS").over(history))
+    return f"coalesce({value}, lead({value}) IGNORE NULLS OVER ({history}))"
 
 
 def attach_medians(rows: DataFrame, spec: SeriesSpec, split: bool = False) -> DataFrame:
     """Add ``<measure>_period_median`` and ``_entity_median``, both from masked readings."""
     for keys, name in (([*spec.entity], "entity_median"), ([*spec.entity, spec.period], "period_median")):
-        wanted = [(F.col(m.masked), {m.column(name): 0.5}) for m in spec.filled_by("median")]
+        wanted = {quoted(m.masked): {m.column(name): 0.5} for m in spec.filled_by("median")}
         rows = attach_quantiles(rows, keys, wanted, split)
     return rows
 
@@ -43,14 +43,18 @@ def attach_carried(rows: DataFrame, spec: SeriesSpec, split: bool = False) -> Da
     """Add ``<measure>_previous`` and ``_next``: the nearest masked value on each side, however far away."""
     if split and spec.filled_by("carry"):
         return _carry_period_by_period(materialize(rows), spec)
-    return rows.withColumns(_carried(spec, Window.partitionBy(*spec.entity).orderBy(spec.period, spec.time)))
+    history = f"PARTITION BY {listed(spec.entity)} ORDER BY {listed([spec.period, spec.time])}"
+    return rows.withColumns(columns(**_carried(spec, history)))
 
 
 def fill_gaps(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Add ``<measure>_clean`` and ``_imputed`` to rows that carry their fallbacks."""
-    final = {m.final: F.coalesce(m.masked, *map(m.column, FALLBACKS[m.fill])) for m in spec.measures}
-    imputed = {m.imputed: F.isnull(m.masked) & F.isnotnull(m.final) for m in spec.measures}
-    return rows.withColumns(final).withColumns(imputed)
+    final, imputed = {}, {}
+    for measure in spec.measures:
+        masked, fallback = quoted(measure.masked), f"coalesce({listed(map(measure.column, FALLBACKS[measure.fill]))})"
+        final[measure.final] = f"coalesce({masked}, {fallback})"
+        imputed[measure.imputed] = f"{masked} IS NULL AND {fallback} IS NOT NULL"
+    return rows.withColumns(columns(**final, **imputed))
 
 
 def impute(masked: DataFrame, spec: SeriesSpec, split: bool = False) -> DataFrame:
@@ -59,28 +63,28 @@ def impute(masked: DataFrame, spec: SeriesSpec, split: bool = False) -> DataFram
     return fill_gaps(attach_carried(attach_medians(dated, spec, split), spec, split), spec)
 
 
-def _carried(spec: SeriesSpec, history: WindowSpec) -> dict[str, Column]:
+def _carried(spec: SeriesSpec, history: str) -> dict[str, str]:
     carried = {}
     for measure in spec.filled_by("carry"):
-        carried[measure.column("previous")] = previous_valid(measure.masked, history)
-        carried[measure.column("next")] = next_valid(measure.masked, history)
+        carried[measure.column("previous")] = previous_valid(quoted(measure.masked), history)
+        carried[measure.column("next")] = next_valid(quoted(measure.masked), history)
     return carried
 
 
 def _carry_period_by_period(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Carry values inside each period, and between periods through their first and last values alone."""
-    block = [*spec.entity, spec.period]
-    periods = Window.partitionBy(*spec.entity).orderBy(spec.period)
-    edges, from_outside = [], {}
+    block, time = [*spec.entity, spec.period], quoted(spec.time)
+    periods = f"(PARTITION BY {listed(spec.entity)} ORDER BY {quoted(spec.period)})"
+    edges, from_outside = {}, {}
     for measure in spec.filled_by("carry"):
-        valid_time = F.when(F.isnotnull(measure.masked), F.col(spec.time))
-        for side, pick, shift in (("previous", F.max_by, "lag"), ("next", F.min_by, "lead")):
+        masked = quoted(measure.masked)
+        for side, pick, shift in (("previous", "max_by", "lag"), ("next", "min_by", "lead")):
             name = f"_{measure.column(side)}"
-            edges.append(pick(measure.masked, valid_time).alias(name))
-            from_outside[name] = F.expr(f"{shift}(`{name}`) IGNORE NULLS").over(periods)
-    inside = _carried(spec, Window.partitionBy(*block).orderBy(spec.time))
+            edges[name] = f"{pick}({masked}, {time}) FILTER (WHERE {masked} IS NOT NULL)"
+            from_outside[name] = f"{shift}({quoted(name)}) IGNORE NULLS OVER {periods}"
+    inside = _carried(spec, f"PARTITION BY {listed(block)} ORDER BY {time}")
     return (
-        rows.join(rows.groupBy(*block).agg(*edges).withColumns(from_outside), block)
-        .withColumns({name: F.coalesce(value, f"_{name}") for name, value in inside.items()})
+        rows.join(rows.groupBy(*block).agg(*named(**edges)).withColumns(columns(**from_outside)), block)
+        .withColumns(columns(**{name: f"coalesce({value}, {quoted('_' + name)})" for name, value in inside.items()}))
         .drop(*from_outside)
     )

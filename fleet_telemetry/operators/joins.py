@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.numeric import ceil_div, total
+from fleet_telemetry.functions.sql import named, quoted
 from fleet_telemetry.settings import broadcast_bytes, rows_per_task
 from fleet_telemetry.sources.scratch import materialize
 
@@ -35,19 +36,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Only the lookup rows of hot keys are copied. The salt comes from the input partition: unlike a hash of
     the row it also spreads exact copies, and unlike a random number it is the same when a task is retried.
     """
-    limit = rows_per_task(rows.sparkSession)
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS {types[key]})' for key in keys)}) AS _key_hash"
     hot_keys = materialize(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(ceil_div(F.count("*"), limit).alias("_salts"))
+        rows.groupBy(F.expr(key_hash))
+        .agg(*named(_salts=ceil_div("count(*)", rows_per_task(rows.sparkSession))))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        sized = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return sized.select(*side.columns, F.expr(salt).alias("_salt"))
+        sized = side.selectExpr("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
+        return sized.selectExpr("* EXCEPT (_key_hash, _salts)", f"{salt} AS _salt")
 
     spread = salted(rows, "pmod(xxhash64(spark_partition_id()), coalesce(_salts, 1))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
@@ -56,5 +57,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def _size_in_bytes(rows: DataFrame) -> int:
     """The size in Spark's row format: eight bytes per field and per row, plus the text."""
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    return rows.agg(total(sum(text, F.lit(8 * (len(rows.columns) + 1))))).collect()[0][0]
+    text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_size = " + ".join([str(8 * (len(rows.columns) + 1)), *text])
+    return rows.selectExpr(total(row_size)).collect()[0][0]

@@ -2,37 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from fleet_telemetry.functions.sql import listed, quoted
 from fleet_telemetry.functions.time import drop_zone
 from fleet_telemetry.spec import SeriesSpec
 
 
+def has_key(spec: SeriesSpec) -> str:
+    """Whether a row has an entity and a time."""
+    return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in spec.key) + ")"
+
+
 def require_keys(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Drop rows without an entity or a time. A zoned time column becomes UTC ``timestamp_ntz``."""
     keyed = rows.where(has_key(spec))
     if isinstance(rows.schema[spec.time].dataType, TimestampType):
-        return keyed.withColumn(spec.time, drop_zone(spec.time))
+        return keyed.withColumn(spec.time, F.expr(drop_zone(quoted(spec.time))))
     return keyed
 
 
-def has_key(spec: SeriesSpec) -> Column:
-    """Whether a row has an entity and a time."""
-    present = F.isnotnull(spec.time)
-    for name in spec.entity:
-        present &= F.isnotnull(name)
-    return present
-
-
-def precedence(rows: DataFrame, spec: SeriesSpec) -> list[Column]:
+def precedence(rows: DataFrame, spec: SeriesSpec) -> list[str]:
     """The order in which rows with one key compete: NaN above every number, and nulls last."""
     names = spec.precedence or [name for name in rows.columns if name not in spec.key]
-    return [F.asc_nulls_last(name) for name in names]
+    return [f"{quoted(name)} NULLS LAST" for name in names]
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first whole row of each key.
 
     Spark turns the rank filter into a per-task limit ahead of the shuffle, so each task sends one row per
@@ -40,8 +38,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """
     if not order:
         return rows.dropDuplicates(list(keys))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {', '.join(order)}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def dedupe(rows: DataFrame, spec: SeriesSpec) -> DataFrame:

@@ -1,32 +1,32 @@
 """Flagging and masking readings that a sensor cannot have measured."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fleet_telemetry.functions.numeric import finite, is_finite
+from fleet_telemetry.functions.sql import columns, double, quoted
 from fleet_telemetry.operators.quantiles import attach_quantiles
 from fleet_telemetry.spec import Measure, SeriesSpec
 
 
-def in_range(measure: Measure) -> Column:
+def in_range(measure: Measure) -> str:
     """Whether the value is finite and inside the measure's physical range; null for null."""
-    value = F.col(measure.name)
-    plausible = is_finite(value)
+    value = quoted(measure.name)
+    tests = [is_finite(value)]
     if measure.at_least is not None:
-        plausible &= value >= measure.at_least
+        tests.append(f"{value} >= {double(measure.at_least)}")
     if measure.below is not None:
-        plausible &= value < measure.below
-    return plausible
+        tests.append(f"{value} < {double(measure.below)}")
+    return f"({' AND '.join(tests)})"
 
 
-def plausible_value(measure: Measure) -> Column:
+def plausible_value(measure: Measure) -> str:
     """The value if it is in range, else null. No fences apply."""
-    return F.when(in_range(measure), F.col(measure.name))
+    return f"if({in_range(measure)}, {quoted(measure.name)}, NULL)"
 
 
 def attach_quartiles(slots: DataFrame, spec: SeriesSpec, split: bool = False) -> DataFrame:
     """Add ``<measure>_q1`` and ``_q3``: the quartiles of the entity's finite values, implausible ones included."""
-    wanted = [(finite(m.name), {m.column("q1"): 0.25, m.column("q3"): 0.75}) for m in spec.fenced]
+    wanted = {finite(quoted(m.name)): {m.column("q1"): 0.25, m.column("q3"): 0.75} for m in spec.fenced}
     return attach_quantiles(slots, spec.entity, wanted, split)
 
 
@@ -34,11 +34,11 @@ def add_fences(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Add ``<measure>_lower_fence`` and ``_upper_fence`` to rows that carry quartiles."""
     fences = {}
     for measure in spec.fenced:
-        q1, q3 = (F.col(measure.column(name)).cast("double") for name in ("q1", "q3"))
-        margin = (q3 - q1) * float(measure.iqr_multiplier)
-        fences[measure.column("lower_fence")] = q1 - margin
-        fences[measure.column("upper_fence")] = q3 + margin
-    return rows.withColumns(fences)
+        q1, q3 = (f"double({quoted(measure.column(name))})" for name in ("q1", "q3"))
+        margin = f"{double(measure.iqr_multiplier)} * ({q3} - {q1})"
+        fences[measure.column("lower_fence")] = f"{q1} - {margin}"
+        fences[measure.column("upper_fence")] = f"{q3} + {margin}"
+    return rows.withColumns(columns(**fences))
 
 
 def flag_outliers(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -50,15 +50,16 @@ def flag_outliers(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     for measure in spec.measures:
         believed = in_range(measure)
         if measure in spec.fenced:
-            fences = F.col(measure.column("lower_fence")), F.col(measure.column("upper_fence"))
-            believed &= F.col(measure.name).between(*fences)
-        flags[measure.outlier] = believed.eqNullSafe(False)
-    return rows.withColumns(flags)
+            lower, upper = (quoted(measure.column(name)) for name in ("lower_fence", "upper_fence"))
+            believed += f" AND {quoted(measure.name)} BETWEEN {lower} AND {upper}"
+        flags[measure.outlier] = f"({believed}) IS FALSE"
+    return rows.withColumns(columns(**flags))
 
 
 def mask_flagged(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Add ``<measure>_clean_raw``: the value, or null where it is flagged."""
-    return rows.withColumns({m.masked: F.when(~F.col(m.outlier), F.col(m.name)) for m in spec.measures})
+    masked = {m.masked: f"if({quoted(m.outlier)}, NULL, {quoted(m.name)})" for m in spec.measures}
+    return rows.withColumns(columns(**masked))
 
 
 def mask_outliers(slots: DataFrame, spec: SeriesSpec, split: bool = False) -> DataFrame:

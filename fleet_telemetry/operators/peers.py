@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType
 
-from fleet_telemetry.functions.numeric import NOISE, as_column
+from fleet_telemetry.functions.numeric import NOISE
+from fleet_telemetry.functions.sql import columns, double, named, quoted
 from fleet_telemetry.operators.joins import join_by_date, join_lookup
 from fleet_telemetry.sources.scratch import materialize
 
@@ -14,9 +14,10 @@ DEFAULT_THRESHOLD = 2.0
 
 
 def peer_baseline(rows: DataFrame, peers: Sequence[str], value: str) -> DataFrame:
-    """Per group, the ``peer_count``, ``peer_mean`` and sample ``peer_stddev`` of the non-null values."""
+    """Per group, the ``peer_count``, ``peer_mean`` and sample ``peer_stddev`` of a column's non-null values."""
+    value = quoted(value)
     return rows.groupBy(*peers).agg(
-        F.count(value).alias("peer_count"), F.avg(value).alias("peer_mean"), F.stddev_samp(value).alias("peer_stddev")
+        *named(peer_count=f"count({value})", peer_mean=f"avg({value})", peer_stddev=f"stddev_samp({value})")
     )
 
 
@@ -32,30 +33,64 @@ def attach_peer_baseline(rows: DataFrame, peers: Sequence[str], value: str) -> D
     return join_lookup(rows, baseline, peers)
 
 
-def sigma_bounds(mean: Column | str, stddev: Column | str, threshold: Column | float) -> tuple[Column, Column]:
-    """The values ``threshold`` deviations below and above the mean; null if the deviation is."""
-    reach = as_column(stddev) * threshold
-    return as_column(mean) - reach, as_column(mean) + reach
+def attach_leave_one_out_baseline(rows: DataFrame, peers: Sequence[str], value: str) -> DataFrame:
+    """Give each row the baseline of the other rows in its group. Values and group keys must not be null.
+
+    The row's own share is taken out of the group's totals, so no pairs are formed. Where one row makes up
+    nearly all of a group's spread, that subtraction would leave only rounding error. A group has at most one
+    such row, and for it the others are aggregated afresh.
+    """
+    marked = (
+        attach_peer_baseline(rows, peers, value)
+        .withColumns(columns(_others="peer_count - 1", _gap=f"{quoted(value)} - peer_mean"))
+        .withColumns(
+            columns(_squares="pow(peer_stddev, 2) * _others", _own="try_divide(pow(_gap, 2) * peer_count, _others)")
+        )
+        .withColumns(columns(_dominates=f"_others > 1 AND peer_stddev > {NOISE} AND _own > 0.99 * _squares"))
+    )
+    ordinary = f"if(_dominates, NULL, {quoted(value)})"
+    afresh = marked.groupBy(*peers).agg(
+        *named(_needed="bool_or(_dominates)", _mean=f"avg({ordinary})", _stddev=f"stddev_samp({ordinary})")
+    )
+    baseline = named(
+        peer_count="_others",
+        peer_mean="if(_dominates, _mean, peer_mean - try_divide(_gap, _others))",
+        peer_stddev="""CASE WHEN _dominates THEN _stddev
+            WHEN _others > 1 THEN sqrt(greatest(_squares - _own, 0) / (_others - 1)) END""",
+    )
+    return join_lookup(marked, afresh.where("_needed"), peers).select(*rows.columns, *baseline)
 
 
-def z_score(value: Column | str, mean: Column | str, stddev: Column | str) -> Column:
+def z_score(value: str, mean: str = "peer_mean", stddev: str = "peer_stddev") -> str:
     """The distance from the mean in deviations; 0 where the deviation is null or zero."""
-    stddev = as_column(stddev)
-    return F.when(stddev > NOISE, (as_column(value) - as_column(mean)) / stddev).otherwise(0.0)
+    return f"if({stddev} > {NOISE}, ({value} - {mean}) / {stddev}, 0D)"
+
+
+def sigma_bounds(threshold: float | str, mean: str = "peer_mean", stddev: str = "peer_stddev") -> tuple[str, str]:
+    """The values ``threshold`` deviations below and above the mean; null if the deviation is.
+
+    The threshold is a number, or an expression where it varies from row to row.
+    """
+    if not isinstance(threshold, str):
+        if not threshold >= 0:
+            raise ValueError(f"threshold must not be negative, got {threshold}")
+        threshold = double(threshold)
+    return f"({mean} - {threshold} * {stddev})", f"({mean} + {threshold} * {stddev})"
 
 
-def is_outside(value: Column | str, mean: Column | str, stddev: Column | str, threshold: Column | float) -> Column:
+def is_outside(value: str, threshold: float | str, mean: str = "peer_mean", stddev: str = "peer_stddev") -> str:
     """Whether the value lies strictly outside the bounds; false where the deviation is null or zero."""
-    inside = as_column(value).between(*sigma_bounds(mean, stddev, threshold))
-    return F.when(as_column(stddev) > NOISE, ~inside).otherwise(False)
+    lower, upper = sigma_bounds(threshold, mean, stddev)
+    return f"if({stddev} > {NOISE}, {value} NOT BETWEEN {lower} AND {upper}, false)"
 
 
-def add_scores(rows: DataFrame, value: str, mean: str, stddev: str, threshold: float) -> DataFrame:
-    """Add ``z_score`` and ``is_anomaly`` to rows that carry a baseline."""
-    if not threshold >= 0:
-        raise ValueError(f"threshold must not be negative, got {threshold}")
+def add_scores(
+    rows: DataFrame, value: str, threshold: float, mean: str = "peer_mean", stddev: str = "peer_stddev"
+) -> DataFrame:
+    """Add ``z_score`` and ``is_anomaly`` for a column, to rows that carry a baseline."""
+    value = quoted(value)
     return rows.withColumns(
-        {"z_score": z_score(value, mean, stddev), "is_anomaly": is_outside(value, mean, stddev, threshold)}
+        columns(z_score=z_score(value, mean, stddev), is_anomaly=is_outside(value, threshold, mean, stddev))
     )
 
 
@@ -67,33 +102,6 @@ def score_against_peers(
     Score and flag are null for a null value in a group that has a spread. Because a row is part of its own
     baseline, no group of five or fewer can show an anomaly at two deviations.
     """
-    lower, upper = sigma_bounds("peer_mean", "peer_stddev", threshold)
-    bounded = attach_peer_baseline(rows, peers, value).withColumns({"lower_bound": lower, "upper_bound": upper})
-    return add_scores(bounded, value, "peer_mean", "peer_stddev", threshold)
-
-
-def attach_leave_one_out_baseline(rows: DataFrame, peers: Sequence[str], value: str) -> DataFrame:
-    """Give each row the baseline of the other rows in its group. Values and group keys must not be null.
-
-    The row's own share is taken out of the group's totals, so no pairs are formed. Where one row makes up
-    nearly all of a group's spread, that subtraction would leave only rounding error. A group has at most one
-    such row, and for it the others are aggregated afresh.
-    """
-    others, gap = F.col("peer_count") - 1, F.col(value) - F.col("peer_mean")
-    squares = F.col("peer_stddev") ** 2 * others
-    own_squares = F.try_divide(gap**2 * F.col("peer_count"), others)
-    dominates = (others > 1) & (F.col("peer_stddev") > NOISE) & (own_squares > 0.99 * squares)
-    marked = attach_peer_baseline(rows, peers, value).withColumn("_dominates", dominates)
-
-    ordinary = F.when(~F.col("_dominates"), F.col(value))
-    afresh = marked.groupBy(*peers).agg(
-        F.bool_or("_dominates").alias("_needed"), F.avg(ordinary).alias("_mean"), F.stddev(ordinary).alias("_stddev")
-    )
-    mean = F.col("peer_mean") - F.try_divide(gap, others)
-    stddev = F.when(others > 1, F.sqrt(F.greatest(squares - own_squares, F.lit(0.0)) / (others - 1)))
-    baseline = {
-        "peer_count": others,
-        "peer_mean": F.when(F.col("_dominates"), F.col("_mean")).otherwise(mean),
-        "peer_stddev": F.when(F.col("_dominates"), F.col("_stddev")).otherwise(stddev),
-    }
-    return join_lookup(marked, afresh.where("_needed"), peers).withColumns(baseline).select(*rows.columns, *baseline)
+    lower, upper = sigma_bounds(threshold)
+    bounded = attach_peer_baseline(rows, peers, value).withColumns(columns(lower_bound=lower, upper_bound=upper))
+    return add_scores(bounded, value, threshold)

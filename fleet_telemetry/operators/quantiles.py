@@ -1,12 +1,12 @@
 """Exact quantiles. Quantile ``p`` of ``n`` values is the one at ascending rank ``ceil(p * n)``, never a blend."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fleet_telemetry.functions.numeric import as_column, ceil_div
+from fleet_telemetry.functions.numeric import ceil_div
+from fleet_telemetry.functions.sql import listed, named, quoted
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.sources.scratch import materialize
 
@@ -15,77 +15,76 @@ from fleet_telemetry.sources.scratch import materialize
 _LOSSLESS = 2**31 - 1
 
 
-def bounded_quantiles(value: Column | str, shares: Sequence[float]) -> Column:
+def bounded_quantiles(value: str, shares: Iterable[float]) -> str:
     """An aggregate giving an array of exact quantiles, for groups of a known, modest size."""
-    return F.percentile_approx(value, list(shares), _LOSSLESS)
+    return f"percentile_approx({value}, array({', '.join(map(str, shares))}), {_LOSSLESS})"
 
 
-def bounded_median(value: Column | str) -> Column:
+def bounded_median(value: str) -> str:
     """An aggregate giving the lower middle value, for groups of a known, modest size."""
-    return F.percentile_approx(value, 0.5, _LOSSLESS)
+    return f"percentile_approx({value}, 0.5, {_LOSSLESS})"
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: Column | str, shares: Mapping[str, float]
-) -> DataFrame:
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """Per key, ``value_count`` and one exact quantile column per entry of ``shares``, for groups of any size.
 
     Equal values are counted together and the distinct ones are range-partitioned, so a large group spans many
     ranges. The ranges' totals tell which one holds a wanted rank, and only that range is searched.
-    Nulls are ignored, and a key without values gives no row.
+    Null values are ignored. A key that is null, or has no values, gives no row.
     """
     piece = [*keys, "_range"]
     counted = materialize(
-        rows.select(*keys, as_column(value).alias("_value"))
+        rows.selectExpr(*map(quoted, keys), f"{value} AS _value")
         .where("_value IS NOT NULL")
         .groupBy(*keys, "_value")
-        .agg(F.count("*").alias("_copies"))
+        .agg(*named(_copies="count(*)"))
         .repartitionByRange(*keys, "_value")
-        .withColumn("_range", F.spark_partition_id())
+        .selectExpr("*", "spark_partition_id() AS _range")
     )
-    group = Window.partitionBy(*keys)
-    ranks = {name: _rank(F.col("value_count"), share) for name, share in shares.items()}
-    holds_a_rank = F.exists(F.array(*ranks.values()), lambda rank: (rank - F.col("_before")).between(1, F.col("_size")))
+    ranks = {name: _rank("value_count", share) for name, share in shares.items()}
     wanted = (
         counted.groupBy(*piece)
-        .agg(F.sum("_copies").alias("_size"))
-        .withColumn("_before", F.sum("_size").over(group.orderBy("_range")) - F.col("_size"))
-        .withColumn("value_count", F.sum("_size").over(group))
-        .where(holds_a_rank)
+        .agg(*named(_size="sum(_copies)"))
+        .selectExpr(
+            "*",
+            f"sum(_size) OVER (PARTITION BY {listed(keys)} ORDER BY _range) - _size AS _before",
+            f"sum(_size) OVER (PARTITION BY {listed(keys)}) AS value_count",
+        )
+        .where(" OR ".join(f"{rank} - _before BETWEEN 1 AND _size" for rank in ranks.values()))
     )
-    reached = F.col("_before") + F.sum("_copies").over(Window.partitionBy(*piece).orderBy("_value"))
-    picks = [F.min(F.when(F.col("_reached") >= rank, F.col("_value"))).alias(name) for name, rank in ranks.items()]
+    picks = {name: f"min(_value) FILTER (WHERE _reached >= {rank})" for name, rank in ranks.items()}
     return (
         counted.join(wanted, piece)
-        .withColumn("_reached", reached)
+        .selectExpr("*", f"_before + sum(_copies) OVER (PARTITION BY {listed(piece)} ORDER BY _value) AS _reached")
         .groupBy(*keys)
-        .agg(F.max("value_count").alias("value_count"), *picks)
+        .agg(*named(value_count="max(value_count)", **picks))
     )
 
 
 def attach_quantiles(
-    rows: DataFrame, keys: Sequence[str], wanted: Sequence[tuple[Column, Mapping[str, float]]], split: bool = False
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Mapping[str, float]], split: bool = False
 ) -> DataFrame:
-    """Give every row the quantiles of its group. ``wanted`` pairs each value with its ``{column: share}``.
+    """Give every row the quantiles of its group. ``wanted`` maps each value to its ``{new column: share}``.
 
     By default they come from a window, which costs no shuffle if the rows are already partitioned by the keys.
     With ``split``, no group is ever held by one task.
     """
+    if not wanted:
+        return rows
     if split:
         rows = result = materialize(rows)
-        for value, shares in wanted:
+        for value, shares in wanted.items():
             result = join_lookup(result, exact_quantiles(rows, keys, value, shares).drop("value_count"), keys)
         return result
-    group = Window.partitionBy(*keys)
-    arrays, picks = {}, {}
-    for number, (value, shares) in enumerate(wanted):
+    arrays, picks = {}, []
+    for number, (value, shares) in enumerate(wanted.items()):
         array = f"_quantiles_{number}"
-        arrays[array] = bounded_quantiles(value, list(shares.values())).over(group)
-        picks.update({name: F.get(array, place) for place, name in enumerate(shares)})
-    return rows.withColumns(arrays).withColumns(picks).drop(*arrays)
+        arrays[array] = f"{bounded_quantiles(value, shares.values())} OVER (PARTITION BY {listed(keys)}) AS {array}"
+        picks += [f"{array}[{place}] AS {quoted(name)}" for place, name in enumerate(shares)]
+    return rows.selectExpr("*", *arrays.values()).selectExpr(f"* EXCEPT ({listed(arrays)})", *picks)
 
 
-def _rank(count: Column, share: float) -> Column:
+def _rank(count: str, share: float) -> str:
     """``ceil(share * count)`` in integers, because ``0.07 * 100`` is above 7 in floating point."""
     exact = Fraction(str(share))
-    return F.greatest(ceil_div(count * exact.numerator, exact.denominator), F.lit(1))
+    return f"greatest({ceil_div(f'{count} * {exact.numerator}', exact.denominator)}, 1)"

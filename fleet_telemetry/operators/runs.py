@@ -3,34 +3,34 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from fleet_telemetry.functions.sql import listed, named
 from fleet_telemetry.functions.time import interval
 
 
-def label_runs(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+def label_runs(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Add ``_run``, which rows of a key share exactly if their integer positions form an unbroken stretch.
 
     A key must have at most one row per position, as with slots or dates, so the calendar bounds its rows.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_run"))
-    return rows.withColumn("_run", position).withColumn("_run", F.col("_run") - rank)
+    rank = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY _place)"
+    return rows.selectExpr("*", f"{position} AS _place").selectExpr("* EXCEPT (_place)", f"_place - {rank} AS _run")
 
 
-def group_runs(rows: DataFrame, keys: Sequence[str], position: Column) -> GroupedData:
-    """The rows grouped by key and unbroken stretch of positions."""
-    return label_runs(rows, keys, position).groupBy(*keys, "_run")
+def aggregate_runs(rows: DataFrame, keys: Sequence[str], position: str, **aggregates: str) -> DataFrame:
+    """One row per key and unbroken stretch of positions."""
+    return label_runs(rows, keys, position).groupBy(*keys, "_run").agg(*named(**aggregates)).drop("_run")
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], tolerance: timedelta) -> DataFrame:
     """Merge each key's spans (``first_time``, ``last_time``) that overlap or lie at most ``tolerance`` apart."""
-    in_order = Window.partitionBy(*keys).orderBy("first_time", "last_time")
-    covered_to = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = f"PARTITION BY {listed(keys)} ORDER BY first_time, last_time"
+    covered_to = f"max(last_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        spans.withColumn("_opens", F.col("first_time") > covered_to + interval(tolerance))
-        .withColumn("_span", F.count_if("_opens").over(in_order))
+        spans.selectExpr("*", f"first_time > {covered_to} + {interval(tolerance)} AS _opens")
+        .selectExpr("*", f"count_if(_opens) OVER ({in_order}) AS _span")
         .groupBy(*keys, "_span")
-        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+        .agg(*named(first_time="min(first_time)", last_time="max(last_time)"))
         .drop("_span")
     )

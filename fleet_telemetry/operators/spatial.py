@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from fleet_telemetry.functions.sql import double, named, quoted
 
 
 def pairs_within(points: DataFrame, name: str, area: Sequence[str], x: str, y: str, radius: float) -> DataFrame:
@@ -13,21 +14,17 @@ def pairs_within(points: DataFrame, name: str, area: Sequence[str], x: str, y: s
     cells around it. The work follows the number of close pairs, however many points an area has.
     """
     placed = points.select(name, *area, x, y).dropna()
-    cell_x, cell_y = (F.floor(F.col(axis) / radius) for axis in (x, y))
-    searching = placed.withColumn("_cell_x", F.explode(F.sequence(cell_x - 1, cell_x + 1))).withColumn(
-        "_cell_y", F.explode(F.sequence(cell_y - 1, cell_y + 1))
+    x, y = quoted(x), quoted(y)
+    cell_x, cell_y = (f"floor({axis} / {double(radius)})" for axis in (x, y))
+    searching = placed.selectExpr("*", f"explode(sequence({cell_x} - 1, {cell_x} + 1)) AS _cell_x").selectExpr(
+        "*", f"explode(sequence({cell_y} - 1, {cell_y} + 1)) AS _cell_y"
     )
     found = placed.select(
-        *area,
-        cell_x.alias("_cell_x"),
-        cell_y.alias("_cell_y"),
-        F.col(name).alias("neighbour"),
-        F.col(x).cast("double").alias("_x"),
-        F.col(y).cast("double").alias("_y"),
+        *area, *named(_cell_x=cell_x, _cell_y=cell_y, neighbour=quoted(name), _x=f"double({x})", _y=f"double({y})")
     )
-    squared = (F.col(x) - F.col("_x")) ** 2 + (F.col(y) - F.col("_y")) ** 2
+    squared = f"pow({x} - _x, 2) + pow({y} - _y, 2)"
     return (
         searching.join(found, [*area, "_cell_x", "_cell_y"])
-        .where(squared <= radius**2)
-        .select(name, "neighbour", F.sqrt(squared).alias("distance"))
+        .where(f"{squared} <= {double(radius**2)}")
+        .selectExpr(quoted(name), "neighbour", f"sqrt({squared}) AS distance")
     )

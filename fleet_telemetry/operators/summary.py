@@ -2,53 +2,47 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from fleet_telemetry.functions.sql import named, quoted, text_literal
 from fleet_telemetry.spec import MISSING, Measure, SeriesSpec
 
 
-def completeness_pct(observed: Column, expected: Column) -> Column:
-    """The observed share in percent, rounded half up to two places; null if nothing is expected."""
-    return F.round(F.try_divide(observed * 100, expected), 2)
-
-
-def summarise(cleaned: DataFrame, spec: SeriesSpec, measure: Measure, *extra: Column) -> DataFrame:
+def summarise(cleaned: DataFrame, spec: SeriesSpec, measure: Measure, **extra: str) -> DataFrame:
     """Per period and entity, the spread of a measure's final values and how much of them was really measured.
 
     Imputed values count in the statistics. A row that arrived is observed even if its values were unusable.
     Any ``extra`` aggregates are computed in the same pass.
     """
-    expected, observed = F.count("*"), F.count_if(~F.col(MISSING))
-    return cleaned.groupBy(spec.period, *spec.entity).agg(
-        F.min(measure.final).alias("min_value"),
-        F.max(measure.final).alias("max_value"),
-        F.avg(measure.final).alias("avg_value"),
-        F.stddev_samp(measure.final).alias("stddev_value"),
-        expected.alias("expected_count"),
-        observed.alias("observed_count"),
-        F.count_if(measure.imputed).alias("imputed_count"),
-        F.count_if(measure.outlier).alias("outlier_count"),
-        completeness_pct(observed, expected).alias("completeness_pct"),
-        *extra,
+    value, observed = quoted(measure.final), f"count_if(NOT {MISSING})"
+    figures = named(
+        min_value=f"min({value})",
+        max_value=f"max({value})",
+        avg_value=f"avg({value})",
+        stddev_value=f"stddev_samp({value})",
+        expected_count="count(*)",
+        observed_count=observed,
+        imputed_count=f"count_if({quoted(measure.imputed)})",
+        outlier_count=f"count_if({quoted(measure.outlier)})",
+        completeness_pct=f"round({observed} * 100 / count(*), 2)",
+        **extra,
     )
+    return cleaned.groupBy(spec.period, *spec.entity).agg(*figures)
 
 
-def aggregate_by_measure(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[Measure],
-    aggregates: Callable[[Measure], dict[str, Column]],
-) -> DataFrame:
-    """One row per key and ``measure_name``. Measures are aggregated side by side and unpivoted afterwards."""
-    return rows.groupBy(*keys).agg(by_measure(measures, aggregates).alias("_all")).select(*keys, F.inline("_all"))
+def by_measure(measures: Sequence[Measure], fields: Callable[[Measure], dict[str, str]]) -> str:
+    """An array with a struct per measure, of ``measure_name`` and the given fields, ready for ``inline``."""
 
+    def entry(measure: Measure) -> str:
+        values = {"measure_name": text_literal(measure.name), **fields(measure)}
+        return f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in values.items())})"
 
-def by_measure(measures: Sequence[Measure], columns: Callable[[Measure], dict[str, Column]]) -> Column:
-    """An array with a struct per measure, of ``measure_name`` and the given columns, ready for ``inline``."""
+    return f"array({', '.join(map(entry, measures))})"
 
-    def entry(measure: Measure) -> Column:
-        fields = {"measure_name": F.lit(measure.name), **columns(measure)}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    return F.array(*map(entry, measures))
+def aggregate_by_measure(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure], aggregates: Callable[[Measure], dict[str, str]]
+) -> DataFrame:
+    """One row per key and ``measure_name``. Measures are aggregated side by side and unpivoted afterwards."""
+    wide = rows.groupBy(*keys).agg(*named(_measures=by_measure(measures, aggregates)))
+    return wide.selectExpr(*map(quoted, keys), "inline(_measures)")

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleet_telemetry.functions.sql import columns
 from fleet_telemetry.functions.time import floor_time
 from fleet_telemetry.operators.cleaning import clean
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD, score_against_peers
@@ -32,7 +33,7 @@ def score_series(
 
 def score_event_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's weekly mean event value, sampled every six hours, against that of all users."""
-    events = load(spark, data_dir, "events").withColumn(USER_EVENTS.time, floor_time("ts", USER_EVENTS.step))
+    events = load(spark, data_dir, "events").withColumns(columns(slot_time=floor_time("ts", USER_EVENTS.step)))
     counts = ["expected_count", "observed_count", "outlier_count", "imputed_count"]
     return score_series(events, USER_EVENTS, EVENT_VALUE).select(
         "user_id", "week_start", *counts, "avg_value", "peer_mean", "z_score", "is_anomaly"

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleet_telemetry.operators.changes import changed_dates
 from fleet_telemetry.operators.cleaning import clean
@@ -73,11 +72,11 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     """The turbine-days whose reading count or anomaly flag differs between two scored summaries."""
 
     def side(scored: DataFrame, name: str) -> DataFrame:
-        return scored.select(
+        return scored.selectExpr(
             *DAY_KEY,
-            F.col("observed_reading_count").alias(f"observed_{name}"),
-            F.col(DAILY_MEAN).alias(f"avg_{name}_mw"),
-            F.col("is_anomaly").alias(f"anomaly_{name}"),
+            f"observed_reading_count AS observed_{name}",
+            f"{DAILY_MEAN} AS avg_{name}_mw",
+            f"is_anomaly AS anomaly_{name}",
         )
 
     return (
@@ -113,7 +112,7 @@ def incremental_refresh(
 def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbine-days whose published figures change once rows that came over 36 hours late are included."""
     readings = load_readings(spark, data_dir)
-    return restatements(score_readings(readings.where(~is_late())), score_readings(readings))
+    return restatements(score_readings(readings.where(f"NOT {is_late()}")), score_readings(readings))
 
 
 def _store_changed_dates(

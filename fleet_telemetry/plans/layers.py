@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.numeric import total
+from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.operators.changes import fingerprint
 from fleet_telemetry.operators.grid import OFF_GRID, measure_grid
 from fleet_telemetry.operators.keys import dedupe, has_key
@@ -72,10 +73,10 @@ def layered_load(spark: SparkSession, data_dir: str, database: str | None = None
 
 def _parse(raw: DataFrame) -> DataFrame:
     """Every line parsed, once. Only the lines bound for quarantine keep their text."""
-    is_keyless = F.col("is_data") & ~has_key(READINGS)
     return materialize(
         parse_lines(mark_data_lines(raw))
-        .withColumns({"is_keyless": is_keyless, "line_text": F.when(is_keyless, F.col("line_text"))})
+        .withColumns(columns(is_keyless=f"is_data AND NOT {has_key(READINGS)}"))
+        .withColumns(columns(line_text="if(is_keyless, line_text, NULL)"))
         .select(*LINE_COLUMNS, "is_data", "is_keyless", *FIELDS)
     )
 
@@ -83,32 +84,30 @@ def _parse(raw: DataFrame) -> DataFrame:
 def _count_fates(parsed: DataFrame, readings: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Losses are counted from the raw layer and published rows from the cleaned one, so they can disagree."""
     spec = spec_for(readings)
-    ingested = parsed.groupBy("source_file").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(~F.col("is_data")).alias("skipped_lines"),
-        F.count_if("is_keyless").alias("keyless_lines"),
-    )
-    is_off_grid = measure_grid(readings, spec).slot_of(spec.time) == OFF_GRID
-    surviving = (
-        dedupe(readings, spec)
-        .groupBy("source_file")
-        .agg(F.count("*").alias("survivors"), F.count_if(is_off_grid).alias("off_grid_lines"))
+    slot = measure_grid(readings, spec).slot_of(spec.time)
+
+    def per_file(rows: DataFrame, **counts: str) -> DataFrame:
+        return rows.groupBy("source_file").agg(*named(**counts))
+
+    ingested = per_file(
+        parsed, line_count="count(*)", skipped_lines="count_if(NOT is_data)", keyless_lines="count_if(is_keyless)"
     )
-    published = cleaned.where(~F.col(MISSING)).groupBy("source_file").agg(F.count("*").alias("published_rows"))
+    surviving = per_file(dedupe(readings, spec), survivors="count(*)", off_grid_lines=f"count_if({slot} = {OFF_GRID})")
+    published = per_file(cleaned.where(f"NOT {MISSING}"), published_rows="count(*)")
     return (
         ingested.join(surviving, "source_file", "left")
         .join(published, "source_file", "full")
         .fillna(0)
-        .withColumn("duplicate_lines", F.expr("line_count - skipped_lines - keyless_lines - survivors"))
+        .withColumns(columns(duplicate_lines="line_count - skipped_lines - keyless_lines - survivors"))
         .select("source_file", "line_count", *FATES)
     )
 
 
 def _reconcile(ledger: DataFrame, summary: DataFrame) -> None:
-    is_unbalanced = F.col("line_count") != sum(map(F.col, FATES))
-    unbalanced, published = ledger.agg(F.count_if(is_unbalanced), total("published_rows")).collect()[0]
+    checks = ledger.selectExpr(f"count_if(line_count != {' + '.join(FATES)})", total("published_rows"))
+    unbalanced, published = checks.collect()[0]
     if unbalanced:
         raise ReconciliationError(f"The lines of {unbalanced} file(s) do not add up; see table {LEDGER_TABLE}")
-    observed = summary.agg(total("observed_reading_count")).collect()[0][0]
+    observed = summary.selectExpr(total("observed_reading_count")).collect()[0][0]
     if observed != published:
         raise ReconciliationError(f"The summary counts {observed} readings, the cleaned layer {published}")

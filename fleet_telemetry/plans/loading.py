@@ -1,8 +1,8 @@
 """Loading raw data piece by piece: the new lines of growing files, and loads that overrule stored readings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fleet_telemetry.functions.sql import listed, named
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.keys import require_keys
@@ -39,14 +39,14 @@ def load_new_lines(warehouse: Warehouse, lines: DataFrame, run: int) -> None:
         .where("last_line_no IS NULL OR line_no > last_line_no")
         .select(*lines.columns)
     )
-    moved = (
+    moved = materialize(
         manifest.unionByName(file_marks(unseen))
         .groupBy("source_file")
-        .agg(F.min("header_line_no").alias("header_line_no"), F.max("last_line_no").alias("last_line_no"))
+        .agg(*named(header_line_no="min(header_line_no)", last_line_no="max(last_line_no)"))
     )
     data_lines = mark_data_lines(unseen, moved).where("is_data")
-    rows = require_keys(parse_lines(data_lines), READINGS).select(*_LINE_KEY, *FIELDS, F.lit(run).alias("load_run"))
-    unrecorded = warehouse.resume(LINES_TABLE, rows, "load_run").where(F.col("load_run") > finished_run)
+    rows = require_keys(parse_lines(data_lines), READINGS).selectExpr(*_LINE_KEY, *FIELDS, f"{run} AS load_run")
+    unrecorded = warehouse.resume(LINES_TABLE, rows, "load_run").where(f"load_run > {finished_run}")
     warehouse.append(LINES_TABLE, rows.join(unrecorded, _LINE_KEY, "anti"), "load_run")
     warehouse.rewrite(MANIFEST_TABLE, moved)
     warehouse.set_note(MANIFEST_TABLE, str(run))
@@ -58,20 +58,16 @@ def upsert(warehouse: Warehouse, readings: DataFrame) -> None:
     The table keeps only minima and maxima over everything sent, so neither a replayed load nor another
     order of loads changes it.
     """
-    changes = assign_period(require_keys(readings, READINGS), READINGS).select(
-        *KEY,
-        "event_date",
-        *_VALUES,
-        F.col("ingested_at").alias("first_ingested_at"),
-        F.col("ingest_seq").alias("first_ingest_seq"),
+    changes = assign_period(require_keys(readings, READINGS), READINGS).selectExpr(
+        *KEY, "event_date", *_VALUES, "ingested_at AS first_ingested_at", "ingest_seq AS first_ingest_seq"
     )
     warehouse.merge(CURRENT_TABLE, changes, _latest_versions, "event_date")
 
 
 def current_readings(warehouse: Warehouse) -> DataFrame:
     """The table that ``upsert`` maintains, saying of each reading whether it was sent more than once."""
-    was_resent = (F.col("first_ingest_seq") < F.col("ingest_seq")).alias("was_resent")
-    return warehouse.read(CURRENT_TABLE).select(*KEY, "event_date", *_VALUES, "first_ingested_at", was_resent)
+    was_resent = "first_ingest_seq < ingest_seq AS was_resent"
+    return warehouse.read(CURRENT_TABLE).selectExpr(*KEY, "event_date", *_VALUES, "first_ingested_at", was_resent)
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -94,13 +90,9 @@ def upsert_readings(spark: SparkSession, data_dir: str, database: str | None = N
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy(*KEY, "event_date")
-        .agg(
-            F.max_by(F.struct(*_VALUES), "ingest_seq").alias("latest"),
-            F.min("first_ingested_at").alias("first_ingested_at"),
-            F.min("first_ingest_seq").alias("first_ingest_seq"),
-        )
-        .select("*", "latest.*")
-        .select(*rows.columns)
+    kept = named(
+        latest=f"max_by(struct({listed(_VALUES)}), ingest_seq)",
+        first_ingested_at="min(first_ingested_at)",
+        first_ingest_seq="min(first_ingest_seq)",
     )
+    return rows.groupBy(*KEY, "event_date").agg(*kept).select("*", "latest.*").select(*rows.columns)

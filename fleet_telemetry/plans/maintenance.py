@@ -2,9 +2,9 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from fleet_telemetry.functions.sql import named
 from fleet_telemetry.functions.time import midnight
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.plans.refresh import publish_cleaned
@@ -17,6 +17,8 @@ from fleet_telemetry.turbines import CLEANED_TABLE, DAY_KEY, KEY, POWER, READING
 ARCHIVE_TABLE = "daily_power_archive"
 ROWS_PER_FILE = 5_000_000
 
+_STATISTICS = ("min", "max", "avg")
+
 
 def enforce_retention(warehouse: Warehouse, keep_days: int = 14) -> None:
     """Archive all but the latest ``keep_days`` dates of the cleaned table as daily figures, then drop them.
@@ -39,17 +41,17 @@ def enforce_retention(warehouse: Warehouse, keep_days: int = 14) -> None:
 
 def retained_history(warehouse: Warehouse) -> DataFrame:
     """The kept hours and the archived days as one table. A date that is in both counts once, by the hour."""
-    power = F.col(POWER.final)
-    hours = warehouse.read(CLEANED_TABLE).select(
-        *_period(F.col("reading_time"), "hour"),
-        F.lit(1).cast("bigint").alias("slot_count"),
-        (~F.col(MISSING)).cast("bigint").alias("observed_count"),
-        *[power.alias(f"{name}_power_mw") for name in ("min", "max", "avg")],
+    hours = warehouse.read(CLEANED_TABLE).selectExpr(
+        "turbine_id",
+        "reading_time AS period_start",
+        "'hour' AS grain",
+        "1L AS slot_count",
+        f"bigint(NOT {MISSING}) AS observed_count",
+        *[f"{POWER.final} AS {statistic}_power_mw" for statistic in _STATISTICS],
     )
-    archive = warehouse.read(ARCHIVE_TABLE)
     expired = set(warehouse.dates(ARCHIVE_TABLE)).difference(warehouse.dates(CLEANED_TABLE))
-    days = on_dates(archive, "event_date", expired).select(
-        *_period(midnight("event_date"), "day"), *archive.drop(*DAY_KEY).columns
+    days = on_dates(warehouse.read(ARCHIVE_TABLE), "event_date", expired).selectExpr(
+        "* EXCEPT (event_date)", f"{midnight('event_date')} AS period_start", "'day' AS grain"
     )
     return hours.unionByName(days)
 
@@ -64,7 +66,7 @@ def compact(readings: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE
     dated = assign_period(readings, READINGS)
     tasks = max(-(-readings.count() // rows_per_file), readings.sparkSession.sparkContext.defaultParallelism)
     (
-        dated.withColumn("_input", F.spark_partition_id())
+        dated.selectExpr("*", "spark_partition_id() AS _input")
         .repartitionByRange(tasks, *order, "_input")
         .drop("_input")
         .sortWithinPartitions(*order)
@@ -91,14 +93,6 @@ def compact_raw_readings(
 
 
 def _daily_figures(hourly: DataFrame) -> DataFrame:
-    return hourly.groupBy(*DAY_KEY).agg(
-        F.count("*").alias("slot_count"),
-        F.count_if(~F.col(MISSING)).alias("observed_count"),
-        F.min(POWER.final).alias("min_power_mw"),
-        F.max(POWER.final).alias("max_power_mw"),
-        F.avg(POWER.final).alias("avg_power_mw"),
-    )
-
-
-def _period(start: Column, grain: str) -> list[Column]:
-    return [F.col("turbine_id"), start.alias("period_start"), F.lit(grain).alias("grain")]
+    power = {f"{statistic}_power_mw": f"{statistic}({POWER.final})" for statistic in _STATISTICS}
+    counts = {"slot_count": "count(*)", "observed_count": f"count_if(NOT {MISSING})"}
+    return hourly.groupBy(*DAY_KEY).agg(*named(**counts, **power))

@@ -2,10 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.numeric import finite, total
+from fleet_telemetry.functions.sql import listed, named
 from fleet_telemetry.functions.time import period_start
 from fleet_telemetry.operators.cleaning import clean_with_workings
 from fleet_telemetry.operators.impute import FALLBACKS
@@ -14,15 +14,7 @@ from fleet_telemetry.operators.summary import aggregate_by_measure
 from fleet_telemetry.sources.csv_files import FIELDS
 from fleet_telemetry.sources.dataset import load_readings
 from fleet_telemetry.spec import Measure
-from fleet_telemetry.turbines import (
-    DEFAULT_MULTIPLIER,
-    KEY,
-    POWER,
-    READINGS,
-    load_cleaned,
-    score_readings,
-    spec_for,
-)
+from fleet_telemetry.turbines import DEFAULT_MULTIPLIER, KEY, READINGS, load_cleaned, score_readings, spec_for
 
 _SOURCE_COUNTS = {
     "clean_raw": "measured_count",
@@ -36,48 +28,48 @@ _SOURCE_COUNTS = {
 
 def profile(readings: DataFrame, scored: DataFrame) -> DataFrame:
     """One row of counts over all raw rows and over their scored summary."""
-    null_cells = sum(F.isnull(name).cast("int") for name in FIELDS)
+    raw_figures = named(
+        row_count="count(*)",
+        timestamp_count="count(DISTINCT reading_time)",
+        first_time="min(reading_time)",
+        last_time="max(reading_time)",
+        null_cell_count=" + ".join(f"count_if({name} IS NULL)" for name in FIELDS),
+    )
+    scored_figures = named(
+        expected_slot_count=total("expected_reading_count"),
+        missing_slot_count=total("expected_reading_count - observed_reading_count"),
+        anomaly_count="count_if(is_anomaly)",
+    )
     # Each distinct count has its own pass over one column, which collapses before the shuffle. Counted
     # together they would triple every row.
     parts = [
-        readings.agg(F.count_distinct("source_file").alias("file_count")),
-        readings.agg(F.count_distinct("turbine_id").alias("turbine_count")),
-        readings.agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("reading_time").alias("timestamp_count"),
-            F.min("reading_time").alias("first_time"),
-            F.max("reading_time").alias("last_time"),
-            total(null_cells).alias("null_cell_count"),
-        ),
-        scored.agg(
-            total("expected_reading_count").alias("expected_slot_count"),
-            total(F.expr("expected_reading_count - observed_reading_count")).alias("missing_slot_count"),
-            F.count_if("is_anomaly").alias("anomaly_count"),
-        ),
+        readings.selectExpr("count(DISTINCT source_file) AS file_count"),
+        readings.selectExpr("count(DISTINCT turbine_id) AS turbine_count"),
+        readings.agg(*raw_figures),
+        scored.agg(*scored_figures),
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+    return stacked.selectExpr(*[f"max({name}) AS {name}" for name in stacked.columns])
 
 
 def power_by_month(cleaned: DataFrame) -> DataFrame:
     """Mean, minimum and maximum power per turbine and calendar month, every hour weighing the same."""
-    return cleaned.groupBy("turbine_id", period_start("event_date", "month").alias("month_start")).agg(
-        F.count("*").alias("slot_count"),
-        F.avg(POWER.final).alias("mean_power_mw"),
-        F.min(POWER.final).alias("min_power_mw"),
-        F.max(POWER.final).alias("max_power_mw"),
+    figures = named(
+        slot_count="count(*)",
+        mean_power_mw="avg(power_output_clean)",
+        min_power_mw="min(power_output_clean)",
+        max_power_mw="max(power_output_clean)",
     )
+    return cleaned.groupBy("turbine_id", *named(month_start=period_start("event_date", "month"))).agg(*figures)
 
 
 def first_copies(readings: DataFrame) -> DataFrame:
     """The first-ingested row of each turbine and time, with the number of rows it stands for."""
+    values = listed(name for name in readings.columns if name not in KEY)
     return (
         require_keys(readings, READINGS)
         .groupBy(*KEY)
-        .agg(
-            F.min_by(F.struct(*readings.drop(*KEY).columns), "ingest_seq").alias("first"),
-            F.count("*").alias("copy_count"),
-        )
+        .agg(*named(first=f"min_by(struct({values}), ingest_seq)", copy_count="count(*)"))
         .select(*KEY, "first.*", "copy_count")
         .select(*readings.columns, "copy_count")
     )
@@ -87,12 +79,12 @@ def fence_table(readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLIER)
     """Per turbine, for speed and for power, the quartiles, fences and fallback median that cleaning uses."""
     spec = spec_for(readings, iqr_multiplier)
 
-    def figures(measure: Measure) -> dict[str, Column]:
+    def figures(measure: Measure) -> dict[str, str]:
         return {
-            "value_count": F.count(finite(measure.name)),
-            **{name: F.max(measure.column(name)) for name in ("q1", "q3", "lower_fence", "upper_fence")},
-            "outlier_count": F.count_if(measure.outlier),
-            "valid_median": F.max(measure.column("entity_median")),
+            "value_count": f"count({finite(measure.name)})",
+            **{name: f"max({measure.column(name)})" for name in ("q1", "q3", "lower_fence", "upper_fence")},
+            "outlier_count": f"count_if({measure.outlier})",
+            "valid_median": f"max({measure.column('entity_median')})",
         }
 
     return aggregate_by_measure(clean_with_workings(readings, spec), spec.entity, spec.fenced, figures)
@@ -102,10 +94,11 @@ def count_value_sources(readings: DataFrame) -> DataFrame:
     """Per turbine and measure, how many final values were measured and how many came from each fallback."""
     spec = spec_for(readings)
 
-    def counts(measure: Measure) -> dict[str, Column]:
+    def counts(measure: Measure) -> dict[str, str]:
         tried = ("clean_raw", *FALLBACKS[measure.fill])
-        source = F.coalesce(*[F.when(F.isnotnull(measure.column(name)), name) for name in tried], F.lit("nothing"))
-        return {count: F.count_if(source == name) for name, count in _SOURCE_COUNTS.items()}
+        cases = " ".join(f"WHEN {measure.column(name)} IS NOT NULL THEN '{name}'" for name in tried)
+        source = f"CASE {cases} ELSE 'nothing' END"
+        return {count: f"count_if({source} = '{name}')" for name, count in _SOURCE_COUNTS.items()}
 
     return aggregate_by_measure(clean_with_workings(readings, spec), spec.entity, spec.measures, counts)
 

@@ -1,9 +1,9 @@
 """The output of each single step of the refresh, for tracing a published figure back to its inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.numeric import finite
+from fleet_telemetry.functions.sql import named
 from fleet_telemetry.operators import grid, impute, keys, outliers, peers
 from fleet_telemetry.operators.cleaning import clean_with_workings
 from fleet_telemetry.operators.quantiles import bounded_median, bounded_quantiles
@@ -83,12 +83,12 @@ def assign_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's quartiles of speed and power, before anything is masked."""
-    quartiles = [
-        bounded_quantiles(finite(measure.name), (0.25, 0.75))[place].alias(measure.column(name))
+    quartiles = {
+        measure.column(name): f"{bounded_quantiles(finite(measure.name), (0.25, 0.75))}[{place}]"
         for measure in _LINEAR
         for place, name in enumerate(("q1", "q3"))
-    ]
-    return mark_gaps(spark, data_dir).groupBy("turbine_id").agg(*quartiles)
+    }
+    return mark_gaps(spark, data_dir).groupBy("turbine_id").agg(*named(**quartiles))
 
 
 def attach_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +118,14 @@ def mask_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median of masked speed and power per turbine-day."""
-    medians = [bounded_median(measure.masked).alias(measure.column("period_median")) for measure in _LINEAR]
-    return load_cleaned(spark, data_dir).groupBy("turbine_id", "event_date").agg(*medians)
+    medians = {measure.column("period_median"): bounded_median(measure.masked) for measure in _LINEAR}
+    return load_cleaned(spark, data_dir).groupBy("turbine_id", "event_date").agg(*named(**medians))
 
 
 def entity_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median of masked speed and power per turbine."""
-    medians = [bounded_median(measure.masked).alias(measure.column("entity_median")) for measure in _LINEAR]
-    return load_cleaned(spark, data_dir).groupBy("turbine_id").agg(*medians)
+    medians = {measure.column("entity_median"): bounded_median(measure.masked) for measure in _LINEAR}
+    return load_cleaned(spark, data_dir).groupBy("turbine_id").agg(*named(**medians))
 
 
 def attach_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,28 +203,16 @@ def flag_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_readings(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publish the cleaned table and list what each of its partitions then holds."""
-    return (
-        clean_readings(spark, data_dir, database)
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("is_missing_record").alias("missing_count"),
-            F.sum(POWER.final).alias("energy_mwh"),
-        )
-    )
+    contents = named(row_count="count(*)", missing_count="count_if(is_missing_record)", energy_mwh=f"sum({POWER.final})")
+    return clean_readings(spark, data_dir, database).groupBy("event_date").agg(*contents)
 
 
 def sink_summary(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publish the summary table and list what each of its partitions then holds."""
-    return (
-        scored_daily_summary(spark, data_dir, database)
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("is_anomaly").alias("anomaly_count"),
-            F.sum("observed_reading_count").alias("observed_count"),
-        )
+    contents = named(
+        row_count="count(*)", anomaly_count="count_if(is_anomaly)", observed_count="sum(observed_reading_count)"
     )
+    return scored_daily_summary(spark, data_dir, database).groupBy("event_date").agg(*contents)
 
 
 def _workings(spark: SparkSession, data_dir: str, measures: tuple[Measure, ...], *suffixes: str) -> DataFrame:

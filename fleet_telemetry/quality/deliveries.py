@@ -3,8 +3,8 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fleet_telemetry.functions.sql import columns, listed, named
 from fleet_telemetry.functions.time import SECOND, steps_between
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.keys import dedupe, require_keys
@@ -27,20 +27,16 @@ def sort_out_conflicts(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     then counted for the few keys in conflict only.
     """
     keyed = require_keys(readings, READINGS)
-    variant = F.struct(*_MEASURES)
-    verdicts = materialize(
-        keyed.groupBy(*KEY).agg(
-            (F.min(variant) == F.max(variant)).alias("agrees"),
-            F.min_by(F.struct(*keyed.drop(*KEY).columns), "ingest_seq").alias("first"),
-        )
-    )
+    variant, values = f"struct({listed(_MEASURES)})", f"struct({listed(keyed.drop(*KEY).columns)})"
+    verdict = named(agrees=f"min({variant}) = max({variant})", first=f"min_by({values}, ingest_seq)")
+    verdicts = materialize(keyed.groupBy(*KEY).agg(*verdict))
     warehouse.replace(AGREED_TABLE, verdicts.where("agrees").select(*KEY, "first.*"))
     variants = materialize(
         join_lookup(keyed, verdicts.where("NOT agrees").select(*KEY), KEY, "semi")
         .groupBy(*KEY, *_MEASURES)
-        .agg(F.min("ingest_seq").alias("first_ingest_seq"), F.count_distinct("ingest_seq").alias("send_count"))
+        .agg(*named(first_ingest_seq="min(ingest_seq)", send_count="count(DISTINCT ingest_seq)"))
     )
-    counted = join_lookup(variants, variants.groupBy(*KEY).agg(F.count("*").alias("variant_count")), KEY)
+    counted = join_lookup(variants, variants.groupBy(*KEY).agg(*named(variant_count="count(*)")), KEY)
     return warehouse.replace(
         CONFLICTS_TABLE, counted.select(*KEY, "first_ingest_seq", *_MEASURES, "send_count", "variant_count")
     )
@@ -48,60 +44,51 @@ def sort_out_conflicts(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 
 def reconcile(readings: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each delivery's declared and loaded row counts, and a status. Replayed rows count once."""
-    loaded = readings.groupBy("delivery_id").agg(F.count_distinct("ingest_seq").alias("loaded_rows"))
-    declared = manifest.select("delivery_id", "source_file", "declared_rows", F.lit(True).alias("is_listed"))
-    difference = F.col("loaded_rows") - F.col("declared_rows")
-    status = (
-        F.when(F.isnull("is_listed"), "unlisted")
-        .when(F.isnull("declared_rows"), "undeclared")
-        .when(difference == 0, "ok")
-        .when(F.col("loaded_rows") == 0, "lost")
-        .when(difference < 0, "short")
-        .otherwise("surplus")
-    )
+    loaded = readings.groupBy("delivery_id").agg(*named(loaded_rows="count(DISTINCT ingest_seq)"))
+    status = """CASE
+        WHEN is_listed IS NULL THEN 'unlisted'
+        WHEN declared_rows IS NULL THEN 'undeclared'
+        WHEN loaded_rows = declared_rows THEN 'ok'
+        WHEN loaded_rows = 0 THEN 'lost'
+        WHEN loaded_rows < declared_rows THEN 'short'
+        ELSE 'surplus' END"""
     return (
-        declared.dropDuplicates(["delivery_id"])
+        manifest.selectExpr("delivery_id", "source_file", "declared_rows", "true AS is_listed")
+        .dropDuplicates(["delivery_id"])
         .join(loaded, "delivery_id", "full")
         .fillna({"loaded_rows": 0})
-        .withColumns({"difference": difference, "status": status})
+        .withColumns(columns(difference="loaded_rows - declared_rows", status=status))
         .drop("is_listed")
     )
 
 
 def latency_by_file(readings: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """Exact percentiles of each file's delay from reading to loading. The target is at most 5% late readings."""
-    delay = steps_between("reading_time", "ingested_at", SECOND).alias("delay")
-    delays = materialize(dedupe(readings, READINGS).select("source_file", delay))
-    percentiles = exact_quantiles(
-        delays, ["source_file"], "delay", {"median_delay_seconds": 0.5, "p95_delay_seconds": 0.95}
-    )
-    extremes = delays.groupBy("source_file").agg(
-        F.max("delay").alias("max_delay_seconds"),
-        F.count_if(F.col("delay") > late_after // SECOND).alias("late_count"),
-    )
+    delay = steps_between("reading_time", "ingested_at", SECOND)
+    delays = materialize(dedupe(readings, READINGS).selectExpr("source_file", f"{delay} AS delay"))
+    shares = {"median_delay_seconds": 0.5, "p95_delay_seconds": 0.95}
+    extremes = named(max_delay_seconds="max(delay)", late_count=f"count_if(delay > {late_after // SECOND})")
     return (
-        percentiles.withColumnRenamed("value_count", "reading_count")
-        .join(extremes, "source_file")
-        .withColumn("meets_target", F.expr("late_count * 20 <= reading_count"))
+        exact_quantiles(delays, ["source_file"], "delay", shares)
+        .withColumnRenamed("value_count", "reading_count")
+        .join(delays.groupBy("source_file").agg(*extremes), "source_file")
+        .withColumns(columns(meets_target="late_count * 20 <= reading_count"))
     )
 
 
 def find_file_changes(readings: DataFrame) -> DataFrame:
     """For turbines seen in several files, what each file holds of them and which is their home."""
     keyed = require_keys(readings, READINGS).select(*KEY, "source_file")
-    movers = keyed.groupBy("turbine_id").agg((F.min("source_file") != F.max("source_file")).alias("moved"))
+    movers = keyed.groupBy("turbine_id").agg(*named(files="count(DISTINCT source_file)")).where("files > 1")
+    stay = named(
+        reading_count="count(DISTINCT reading_time)", first_time="min(reading_time)", last_time="max(reading_time)"
+    )
     stays = materialize(
-        join_lookup(keyed, movers.where("moved"), ["turbine_id"], "semi")
-        .groupBy("turbine_id", "source_file")
-        .agg(
-            F.count_distinct("reading_time").alias("reading_count"),
-            F.min("reading_time").alias("first_time"),
-            F.max("reading_time").alias("last_time"),
-        )
+        join_lookup(keyed, movers, ["turbine_id"], "semi").groupBy("turbine_id", "source_file").agg(*stay)
     )
-    claim = F.struct(-F.col("reading_count"), "first_time", "source_file")
-    homes = stays.groupBy("turbine_id").agg(F.min_by("source_file", claim).alias("home"))
-    return join_lookup(stays, homes, ["turbine_id"]).select(*stays.columns, F.expr("source_file = home AS is_home"))
+    home = named(home="min_by(source_file, struct(-reading_count, first_time, source_file))")
+    with_home = join_lookup(stays, stays.groupBy("turbine_id").agg(*home), ["turbine_id"])
+    return with_home.selectExpr(*stays.columns, "source_file = home AS is_home")
 
 
 def quarantine_conflicting_duplicates(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

@@ -2,27 +2,28 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from fleet_telemetry.functions.csv_fields import is_blank, split_fields
+from fleet_telemetry.functions.csv_fields import split_fields
+from fleet_telemetry.functions.sql import columns, named, text_literal
 from fleet_telemetry.sources.csv_files import FIELDS, HEADER
 from fleet_telemetry.sources.dataset import load
-from fleet_telemetry.sources.lines import LINE_COLUMNS, mark_data_lines, parse_lines
+from fleet_telemetry.sources.lines import FILLED_LINE_NO, LINE_COLUMNS, mark_data_lines, parse_lines
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.sources.warehouse import Warehouse
-from fleet_telemetry.turbines import KEY
 
 ACCEPTED_TABLE = "accepted_lines"
 QUARANTINE_TABLE = "malformed_lines"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def sort_out_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store every data line in exactly one of two tables, accepted and typed or quarantined; return the latter."""
     judged = materialize(
         parse_lines(mark_data_lines(lines).where("is_data"))
-        .withColumn("reason", _fault())
-        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+        .withColumns(columns(reason=_fault()))
+        .withColumns(columns(line_text="if(reason IS NULL, NULL, line_text)"))
         .select(*LINE_COLUMNS, "reason", *FIELDS)
     )
     warehouse.replace(ACCEPTED_TABLE, judged.where("reason IS NULL").drop("line_text", "reason"))
@@ -35,21 +36,23 @@ def check_schemas(lines: DataFrame) -> DataFrame:
     Lines are counted by width first, so the header never has to be joined back to them. A file passes with the
     expected header and at most one line in a hundred of the wrong width.
     """
-    filled_line = F.when(~is_blank("line_text"), F.col("line_no"))
-    by_width = lines.groupBy("source_file", F.size(split_fields("line_text"))).agg(
-        F.count(filled_line).alias("lines"),
-        F.min(filled_line).alias("first_line_no"),
-        F.min_by("line_text", filled_line).alias("first_line"),
+    per_width = named(
+        lines=f"count({FILLED_LINE_NO})",
+        first_line_no=f"min({FILLED_LINE_NO})",
+        first_line=f"min_by(line_text, {FILLED_LINE_NO})",
+    )
+    per_file = named(
+        header="min_by(first_line, first_line_no)",
+        data_lines="greatest(sum(lines) - 1, 0)",
+        wrong_width_lines="coalesce(sum(lines) - min_by(lines, first_line_no), 0)",
     )
-    as_wide_as_header = F.coalesce(F.min_by("lines", "first_line_no"), F.lit(0))
     return (
-        by_width.groupBy("source_file")
-        .agg(
-            _header_status(F.min_by("first_line", "first_line_no")).alias("header_status"),
-            F.greatest(F.sum("lines") - 1, F.lit(0)).alias("data_lines"),
-            (F.sum("lines") - as_wide_as_header).alias("wrong_width_lines"),
-        )
-        .withColumn("passed", F.expr("header_status = 'ok' AND wrong_width_lines * 100 <= data_lines"))
+        lines.groupBy("source_file", *named(width=f"size({split_fields('line_text')})"))
+        .agg(*per_width)
+        .groupBy("source_file")
+        .agg(*per_file)
+        .selectExpr("source_file", f"{_header_status('header')} AS header_status", "data_lines", "wrong_width_lines")
+        .withColumns(columns(passed="header_status = 'ok' AND wrong_width_lines * 100 <= data_lines"))
     )
 
 
@@ -63,27 +66,24 @@ def check_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_schemas(load(spark, data_dir, "csv_lines"))
 
 
-def _fault() -> Column:
+def _fault() -> str:
     """The first thing wrong with a parsed line, or null. Empty and implausible measures are not faults."""
-    unreadable = F.lit(False)
-    for place, name in enumerate(FIELDS):
-        if name not in KEY:
-            unreadable |= F.isnull(name) & (F.get("fields", place) != "")
-    return (
-        F.when(F.get("fields", 0) == HEADER[0], "repeated_header")
-        .when(F.size("fields") != len(HEADER), "field_count")
-        .when(F.isnull("reading_time"), "bad_time")
-        .when(F.isnull("turbine_id"), "bad_turbine")
-        .when(unreadable, "bad_measure")
-    )
-
-
-def _header_status(header: Column) -> Column:
-    lowered = F.translate(F.regexp_replace(header, "^﻿", ""), ascii_uppercase, ascii_lowercase)
-    names, expected = F.transform(split_fields(lowered), lambda name: F.trim(name)), F.lit(list(HEADER))
-    return (
-        F.when(names == expected, "ok")
-        .when(F.sort_array(names) == F.sort_array(expected), "reordered")
-        .when(F.slice(names, 1, len(HEADER)) == expected, "extra_columns")
-        .otherwise("mismatch")
-    )
+    unreadable = [f"({name} IS NULL AND get(fields, {place}) != '')" for place, name in enumerate(FIELDS)]
+    return f"""CASE
+        WHEN get(fields, 0) = '{HEADER[0]}' THEN 'repeated_header'
+        WHEN size(fields) != {len(HEADER)} THEN 'field_count'
+        WHEN reading_time IS NULL THEN 'bad_time'
+        WHEN turbine_id IS NULL THEN 'bad_turbine'
+        WHEN {" OR ".join(unreadable)} THEN 'bad_measure' END"""
+
+
+def _header_status(header: str) -> str:
+    unmarked = f"regexp_replace({header}, '^{_BYTE_ORDER_MARK}', '')"
+    lowered = f"translate({unmarked}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    names = f"transform({split_fields(lowered)}, name -> trim(name))"
+    expected = f"array({', '.join(map(text_literal, HEADER))})"
+    return f"""CASE
+        WHEN {names} = {expected} THEN 'ok'
+        WHEN sort_array({names}) = sort_array({expected}) THEN 'reordered'
+        WHEN slice({names}, 1, {len(HEADER)}) = {expected} THEN 'extra_columns'
+        ELSE 'mismatch' END"""

@@ -1,8 +1,8 @@
 """Gating publication on data quality, and the daily figures by which the loading is monitored."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from fleet_telemetry.functions.sql import columns, double, listed, named
 from fleet_telemetry.functions.time import SECOND, steps_between
 from fleet_telemetry.operators.keys import has_key
 from fleet_telemetry.sources.dataset import load_readings
@@ -12,7 +12,6 @@ from fleet_telemetry.spec import MISSING
 from fleet_telemetry.turbines import (
     DAY_KEY,
     DIRECTION,
-    KEY,
     POWER,
     READINGS,
     SPEED,
@@ -34,16 +33,17 @@ def gate(warehouse: Warehouse, cleaned: DataFrame, min_complete_pct: float = 90,
 
     A day exactly on a threshold passes. Only nulls that arrived count as nulls; gaps and outliers do not.
     """
-    observed = ~F.col(MISSING)
     counts = {
-        "expected_count": F.count("*"),
-        "observed_count": F.count_if(observed),
-        **{name: F.count_if(observed & F.isnull(measure.name)) for name, measure in _NULL_COUNTS.items()},
+        "expected_count": "count(*)",
+        "observed_count": f"count_if(NOT {MISSING})",
+        **{name: f"count_if(NOT {MISSING} AND {measure.name} IS NULL)" for name, measure in _NULL_COUNTS.items()},
     }
-    verdict = _verdict(min_complete_pct, max_null_pct)
-    day = Window.partitionBy("turbine_id", "event_date")
-    counted = cleaned.withColumns({name: count.over(day) for name, count in counts.items()})
-    judged = materialize(counted.withColumn("verdict", verdict))
+    verdict = f"""CASE
+        WHEN observed_count * 100 < expected_count * {double(min_complete_pct)} THEN 'incomplete'
+        WHEN greatest({listed(_NULL_COUNTS)}) * 100 > observed_count * {double(max_null_pct)} THEN 'too_many_nulls'
+        ELSE 'pass' END"""
+    day_counts = {name: f"{count} OVER (PARTITION BY turbine_id, event_date)" for name, count in counts.items()}
+    judged = materialize(cleaned.withColumns(columns(**day_counts)).withColumns(columns(verdict=verdict)))
     verdicts = materialize(judged.select(*DAY_KEY, *counts, "verdict").distinct())
     warehouse.replace(PASSED_TABLE, judged.where("verdict = 'pass'").select(*cleaned.columns), "event_date")
     warehouse.replace(ALERTS_TABLE, verdicts.where("verdict != 'pass'"))
@@ -55,27 +55,26 @@ def run_metrics(readings: DataFrame) -> DataFrame:
 
     A row without a reading time counts on the date it was loaded.
     """
-    dated = readings.withColumn("event_date", F.to_date(F.coalesce("reading_time", "ingested_at")))
-    keyed = has_key(READINGS)
-    files = dated.groupBy("event_date").agg(F.count_distinct("source_file").alias("file_count"))
-    rows = dated.groupBy("event_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(~keyed).alias("failed_count"),
-        (F.count_if(keyed) - F.count_distinct(*KEY)).alias("duplicate_count"),
-        F.max(F.when(keyed, steps_between("reading_time", "ingested_at", SECOND))).alias("max_latency_seconds"),
+    dated = readings.withColumns(columns(event_date="date(coalesce(reading_time, ingested_at))"))
+    keyed, delay = has_key(READINGS), steps_between("reading_time", "ingested_at", SECOND)
+    row_figures = named(
+        row_count="count(*)",
+        failed_count=f"count_if(NOT {keyed})",
+        duplicate_count=f"count_if({keyed}) - count(DISTINCT turbine_id, reading_time)",
+        max_latency_seconds=f"max(if({keyed}, {delay}, NULL))",
     )
-    imputed = sum(F.count_if(measure.imputed) for measure in READINGS.measures).alias("imputed_values")
-    slot_count = F.sum("expected_reading_count")
-    slots = (
-        score_fleet(summarise_days(clean_turbines(readings), imputed))
-        .groupBy("event_date")
-        .agg(
-            slot_count.alias("slot_count"),
-            (slot_count - F.sum("observed_reading_count")).alias("missing_count"),
-            (F.sum("imputed_values") / (slot_count * len(READINGS.measures))).alias("imputation_rate"),
-            F.count_if("is_anomaly").alias("anomaly_count"),
-        )
+    slot_figures = named(
+        slot_count="sum(expected_reading_count)",
+        missing_count="sum(expected_reading_count - observed_reading_count)",
+        imputation_rate=f"sum(imputed_values) / sum(expected_reading_count * {len(READINGS.measures)})",
+        anomaly_count="count_if(is_anomaly)",
     )
+    imputed_values = " + ".join(f"count_if({measure.imputed})" for measure in READINGS.measures)
+    scored = score_fleet(summarise_days(clean_turbines(readings), imputed_values=imputed_values))
+
+    rows = dated.groupBy("event_date").agg(*row_figures)
+    files = dated.groupBy("event_date").agg(*named(file_count="count(DISTINCT source_file)"))
+    slots = scored.groupBy("event_date").agg(*slot_figures)
     metrics = rows.join(files, "event_date").join(slots, "event_date", "full")
     leading = ["event_date", "row_count", "file_count"]
     counts = [name for name in metrics.columns if name.endswith("_count")]
@@ -104,12 +103,3 @@ def quality_gate(
 def daily_run_metrics(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Compute and store the daily monitoring figures."""
     return store_metrics(Warehouse(spark, database), run_metrics(load_readings(spark, data_dir)))
-
-
-def _verdict(min_complete_pct: float, max_null_pct: float) -> Column:
-    expected, observed = F.col("expected_count"), F.col("observed_count")
-    return (
-        F.when(observed * 100 < expected * min_complete_pct, "incomplete")
-        .when(F.greatest(*_NULL_COUNTS) * 100 > observed * max_null_pct, "too_many_nulls")
-        .otherwise("pass")
-    )

@@ -1,35 +1,33 @@
 """Missing data: when it is missing, whether maintenance explains it, and how much was due at all."""
 
-from datetime import timedelta
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from fleet_telemetry.functions.numeric import floor_div, total
+from fleet_telemetry.functions.numeric import total
+from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.functions.time import EPOCH, HOUR, is_aligned, step_number
 from fleet_telemetry.operators.grid import Grid, measure_grid, restore_gaps, time_bounds
 from fleet_telemetry.operators.keys import require_keys
-from fleet_telemetry.operators.runs import group_runs
+from fleet_telemetry.operators.runs import aggregate_runs
 from fleet_telemetry.sources.dataset import load, load_readings
 from fleet_telemetry.spec import MISSING, SeriesSpec
 from fleet_telemetry.turbines import KEY, READINGS, load_register, valid_orders
 
 _CONTACTS = SeriesSpec(READINGS.entity, READINGS.time)
-_SLOTS_PER_BLOCK = 24
+_BLOCK = 24
 
 
 def find_outages(readings: DataFrame) -> DataFrame:
     """Each turbine's runs of missing hours, and whether they touch the start or the end of the grid."""
     grid = measure_grid(readings, _CONTACTS)
-    first, last = F.col("first_slot"), F.col("last_slot")
-    leads, trails = first == 0, last == grid.slot_count - 1
-    placement = F.when(leads & trails, "whole").when(leads, "leading").when(trails, "trailing").otherwise("inner")
-    return _missing_runs(readings, grid).select(
-        "turbine_id",
-        grid.time_of(first).alias("outage_start"),
-        grid.time_of(last).alias("outage_end"),
-        (last - first + 1).alias("missing_hours"),
-        placement.alias("placement"),
+    placement = f"""CASE
+        WHEN missing_hours = {grid.slot_count} THEN 'whole'
+        WHEN first_slot = 0 THEN 'leading'
+        WHEN last_slot = {grid.last_slot} THEN 'trailing'
+        ELSE 'inner' END"""
+    return (
+        _missing_runs(readings, grid)
+        .withColumns(columns(outage_end=grid.time_of("last_slot"), placement=placement))
+        .select("turbine_id", "outage_start", "outage_end", "missing_hours", "placement")
     )
 
 
@@ -37,45 +35,41 @@ def match_outages_to_work(readings: DataFrame, work_orders: DataFrame) -> DataFr
     """For each outage, the hours covered by its turbine's work orders, their number and the lowest order id.
 
     Orders that cover the same slots are merged first. Both sides are then cut into blocks of a day and joined
-    on turbine and block, so an outage meets only the orders of its own days.
+    on turbine and block, so an outage meets only the orders of its own days. A block's covered hours are a bit
+    mask, in which overlapping orders cannot count twice.
     """
     grid = measure_grid(readings, _CONTACTS)
+    work_slots = named(
+        work_from=f"greatest({grid.first_slot_from('started_at')}, 0)",
+        work_to=f"least({grid.first_slot_from('ended_at')} - 1, {grid.last_slot})",
+    )
     orders = (
         valid_orders(work_orders)
-        .groupBy(
-            "turbine_id",
-            F.greatest(grid.first_slot_from("started_at"), F.lit(0)).alias("work_from"),
-            (F.least(grid.first_slot_from("ended_at"), F.lit(grid.slot_count)) - 1).alias("work_to"),
-        )
-        .agg(F.count("*").alias("orders"), F.min("work_order_id").alias("lowest_id"))
+        .groupBy("turbine_id", *work_slots)
+        .agg(*named(orders="count(*)", lowest_id="min(work_order_id)"))
         .where("work_from <= work_to")
-        .withColumn("block", _blocks("work_from", "work_to"))
     )
-    outage = ["turbine_id", "first_slot", "last_slot"]
-    outages = _missing_runs(readings, grid).withColumn("block", _blocks("first_slot", "last_slot"))
-
-    block_start = F.col("block") * _SLOTS_PER_BLOCK
-    begins = F.greatest("first_slot", "work_from") - block_start
-    ends = F.least(F.least("last_slot", "work_to") - block_start + 1, F.lit(_SLOTS_PER_BLOCK))
-    overlaps = F.expr("work_from <= last_slot AND work_to >= first_slot")
-    covered_bits = _low_bits(ends) - _low_bits(F.greatest(begins, F.lit(0)))
+    # The shared slots, counted from the start of the block. An order is counted in the block where they begin.
+    overlap = columns(
+        meets="work_from <= last_slot AND work_to >= first_slot",
+        begins=f"greatest(first_slot, work_from) - block * {_BLOCK}",
+        ends=f"least(last_slot, work_to) - block * {_BLOCK}",
+    )
+    mask = f"(2 << int(least(ends, {_BLOCK - 1}))) - (1 << int(greatest(begins, 0)))"
+    per_block = named(
+        covered=f"bit_count(bit_or(if(meets, {mask}, 0)))",
+        orders="sum(orders) FILTER (WHERE meets AND begins >= 0)",
+        lowest_id="min(lowest_id) FILTER (WHERE meets)",
+    )
+    outage = ["turbine_id", "outage_start", "missing_hours"]
     return (
-        outages.join(orders, ["turbine_id", "block"], "left")
+        _in_blocks(_missing_runs(readings, grid), "first_slot", "last_slot")
+        .join(_in_blocks(orders, "work_from", "work_to"), ["turbine_id", "block"], "left")
+        .withColumns(overlap)
         .groupBy(*outage, "block")
-        .agg(
-            F.bit_count(F.bit_or(F.when(overlaps, covered_bits))).alias("covered"),
-            F.sum(F.when(overlaps & (begins >= 0), F.col("orders"))).alias("orders_first_met"),
-            F.min(F.when(overlaps, F.col("lowest_id"))).alias("lowest_id"),
-        )
+        .agg(*per_block)
         .groupBy(*outage)
-        .agg(
-            grid.time_of(F.col("first_slot")).alias("outage_start"),
-            F.expr("last_slot - first_slot + 1 AS missing_hours"),
-            total("covered").alias("covered_hours"),
-            total("orders_first_met").alias("order_count"),
-            F.min("lowest_id").alias("first_work_order_id"),
-        )
-        .drop("first_slot", "last_slot")
+        .agg(*named(covered_hours="sum(covered)", order_count=total("orders"), first_work_order_id="min(lowest_id)"))
     )
 
 
@@ -86,31 +80,25 @@ def completeness_in_service(readings: DataFrame, register: DataFrame) -> DataFra
     """
     first_time, last_time = time_bounds(readings, READINGS).collect()[0]
     first_hour, last_hour = (-((EPOCH - first_time) // HOUR), (last_time - EPOCH) // HOUR) if first_time else (1, 0)
-    hours_per_day = timedelta(days=1) // HOUR
-    start, end = (F.unix_date(name).cast("bigint") * hours_per_day for name in ("in_service_from", "in_service_to"))
-    due = register.select(
+    due = register.selectExpr(
         "turbine_id",
-        F.greatest(start, F.lit(first_hour)).alias("due_from"),
-        F.least(end + hours_per_day - 1, F.lit(last_hour)).alias("due_to"),
+        f"greatest(unix_date(in_service_from) * 24L, {first_hour}) AS due_from",
+        f"least(unix_date(in_service_to) * 24L + 23, {last_hour}) AS due_to",
     )
-    full_hour = F.when(is_aligned("reading_time", HOUR), step_number("reading_time", HOUR))
-    reported = require_keys(readings, READINGS).select("turbine_id", full_hour.alias("hour")).distinct()
-
-    expected = F.greatest(F.expr("max(due_to - due_from + 1)"), F.lit(0))
-    observed = F.count_if(F.expr("hour BETWEEN due_from AND due_to"))
-    status = F.when(F.count("due_from") == 0, "unregistered").when(F.count("reports") == 0, "silent")
-    return (
-        reported.withColumn("reports", F.lit(True))
-        .join(due, "turbine_id", "full")
-        .groupBy("turbine_id")
-        .agg(
-            expected.alias("expected_hours"),
-            observed.alias("observed_hours"),
-            (F.count("hour") - observed).alias("unexpected_hours"),
-            F.try_divide(observed, expected).alias("completeness"),
-            status.otherwise("reporting").alias("status"),
-        )
+    full_hour = f"if({is_aligned('reading_time', HOUR)}, {step_number('reading_time', HOUR)}, NULL)"
+    reported = require_keys(readings, READINGS).selectExpr("turbine_id", f"{full_hour} AS hour").distinct()
+
+    expected, observed = "greatest(max(due_to - due_from + 1), 0)", "count_if(hour BETWEEN due_from AND due_to)"
+    figures = named(
+        expected_hours=expected,
+        observed_hours=observed,
+        unexpected_hours=f"count(hour) - {observed}",
+        completeness=f"try_divide({observed}, {expected})",
+        status="""CASE
+            WHEN count(due_from) = 0 THEN 'unregistered' WHEN count(reports) = 0 THEN 'silent' ELSE 'reporting' END""",
     )
+    both = reported.selectExpr("*", "true AS reports").join(due, "turbine_id", "full")
+    return both.groupBy("turbine_id").agg(*figures)
 
 
 def outage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,16 +118,16 @@ def service_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _missing_runs(readings: DataFrame, grid: Grid) -> DataFrame:
     missing = restore_gaps(readings.select(*KEY), _CONTACTS, grid).where(MISSING)
-    return (
-        group_runs(missing.withColumn("slot", grid.slot_of("reading_time")), ["turbine_id"], F.col("slot"))
-        .agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
-        .drop("_run")
+    return aggregate_runs(
+        missing.withColumns(columns(slot=grid.slot_of("reading_time"))),
+        ["turbine_id"],
+        "slot",
+        outage_start="min(reading_time)",
+        missing_hours="count(*)",
+        first_slot="min(slot)",
+        last_slot="max(slot)",
     )
 
 
-def _blocks(first_slot: str, last_slot: str) -> Column:
-    return F.explode(F.sequence(floor_div(first_slot, _SLOTS_PER_BLOCK), floor_div(last_slot, _SLOTS_PER_BLOCK)))
-
-
-def _low_bits(count: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), count.cast("int")) - 1
+def _in_blocks(spans: DataFrame, first_slot: str, last_slot: str) -> DataFrame:
+    return spans.selectExpr("*", f"explode(sequence({first_slot} div {_BLOCK}, {last_slot} div {_BLOCK})) AS block")

@@ -1,20 +1,38 @@
 """Finding loggers and sensors that misbehave in ways no check of a single value can see."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from fleet_telemetry.functions.numeric import denoise, finite
-from fleet_telemetry.functions.time import HOUR, SECOND, interval, is_aligned, period_start, step_number, steps_between
+from pyspark.sql import DataFrame, SparkSession
+
+from fleet_telemetry.functions.numeric import denoise, finite, floor_div
+from fleet_telemetry.functions.sql import columns, named
+from fleet_telemetry.functions.time import (
+    DAY,
+    HOUR,
+    SECOND,
+    interval,
+    is_aligned,
+    period_start,
+    step_number,
+    steps_between,
+)
 from fleet_telemetry.neighbours import RADIUS_M, neighbour_pairs
 from fleet_telemetry.operators.grid import restore_gaps
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.keys import require_keys
-from fleet_telemetry.operators.runs import group_runs
+from fleet_telemetry.operators.runs import aggregate_runs
 from fleet_telemetry.operators.summary import by_measure
 from fleet_telemetry.sources.dataset import load_readings
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.spec import Measure
-from fleet_telemetry.turbines import DIRECTION, KEY, POWER, READINGS, load_cleaned, load_register, sites
+from fleet_telemetry.turbines import (
+    DIRECTION,
+    KEY,
+    POWER,
+    READINGS,
+    believed_values,
+    load_cleaned,
+    load_register,
+    sites,
+)
 
 # A sum of unit vectors shorter than this points nowhere in particular.
 _SHORTEST_VECTOR = 1e-6
@@ -26,28 +44,30 @@ def measure_cadence(readings: DataFrame) -> DataFrame:
     No task sorts a busy logger's whole history. Times are reduced to one row per second, then to a histogram
     of gaps per day, which has at most a few hundred rows; only these meet in a window per turbine.
     """
-    turbine = Window.partitionBy("turbine_id")
-    earlier_days = turbine.orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
-    overnight = steps_between(F.max("last").over(earlier_days), "first", SECOND)
-    # The times that share a second with an earlier one make gaps of 0, which rank below all others.
-    zero_gaps = F.sum(F.col("times") - F.col("seconds")).over(turbine)
-    gaps_up_to_here = F.sum(F.when(F.isnotnull("gap"), F.col("seconds")).otherwise(0)).over(turbine.orderBy("gap"))
-    ranked = (
-        _daily_gap_histograms(readings)
-        .withColumn("gap", F.coalesce("gap", overnight))
-        .withColumns({"rank": zero_gaps + gaps_up_to_here, "gap_count": F.sum("times").over(turbine) - 1})
-        .withColumn("gap", F.when(F.col("rank") > 0, F.coalesce("gap", F.lit(0))))
+    earlier_days = "PARTITION BY turbine_id ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    # Times that share a second with an earlier one make gaps of 0, which rank below all others. A turbine's very
+    # first second follows no gap, so its row is free to stand for them.
+    ranks = columns(
+        rank="""sum(times - seconds) OVER (PARTITION BY turbine_id)
+            + sum(if(gap IS NULL, 0, seconds)) OVER (PARTITION BY turbine_id ORDER BY gap)""",
+        gap_count="sum(times) OVER (PARTITION BY turbine_id) - 1",
+    )
+    figures = named(
+        time_count="sum(times)",
+        off_hour_count="sum(times - on_hour)",
+        min_interval_seconds="min(gap)",
+        median_interval_seconds="min(gap) FILTER (WHERE rank * 2 >= gap_count)",
+        max_interval_seconds="max(gap)",
     )
     return (
-        ranked.groupBy("turbine_id")
-        .agg(
-            F.sum("times").alias("time_count"),
-            F.sum(F.col("times") - F.col("on_hour")).alias("off_hour_count"),
-            F.min("gap").alias("min_interval_seconds"),
-            F.min(F.when(F.col("rank") * 2 >= F.col("gap_count"), F.col("gap"))).alias("median_interval_seconds"),
-            F.max("gap").alias("max_interval_seconds"),
-        )
-        .withColumn("is_hourly", F.col("median_interval_seconds").eqNullSafe(HOUR // SECOND))
+        _daily_gap_histograms(readings)
+        .withColumns(columns(eve=f"max(last_time) OVER ({earlier_days})"))
+        .withColumns(columns(gap=f"coalesce(gap, {steps_between('eve', 'first_time', SECOND)})"))
+        .withColumns(ranks)
+        .withColumns(columns(gap="if(rank > 0, coalesce(gap, 0), NULL)"))
+        .groupBy("turbine_id")
+        .agg(*figures)
+        .withColumns(columns(is_hourly=f"median_interval_seconds <=> {HOUR // SECOND}"))
     )
 
 
@@ -55,29 +75,27 @@ def find_stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """Runs of consecutive full hours in which a measure repeats one finite value. Zero power is standstill."""
     if min_readings < 2:
         raise ValueError(f"A run has at least two readings, not {min_readings}")
-    history = Window.partitionBy("turbine_id").orderBy("reading_time")
-    hours = restore_gaps(readings.where(is_aligned("reading_time", HOUR)), READINGS).withColumns(
-        {measure.column("before"): F.lag(measure.name).over(history) for measure in READINGS.measures}
-    )
 
-    def repeated(measure: Measure) -> dict[str, Column]:
-        is_repeat = F.col(measure.name) == F.col(measure.column("before"))
-        return {"value": F.when(is_repeat, finite(measure.name).cast("double"))}
+    def repeated(measure: Measure) -> dict[str, str]:
+        hour_before = f"lag({measure.name}) OVER (PARTITION BY turbine_id ORDER BY reading_time)"
+        return {"value": f"if({measure.name} = {hour_before}, double({finite(measure.name)}), NULL)"}
 
-    repeats = hours.select(*KEY, F.inline(by_measure(READINGS.measures, repeated))).where(
-        F.isnotnull("value") & ((F.col("measure_name") != POWER.name) | (F.col("value") != 0))
+    repeats = (
+        restore_gaps(readings.where(is_aligned("reading_time", HOUR)), READINGS)
+        .selectExpr(*KEY, f"{by_measure(READINGS.measures, repeated)} AS repeats")
+        .selectExpr(*KEY, "inline(repeats)")
+        .where(f"value IS NOT NULL AND NOT (measure_name = '{POWER.name}' AND value = 0)")
     )
-    return (
-        group_runs(repeats, ["turbine_id", "measure_name"], step_number("reading_time", HOUR))
-        .agg(
-            (F.min("reading_time") - interval(HOUR)).alias("run_start"),
-            F.max("reading_time").alias("run_end"),
-            (F.count("*") + 1).alias("reading_count"),
-            F.min("value").alias("stuck_value"),
-        )
-        .where(F.col("reading_count") >= min_readings)
-        .drop("_run")
+    runs = aggregate_runs(
+        repeats,
+        ["turbine_id", "measure_name"],
+        step_number("reading_time", HOUR),
+        run_start=f"min(reading_time) - {interval(HOUR)}",
+        run_end="max(reading_time)",
+        reading_count="count(*) + 1",
+        stuck_value="min(value)",
     )
+    return runs.where(f"reading_count >= {min_readings}")
 
 
 def compare_vanes(cleaned: DataFrame, register: DataFrame) -> DataFrame:
@@ -86,27 +104,22 @@ def compare_vanes(cleaned: DataFrame, register: DataFrame) -> DataFrame:
     The others' direction is the site's vector sum less the turbine's own, so no pairs of turbines are formed.
     """
     site_hour = ["site_id", "reading_time"]
-    directions = cleaned.select(*KEY, F.col(DIRECTION.masked).alias("direction")).where("direction IS NOT NULL")
-    directions = materialize(directions.join(sites(register), "turbine_id"))
-    angle = F.radians("direction")
-    sums = directions.groupBy(*site_hour).agg(
-        F.count("*").alias("vanes"), F.sum(F.sin(angle)).alias("site_sin"), F.sum(F.cos(angle)).alias("site_cos")
-    )
-    others_sin, others_cos = F.col("site_sin") - F.sin(angle), F.col("site_cos") - F.cos(angle)
-    means = (
-        join_lookup(directions, sums.where("vanes > 2"), site_hour, "inner")
-        .where(F.hypot(others_sin, others_cos) >= _SHORTEST_VECTOR)
-        .withColumn("difference", angle - F.atan2(others_sin, others_cos))
+    angles = cleaned.selectExpr(*KEY, f"radians({DIRECTION.masked}) AS angle").where("angle IS NOT NULL")
+    angles = materialize(angles.join(sites(register), "turbine_id"))
+    sums = angles.groupBy(*site_hour).agg(*named(vanes="count(*)", east="sum(sin(angle))", north="sum(cos(angle))"))
+    return (
+        join_lookup(angles, sums.where("vanes > 2"), site_hour, "inner")
+        .withColumns(columns(east="east - sin(angle)", north="north - cos(angle)"))
+        .where(f"sqrt(east * east + north * north) >= {_SHORTEST_VECTOR}")
+        .withColumns(columns(turn="angle - atan2(east, north)"))
         .groupBy("turbine_id", "site_id")
-        .agg(
-            F.count("*").alias("hour_count"),
-            denoise(F.avg(F.sin("difference"))).alias("sin"),
-            F.avg(F.cos("difference")).alias("cos"),
+        .agg(*named(hour_count="count(*)", across=denoise("avg(sin(turn))"), along="avg(cos(turn))"))
+        .selectExpr(
+            "* EXCEPT (across, along)",
+            f"if(hypot(across, along) >= {_SHORTEST_VECTOR}, degrees(atan2(across, along)), NULL) AS offset_degrees",
+            "least(hypot(across, along), 1) AS steadiness",
         )
     )
-    steadiness = F.least(F.hypot("sin", "cos"), F.lit(1.0))
-    offset = F.when(steadiness >= _SHORTEST_VECTOR, F.degrees(F.atan2("sin", "cos")))
-    return means.withColumns({"offset_degrees": offset, "steadiness": steadiness}).drop("sin", "cos")
 
 
 def correlate_neighbours(
@@ -117,25 +130,24 @@ def correlate_neighbours(
     All turbines share one grid, so a week of power is an array that lines up with any other turbine's. The
     joins move these arrays, and the hours are unpacked only inside the aggregation.
     """
-    hours = F.sort_array(F.collect_list(F.struct("reading_time", POWER.masked)))[POWER.masked]
+    pair = ["turbine_id", "neighbour_id"]
+    pairs = materialize(neighbour_pairs(register, radius_m))
     weeks = materialize(
-        cleaned.groupBy("turbine_id", period_start("event_date", "week").alias("week")).agg(hours.alias("own"))
+        believed_values(cleaned)
+        .groupBy("turbine_id", *named(week=period_start("event_date", "week")))
+        .agg(*named(own="sort_array(collect_list(struct(reading_time, power))).power"))
     )
-    pairs = materialize(neighbour_pairs(register, radius_m))
-    both_vary = (F.min("own") < F.max("own")) & (F.min("other") < F.max("other"))
-    pearson = F.try_divide(F.covar_pop("own", "other"), F.stddev_pop("own") * F.stddev_pop("other"))
+    is_defined = f"count(*) >= {min_hours} AND min(own) < max(own) AND min(other) < max(other)"
+    pearson = "try_divide(covar_pop(own, other), stddev_pop(own) * stddev_pop(other))"
     shared = (
         weeks.join(pairs, "turbine_id")
         .join(weeks.toDF("neighbour_id", "week", "other"), ["neighbour_id", "week"])
-        .select("turbine_id", "neighbour_id", F.inline(F.arrays_zip("own", "other")))
+        .selectExpr(*pair, "inline(arrays_zip(own, other))")
         .where("own IS NOT NULL AND other IS NOT NULL")
-        .groupBy("turbine_id", "neighbour_id")
-        .agg(
-            F.count("*").alias("shared_hours"),
-            F.when(both_vary & (F.count("*") >= min_hours), pearson).alias("correlation"),
-        )
+        .groupBy(*pair)
+        .agg(*named(shared_hours="count(*)", correlation=f"if({is_defined}, {pearson}, NULL)"))
     )
-    return pairs.join(shared, ["turbine_id", "neighbour_id"], "left").fillna({"shared_hours": 0})
+    return pairs.join(shared, pair, "left").fillna({"shared_hours": 0})
 
 
 def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,25 +172,22 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_gap_histograms(readings: DataFrame) -> DataFrame:
     """Per turbine, day and ``gap``, the seconds that follow such a gap; it is null for a day's first second."""
-    seconds = (
-        require_keys(readings, READINGS)
-        .groupBy("turbine_id", step_number("reading_time", SECOND))
-        .agg(
-            F.count_distinct("reading_time").alias("times"),
-            F.min("reading_time").alias("first"),
-            F.max("reading_time").alias("last"),
-        )
-        .withColumn("day", F.to_date("first"))
+    per_second = named(
+        times="count(DISTINCT reading_time)", first_time="min(reading_time)", last_time="max(reading_time)"
+    )
+    per_gap = named(
+        seconds="count(*)",
+        times="sum(times)",
+        on_hour=f"count_if({is_aligned('first_time', HOUR)})",
+        first_time="min(first_time)",
+        last_time="max(last_time)",
     )
-    previous = F.lag("last").over(Window.partitionBy("turbine_id", "day").orderBy("first"))
     return (
-        seconds.withColumn("previous", previous)
-        .groupBy("turbine_id", "day", steps_between("previous", "first", SECOND).alias("gap"))
-        .agg(
-            F.count("*").alias("seconds"),
-            F.sum("times").alias("times"),
-            F.count_if(is_aligned("first", HOUR)).alias("on_hour"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-        )
+        require_keys(readings, READINGS)
+        .groupBy("turbine_id", *named(second=step_number("reading_time", SECOND)))
+        .agg(*per_second)
+        .withColumns(columns(day=floor_div("second", DAY // SECOND)))
+        .withColumns(columns(previous="lag(last_time) OVER (PARTITION BY turbine_id, day ORDER BY second)"))
+        .groupBy("turbine_id", "day", *named(gap=steps_between("previous", "first_time", SECOND)))
+        .agg(*per_gap)
     )

@@ -14,3 +14,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given before the group is split."""
     return int(spark.conf.get(ROWS_PER_TASK, str(2_000_000)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width, for steps whose work is far larger than their input suggests."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

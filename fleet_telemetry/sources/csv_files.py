@@ -1,12 +1,13 @@
 """The turbine feeds as CSV files: reading them, restoring them from archived lines, and exporting copies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleet_telemetry.functions.csv_fields import is_blank, parse_field
 from fleet_telemetry.functions.numeric import floor_div
-from fleet_telemetry.settings import rows_per_task
+from fleet_telemetry.functions.sql import named
+from fleet_telemetry.settings import rows_per_task, shuffle_partitions
 
 # The feed format: the header's names, and the column and type that each field binds to, by position.
 HEADER = ("timestamp", "turbine_id", "wind_speed", "wind_direction", "power_output")
@@ -43,30 +44,33 @@ def read_feeds(spark: SparkSession, path: str) -> DataFrame:
 def stream_feeds(spark: SparkSession, path: str) -> DataFrame:
     """``read_feeds`` as a stream of the files that appear under ``path``, with the ``fields`` also as text."""
     text_rows = spark.readStream.schema(_TEXT_SCHEMA).options(**_FEED_OPTIONS).csv(path)
-    return _typed(text_rows, F.array(*FIELDS).alias("fields"))
+    return _typed(text_rows, fields=f"array({', '.join(FIELDS)})")
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Add archived lines (``source_file``, ``line_no``, ``line_text``) to ``folder`` as CSV files.
 
-    As with any CSV that Spark writes, a file is a folder of parts: ``feed=<name>/part-*``. A long file is
-    cut into several parts, each under its own header line, so that no task writes more than its share.
+    Spark names the files it writes itself, so each gets a folder ``feed=<part>-<name>``. A long file is cut into
+    several parts, each under its own header line, so that no task writes more than its share.
     """
-    parts = lines.withColumn("part", floor_div("line_no", rows_per_task(lines.sparkSession)))
-    filled = parts.where(~is_blank("line_text")).select("source_file", "part").distinct()
+    spark = lines.sparkSession
+    parts = lines.selectExpr("*", f"{floor_div('line_no', rows_per_task(spark))} AS part")
     added_headers = (
-        filled.withColumn("first_part", F.min("part").over(Window.partitionBy("source_file")))
+        parts.where(f"NOT {is_blank('line_text')}")
+        .select("source_file", "part")
+        .distinct()
+        .selectExpr("*", "min(part) OVER (PARTITION BY source_file) AS first_part")
         .where("part > first_part")
-        .select("source_file", "part", F.lit(",".join(HEADER)).alias("line_text"))
+        .selectExpr("source_file", "part", f"'{','.join(HEADER)}' AS line_text")
     )
     (
         parts.unionByName(added_headers, allowMissingColumns=True)
-        .withColumn("feed", F.url_encode("source_file"))
-        .repartition("feed", "part")
-        .sortWithinPartitions("feed", "part", F.asc_nulls_first("line_no"))
-        .select("feed", "part", "line_text")
+        .selectExpr("hex(part) || '-' || url_encode(source_file) AS feed", "line_no", "line_text")
+        .repartition(shuffle_partitions(spark), "feed")
+        .sortWithinPartitions("feed", F.asc_nulls_first("line_no"))
+        .drop("line_no")
         .write.mode("append")
-        .partitionBy("feed", "part")
+        .partitionBy("feed")
         .text(folder)
     )
 
@@ -81,20 +85,19 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).options(**_LOSSLESS_OPTIONS).csv(folder)
 
 
-def _typed(text_rows: DataFrame, *extra: Column) -> DataFrame:
-    fields = [parse_field(name, data_type).alias(name) for name, data_type in FIELDS.items()]
-    return text_rows.select(*fields, _file_name().alias("source_file"), *extra)
+def _typed(text_rows: DataFrame, **extra: str) -> DataFrame:
+    fields = {name: parse_field(name, data_type) for name, data_type in FIELDS.items()}
+    return text_rows.select(*named(**fields, source_file=_file_name(), **extra))
 
 
-def _file_name() -> Column:
+def _file_name() -> str:
     """The name of the file that a row was read from; for a part of a restored file, that file's name."""
-    path = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(path, "/", -3), "/", 1)
-    encoded = F.replace(F.substring_index(folder, "=", -1), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    encoded = f"substr({folder}, instr({folder}, '-') + 1)"
     # Undoes three escapes in turn: the URI's, the partition folder's and that of ``restore_files``.
-    restored = _unescape(_unescape(encoded))
-    return F.when(folder.startswith("feed="), F.url_decode(restored)).otherwise(_unescape(F.col("_metadata.file_name")))
+    restored = f"url_decode({_unescape(_unescape(encoded))})"
+    return f"if(startswith({folder}, 'feed='), {restored}, {_unescape('_metadata.file_name')})"
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _unescape(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"

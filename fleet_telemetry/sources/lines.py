@@ -1,14 +1,15 @@
 """CSV files as a table of numbered lines, for jobs that must account for every line."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.csv_fields import is_blank, parse_field, split_fields
+from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.sources.csv_files import FIELDS
 from fleet_telemetry.sources.scratch import materialize
 
 LINE_COLUMNS = ["source_file", "line_no", "line_text"]
+FILLED_LINE_NO = f"if({is_blank('line_text')}, NULL, line_no)"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -19,28 +20,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     block = ["source_file", "block_start"]
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
+        spark.read.text(path, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS source_file",
+            "_metadata.file_block_start AS block_start",
+            "monotonically_increasing_id() AS position",
+            "value AS line_text",
         )
     )
-    so_far = F.sum("size").over(Window.partitionBy("source_file").orderBy("block_start"))
     shifts = (
         lines.groupBy(*block)
-        .agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
-        .select(*block, (so_far - F.col("last_position")).alias("shift"))
+        .agg(*named(size="count(*)", last_position="max(position)"))
+        .selectExpr(*block, "sum(size) OVER (PARTITION BY source_file ORDER BY block_start) - last_position AS shift")
     )
     return join_lookup(lines, shifts, block).selectExpr("source_file", "position + shift AS line_no", "line_text")
 
 
 def file_marks(lines: DataFrame) -> DataFrame:
     """Each file's ``header_line_no``, its first non-blank line or null, and its ``last_line_no``."""
-    filled_line = F.when(~is_blank("line_text"), F.col("line_no"))
-    return lines.groupBy("source_file").agg(
-        F.min(filled_line).alias("header_line_no"), F.max("line_no").alias("last_line_no")
-    )
+    return lines.groupBy("source_file").agg(*named(header_line_no=f"min({FILLED_LINE_NO})", last_line_no="max(line_no)"))
 
 
 def mark_data_lines(lines: DataFrame, marks: DataFrame | None = None) -> DataFrame:
@@ -48,12 +45,11 @@ def mark_data_lines(lines: DataFrame, marks: DataFrame | None = None) -> DataFra
 
     Pass the files' ``marks`` if ``lines`` does not hold them from their beginning.
     """
-    headers = (file_marks(lines) if marks is None else marks).select("source_file", "header_line_no")
-    is_data = ~is_blank("line_text") & (F.col("line_no") > F.col("header_line_no"))
-    return join_lookup(lines, headers, ["source_file"]).withColumn("is_data", is_data).drop("header_line_no")
+    marked = join_lookup(lines, file_marks(lines) if marks is None else marks, ["source_file"])
+    return marked.select(*lines.columns, *named(is_data=f"({FILLED_LINE_NO} > header_line_no) IS TRUE"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields`` as text, and the five typed columns that reading it as a feed gives."""
-    typed = {name: parse_field(F.get("fields", place), kind) for place, (name, kind) in enumerate(FIELDS.items())}
-    return lines.withColumn("fields", split_fields("line_text")).withColumns(typed)
+    typed = {name: parse_field(f"get(fields, {place})", kind) for place, (name, kind) in enumerate(FIELDS.items())}
+    return lines.withColumns(columns(fields=split_fields("line_text"))).withColumns(columns(**typed))

@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_telemetry.functions.sql import quoted, text_literal
+from fleet_telemetry.functions.time import calendar_date
 from fleet_telemetry.sources.scratch import scratch_path
 
 _NOTE = "fleet_telemetry.note"
@@ -23,8 +25,8 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
 
 def on_dates(rows: DataFrame, column: str, dates: Iterable[date]) -> DataFrame:
     """The rows on the given dates, as a literal filter that prunes partitions."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-    return rows.where(f"{_identifier(column)} IN ({literals})" if literals else "false")
+    literals = ", ".join(map(calendar_date, dates))
+    return rows.where(f"{quoted(column)} IN ({literals})" if literals else "false")
 
 
 class Warehouse:
@@ -40,8 +42,8 @@ class Warehouse:
             location = location or scratch_path(spark, "database")
         self.spark = spark
         self.database = database
-        place = f" LOCATION {_string(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{place}")
+        place = f" LOCATION {text_literal(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
@@ -113,7 +115,7 @@ class Warehouse:
 
     def append_batch(self, table: str, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         """Add a numbered batch exactly once: it has partitions of its own, which a repeat overwrites."""
-        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        numbered = rows.withColumn("batch_id", F.expr(f"{batch_id}L"))
         self._create(table, numbered, partition_by, "batch_id")
         self._insert(table, numbered, partition_by or "batch_id", overwrite=True)
 
@@ -125,7 +127,7 @@ class Warehouse:
 
     def drop_dates(self, table: str, partition_by: str, dates: Iterable[date]) -> None:
         """Drop date partitions of a table."""
-        column = _identifier(partition_by or "")
+        column = quoted(partition_by or "")
         partitions = ", ".join(f"PARTITION ({column} = '{day.isoformat()}')" for day in dates)
         if partitions:
             self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS {partitions}")
@@ -138,18 +140,18 @@ class Warehouse:
 
     def set_note(self, table: str, text: str) -> None:
         """Leave a short note on a table. It is one catalog update, so it can mark a write as complete."""
-        self.spark.sql(f"ALTER TABLE {self._name(table)} SET TBLPROPERTIES ('{_NOTE}' = {_string(text)})")
+        self.spark.sql(f"ALTER TABLE {self._name(table)} SET TBLPROPERTIES ('{_NOTE}' = {text_literal(text)})")
 
     def _name(self, table: str) -> str:
-        return f"{_identifier(self.database)}.{_identifier(table)}"
+        return f"{quoted(self.database)}.{quoted(table)}"
 
     def _drop(self, table: str) -> None:
         if self.has(table):
             self.spark.sql(f"DROP TABLE {self._name(table)}")
 
     def _create(self, table: str, like: DataFrame, *partition_by: str | None) -> None:
-        columns = ", ".join(f"{_identifier(name)} {data_type}" for name, data_type in like.dtypes)
-        levels = ", ".join(_identifier(name) for name in partition_by if name)
+        columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in like.dtypes)
+        levels = ", ".join(quoted(name) for name in partition_by if name)
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({levels})" if levels else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) USING parquet {layout}")
 
@@ -157,10 +159,10 @@ class Warehouse:
         self._create(table, rows, partition_by)
         session = rows.sparkSession
         session.catalog.refreshTable(self._name(table))
-        rows = rows.select(*session.table(self._name(table)).columns)
+        rows = rows.selectExpr(*map(quoted, session.table(self._name(table)).columns))
         if partition_by:
             # Gives a small partition one file and spreads a large one over as many tasks as it needs.
-            rows = rows.hint("rebalance", F.col(partition_by))
+            rows = rows.hint("rebalance", partition_by)
         rows.write.insertInto(self._name(table), overwrite=overwrite)
 
     def _finish_rewrite(self, table: str, partition_by: str | None) -> None:
@@ -173,11 +175,3 @@ class Warehouse:
 
 def _pending(table: str) -> str:
     return f"{table}_pending"
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.functions.time import SECOND, interval, step_number, steps_between
 from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
@@ -60,8 +61,8 @@ def start_silence_alerts(readings: DataFrame, target: StreamTarget, limit: timed
     def store(batch: DataFrame, _: int) -> None:
         # No silence fits inside a stretch as long as the limit, so its two ends stand for all its readings.
         heard = (
-            batch.groupBy("turbine_id", step_number("reading_time", limit).alias("stretch"))
-            .agg(F.min("reading_time").alias("first_time"), F.max("reading_time").alias("last_time"))
+            batch.groupBy("turbine_id", *named(stretch=step_number("reading_time", limit)))
+            .agg(*named(first_time="min(reading_time)", last_time="max(reading_time)"))
             .drop("stretch")
         )
         known = target.warehouse.resume(CONTACT_TABLE, like=heard)
@@ -84,11 +85,11 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str, database: str | No
 
 def _silences(spans: DataFrame, limit: timedelta) -> DataFrame:
     """The gaps between spans of contact. After a turbine's last span, the fleet's latest reading serves as now."""
-    resumed_at = F.lead("first_time").over(Window.partitionBy("turbine_id").orderBy("first_time"))
+    resumed_at = "lead(first_time) OVER (PARTITION BY turbine_id ORDER BY first_time) AS resumed_at"
     return (
-        spans.select("turbine_id", F.col("last_time").alias("silent_since"), resumed_at.alias("resumed_at"))
-        .withColumn("until", F.coalesce("resumed_at", spans.select(F.max("last_time")).scalar()))
-        .where(F.col("until") > F.col("silent_since") + interval(limit))
-        .withColumn("silent_seconds", steps_between("silent_since", "until", SECOND))
-        .drop("until")
+        spans.selectExpr("turbine_id", "last_time AS silent_since", resumed_at)
+        .withColumn("silent_until", F.coalesce("resumed_at", spans.select(F.max("last_time")).scalar()))
+        .where(f"silent_until > silent_since + {interval(limit)}")
+        .withColumns(columns(silent_seconds=steps_between("silent_since", "silent_until", SECOND)))
+        .drop("silent_until")
     )

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.keys import has_key, keep_first, require_keys
@@ -30,10 +30,10 @@ def start_ingest(feeds: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each file of ``stream_feeds`` once to the raw table, and its rows without a key to quarantine."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.withColumn("fields", F.when(~has_key(READINGS), F.col("fields"))))
+        rows = materialize(batch.withColumns(columns(fields=f"if({has_key(READINGS)}, NULL, fields)")))
         keyed = assign_period(require_keys(rows, READINGS).drop("fields"), READINGS)
         target.warehouse.append_batch(RAW_TABLE, keyed, batch_id, "event_date")
-        target.warehouse.append_batch(KEYLESS_TABLE, rows.where(~has_key(READINGS)), batch_id)
+        target.warehouse.append_batch(KEYLESS_TABLE, rows.where(f"NOT {has_key(READINGS)}"), batch_id)
 
     return target.start(feeds, store)
 
@@ -61,18 +61,18 @@ def start_cleaning(readings: DataFrame, target: StreamTarget) -> StreamingQuery:
 
 def clean_by_fences(readings: DataFrame, fences: DataFrame) -> DataFrame:
     """Flag and fill each reading on its own. A turbine without fences is held to the physical ranges only."""
-    statistics = [
-        F.max(F.when(F.col("measure_name") == measure.name, F.col(name))).alias(measure.column(name))
+    statistics = {
+        measure.column(name): f"max({name}) FILTER (WHERE measure_name = '{measure.name}')"
         for measure in READINGS.fenced
         for name in ("lower_fence", "upper_fence", "valid_median")
-    ]
-    fenced = join_lookup(readings, fences.groupBy("turbine_id").agg(*statistics), ["turbine_id"])
-    return mask_flagged(flag_outliers(fenced, READINGS), READINGS).select(
+    }
+    fenced = join_lookup(readings, fences.groupBy("turbine_id").agg(*named(**statistics)), ["turbine_id"])
+    return mask_flagged(flag_outliers(fenced, READINGS), READINGS).selectExpr(
         "ingest_seq",
         *KEY,
         *[measure.outlier for measure in READINGS.measures],
-        *[F.coalesce(m.masked, m.column("valid_median")).alias(m.final) for m in READINGS.fenced],
-        F.col(DIRECTION.masked).alias("wind_direction_valid"),
+        *[f"coalesce({m.masked}, {m.column('valid_median')}) AS {m.final}" for m in READINGS.fenced],
+        f"{DIRECTION.masked} AS wind_direction_valid",
     )
 
 

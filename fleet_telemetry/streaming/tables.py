@@ -1,11 +1,12 @@
 """Streams that keep a table of current figures: daily power, latest state, feed quality and edited readings."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleet_telemetry.functions.sql import columns, double, listed, named
 from fleet_telemetry.operators.edits import net_edits, overlay_edits
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.keys import dedupe, has_key, require_keys
@@ -33,24 +34,21 @@ def start_daily_power(readings: DataFrame, target: StreamTarget, late_after: tim
 
     A row is late by its own delay, not by a watermark, so the result does not depend on how rows are batched.
     """
+    power = plausible_value(POWER)
+    figures = named(
+        reading_count="count(*)",
+        valid_count=f"count({power})",
+        min_power_mw=f"min({power})",
+        max_power_mw=f"max({power})",
+        avg_power_mw=f"avg({power})",
+        stddev_power_mw=f"stddev_samp({power})",
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         target.warehouse.append_batch(LATE_TABLE, batch.where(is_late(late_after)), batch_id)
-        on_time = batch.where(~is_late(late_after)).select(*KEY, "ingest_seq", POWER.name, "event_date")
-        power = plausible_value(POWER)
-        days = (
-            dedupe(_journal(target.warehouse, ON_TIME_TABLE, on_time)[0], READINGS)
-            .groupBy(*DAY_KEY)
-            .agg(
-                F.count("*").alias("reading_count"),
-                F.count(power).alias("valid_count"),
-                F.min(power).alias("min_power_mw"),
-                F.max(power).alias("max_power_mw"),
-                F.avg(power).alias("avg_power_mw"),
-                F.stddev_samp(power).alias("stddev_power_mw"),
-            )
-        )
-        target.warehouse.overwrite(DAILY_TABLE, days, "event_date")
+        on_time = batch.where(f"NOT {is_late(late_after)}").select(*KEY, "ingest_seq", POWER.name, "event_date")
+        journal, _ = _journal(target.warehouse, ON_TIME_TABLE, on_time)
+        target.warehouse.overwrite(DAILY_TABLE, dedupe(journal, READINGS).groupBy(*DAY_KEY).agg(*figures), "event_date")
 
     return target.start(assign_period(require_keys(readings, READINGS), READINGS), store)
 
@@ -66,12 +64,11 @@ def start_latest_state(readings: DataFrame, target: StreamTarget) -> StreamingQu
         unchanged = target.warehouse.resume(STATE_TABLE, like=changed).join(changed, "turbine_id", "anti")
         target.warehouse.rewrite(STATE_TABLE, unchanged.unionByName(changed))
 
-    columns = [F.max("reading_time").alias("last_reading_time")]
+    state = {"last_reading_time": "max(reading_time)"}
     for measure, time_name in _TIME_OF.items():
-        candidate = F.struct("reading_time", F.bitwise_not("ingest_seq"), measure.name)
-        latest = F.max(F.when(in_range(measure), candidate))
-        columns += [latest[measure.name].alias(measure.name), latest["reading_time"].alias(time_name)]
-    return target.start(require_keys(readings, READINGS).groupBy("turbine_id").agg(*columns), store, "update")
+        latest = f"max(if({in_range(measure)}, struct(reading_time, ~ingest_seq, {measure.name} AS value), NULL))"
+        state |= {measure.name: f"{latest}.value", time_name: f"{latest}.reading_time"}
+    return target.start(require_keys(readings, READINGS).groupBy("turbine_id").agg(*named(**state)), store, "update")
 
 
 def start_quality_monitor(
@@ -85,30 +82,29 @@ def start_quality_monitor(
 
     A window remembers the last batch added to it, so a repeated batch is not counted twice.
     """
-    window_key, counts = ["source_file", "window_start", "window_date"], ["row_count", *_FAULTS]
-    alert = sum(map(F.col, _FAULTS)) * 100 > F.col("row_count") * max_faulty_pct
+    window_key = ["source_file", "window_start", "window_date"]
+    counts = {"row_count": "count(*)", **{name: f"count_if(fault = '{name}')" for name in _FAULTS}}
+    alert = columns(alert=f"({' + '.join(_FAULTS)}) * 100 > row_count * {double(max_faulty_pct)}")
 
     def add_up(rows: DataFrame) -> DataFrame:
         # Stored counts include a repeated batch's own, so they are the larger of the two.
-        is_repeat = F.min("batch_id") == F.max("batch_id")
-        totals = [F.when(is_repeat, F.max(name)).otherwise(F.sum(name)).alias(name) for name in counts]
-        return rows.groupBy(*window_key).agg(*totals, F.max("batch_id").alias("batch_id")).withColumn("alert", alert)
+        totals = {name: f"if(min(batch_id) = max(batch_id), max({name}), sum({name}))" for name in counts}
+        return rows.groupBy(*window_key).agg(*named(**totals, batch_id="max(batch_id)")).withColumns(alert)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy(*window_key).agg(
-            F.count("*").alias("row_count"), *[F.count_if(F.col("fault") == name).alias(name) for name in _FAULTS]
-        )
-        added = added.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "alert": alert})
+        added = batch.groupBy(*window_key).agg(*named(**counts, batch_id=f"{batch_id}L")).withColumns(alert)
         target.warehouse.merge(WINDOWS_TABLE, materialize(added), add_up, "window_date")
 
-    fault = (
-        F.when(~has_key(READINGS), "keyless_count")
-        .when(F.isnull(SPEED.name) | F.isnull(POWER.name) | F.isnull(DIRECTION.name), "null_count")
-        .when(~(in_range(SPEED) & in_range(POWER) & in_range(DIRECTION)), "invalid_count")
+    fault = f"""CASE
+        WHEN NOT {has_key(READINGS)} THEN 'keyless_count'
+        WHEN {" OR ".join(f"{name} IS NULL" for name in _MEASURES)} THEN 'null_count'
+        WHEN NOT ({" AND ".join(map(in_range, READINGS.measures))}) THEN 'invalid_count' END"""
+    windowed = (
+        readings.selectExpr("source_file", "coalesce(reading_time, ingested_at) AS time", f"{fault} AS fault")
+        .withColumn("window", F.window("time", length, slide))
+        .withColumns(columns(window_start="window.start", window_date="date(window.start)"))
     )
-    window = F.window(F.coalesce("reading_time", "ingested_at"), length, slide)
-    windowed = readings.select("source_file", window["start"].alias("window_start"), fault.alias("fault"))
-    return target.start(windowed.withColumn("window_date", F.to_date("window_start")), store)
+    return target.start(windowed.select(*window_key, "fault"), store)
 
 
 def start_editing(readings: DataFrame, edits: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -121,9 +117,9 @@ def start_editing(readings: DataFrame, edits: DataFrame, target: StreamTarget) -
         journal, dates = _journal(target.warehouse, JOURNAL_TABLE, batch)
         kept = dedupe(journal.where("ingest_seq IS NOT NULL"), READINGS)
         matched = kept.join(net_edits(journal.where("edit_id IS NOT NULL"), READINGS), KEY, "left")
-        last_edit_id = F.greatest(*[measure.column("edit_id") for measure in READINGS.measures])
-        current = overlay_edits(matched.where("is_deleted IS NOT TRUE"), READINGS).select(
-            *KEY, *_MEASURES, last_edit_id.alias("last_edit_id"), "event_date"
+        edit_ids = listed(measure.column("edit_id") for measure in READINGS.measures)
+        current = overlay_edits(matched.where("is_deleted IS NOT TRUE"), READINGS).selectExpr(
+            *KEY, *_MEASURES, f"greatest({edit_ids}) AS last_edit_id", "event_date"
         )
         target.warehouse.overwrite(EDITED_TABLE, materialize(current), "event_date", dates)
 
@@ -157,7 +153,7 @@ def stream_apply_edits(spark: SparkSession, data_dir: str, database: str | None
     return warehouse.read(EDITED_TABLE).drop("event_date")
 
 
-def _journal(warehouse: Warehouse, table: str, rows: DataFrame) -> tuple[DataFrame, list]:
+def _journal(warehouse: Warehouse, table: str, rows: DataFrame) -> tuple[DataFrame, list[date]]:
     """Append rows to a journal; return all it holds for their dates, and those dates.
 
     A repeated batch is appended again, so whatever is derived from a journal must ignore repeated rows.

@@ -3,9 +3,9 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from fleet_telemetry.functions.sql import named
 from fleet_telemetry.functions.time import interval
 from fleet_telemetry.operators.cleaning import clean
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD, score_against_peers
@@ -28,6 +28,11 @@ DAY_KEY = ["event_date", "turbine_id"]
 DAILY_MEAN = "avg_power_output_mw"
 ARRIVAL_COLUMNS = ("ingest_seq", "delivery_id", "ingested_at")
 
+# A turbine's cleaned hours in time order. Cleaning leaves them so, which spares such a window a shuffle and a sort.
+HOURLY_ORDER = "PARTITION BY turbine_id ORDER BY event_date, reading_time"
+# The register's model name without differences of case or padding; null if it is empty.
+MODEL_KEY = "nullif(upper(trim(model_name)), '') AS model_key"
+
 # The two published tables, and the published names of the summary's and the scores' columns.
 CLEANED_TABLE = "cleaned_turbine_readings"
 SUMMARY_TABLE = "daily_turbine_summary"
@@ -67,9 +72,9 @@ def clean_turbines(readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLI
     return clean(readings, spec_for(readings, iqr_multiplier)).drop(*ARRIVAL_COLUMNS)
 
 
-def summarise_days(cleaned: DataFrame, *extra: Column) -> DataFrame:
+def summarise_days(cleaned: DataFrame, **extra: str) -> DataFrame:
     """Power statistics and data-quality counts per date and turbine, plus any ``extra`` aggregates."""
-    return summarise(cleaned, READINGS, POWER, *extra).withColumnsRenamed(_SUMMARY_NAMES)
+    return summarise(cleaned, READINGS, POWER, **extra).withColumnsRenamed(_SUMMARY_NAMES)
 
 
 def score_fleet(summary: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -85,24 +90,14 @@ def score_readings(
     return score_fleet(summarise_days(clean_turbines(readings, iqr_multiplier)), threshold)
 
 
-def hourly_order() -> WindowSpec:
-    """A turbine's cleaned hours in time order. Cleaning leaves them so, which saves a shuffle and a sort."""
-    return Window.partitionBy("turbine_id").orderBy("event_date", "reading_time")
-
-
 def under_performing(scored: DataFrame) -> DataFrame:
     """The anomalous turbine-days that lie below the fleet."""
     return scored.where("is_anomaly AND z_score < 0")
 
 
-def is_late(limit: timedelta = LATE_AFTER) -> Column:
+def is_late(limit: timedelta = LATE_AFTER) -> str:
     """Whether a raw reading was loaded more than ``limit`` after it was taken."""
-    return F.col("ingested_at") > F.col("reading_time") + interval(limit)
-
-
-def model_key() -> Column:
-    """The register's model name without differences of case or padding; null if it is empty."""
-    return F.nullif(F.upper(F.trim("model_name")), F.lit("")).alias("model_key")
+    return f"(ingested_at > reading_time + {interval(limit)})"
 
 
 def sites(register: DataFrame) -> DataFrame:
@@ -117,16 +112,20 @@ def valid_orders(work_orders: DataFrame) -> DataFrame:
     )
 
 
+def believed_values(cleaned: DataFrame) -> DataFrame:
+    """Add the masked values under the short names ``speed``, ``power`` and ``direction``."""
+    short_names = {SPEED: "speed", POWER: "power", DIRECTION: "direction"}
+    return cleaned.selectExpr("*", *[f"{measure.masked} AS {name}" for measure, name in short_names.items()])
+
+
 def measured_hours(cleaned: DataFrame) -> DataFrame:
-    """The hours whose ``speed`` and ``power`` were both measured and believed, under those two short names."""
-    return cleaned.withColumns({"speed": F.col(SPEED.masked), "power": F.col(POWER.masked)}).where(
-        "speed IS NOT NULL AND power IS NOT NULL"
-    )
+    """The hours of ``believed_values`` that have both a speed and a power."""
+    return believed_values(cleaned).where("speed IS NOT NULL AND power IS NOT NULL")
 
 
 def fault_labels(reviews: DataFrame) -> DataFrame:
     """Each reviewed turbine-day's ``fault_label``: whether any complete review of it found a fault."""
-    return reviews.dropna().groupBy(*DAY_KEY).agg(F.bool_or("fault_found").alias("fault_label"))
+    return reviews.dropna().groupBy(*DAY_KEY).agg(*named(fault_label="bool_or(fault_found)"))
 
 
 def load_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
