@@ -41,7 +41,9 @@ used AS (
     FROM cleaned JOIN turbines USING (turbine_id)
     WHERE wind_direction_clean_raw IS NOT NULL AND wind_speed_clean_raw IS NOT NULL AND site_id IS NOT NULL
 ),
-sectors AS (SELECT site_id, count(*) AS site_hours, unnest(range(0, 360, 30))::INT AS sector_degrees FROM used GROUP BY 1)
+sectors AS (
+    SELECT site_id, count(*) AS site_hours, unnest(range(0, 360, 30))::INT AS sector_degrees FROM used GROUP BY site_id
+)
 SELECT site_id, sector_degrees, count(turbine_id) AS hour_count, hour_count / site_hours AS share,
     avg(wind_speed_clean_raw) AS avg_wind_speed, avg(power_output_clean_raw) AS avg_power_mw
 FROM sectors LEFT JOIN used USING (site_id, sector_degrees) GROUP BY site_id, sector_degrees, site_hours"""

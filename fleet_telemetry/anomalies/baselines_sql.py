@@ -84,7 +84,9 @@ measured AS (
         CASE WHEN measured_count >= 12 THEN avg(power_output_clean_raw) END AS measured_avg_mw
     FROM cleaned GROUP BY event_date, turbine_id
 ),
-peers AS (SELECT event_date, avg(measured_avg_mw) AS mean, stddev_samp(measured_avg_mw) AS spread FROM measured GROUP BY 1)
+peers AS (
+    SELECT event_date, avg(measured_avg_mw) AS mean, stddev_samp(measured_avg_mw) AS spread FROM measured GROUP BY ALL
+)
 SELECT measured.*,
     CASE WHEN measured_avg_mw IS NOT NULL THEN {z_score("measured_avg_mw", "mean", "spread")} END AS measured_z_score,
     CASE WHEN measured_avg_mw IS NULL THEN 'unknown'

@@ -23,7 +23,8 @@ def score_against_own_past(
 ) -> DataFrame:
     """Score each day's ratio to the fleet mean against the same turbine's ratios on the dates before it."""
     past = f"""OVER (
-        PARTITION BY turbine_id ORDER BY unix_date(event_date) RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING)"""
+        PARTITION BY turbine_id ORDER BY unix_date(event_date)
+        RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING)"""
     history = columns(
         history_days=f"count(*) {past}",
         history_mean=f"if(count(*) {past} >= {min_days}, avg(fleet_ratio) {past}, NULL)",

@@ -13,7 +13,8 @@ UNEXPLAINED_ANOMALIES = f"""{WITH_SCORED}, {ORDERS},
 unexplained AS (
     SELECT * FROM scored s WHERE is_anomaly AND z_score < 0 AND NOT EXISTS (
         FROM valid_orders o
-        WHERE o.turbine_id = s.turbine_id AND started_at < event_date + 1 AND coalesce(ended_at, 'infinity') > event_date
+        WHERE o.turbine_id = s.turbine_id
+            AND started_at < event_date + 1 AND coalesce(ended_at, 'infinity') > event_date
     )
 )
 SELECT event_date, u.turbine_id, z_score, completeness_pct, work_order_id AS last_work_order_id,

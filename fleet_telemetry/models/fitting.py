@@ -20,24 +20,35 @@ _ROWS_PER_WEIGHT = 5
 def attach_curve(hours: DataFrame, x: str, y: str, bin_width: float, name: str, learn_from: str = "true") -> DataFrame:
     """Add the column ``name``: the value at ``x`` of the turbine's own curve of ``y`` over ``x``.
 
-    The curve runs straight from knot to knot and flat beyond the outer ones. Each bin of ``x`` gives a knot at the
-    medians of its ``learn_from`` rows, so stops and faults in a minority of hours do not bend it. Fitting and
-    applying are windows within a turbine, and add no shuffle to cleaned hours. Without knots the value is null.
+    Each bin of ``x`` gives a knot at the medians of its ``learn_from`` rows, so stops and faults in a minority of
+    hours do not bend the curve. It runs straight from knot to knot, on to the edges of the outermost knots' bins,
+    and flat from there. Without knots the value is null. Fitting and applying are windows within a turbine, and
+    add no shuffle to cleaned hours.
     """
+    width = double(bin_width)
     usable = f"({learn_from}) AND {x} IS NOT NULL AND {y} IS NOT NULL"
     along_curve = f"PARTITION BY turbine_id ORDER BY _bin, {x}"
 
     def bin_median(value: str) -> str:
         return f"{bounded_median(f'if({usable}, {value}, NULL)')} OVER (PARTITION BY turbine_id, _bin)"
 
-    on_line = f"_below.y + (_above.y - _below.y) * try_divide({x} - _below.x, _above.x - _below.x)"
+    segment_slope = "try_divide(_above.y - _below.y, _above.x - _below.x)"
+    slope = f"coalesce({previous_valid(segment_slope, along_curve)}, {next_valid(segment_slope, along_curve)}, 0)"
+    covered_x = f"""least(
+        greatest({x}, if(_below IS NULL, _above.bin * {width}, NULL)),
+        if(_above IS NULL, (_below.bin + 1) * {width}, NULL))"""
+    on_curve = f"coalesce(_below, _above).y + {slope} * ({covered_x} - coalesce(_below, _above).x)"
+    knot = f"if({x} = {bin_median(x)}, struct({x} AS x, {bin_median(y)} AS y, _bin AS bin), NULL)"
+    around = columns(
+        _below=previous_valid("_knot", along_curve), _above=f"lead(_knot) IGNORE NULLS OVER ({along_curve})"
+    )
     return (
-        hours.withColumns(columns(_bin=f"floor({x} / {double(bin_width)})"))
+        hours.withColumns(columns(_bin=f"floor({x} / {width})"))
         .sortWithinPartitions("turbine_id", "_bin", x)
-        .withColumns(columns(_knot=f"if({x} = {bin_median(x)}, struct({x} AS x, {bin_median(y)} AS y), NULL)"))
-        .withColumns(columns(_below=previous_valid("_knot", along_curve), _above=next_valid("_knot", along_curve)))
-        .withColumns(columns(**{name: f"if({x} IS NULL, NULL, coalesce({on_line}, _below.y, _above.y))"}))
-        .drop("_bin", "_knot", "_below", "_above")
+        .withColumns(columns(_knot=knot))
+        .withColumns(around)
+        .withColumns(columns(**{name: f"if({x} IS NULL, NULL, {on_curve})"}))
+        .drop("_bin", "_knot", *around)
     )
 
 

@@ -20,7 +20,8 @@ _GOOD_ENOUGH = 0.25
 def curve_features(cleaned: DataFrame) -> DataFrame:
     """The ``BANDS`` features of each turbine that was measured in all of them."""
     medians = {
-        name: bounded_median(f"if(speed >= {low} AND speed < {high}, power, NULL)") for name, (low, high) in BANDS.items()
+        name: bounded_median(f"if(speed >= {low} AND speed < {high}, power, NULL)")
+        for name, (low, high) in BANDS.items()
     }
     return measured_hours(cleaned).groupBy("turbine_id").agg(*named(**medians)).dropna()
 

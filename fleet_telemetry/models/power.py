@@ -28,7 +28,8 @@ _SIGMA_PER_MAD = 1.4826
 
 def with_expected_power(hours: DataFrame, learn_from: str = "true") -> DataFrame:
     """Add ``expected``: the power that the turbine's own curve gives for the hour's ``speed``."""
-    return attach_curve(hours, "speed", "power", _SPEED_BIN, "expected", learn_from)
+    curved = attach_curve(hours, "speed", "power", _SPEED_BIN, "expected", learn_from)
+    return curved.withColumns(columns(expected="if(expected < 0, 0, expected)"))
 
 
 def score_shortfall(cleaned: DataFrame, score_from: date = SCORE_FROM) -> DataFrame:

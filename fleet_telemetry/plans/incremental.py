@@ -1,7 +1,9 @@
 """Keeping the published tables current load by load, and showing what late rows restate."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,39 +35,60 @@ HISTORY_TABLE = "reading_history"
 _UNSETTLED = "unsettled"
 
 
-def absorb_load(
-    warehouse: Warehouse,
-    readings: DataFrame,
-    threshold: float = DEFAULT_THRESHOLD,
-    iqr_multiplier: float = DEFAULT_MULTIPLIER,
-) -> None:
-    """Bring the cleaned and summary tables to what a full refresh of all loads so far would give.
+class Revision(NamedTuple):
+    """The freshly ``cleaned`` history of some ``turbines``, or of all if that is ``None``."""
+
+    cleaned: DataFrame
+    turbines: DataFrame | None
+
+
+@contextmanager
+def revising(
+    warehouse: Warehouse, table: str, readings: DataFrame, threshold: float, iqr_multiplier: float
+) -> Iterator[Revision]:
+    """Add a load to the history in ``table``, and yield the cleaned rows that it may have changed.
 
     A new row can move its turbine's fences, medians and carried directions on any date, so the turbines in the
-    load are cleaned again from their stored history. The others are cleaned again only if the grid or the
-    settings changed, or if the last run did not finish. Only dates whose rows come out different are written.
+    load are cleaned again from their whole history. The others are too only if the grid or the settings have
+    changed, or if the block did not finish last time.
     """
     spec = spec_for(readings, iqr_multiplier)
-    warehouse.resume(HISTORY_TABLE, like=readings)
-    last_state = warehouse.note(HISTORY_TABLE)
-    warehouse.set_note(HISTORY_TABLE, _UNSETTLED)
+    keyed = require_keys(readings, spec)
+    warehouse.create(table, like=keyed)
+    last_state = warehouse.note(table)
+    warehouse.set_note(table, _UNSETTLED)
     # Cleaning keeps one row per key, so rows that a replayed load appends again do no harm.
-    warehouse.append(HISTORY_TABLE, require_keys(readings, spec))
+    warehouse.append(table, keyed)
 
-    history = warehouse.read(HISTORY_TABLE)
+    history, turbines = warehouse.read(table), None
     grid = measure_grid(history, spec)
     state = f"{grid.start}/{grid.slot_count}/{iqr_multiplier}/{threshold}"
     if state == last_state:
-        touched = materialize(entity_roster(readings, spec))
-        cleaned = clean(join_lookup(history, touched, spec.entity, "semi").select(*history.columns), spec, grid)
-        stale_dates = _store_turbines(warehouse, cleaned.drop(*ARRIVAL_COLUMNS), touched)
-    else:
-        _store_changed_dates(warehouse, CLEANED_TABLE, clean(history, spec, grid).drop(*ARRIVAL_COLUMNS))
-        stale_dates = warehouse.dates(CLEANED_TABLE)
-
-    days = summarise_days(on_dates(warehouse.read(CLEANED_TABLE), "event_date", stale_dates))
-    _store_changed_dates(warehouse, SUMMARY_TABLE, score_fleet(days, threshold), stale_dates, decimals=9)
-    warehouse.set_note(HISTORY_TABLE, state)
+        turbines = materialize(entity_roster(keyed, spec))
+        history = materialize(join_lookup(history, turbines, spec.entity, "semi"))
+    yield Revision(clean(history, spec, grid).drop(*ARRIVAL_COLUMNS), turbines)
+    warehouse.set_note(table, state)
+
+
+def absorb_load(
+    warehouse: Warehouse,
+    readings: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    iqr_multiplier: float = DEFAULT_MULTIPLIER,
+) -> None:
+    """Bring the cleaned and summary tables to what a full refresh of all loads so far would give.
+
+    Only dates whose rows come out different are written. That is decided against what is stored, so a run also
+    repairs whatever an interrupted one left out of step.
+    """
+    with revising(warehouse, HISTORY_TABLE, readings, threshold, iqr_multiplier) as (cleaned, turbines):
+        if turbines is None:
+            _store_changed_dates(warehouse, CLEANED_TABLE, cleaned)
+            stale_dates = warehouse.dates(CLEANED_TABLE)
+        else:
+            stale_dates = _store_turbines(warehouse, cleaned, turbines)
+        days = summarise_days(on_dates(warehouse.read(CLEANED_TABLE), "event_date", stale_dates))
+        _store_changed_dates(warehouse, SUMMARY_TABLE, score_fleet(days, threshold), stale_dates, decimals=9)
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ FROM cleaned GROUP BY ALL"""
 
 DEDUPE_READINGS = f"""{WITH_CLEANED}
 SELECT survivors.*, copy_count FROM survivors
-JOIN (SELECT turbine_id, reading_time, count(*) AS copy_count FROM keyed GROUP BY ALL) USING (turbine_id, reading_time)"""
+JOIN (SELECT turbine_id, reading_time, count(*) AS copy_count FROM keyed GROUP BY ALL)
+    USING (turbine_id, reading_time)"""
 
 TURBINE_FENCES = WITH_CLEANED + " UNION ALL ".join(
     f"""

@@ -44,6 +44,11 @@ def first_anomalies(scored: DataFrame, limit: int = 100) -> DataFrame:
     return scored.where("is_anomaly").select(*REPORT_COLUMNS).orderBy(*DAY_KEY).limit(limit)
 
 
+def describe_anomaly(anomaly: Row) -> str:
+    """A row of ``first_anomalies`` as a line for the operator."""
+    return "{} turbine {}: {:.3f} MW against a fleet mean of {:.3f} MW, z = {:+.2f}, {:.0f}% complete".format(*anomaly)
+
+
 def publish_cleaned(warehouse: Warehouse, readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLIER) -> DataFrame:
     """Clean raw readings and replace the cleaned table with them."""
     return warehouse.replace(CLEANED_TABLE, clean_turbines(readings, iqr_multiplier), "event_date")
@@ -72,7 +77,7 @@ def refresh_from_csv(
     summary = publish_summary(warehouse, threshold)
     anomalies = first_anomalies(summary).collect()
     for anomaly in anomalies:
-        log.info("%s turbine %d: %.3f MW against a fleet mean of %.3f MW, z = %+.2f, %.0f%% complete", *anomaly)
+        log.info(describe_anomaly(anomaly))
     return Refreshed(cleaned, summary, anomalies)
 
 

@@ -10,7 +10,7 @@ from fleet_telemetry.operators.quantiles import bounded_median, bounded_quantile
 from fleet_telemetry.plans.refresh import clean_readings, restore_feeds, scored_daily_summary
 from fleet_telemetry.sources.csv_files import read_feeds
 from fleet_telemetry.sources.dataset import load_readings
-from fleet_telemetry.spec import Measure
+from fleet_telemetry.spec import MISSING, Measure
 from fleet_telemetry.turbines import (
     ARRIVAL_COLUMNS,
     DAILY_MEAN,
@@ -203,7 +203,7 @@ def flag_peer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_readings(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publish the cleaned table and list what each of its partitions then holds."""
-    contents = named(row_count="count(*)", missing_count="count_if(is_missing_record)", energy_mwh=f"sum({POWER.final})")
+    contents = named(row_count="count(*)", missing_count=f"count_if({MISSING})", energy_mwh=f"sum({POWER.final})")
     return clean_readings(spark, data_dir, database).groupBy("event_date").agg(*contents)
 
 

@@ -33,5 +33,6 @@ stays AS (
         min(reading_time) AS first_time, max(reading_time) AS last_time
     FROM keyed GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY turbine_id ORDER BY reading_count DESC, first_time, source_file) = 1 AS is_home
+SELECT *,
+    row_number() OVER (PARTITION BY turbine_id ORDER BY reading_count DESC, first_time, source_file) = 1 AS is_home
 FROM stays QUALIFY count(*) OVER (PARTITION BY turbine_id) > 1"""

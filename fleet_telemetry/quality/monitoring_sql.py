@@ -32,4 +32,5 @@ SELECT event_date, coalesce(raw.n, 0) AS row_count, coalesce(files, 0) AS file_c
     row_count - coalesce(usable.n, 0) AS failed_count, coalesce(usable.n - pairs, 0) AS duplicate_count,
     latency AS max_latency_seconds, coalesce(hours.n, 0) AS slot_count, coalesce(missing, 0) AS missing_count,
     rate AS imputation_rate, coalesce(anomalies.n, 0) AS anomaly_count
-FROM raw FULL JOIN hours USING (event_date) LEFT JOIN usable USING (event_date) LEFT JOIN anomalies USING (event_date)"""
+FROM raw FULL JOIN hours USING (event_date)
+LEFT JOIN usable USING (event_date) LEFT JOIN anomalies USING (event_date)"""

@@ -1,5 +1,7 @@
 """The turbine feeds as CSV files: reading them, restoring them from archived lines, and exporting copies."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,7 +84,8 @@ def export_csv(rows: DataFrame, folder: str) -> None:
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what ``export_csv`` wrote."""
-    return spark.read.schema(schema).options(**_LOSSLESS_OPTIONS).csv(folder)
+    # An empty field is null under any marker. Under the default one, a quoted empty string would be null too.
+    return spark.read.schema(schema).options(**_LOSSLESS_OPTIONS, nullValue=uuid.uuid4().hex).csv(folder)
 
 
 def _typed(text_rows: DataFrame, **extra: str) -> DataFrame:

@@ -37,7 +37,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def file_marks(lines: DataFrame) -> DataFrame:
     """Each file's ``header_line_no``, its first non-blank line or null, and its ``last_line_no``."""
-    return lines.groupBy("source_file").agg(*named(header_line_no=f"min({FILLED_LINE_NO})", last_line_no="max(line_no)"))
+    marks = named(header_line_no=f"min({FILLED_LINE_NO})", last_line_no="max(line_no)")
+    return lines.groupBy("source_file").agg(*marks)
 
 
 def mark_data_lines(lines: DataFrame, marks: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.sql import quoted, text_literal
 from fleet_telemetry.functions.time import calendar_date
@@ -49,6 +48,13 @@ class Warehouse:
         """Whether the table exists."""
         return self.spark.catalog.tableExists(self._name(table))
 
+    def create(self, table: str, like: DataFrame, *partition_by: str | None) -> None:
+        """Create an empty table with the columns of ``like``, unless the table exists."""
+        columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in like.dtypes)
+        levels = ", ".join(quoted(name) for name in partition_by if name)
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({levels})" if levels else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) USING parquet {layout}")
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Its partition column comes last."""
         self.spark.catalog.refreshTable(self._name(table))
@@ -59,7 +65,7 @@ class Warehouse:
 
         A table that does not exist yet is created empty, with the columns of ``like``.
         """
-        self._create(table, like, partition_by)
+        self.create(table, like, partition_by)
         self._finish_rewrite(table, partition_by)
         return self.read(table).select(*like.columns)
 
@@ -113,11 +119,14 @@ class Warehouse:
             self.overwrite(table, combine(changes), partition_by)
         return touched
 
+    def create_batched(self, table: str, like: DataFrame, partition_by: str | None = None) -> None:
+        """Create an empty table for ``append_batch``, unless it exists."""
+        self.create(table, like.selectExpr("*", "0L AS batch_id"), partition_by, "batch_id")
+
     def append_batch(self, table: str, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         """Add a numbered batch exactly once: it has partitions of its own, which a repeat overwrites."""
-        numbered = rows.withColumn("batch_id", F.expr(f"{batch_id}L"))
-        self._create(table, numbered, partition_by, "batch_id")
-        self._insert(table, numbered, partition_by or "batch_id", overwrite=True)
+        self.create_batched(table, rows, partition_by)
+        self._insert(table, rows.selectExpr("*", f"{batch_id}L AS batch_id"), partition_by, overwrite=True)
 
     def dates(self, table: str) -> list[date]:
         """The dates that a date-partitioned table holds, from the catalog alone."""
@@ -149,14 +158,8 @@ class Warehouse:
         if self.has(table):
             self.spark.sql(f"DROP TABLE {self._name(table)}")
 
-    def _create(self, table: str, like: DataFrame, *partition_by: str | None) -> None:
-        columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in like.dtypes)
-        levels = ", ".join(quoted(name) for name in partition_by if name)
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({levels})" if levels else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) USING parquet {layout}")
-
     def _insert(self, table: str, rows: DataFrame, partition_by: str | None, overwrite: bool) -> None:
-        self._create(table, rows, partition_by)
+        self.create(table, rows, partition_by)
         session = rows.sparkSession
         session.catalog.refreshTable(self._name(table))
         rows = rows.selectExpr(*map(quoted, session.table(self._name(table)).columns))

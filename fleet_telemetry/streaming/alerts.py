@@ -11,12 +11,23 @@ from fleet_telemetry.functions.time import SECOND, interval, step_number, steps_
 from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
 from fleet_telemetry.operators.runs import merge_spans
+from fleet_telemetry.plans.incremental import revising
 from fleet_telemetry.plans.refresh import REPORT_COLUMNS
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.streaming.runner import StreamTarget, replay
-from fleet_telemetry.turbines import DAY_KEY, DEFAULT_MULTIPLIER, KEY, POWER, READINGS, score_readings
+from fleet_telemetry.turbines import (
+    DAILY_MEAN,
+    DAY_KEY,
+    DEFAULT_MULTIPLIER,
+    KEY,
+    POWER,
+    READINGS,
+    score_fleet,
+    summarise_days,
+)
 
 HISTORY_TABLE = "power_history"
+DAYS_TABLE = "daily_mean_power"
 OPEN_ALERTS_TABLE = "open_anomaly_alerts"
 ALERT_LOG_TABLE = "anomaly_alert_log"
 CONTACT_TABLE = "contact_spans"
@@ -33,14 +44,20 @@ def start_anomaly_alerts(
 ) -> StreamingQuery:
     """Keep open exactly the anomalies that a full refresh would flag on the rows seen so far, and log each change.
 
+    Unless a batch extends the grid, only its own turbines are cleaned again; the others' daily means are stored.
     The log is written before the open alerts. A batch repeated before they change logs the same rows over its
     first ones, and one repeated afterwards finds nothing to log.
     """
     warehouse = target.warehouse
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(HISTORY_TABLE, batch)
-        scored = score_readings(warehouse.read(HISTORY_TABLE), iqr_multiplier, threshold)
+        with revising(warehouse, HISTORY_TABLE, batch, threshold, iqr_multiplier) as (cleaned, turbines):
+            days = summarise_days(cleaned).select(*DAY_KEY, DAILY_MEAN, "completeness_pct")
+            if turbines is not None:
+                days = days.unionByName(warehouse.read(DAYS_TABLE).join(turbines, "turbine_id", "anti"))
+            days = materialize(days)
+            warehouse.overwrite(DAYS_TABLE, days)
+        scored = score_fleet(days, threshold)
         alerts = materialize(scored.where("is_anomaly").select(*REPORT_COLUMNS))
         were_open = warehouse.resume(OPEN_ALERTS_TABLE, like=alerts)
         raised = alerts.join(were_open, DAY_KEY, "anti").withColumn("action", F.lit("raised"))

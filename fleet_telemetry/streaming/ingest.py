@@ -29,12 +29,15 @@ CHECKED_TABLE = "checked_readings"
 def start_ingest(feeds: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each file of ``stream_feeds`` once to the raw table, and its rows without a key to quarantine."""
 
+    def keyed(rows: DataFrame) -> DataFrame:
+        return assign_period(require_keys(rows, READINGS).drop("fields"), READINGS)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch.withColumns(columns(fields=f"if({has_key(READINGS)}, NULL, fields)")))
-        keyed = assign_period(require_keys(rows, READINGS).drop("fields"), READINGS)
-        target.warehouse.append_batch(RAW_TABLE, keyed, batch_id, "event_date")
+        target.warehouse.append_batch(RAW_TABLE, keyed(rows), batch_id, "event_date")
         target.warehouse.append_batch(KEYLESS_TABLE, rows.where(f"NOT {has_key(READINGS)}"), batch_id)
 
+    target.warehouse.create_batched(RAW_TABLE, keyed(feeds), "event_date")
     return target.start(feeds, store)
 
 

@@ -128,7 +128,7 @@ _DOUBLE = r" *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN) *"
 
 
 def _field(place: int, pattern: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match(fields[{place}], '{pattern}') THEN try_cast(fields[{place}] AS {data_type}) END"
+    return f"if(regexp_full_match(fields[{place}], '{pattern}'), try_cast(fields[{place}] AS {data_type}), NULL)"
 
 
 # Common table expressions that lead from ``csv_lines`` to every line ``parsed`` and the keyed rows ``ingested``.

@@ -5,10 +5,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from fleet_telemetry.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from fleet_telemetry.sources.warehouse import Warehouse
 from tests.odd_data import write_empty_data_set, write_odd_data_set
-from tests.support import settings
+from tests.support import TIGHT_LIMITS, settings
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +58,5 @@ def warehouse(spark):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that operators take the paths meant for very large data."""
-    with settings(spark, {BROADCAST_BYTES: -1, ROWS_PER_TASK: 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, TIGHT_LIMITS):
         yield

@@ -10,11 +10,10 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 
 from fleet_telemetry.sources.dataset import SCHEMAS
-from tests.support import arrow_table
+from tests.support import HEADER, arrow_table
 
 FIRST = datetime(2024, 2, 28, 21)
 HOURS = 35 * 24 - 7
-HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output"
 
 BUSY, OFF_CLOCK, NO_POWER, FROZEN, ONE_SHOT, UNREGISTERED, SILENT = 1, 20, 21, 22, 23, 2**40, 99
 ORDINARY = [-3, 0, *range(1, 15), UNREGISTERED]
@@ -136,7 +135,7 @@ def _lines(rng):
         "plain.csv": [HEADER, *plain],
         "PLAIN.csv": [HEADER, *plain[:9], *plain[:3]],
         "_dirty +%20/é=:*.csv.gz": ["", " ", HEADER, *corrupted, *body([4, 5])],
-        "marked.csv": ["﻿ TIMESTAMP, Turbine_ID ,wind_speed,wind_direction,power_output", *body([6, 7]), "1,2"],
+        "marked.csv": ["\ufeff TIMESTAMP, Turbine_ID ,wind_speed,wind_direction,power_output", *body([6, 7]), "1,2"],
         "quoted.csv": [",".join(f'"{name}"' for name in HEADER.split(",")), *body([8])],
         "headless.csv": body([9]),
         "swapped.csv": ["timestamp,turbine_id,wind_direction,wind_speed,power_output", *body([10])],

@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 
 import duckdb
 import numpy as np
@@ -9,9 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from fleet_telemetry.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from fleet_telemetry.sources.dataset import SCHEMAS
 
 START = datetime(2024, 3, 1)
+HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output"
+# Limits so low that operators take the paths meant for very large data.
+TIGHT_LIMITS = {BROADCAST_BYTES: -1, ROWS_PER_TASK: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def hour(offset: float) -> datetime:
@@ -59,6 +64,12 @@ def values(rows: DataFrame, *columns: str, by=None) -> list:
     return [tuple(row) if len(columns) > 1 else row[0] for row in found]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}), redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -69,8 +80,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
     """Same columns, types and rows in any order. Doubles may differ by ``tolerance``; null is not NaN."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    got, wanted = ([f"{field.name} {field.type}" for field in rows.schema] for rows in (actual, expected))
+    assert got == wanted, f"columns {got}, expected {wanted}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         left, right = actual[name], expected[name]
