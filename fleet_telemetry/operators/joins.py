@@ -1,6 +1,7 @@
 """Joining rows to a table with one row per key, when any one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from fleet_telemetry.sources.scratch import materialize
 # Only this many of the heaviest keys are salted. Any other key holds under 1/100,000 of the rows and joins whole.
 MAX_SALTED_KEYS = 100_000
 
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``lookup``, which has at most one row per key. ``how`` is left, inner, semi or anti.
@@ -57,6 +60,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def _size_in_bytes(rows: DataFrame) -> int:
     """The size in Spark's row format: eight bytes per field and per row, plus the text."""
-    text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_size = " + ".join([str(8 * (len(rows.columns) + 1)), *text])
-    return rows.selectExpr(total(row_size)).collect()[0][0]
+    if rows not in _sizes:
+        text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
+        row_size = " + ".join([str(8 * (len(rows.columns) + 1)), *text])
+        _sizes[rows] = rows.selectExpr(total(row_size)).collect()[0][0]
+    return _sizes[rows]

@@ -23,12 +23,11 @@ from fleet_telemetry.turbines import (
 def score_edited_copy(readings: DataFrame, edits: DataFrame, folder: str) -> DataFrame:
     """Write the edited readings as CSV files to a new folder, and score that copy. The source stays as it is.
 
-    The feed's five fields come first in the files, so they can also be loaded as an ordinary feed.
+    The files hold the feed's five fields, so they also load as an ordinary feed, and then the sequence number.
     """
-    edited = apply_edits(readings, edits, READINGS).select(*FIELDS, *readings.drop(*FIELDS).columns)
+    edited = apply_edits(readings, edits, READINGS).select(*FIELDS, "ingest_seq")
     export_csv(edited, folder)
-    copy = read_export(readings.sparkSession, folder, edited.schema)
-    return score_readings(materialize(copy.select(*FIELDS, *READINGS.precedence)))
+    return score_readings(materialize(read_export(readings.sparkSession, folder, edited.schema)))
 
 
 def backfill(warehouse: Warehouse, readings: DataFrame, first_date: date, last_date: date, revision: int) -> None:

@@ -1,14 +1,15 @@
 """The turbine feeds as CSV files: reading them, restoring them from archived lines, and exporting copies."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from fleet_telemetry.functions.csv_fields import is_blank, parse_field
 from fleet_telemetry.functions.numeric import floor_div
-from fleet_telemetry.functions.sql import named
+from fleet_telemetry.functions.sql import listed
 from fleet_telemetry.settings import rows_per_task, shuffle_partitions
 
 # The feed format: the header's names, and the column and type that each field binds to, by position.
@@ -21,12 +22,12 @@ FIELDS = {
     "power_output": "double",
 }
 
+_MIN_LINES_PER_PART = 10_000
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
-_FEED_OPTIONS = {"header": True, "escape": '"', "recursiveFileLookup": True}
+_FEED_OPTIONS = {"header": True, "escape": '"'}
 _LOSSLESS_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -46,17 +47,18 @@ def read_feeds(spark: SparkSession, path: str) -> DataFrame:
 def stream_feeds(spark: SparkSession, path: str) -> DataFrame:
     """``read_feeds`` as a stream of the files that appear under ``path``, with the ``fields`` also as text."""
     text_rows = spark.readStream.schema(_TEXT_SCHEMA).options(**_FEED_OPTIONS).csv(path)
-    return _typed(text_rows, fields=f"array({', '.join(FIELDS)})")
+    return _typed(text_rows, f"array({listed(FIELDS)}) AS fields")
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Add archived lines (``source_file``, ``line_no``, ``line_text``) to ``folder`` as CSV files.
 
-    Spark names the files it writes itself, so each gets a folder ``feed=<part>-<name>``. A long file is cut into
+    Spark names the files it writes itself, so each gets a folder ``restored=<part>~<name>``. A long file is cut into
     several parts, each under its own header line, so that no task writes more than its share.
     """
     spark = lines.sparkSession
-    parts = lines.selectExpr("*", f"{floor_div('line_no', rows_per_task(spark))} AS part")
+    fair_share = max(lines.count() // shuffle_partitions(spark), _MIN_LINES_PER_PART)
+    parts = lines.selectExpr("*", f"{floor_div('line_no', min(fair_share, rows_per_task(spark)))} AS part")
     added_headers = (
         parts.where(f"NOT {is_blank('line_text')}")
         .select("source_file", "part")
@@ -67,12 +69,12 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     )
     (
         parts.unionByName(added_headers, allowMissingColumns=True)
-        .selectExpr("hex(part) || '-' || url_encode(source_file) AS feed", "line_no", "line_text")
-        .repartition(shuffle_partitions(spark), "feed")
-        .sortWithinPartitions("feed", F.asc_nulls_first("line_no"))
+        .selectExpr("part || '~' || replace(url_encode(source_file), '+', '%20') AS restored", "line_no", "line_text")
+        .repartition(shuffle_partitions(spark), "restored")
+        .sortWithinPartitions("restored", F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.mode("append")
-        .partitionBy("feed")
+        .partitionBy("restored")
         .text(folder)
     )
 
@@ -83,24 +85,23 @@ def export_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read back what ``export_csv`` wrote."""
+    """Read back what ``export_csv`` wrote. Files with text, which may hold line breaks, cannot be read in blocks."""
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
     # An empty field is null under any marker. Under the default one, a quoted empty string would be null too.
-    return spark.read.schema(schema).options(**_LOSSLESS_OPTIONS, nullValue=uuid.uuid4().hex).csv(folder)
+    return spark.read.options(**_LOSSLESS_OPTIONS).csv(folder, schema, nullValue=uuid.uuid4().hex, multiLine=has_text)
 
 
-def _typed(text_rows: DataFrame, **extra: str) -> DataFrame:
-    fields = {name: parse_field(name, data_type) for name, data_type in FIELDS.items()}
-    return text_rows.select(*named(**fields, source_file=_file_name(), **extra))
+def typed_fields(texts: Iterable[str]) -> str:
+    """The five typed columns, from the five fields as text.
 
-
-def _file_name() -> str:
-    """The name of the file that a row was read from; for a part of a restored file, that file's name."""
-    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    encoded = f"substr({folder}, instr({folder}, '-') + 1)"
-    # Undoes three escapes in turn: the URI's, the partition folder's and that of ``restore_files``.
-    restored = f"url_decode({_unescape(_unescape(encoded))})"
-    return f"if(startswith({folder}, 'feed='), {restored}, {_unescape('_metadata.file_name')})"
+    They come out of a generator so that a later filter is not pushed beneath it, which would parse them twice.
+    """
+    parsed = [f"{parse_field(text, kind)} AS {name}" for text, (name, kind) in zip(texts, FIELDS.items())]
+    return f"inline(array(struct({', '.join(parsed)})))"
 
 
-def _unescape(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
+def _typed(text_rows: DataFrame, *extra: str) -> DataFrame:
+    """Names arrive percent-encoded: a restored file's in the name of its folder, any other's in its URI."""
+    encoded = "substring_index(restored, '~', -1)" if "restored" in text_rows.columns else "_metadata.file_name"
+    name = f"if(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
+    return text_rows.selectExpr(typed_fields(FIELDS), f"{name} AS source_file", *extra)

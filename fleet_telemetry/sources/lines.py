@@ -2,25 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleet_telemetry.functions.csv_fields import is_blank, parse_field, split_fields
+from fleet_telemetry.functions.csv_fields import is_blank, split_fields
 from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.operators.joins import join_lookup
-from fleet_telemetry.sources.csv_files import FIELDS
+from fleet_telemetry.sources.csv_files import FIELDS, typed_fields
 from fleet_telemetry.sources.scratch import materialize
 
 LINE_COLUMNS = ["source_file", "line_no", "line_text"]
 FILLED_LINE_NO = f"if({is_blank('line_text')}, NULL, line_no)"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The text files under a path or glob as ``source_file`` (a URI), ``line_no`` (from 1) and ``line_text``.
 
     A large file is read in many blocks at once. Each block's lines are numbered from the number of lines in
-    the blocks before it, so no task has to see a whole file.
+    the blocks before it, so no task has to see a whole file. ``options`` go to Spark's text source;
+    with ``modifiedAfter``, an incremental load does not even open the files that have not grown.
     """
     block = ["source_file", "block_start"]
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        spark.read.options(**options).text(path).selectExpr(
             "_metadata.file_path AS source_file",
             "_metadata.file_block_start AS block_start",
             "monotonically_increasing_id() AS position",
@@ -52,5 +53,5 @@ def mark_data_lines(lines: DataFrame, marks: DataFrame | None = None) -> DataFra
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields`` as text, and the five typed columns that reading it as a feed gives."""
-    typed = {name: parse_field(f"get(fields, {place})", kind) for place, (name, kind) in enumerate(FIELDS.items())}
-    return lines.withColumns(columns(fields=split_fields("line_text"))).withColumns(columns(**typed))
+    texts = [f"get(fields, {place})" for place in range(len(FIELDS))]
+    return lines.withColumns(columns(fields=split_fields("line_text"))).selectExpr("*", typed_fields(texts))
