@@ -5,6 +5,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fleet_telemetry.functions.numeric import ceil_div, total
 from fleet_telemetry.functions.sql import named, quoted
@@ -23,7 +24,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     The lookup is measured first. It is broadcast if it is small, and joined with salted hot keys otherwise.
     """
     lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes(rows.sparkSession):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
@@ -33,6 +34,19 @@ def join_by_date(rows: DataFrame, per_date: DataFrame, date: str) -> DataFrame:
     return rows.join(F.broadcast(per_date), date, "left")
 
 
+def set_aside_unrelated(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may share a key with ``changes`` and the rest.
+
+    This spares a large table the shuffle when a small batch meets it. If the batch has too many keys to
+    broadcast, all rows count as related.
+    """
+    touched = materialize(changes.select(*keys).distinct())
+    if not _fits_broadcast(touched):
+        return rows, rows.where("false")
+    related, unrelated = (rows.join(F.broadcast(touched), list(keys), how) for how in ("semi", "anti"))
+    return related, unrelated
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its rows need.
 
@@ -58,10 +72,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The size in Spark's row format: eight bytes per field and per row, plus the text."""
-    if rows not in _sizes:
-        text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
-        row_size = " + ".join([str(8 * (len(rows.columns) + 1)), *text])
-        _sizes[rows] = rows.selectExpr(total(row_size)).collect()[0][0]
-    return _sizes[rows]
+def _fits_broadcast(stored: DataFrame) -> bool:
+    if stored not in _sizes:
+        row_size = " + ".join(["8", *(_size_of(quoted(field.name), field.dataType) for field in stored.schema)])
+        _sizes[stored] = stored.selectExpr(total(row_size)).collect()[0][0]
+    return _sizes[stored] <= broadcast_bytes(stored.sparkSession)
+
+
+def _size_of(value: str, data_type: DataType) -> str:
+    """A value's bytes in Spark's row format: eight, plus any part of variable length."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16", *(_size_of(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)])
+    if isinstance(data_type, (ArrayType, MapType)):
+        raise TypeError(f"A lookup table cannot hold the collection {value}")
+    return "8"

@@ -61,7 +61,7 @@ def upsert(warehouse: Warehouse, readings: DataFrame) -> None:
     changes = assign_period(require_keys(readings, READINGS), READINGS).selectExpr(
         *KEY, "event_date", *_VALUES, "ingested_at AS first_ingested_at", "ingest_seq AS first_ingest_seq"
     )
-    warehouse.merge(CURRENT_TABLE, changes, _latest_versions, "event_date")
+    warehouse.merge(CURRENT_TABLE, changes, _latest_versions, "event_date", READINGS.entity)
 
 
 def current_readings(warehouse: Warehouse) -> DataFrame:

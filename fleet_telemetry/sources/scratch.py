@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 _run_folders: dict[tuple[str, str], str] = {}
 _materialized: WeakSet[DataFrame] = WeakSet()
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -24,11 +28,32 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
+    _made_in_block.get([]).append(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _materialized.add(stored)
     return stored
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, free the tables that ``materialize`` made in it. A stream would pile them up."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple:
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -42,13 +67,11 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def _run_folder(spark: SparkSession) -> str:
     """This application's own, newly made folder; it alone is cleaned up on exit."""
-    context = spark.sparkContext
     shared = _shared_folder(spark)
-    run = (context.applicationId, shared)
+    run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
         folder = f"{shared}/fleet-telemetry-{uuid.uuid4().hex}"
-        path = context._jvm.org.apache.hadoop.fs.Path(folder)
-        file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+        file_system, path = _locate(spark, folder)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         _run_folders[run] = folder

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.sql import quoted, text_literal
 from fleet_telemetry.functions.time import calendar_date
+from fleet_telemetry.operators.joins import set_aside_unrelated
 from fleet_telemetry.sources.scratch import scratch_path
 
 _NOTE = "fleet_telemetry.note"
@@ -105,19 +106,26 @@ class Warehouse:
         self._finish_rewrite(table, partition_by)
 
     def merge(
-        self, table: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], partition_by: str
-    ) -> list[date]:
-        """Fold ``changes`` into a date-partitioned table and return the dates touched; no other is read.
+        self,
+        table: str,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        partition_by: str,
+        entity: Sequence[str],
+    ) -> None:
+        """Fold ``changes`` into a date-partitioned table, reading and writing only the dates they fall on.
 
-        ``combine`` reduces stored and new rows to one per key. If it ignores repeats, so does the merge.
+        ``combine`` reduces an entity's stored and new rows of a date to one per key. If it ignores repeats, so
+        does the merge.
         """
         stored = self.resume(table, changes, partition_by)
         touched = distinct_dates(changes, partition_by)
         if not set(touched).isdisjoint(self.dates(table)):
-            self.rewrite(table, combine(on_dates(stored, partition_by, touched).unionByName(changes)), partition_by)
+            stored = on_dates(stored, partition_by, touched)
+            related, unrelated = set_aside_unrelated(stored, changes, [partition_by, *entity])
+            self.rewrite(table, combine(related.unionByName(changes)).unionByName(unrelated), partition_by)
         elif touched:
             self.overwrite(table, combine(changes), partition_by)
-        return touched
 
     def create_batched(self, table: str, like: DataFrame, partition_by: str | None = None) -> None:
         """Create an empty table for ``append_batch``, unless it exists."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.operators.impute import assign_period
-from fleet_telemetry.operators.joins import join_lookup
+from fleet_telemetry.operators.joins import join_lookup, set_aside_unrelated
 from fleet_telemetry.operators.keys import has_key, keep_first, require_keys
 from fleet_telemetry.operators.outliers import flag_outliers, mask_flagged
 from fleet_telemetry.plans.profile import turbine_fences
@@ -17,7 +17,7 @@ from fleet_telemetry.sources.loads import split_by_hash
 from fleet_telemetry.sources.scratch import materialize, scratch_path
 from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, on_dates
 from fleet_telemetry.streaming.runner import StreamTarget, replay
-from fleet_telemetry.turbines import DIRECTION, KEY, READINGS
+from fleet_telemetry.turbines import DAY_KEY, DIRECTION, KEY, READINGS
 
 RAW_TABLE = "raw_readings"
 KEYLESS_TABLE = "keyless_readings"
@@ -102,6 +102,7 @@ def stream_clean_readings(spark: SparkSession, data_dir: str, database: str | No
 
 
 def _append_unseen(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append one row for each key that the table lacks. A key's rows share a date, so only that date is searched."""
+    """Append one row for each key that the table lacks. A key's rows share a turbine-day, so only that is searched."""
     stored = on_dates(warehouse.resume(table, rows, "event_date"), "event_date", distinct_dates(rows, "event_date"))
-    warehouse.append(table, keep_first(rows, keys, ["ingest_seq"]).join(stored, list(keys), "anti"), "event_date")
+    related, _ = set_aside_unrelated(stored, rows, DAY_KEY)
+    warehouse.append(table, keep_first(rows, keys, ["ingest_seq"]).join(related, list(keys), "anti"), "event_date")

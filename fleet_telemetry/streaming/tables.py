@@ -2,11 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleet_telemetry.functions.sql import columns, double, listed, named
+from fleet_telemetry.functions.time import SECOND, add_zone, drop_zone
 from fleet_telemetry.operators.edits import net_edits, overlay_edits
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.keys import dedupe, has_key, require_keys
@@ -19,6 +20,7 @@ from fleet_telemetry.turbines import DAY_KEY, DIRECTION, KEY, LATE_AFTER, POWER,
 ON_TIME_TABLE = "on_time_readings"
 LATE_TABLE = "late_readings"
 DAILY_TABLE = "daily_power"
+CLOSED_TABLE = "closed_daily_power"
 STATE_TABLE = "turbine_state"
 WINDOWS_TABLE = "feed_quality_windows"
 JOURNAL_TABLE = "readings_and_edits"
@@ -34,25 +36,39 @@ def start_daily_power(readings: DataFrame, target: StreamTarget, late_after: tim
 
     A row is late by its own delay, not by a watermark, so the result does not depend on how rows are batched.
     """
-    power = plausible_value(POWER)
-    figures = named(
-        reading_count="count(*)",
-        valid_count=f"count({power})",
-        min_power_mw=f"min({power})",
-        max_power_mw=f"max({power})",
-        avg_power_mw=f"avg({power})",
-        stddev_power_mw=f"stddev_samp({power})",
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         target.warehouse.append_batch(LATE_TABLE, batch.where(is_late(late_after)), batch_id)
         on_time = batch.where(f"NOT {is_late(late_after)}").select(*KEY, "ingest_seq", POWER.name, "event_date")
         journal, _ = _journal(target.warehouse, ON_TIME_TABLE, on_time)
-        target.warehouse.overwrite(DAILY_TABLE, dedupe(journal, READINGS).groupBy(*DAY_KEY).agg(*figures), "event_date")
+        days = dedupe(journal, READINGS).groupBy(*DAY_KEY).agg(*_power_figures())
+        target.warehouse.overwrite(DAILY_TABLE, days, "event_date")
 
     return target.start(assign_period(require_keys(readings, READINGS), READINGS), store)
 
 
+def start_closed_days(readings: DataFrame, target: StreamTarget, wait: timedelta = LATE_AFTER) -> StreamingQuery:
+    """Append each turbine-day's power statistics once and for good, when the fleet has reported ``wait`` past its end.
+
+    This is for consumers that cannot take restatements. A watermark bounds the state to the open days, and rows
+    that arrive behind it are ignored. Of rows that share a turbine and time, the first to be processed counts.
+    """
+    days = (
+        require_keys(readings, READINGS)
+        .selectExpr("turbine_id", f"{add_zone('reading_time')} AS time", POWER.name)
+        .withWatermark("time", f"{wait // SECOND} seconds")
+        .dropDuplicates(["turbine_id", "time"])
+        .groupBy(F.window("time", "1 day"), "turbine_id")
+        .agg(*_power_figures())
+        .selectExpr(f"date({drop_zone('window.start')}) AS event_date", "* EXCEPT (window)")
+    )
+
+    def store(closed: DataFrame, batch_id: int) -> None:
+        target.warehouse.append_batch(CLOSED_TABLE, closed, batch_id, "event_date")
+
+    return target.start(days, store)
+
+
 def start_latest_state(readings: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep each turbine's last contact and the latest plausible value of each measure; ties go to the first ingested.
 
@@ -93,7 +109,7 @@ def start_quality_monitor(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         added = batch.groupBy(*window_key).agg(*named(**counts, batch_id=f"{batch_id}L")).withColumns(alert)
-        target.warehouse.merge(WINDOWS_TABLE, materialize(added), add_up, "window_date")
+        target.warehouse.merge(WINDOWS_TABLE, materialize(added), add_up, "window_date", ["source_file"])
 
     fault = f"""CASE
         WHEN NOT {has_key(READINGS)} THEN 'keyless_count'
@@ -135,6 +151,12 @@ def stream_daily_power_stats(spark: SparkSession, data_dir: str, database: str |
     return days.select(*DAY_KEY, *days.drop(*DAY_KEY).columns)
 
 
+def stream_closed_days(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Final daily power statistics for the days that a 36-hour watermark has closed, each published only once."""
+    days = replay(spark, data_dir, start_closed_days, StreamTarget.for_replay(spark, database)).read(CLOSED_TABLE)
+    return days.select(*DAY_KEY, *days.drop(*DAY_KEY, "batch_id").columns)
+
+
 def stream_latest_state(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Each turbine's last contact and last valid speed, direction and power, from a stream of the raw readings."""
     return replay(spark, data_dir, start_latest_state, StreamTarget.for_replay(spark, database)).read(STATE_TABLE)
@@ -153,6 +175,18 @@ def stream_apply_edits(spark: SparkSession, data_dir: str, database: str | None
     return warehouse.read(EDITED_TABLE).drop("event_date")
 
 
+def _power_figures() -> list[Column]:
+    power = plausible_value(POWER)
+    return named(
+        reading_count="count(*)",
+        valid_count=f"count({power})",
+        min_power_mw=f"min({power})",
+        max_power_mw=f"max({power})",
+        avg_power_mw=f"avg({power})",
+        stddev_power_mw=f"stddev_samp({power})",
+    )
+
+
 def _journal(warehouse: Warehouse, table: str, rows: DataFrame) -> tuple[DataFrame, list[date]]:
     """Append rows to a journal; return all it holds for their dates, and those dates.
 

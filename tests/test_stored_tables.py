@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleet_telemetry.functions.time import instant
 from fleet_telemetry.plans import corrections, incremental, layers, loading, maintenance, refresh
 from fleet_telemetry.quality import deliveries, files, monitoring
-from fleet_telemetry.sources.scratch import materialize, scratch_path
+from fleet_telemetry.sources.scratch import materialize, scratch_path, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.turbines import CLEANED_TABLE, DAY_KEY, KEY, SUMMARY_TABLE, clean_turbines, score_readings
 from tests.support import HEADER, assert_same_rows, frame, hour, lines_frame, reading, readings_frame, stop_at, values
@@ -38,6 +38,16 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert path.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_only_the_scratch_tables_of_a_block_are_freed_at_its_end(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        freed = materialize(materialize(kept).where("id > 0"))
+        assert freed.count() == 2
+    assert kept.count() == 3
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        freed.collect()
+
+
 def test_a_database_name_is_always_one_identifier(spark):
     with pytest.raises(AnalysisException, match="smuggled` -- "):
         Warehouse(spark, "smuggled` -- ")

@@ -8,8 +8,19 @@ from fleet_telemetry.sources.csv_files import stream_feeds
 from fleet_telemetry.sources.dataset import SCHEMAS, load_readings
 from fleet_telemetry.streaming import alerts, ingest, tables
 from fleet_telemetry.streaming.runner import StreamTarget
-from fleet_telemetry.turbines import KEY, READINGS
-from tests.support import HEADER, START, assert_same_rows, frame, hour, reading, readings_frame, stop_at, values
+from fleet_telemetry.turbines import DAY_KEY, KEY, READINGS
+from tests.support import (
+    HEADER,
+    START,
+    assert_same_rows,
+    frame,
+    hour,
+    reading,
+    readings_frame,
+    run_sql,
+    stop_at,
+    values,
+)
 
 
 class RepeatingTarget(StreamTarget):
@@ -90,6 +101,34 @@ def test_late_rows_go_aside_and_a_lower_sequence_number_takes_over(warehouse, ta
     assert values(warehouse.read(tables.LATE_TABLE), "ingest_seq") == [1]
 
 
+def test_a_day_is_published_once_when_the_watermark_has_passed_it(warehouse, target, landing):
+    closed_first_day = [(START.date(), 2, 3.0)]
+    waves = (
+        ([(20, 2.0), (20, 2.0), (50, 1.0)], []),
+        ([(20, 9.0), (23, 4.0), (61, 1.0)], closed_first_day),
+        ([(22, 9.0)], closed_first_day),
+    )
+    for powers, expected in waves:
+        rows = [reading(1, at, power=power, seq=at) for at, power in powers]
+        tables.start_closed_days(landing.after(rows), target).awaitTermination()
+        assert values(warehouse.read(tables.CLOSED_TABLE), "event_date", "reading_count", "avg_power_mw") == expected
+
+
+def test_closed_days_hold_every_reading_that_came_in_time(spark, odd_fleet):
+    statement = """
+        SELECT reading_time::DATE AS day, turbine_id, count(DISTINCT reading_time) AS sent,
+            count(DISTINCT reading_time) FILTER (ingested_at < reading_time + INTERVAL 35 HOUR) AS in_time
+        FROM turbine_readings
+        WHERE turbine_id IS NOT NULL AND day + INTERVAL 60 HOUR <= (SELECT max(reading_time) FROM turbine_readings)
+        GROUP BY ALL"""
+    closed = values(tables.stream_closed_days(spark, odd_fleet), *DAY_KEY, "reading_count")
+    counts = {(day, turbine): count for day, turbine, count in closed}
+    assert len(counts) == len(closed)
+    for row in run_sql(statement, odd_fleet).to_pylist():
+        assert row["in_time"] <= counts.pop((row["day"], row["turbine_id"]), 0) <= row["sent"]
+    assert not counts
+
+
 def test_a_late_row_never_displaces_newer_state(warehouse, target, landing):
     with stop_at(warehouse, "overwrite", tables.STATE_TABLE):
         first_wave = [reading(1, 9, speed=6.0, power=-1.0, seq=1), reading(2, 3, seq=2)]
