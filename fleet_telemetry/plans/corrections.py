@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleet_telemetry.operators.edits import apply_edits, delete_keys, patch_values
 from fleet_telemetry.sources.csv_files import FIELDS, export_csv, read_export
 from fleet_telemetry.sources.dataset import load, load_readings
-from fleet_telemetry.sources.scratch import materialize, scratch_path
+from fleet_telemetry.sources.scratch import materialize, scratch_path, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.turbines import (
     READINGS,
@@ -30,6 +30,7 @@ def score_edited_copy(readings: DataFrame, edits: DataFrame, folder: str) -> Dat
     return score_readings(materialize(read_export(readings.sparkSession, folder, edited.schema)))
 
 
+@short_lived_scratch()
 def backfill(warehouse: Warehouse, readings: DataFrame, first_date: date, last_date: date, revision: int) -> None:
     """Republish the summary from ``first_date`` to ``last_date`` inclusive, and touch no other partition.
 

@@ -15,7 +15,7 @@ from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
 from fleet_telemetry.sources.dataset import load_readings
 from fleet_telemetry.sources.loads import split_at
-from fleet_telemetry.sources.scratch import materialize
+from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse, on_dates
 from fleet_telemetry.turbines import (
     ARRIVAL_COLUMNS,
@@ -70,6 +70,7 @@ def revising(
     warehouse.set_note(table, state)
 
 
+@short_lived_scratch()
 def absorb_load(
     warehouse: Warehouse,
     readings: DataFrame,

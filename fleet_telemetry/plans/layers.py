@@ -15,7 +15,7 @@ from fleet_telemetry.plans.refresh import publish_cleaned, publish_summary
 from fleet_telemetry.sources.csv_files import FIELDS
 from fleet_telemetry.sources.dataset import load
 from fleet_telemetry.sources.lines import LINE_COLUMNS, mark_data_lines, parse_lines
-from fleet_telemetry.sources.scratch import materialize
+from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.spec import MISSING
 from fleet_telemetry.turbines import CLEANED_TABLE, DEFAULT_MULTIPLIER, READINGS, SUMMARY_TABLE, spec_for
@@ -30,6 +30,7 @@ class ReconciliationError(RuntimeError):
     """The published layers do not account for the lines that were ingested."""
 
 
+@short_lived_scratch()
 def load_layers(
     warehouse: Warehouse,
     lines: DataFrame,

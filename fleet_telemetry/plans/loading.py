@@ -10,7 +10,7 @@ from fleet_telemetry.sources.csv_files import FIELDS
 from fleet_telemetry.sources.dataset import load, load_readings
 from fleet_telemetry.sources.lines import file_marks, mark_data_lines, parse_lines
 from fleet_telemetry.sources.loads import split_by_week
-from fleet_telemetry.sources.scratch import materialize
+from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.turbines import KEY, READINGS
 
@@ -22,6 +22,7 @@ _LINE_KEY = ["source_file", "line_no"]
 _VALUES = ["ingest_seq", "wind_speed", "wind_direction", "power_output", "source_file"]
 
 
+@short_lived_scratch()
 def load_new_lines(warehouse: Warehouse, lines: DataFrame, run: int) -> None:
     """Append the readings on lines beyond each file's mark in the manifest, then move the marks.
 
@@ -52,6 +53,7 @@ def load_new_lines(warehouse: Warehouse, lines: DataFrame, run: int) -> None:
     warehouse.set_note(MANIFEST_TABLE, str(run))
 
 
+@short_lived_scratch()
 def upsert(warehouse: Warehouse, readings: DataFrame) -> None:
     """Merge one load into the table of current readings; a higher ``ingest_seq`` replaces a row wholly.
 

@@ -9,7 +9,7 @@ from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
 from fleet_telemetry.sources.csv_files import read_feeds, restore_files
 from fleet_telemetry.sources.dataset import load, load_readings
-from fleet_telemetry.sources.scratch import materialize, scratch_path
+from fleet_telemetry.sources.scratch import materialize, scratch_path, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.turbines import (
     CLEANED_TABLE,
@@ -60,6 +60,7 @@ def publish_summary(warehouse: Warehouse, threshold: float = DEFAULT_THRESHOLD)
     return warehouse.replace(SUMMARY_TABLE, scored, "event_date")
 
 
+@short_lived_scratch()
 def refresh_from_csv(
     spark: SparkSession,
     input_path: str,

@@ -10,7 +10,7 @@ from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.keys import dedupe, require_keys
 from fleet_telemetry.operators.quantiles import exact_quantiles
 from fleet_telemetry.sources.dataset import load, load_readings
-from fleet_telemetry.sources.scratch import materialize
+from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.turbines import KEY, LATE_AFTER, READINGS
 
@@ -20,6 +20,7 @@ CONFLICTS_TABLE = "conflicting_readings"
 _MEASURES = ["wind_speed", "wind_direction", "power_output"]
 
 
+@short_lived_scratch()
 def sort_out_conflicts(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     """Store one row per reading whose copies agree, and each variant of those that do not; return the latter.
 

@@ -9,7 +9,7 @@ from fleet_telemetry.functions.sql import columns, named, text_literal
 from fleet_telemetry.sources.csv_files import FIELDS, HEADER
 from fleet_telemetry.sources.dataset import load
 from fleet_telemetry.sources.lines import FILLED_LINE_NO, LINE_COLUMNS, mark_data_lines, parse_lines
-from fleet_telemetry.sources.scratch import materialize
+from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 
 ACCEPTED_TABLE = "accepted_lines"
@@ -18,6 +18,7 @@ QUARANTINE_TABLE = "malformed_lines"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+@short_lived_scratch()
 def sort_out_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store every data line in exactly one of two tables, accepted and typed or quarantined; return the latter."""
     judged = materialize(

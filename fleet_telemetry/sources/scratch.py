@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _run_folders: dict[tuple[str, str], str] = {}
 _materialized: WeakSet[DataFrame] = WeakSet()
-_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+_made_in_block: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_block")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -19,31 +19,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and read them back, which cuts their lineage.
 
     Later readers get column pruning and true sizes from the table, which a checkpoint would not give them.
     """
-    if rows in _materialized:
+    if rows in _materialized and not partition_by:
         return rows
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    _made_in_block.get([]).append(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    _made_in_block.get([]).append((rows.sparkSession, path))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _materialized.add(stored)
     return stored
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, free the tables that ``materialize`` made in it. A stream would pile them up."""
-    made: list[str] = []
+def short_lived_scratch() -> Iterator[None]:
+    """At the end of a block or a decorated function, free the tables that ``materialize`` made in it.
+
+    This is for work whose results end up in stored tables. A long-running stream would otherwise pile them up.
+    """
+    made = []
     outer = _made_in_block.set(made)
     try:
         yield
     finally:
         _made_in_block.reset(outer)
-        for folder in made:
+        for spark, folder in made:
             file_system, path = _locate(spark, folder)
             file_system.delete(path, True)
 

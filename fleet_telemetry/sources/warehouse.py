@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -14,7 +13,10 @@ from fleet_telemetry.functions.time import calendar_date
 from fleet_telemetry.operators.joins import set_aside_unrelated
 from fleet_telemetry.sources.scratch import scratch_path
 
+# Table properties: a job's own note, whether an append is under way, and whether overwrites spare other partitions.
 _NOTE = "fleet_telemetry.note"
+_APPENDING = "fleet_telemetry.appending"
+_DYNAMIC = "fleet_telemetry.dynamic_overwrite"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -53,7 +55,8 @@ class Warehouse:
         """Create an empty table with the columns of ``like``, unless the table exists."""
         columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in like.dtypes)
         levels = ", ".join(quoted(name) for name in partition_by if name)
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({levels})" if levels else ""
+        dynamic = f"OPTIONS (partitionOverwriteMode 'dynamic') TBLPROPERTIES ('{_DYNAMIC}' = 'true')"
+        layout = f"PARTITIONED BY ({levels}) {dynamic}" if levels else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) USING parquet {layout}")
 
     def read(self, table: str) -> DataFrame:
@@ -62,11 +65,14 @@ class Warehouse:
         return self.spark.table(self._name(table))
 
     def resume(self, table: str, like: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """The rows that earlier runs stored, after finishing a rewrite that was cut short.
+        """The rows that earlier runs stored, including all that a write left behind when it was cut short.
 
         A table that does not exist yet is created empty, with the columns of ``like``.
         """
         self.create(table, like, partition_by)
+        if partition_by and self._property(table, _APPENDING) == "true":
+            # Spark moves files into place before it tells the catalog about their partitions.
+            self.spark.catalog.recoverPartitions(self._name(table))
         self._finish_rewrite(table, partition_by)
         return self.read(table).select(*like.columns)
 
@@ -74,12 +80,16 @@ class Warehouse:
         """Make ``rows`` the whole table and return them as stored."""
         self._drop(_pending(table))
         self._drop(table)
-        self.append(table, rows, partition_by)
+        self.create(table, rows, partition_by)
+        self._insert(table, rows, partition_by, overwrite=False)
         return self.read(table).select(*rows.columns)
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows and leave the stored ones alone."""
+        self.create(table, rows, partition_by)
+        self._set_property(table, _APPENDING, "true")
         self._insert(table, rows, partition_by, overwrite=False)
+        self._set_property(table, _APPENDING, "false")
 
     def overwrite(
         self, table: str, rows: DataFrame, partition_by: str | None = None, dates: Iterable[date] = ()
@@ -88,21 +98,22 @@ class Warehouse:
 
         A table without a partition column is replaced whole. ``rows`` must not be read from the table.
         """
+        self.create(table, rows, partition_by)
+        if partition_by and not self._property(table, _DYNAMIC):
+            raise ValueError(f"Table {table} was made by other means, and overwriting some partitions would empty all")
         dates = set(dates)
         emptied = dates.difference(distinct_dates(rows, partition_by)) if dates else dates
         self._insert(table, rows, partition_by, overwrite=True)
         self.drop_dates(table, partition_by, emptied)
 
-    def rewrite(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, dates: Iterable[date] = ()
-    ) -> None:
+    def rewrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Like ``overwrite``, for rows that are derived from the table itself.
 
         Overwriting Parquet files is not atomic, and here they are the only copy of their rows. The new rows
         therefore go to a pending table first, from which ``resume`` can complete the step after a stop.
         """
         self.replace(_pending(table), rows)
-        self.set_note(_pending(table), json.dumps([day.isoformat() for day in dates]))
+        self.set_note(_pending(table), "complete")
         self._finish_rewrite(table, partition_by)
 
     def merge(
@@ -134,7 +145,7 @@ class Warehouse:
     def append_batch(self, table: str, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         """Add a numbered batch exactly once: it has partitions of its own, which a repeat overwrites."""
         self.create_batched(table, rows, partition_by)
-        self._insert(table, rows.selectExpr("*", f"{batch_id}L AS batch_id"), partition_by, overwrite=True)
+        self.overwrite(table, rows.selectExpr("*", f"{batch_id}L AS batch_id"), partition_by or "batch_id")
 
     def dates(self, table: str) -> list[date]:
         """The dates that a date-partitioned table holds, from the catalog alone."""
@@ -151,13 +162,17 @@ class Warehouse:
 
     def note(self, table: str) -> str | None:
         """The note left on a table, or ``None``. Replacing the table removes its note."""
-        if not self.has(table):
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._name(table)}").collect()).get(_NOTE)
+        return self._property(table, _NOTE) if self.has(table) else None
 
     def set_note(self, table: str, text: str) -> None:
         """Leave a short note on a table. It is one catalog update, so it can mark a write as complete."""
-        self.spark.sql(f"ALTER TABLE {self._name(table)} SET TBLPROPERTIES ('{_NOTE}' = {text_literal(text)})")
+        self._set_property(table, _NOTE, text)
+
+    def _property(self, table: str, name: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._name(table)}").collect()).get(name)
+
+    def _set_property(self, table: str, name: str, text: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._name(table)} SET TBLPROPERTIES ('{name}' = {text_literal(text)})")
 
     def _name(self, table: str) -> str:
         return f"{quoted(self.database)}.{quoted(table)}"
@@ -167,7 +182,6 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {self._name(table)}")
 
     def _insert(self, table: str, rows: DataFrame, partition_by: str | None, overwrite: bool) -> None:
-        self.create(table, rows, partition_by)
         session = rows.sparkSession
         session.catalog.refreshTable(self._name(table))
         rows = rows.selectExpr(*map(quoted, session.table(self._name(table)).columns))
@@ -177,10 +191,8 @@ class Warehouse:
         rows.write.insertInto(self._name(table), overwrite=overwrite)
 
     def _finish_rewrite(self, table: str, partition_by: str | None) -> None:
-        note = self.note(_pending(table))
-        if note is not None:
-            dates = [date.fromisoformat(day) for day in json.loads(note)]
-            self.overwrite(table, self.read(_pending(table)), partition_by, dates)
+        if self.note(_pending(table)):
+            self.overwrite(table, self.read(_pending(table)), partition_by)
             self._drop(_pending(table))
 
 

@@ -34,13 +34,8 @@ class StreamTarget:
 
     def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Hand each batch of the stream and its id to ``store``."""
-
-        def store_batch(batch: DataFrame, batch_id: int) -> None:
-            with short_lived_scratch(batch.sparkSession):
-                store(batch, batch_id)
-
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(store_batch).outputMode(mode).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(short_lived_scratch()(store)).outputMode(mode).trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint)
 
 

@@ -9,6 +9,9 @@ from fleet_telemetry.sources.warehouse import Warehouse
 from tests.odd_data import write_empty_data_set, write_odd_data_set
 from tests.support import TIGHT_LIMITS, settings
 
+# The suite runs thousands of tiny jobs, which gain nothing from the JVM's optimising compiler.
+_FAST_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("fleet-telemetry-tests")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _FAST_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -40,7 +40,7 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
 
 def test_only_the_scratch_tables_of_a_block_are_freed_at_its_end(spark):
     kept = materialize(spark.range(3))
-    with short_lived_scratch(spark):
+    with short_lived_scratch():
         freed = materialize(materialize(kept).where("id > 0"))
         assert freed.count() == 2
     assert kept.count() == 3
@@ -54,6 +54,23 @@ def test_a_database_name_is_always_one_identifier(spark):
     assert not spark.catalog.databaseExists("smuggled")
 
 
+def test_partitions_of_a_foreign_table_are_not_overwritten(spark, warehouse):
+    days = frame(spark, [(1, FIRST_DAY), (2, SECOND_DAY)], "id int, event_date date")
+    days.write.saveAsTable(f"{warehouse.database}.foreign_days", partitionBy="event_date")
+    with pytest.raises(ValueError):
+        warehouse.overwrite("foreign_days", days.where("id = 1"), "event_date")
+    assert warehouse.read("foreign_days").count() == 2
+
+
+def test_rows_that_landed_before_the_catalog_knew_are_found_on_resuming(spark, tmp_path):
+    warehouse = Warehouse(spark, location=str(tmp_path))
+    days = frame(spark, [(1, FIRST_DAY)], "id int, event_date date")
+    with stop_at(warehouse, "_insert", "days"):
+        warehouse.append("days", days, "event_date")
+    days.write.parquet(f"{tmp_path}/days", mode="append", partitionBy="event_date")
+    assert_same_rows(warehouse.resume("days", days, "event_date"), days)
+
+
 def test_layers_resume_at_the_first_unfinished_one(spark, warehouse):
     lines = lines_frame(spark, {"a.csv": [HEADER, *feed(0, 1, 1, 1.5, 2), "", "junk"]})
     with stop_at(warehouse, "replace", SUMMARY_TABLE):
