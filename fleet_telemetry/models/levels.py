@@ -36,6 +36,7 @@ def separate_effects(cells: DataFrame) -> DataFrame:
         cells="sort_array(collect_list(struct(unix_date(event_date) AS day, value)))",
     )
     turbines = materialize(cells.groupBy("turbine_id").agg(*per_turbine))
+    # One row per date is collected here and in each step of the solver.
     per_day = (
         turbines.selectExpr("plain_mean_mw", "inline(cells)")
         .groupBy("day")

@@ -83,9 +83,7 @@ def run_metrics(readings: DataFrame) -> DataFrame:
 
 def store_metrics(warehouse: Warehouse, metrics: DataFrame) -> DataFrame:
     """Replace the stored rows of the dates in ``metrics``, keep those of other dates, and return the table."""
-    metrics = materialize(metrics)
-    other_dates = warehouse.resume(METRICS_TABLE, like=metrics).join(metrics, "event_date", "anti")
-    warehouse.rewrite(METRICS_TABLE, other_dates.unionByName(metrics))
+    warehouse.replace_keys(METRICS_TABLE, metrics, ["event_date"])
     return warehouse.read(METRICS_TABLE)
 
 

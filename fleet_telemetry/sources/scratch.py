@@ -23,6 +23,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and read them back, which cuts their lineage.
 
     Later readers get column pruning and true sizes from the table, which a checkpoint would not give them.
+    A result of this function is returned as it is, so operators can ask for one without writing it twice.
     """
     if rows in _materialized and not partition_by:
         return rows

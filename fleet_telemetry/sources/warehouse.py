@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleet_telemetry.functions.sql import quoted, text_literal
 from fleet_telemetry.functions.time import calendar_date
 from fleet_telemetry.operators.joins import set_aside_unrelated
-from fleet_telemetry.sources.scratch import scratch_path
+from fleet_telemetry.sources.scratch import materialize, scratch_path
 
 # Table properties: a job's own note, whether an append is under way, and whether overwrites spare other partitions.
 _NOTE = "fleet_telemetry.note"
@@ -116,6 +116,14 @@ class Warehouse:
         self.set_note(_pending(table), "complete")
         self._finish_rewrite(table, partition_by)
 
+    def replace_keys(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> None:
+        """Store ``rows``, one per key, in place of the stored rows with their keys. All other rows stay."""
+        rows = materialize(rows)
+        stored = self.resume(table, rows, partition_by)
+        if partition_by:
+            stored = on_dates(stored, partition_by, distinct_dates(rows, partition_by))
+        self.rewrite(table, stored.join(rows, list(keys), "anti").unionByName(rows), partition_by)
+
     def merge(
         self,
         table: str,

@@ -10,6 +10,7 @@ from fleet_telemetry.functions.sql import columns, double, listed, named
 from fleet_telemetry.functions.time import SECOND, add_zone, drop_zone
 from fleet_telemetry.operators.edits import net_edits, overlay_edits
 from fleet_telemetry.operators.impute import assign_period
+from fleet_telemetry.operators.joins import set_aside_unrelated
 from fleet_telemetry.operators.keys import dedupe, has_key, require_keys
 from fleet_telemetry.operators.outliers import in_range, plausible_value
 from fleet_telemetry.sources.scratch import materialize
@@ -35,14 +36,16 @@ def start_daily_power(readings: DataFrame, target: StreamTarget, late_after: tim
     """Keep each turbine-day's power statistics current, and divert late rows to a side table.
 
     A row is late by its own delay, not by a watermark, so the result does not depend on how rows are batched.
+    A re-sent row can displace an earlier one, so the turbine-days in a batch are recomputed from a journal.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         target.warehouse.append_batch(LATE_TABLE, batch.where(is_late(late_after)), batch_id)
         on_time = batch.where(f"NOT {is_late(late_after)}").select(*KEY, "ingest_seq", POWER.name, "event_date")
         journal, _ = _journal(target.warehouse, ON_TIME_TABLE, on_time)
-        days = dedupe(journal, READINGS).groupBy(*DAY_KEY).agg(*_power_figures())
-        target.warehouse.overwrite(DAILY_TABLE, days, "event_date")
+        touched, _ = set_aside_unrelated(journal, on_time, DAY_KEY)
+        days = dedupe(touched, READINGS).groupBy(*DAY_KEY).agg(*_power_figures())
+        target.warehouse.replace_keys(DAILY_TABLE, days, DAY_KEY, "event_date")
 
     return target.start(assign_period(require_keys(readings, READINGS), READINGS), store)
 
@@ -76,9 +79,7 @@ def start_latest_state(readings: DataFrame, target: StreamTarget) -> StreamingQu
     """
 
     def store(changed: DataFrame, _: int) -> None:
-        changed = materialize(changed)
-        unchanged = target.warehouse.resume(STATE_TABLE, like=changed).join(changed, "turbine_id", "anti")
-        target.warehouse.rewrite(STATE_TABLE, unchanged.unionByName(changed))
+        target.warehouse.replace_keys(STATE_TABLE, changed, ["turbine_id"])
 
     state = {"last_reading_time": "max(reading_time)"}
     for measure, time_name in _TIME_OF.items():
