@@ -3,28 +3,42 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleet_telemetry.functions.sql import double, named, quoted
+from fleet_telemetry.functions.numeric import ceil_div
+from fleet_telemetry.functions.sql import columns, double, named, quoted
+from fleet_telemetry.operators.joins import join_lookup
+from fleet_telemetry.settings import rows_per_task
+from fleet_telemetry.sources.scratch import materialize
 
 
 def pairs_within(points: DataFrame, name: str, area: Sequence[str], x: str, y: str, radius: float) -> DataFrame:
     """Each point with every ``neighbour`` in its area at most ``radius`` away, itself included, and the ``distance``.
 
     Points are put in square cells as wide as the radius, and each is compared only with those in the nine
-    cells around it. The work follows the number of close pairs, however many points an area has.
+    cells around it. The work follows the number of close pairs, however many points an area has. A crowded cell
+    is cut into shards, so that its pairs are not all formed by one task.
     """
-    placed = points.select(name, *area, x, y).dropna()
-    x, y = quoted(x), quoted(y)
-    cell_x, cell_y = (f"floor({axis} / {double(radius)})" for axis in (x, y))
-    searching = placed.selectExpr("*", f"explode(sequence({cell_x} - 1, {cell_x} + 1)) AS _cell_x").selectExpr(
-        "*", f"explode(sequence({cell_y} - 1, {cell_y} + 1)) AS _cell_y"
+    x, y, cell = quoted(x), quoted(y), [*area, "_cell_x", "_cell_y"]
+    placed = (
+        points.select(name, *area, *named(_x=f"double({x})", _y=f"double({y})"))
+        .dropna()
+        .withColumns(columns(_cell_x=f"floor(_x / {double(radius)})", _cell_y=f"floor(_y / {double(radius)})"))
     )
-    found = placed.select(
-        *area, *named(_cell_x=cell_x, _cell_y=cell_y, neighbour=quoted(name), _x=f"double({x})", _y=f"double({y})")
+    # A cell of n points forms about n * n pairs.
+    shards = f"least({ceil_div('count(*) * count(*)', rows_per_task(points.sparkSession))}, count(*))"
+    cells = materialize(placed.groupBy(*cell).agg(*named(_shards=shards)))
+
+    around = placed
+    for axis in ("_cell_x", "_cell_y"):
+        around = around.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
+    searching = join_lookup(around, cells, cell, "inner").selectExpr("*", "explode(sequence(0, _shards - 1)) AS _shard")
+    found = join_lookup(placed, cells, cell, "inner").select(
+        *cell, *named(_shard=f"pmod(xxhash64({quoted(name)}), _shards)", neighbour=quoted(name), _x2="_x", _y2="_y")
     )
-    squared = f"pow({x} - _x, 2) + pow({y} - _y, 2)"
+    squared = "pow(_x - _x2, 2) + pow(_y - _y2, 2)"
     return (
-        searching.join(found, [*area, "_cell_x", "_cell_y"])
+        searching.join(found, [*cell, "_shard"])
         .where(f"{squared} <= {double(radius**2)}")
         .selectExpr(quoted(name), "neighbour", f"sqrt({squared}) AS distance")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.sql import columns, listed, named
 from fleet_telemetry.functions.time import SECOND, steps_between
+from fleet_telemetry.operators.bitsets import pack_bits
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.keys import dedupe, require_keys
 from fleet_telemetry.operators.quantiles import exact_quantiles
@@ -45,7 +46,8 @@ def sort_out_conflicts(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 
 def reconcile(readings: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each delivery's declared and loaded row counts, and a status. Replayed rows count once."""
-    loaded = readings.groupBy("delivery_id").agg(*named(loaded_rows="count(DISTINCT ingest_seq)"))
+    sequence_numbers = pack_bits(readings, ["delivery_id"], "ingest_seq")
+    loaded = sequence_numbers.groupBy("delivery_id").agg(*named(loaded_rows="sum(bit_count(bits))"))
     status = """CASE
         WHEN is_listed IS NULL THEN 'unlisted'
         WHEN declared_rows IS NULL THEN 'undeclared'

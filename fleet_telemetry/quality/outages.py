@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.numeric import total
 from fleet_telemetry.functions.sql import columns, named
-from fleet_telemetry.functions.time import EPOCH, HOUR, is_aligned, step_number
-from fleet_telemetry.operators.grid import Grid, measure_grid, restore_gaps, time_bounds
+from fleet_telemetry.functions.time import EPOCH, HOUR, is_aligned
+from fleet_telemetry.operators.bitsets import absent_numbers, pack_bits
+from fleet_telemetry.operators.grid import Grid, measure_grid, time_bounds
 from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.operators.runs import aggregate_runs
 from fleet_telemetry.sources.dataset import load, load_readings
-from fleet_telemetry.spec import MISSING, SeriesSpec
-from fleet_telemetry.turbines import KEY, READINGS, load_register, valid_orders
+from fleet_telemetry.turbines import READINGS, load_register, valid_orders
 
-_CONTACTS = SeriesSpec(READINGS.entity, READINGS.time)
 _BLOCK = 24
 
 
 def find_outages(readings: DataFrame) -> DataFrame:
     """Each turbine's runs of missing hours, and whether they touch the start or the end of the grid."""
-    grid = measure_grid(readings, _CONTACTS)
+    grid = measure_grid(readings, READINGS)
     placement = f"""CASE
         WHEN missing_hours = {grid.slot_count} THEN 'whole'
         WHEN first_slot = 0 THEN 'leading'
@@ -38,7 +37,7 @@ def match_outages_to_work(readings: DataFrame, work_orders: DataFrame) -> DataFr
     on turbine and block, so an outage meets only the orders of its own days. A block's covered hours are a bit
     mask, in which overlapping orders cannot count twice.
     """
-    grid = measure_grid(readings, _CONTACTS)
+    grid = measure_grid(readings, READINGS)
     work_slots = named(
         work_from=f"greatest({grid.first_slot_from('started_at')}, 0)",
         work_to=f"least({grid.first_slot_from('ended_at')} - 1, {grid.last_slot})",
@@ -76,7 +75,8 @@ def match_outages_to_work(readings: DataFrame, work_orders: DataFrame) -> DataFr
 def completeness_in_service(readings: DataFrame, register: DataFrame) -> DataFrame:
     """Per turbine, the full hours in which the register expects it to report and those in which it did.
 
-    Expected hours follow from the service dates by arithmetic; no grid is built.
+    Expected hours follow from the service dates by arithmetic; no grid is built. The hours reported on a day
+    are a bit mask, which drops repeats before the shuffle.
     """
     first_time, last_time = time_bounds(readings, READINGS).collect()[0]
     first_hour, last_hour = (-((EPOCH - first_time) // HOUR), (last_time - EPOCH) // HOUR) if first_time else (1, 0)
@@ -85,20 +85,24 @@ def completeness_in_service(readings: DataFrame, register: DataFrame) -> DataFra
         f"greatest(unix_date(in_service_from) * 24L, {first_hour}) AS due_from",
         f"least(unix_date(in_service_to) * 24L + 23, {last_hour}) AS due_to",
     )
-    full_hour = f"if({is_aligned('reading_time', HOUR)}, {step_number('reading_time', HOUR)}, NULL)"
-    reported = require_keys(readings, READINGS).selectExpr("turbine_id", f"{full_hour} AS hour").distinct()
+    hour_bit = f"if({is_aligned('reading_time', HOUR)}, 1 << hour(reading_time), 0)"
+    reported = (
+        require_keys(readings, READINGS)
+        .groupBy("turbine_id", *named(day_start="unix_date(date(reading_time)) * 24L"))
+        .agg(*named(hours=f"bit_count(bit_or({hour_bit}))"))
+    )
 
-    expected, observed = "greatest(max(due_to - due_from + 1), 0)", "count_if(hour BETWEEN due_from AND due_to)"
+    expected = "greatest(max(due_to - due_from + 1), 0)"
+    observed = total("if(day_start <= due_to AND day_start + 23 >= due_from, hours, 0)")
     figures = named(
         expected_hours=expected,
         observed_hours=observed,
-        unexpected_hours=f"count(hour) - {observed}",
+        unexpected_hours=f"{total('hours')} - {observed}",
         completeness=f"try_divide({observed}, {expected})",
         status="""CASE
-            WHEN count(due_from) = 0 THEN 'unregistered' WHEN count(reports) = 0 THEN 'silent' ELSE 'reporting' END""",
+            WHEN count(due_from) = 0 THEN 'unregistered' WHEN count(hours) = 0 THEN 'silent' ELSE 'reporting' END""",
     )
-    both = reported.selectExpr("*", "true AS reports").join(due, "turbine_id", "full")
-    return both.groupBy("turbine_id").agg(*figures)
+    return reported.join(due, "turbine_id", "full").groupBy("turbine_id").agg(*figures)
 
 
 def outage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +121,13 @@ def service_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _missing_runs(readings: DataFrame, grid: Grid) -> DataFrame:
-    missing = restore_gaps(readings.select(*KEY), _CONTACTS, grid).where(MISSING)
+    """Only presence matters here, so a reading is shuffled as one bit and only missing hours become rows."""
+    slots = require_keys(readings, READINGS).selectExpr("turbine_id", f"{grid.slot_of('reading_time')} AS slot")
     return aggregate_runs(
-        missing.withColumns(columns(slot=grid.slot_of("reading_time"))),
+        absent_numbers(pack_bits(slots, ["turbine_id"], "slot"), ["turbine_id"], grid.slot_count, "slot"),
         ["turbine_id"],
         "slot",
-        outage_start="min(reading_time)",
+        outage_start=grid.time_of("min(slot)"),
         missing_hours="count(*)",
         first_slot="min(slot)",
         last_slot="max(slot)",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.time import EPOCH, HOUR, floor_time, instant, step_number
+from fleet_telemetry.operators.bitsets import absent_numbers, pack_bits
 from fleet_telemetry.operators.changes import changed_dates
 from fleet_telemetry.operators.components import connected_components
 from fleet_telemetry.operators.joins import join_lookup, salted_join
@@ -88,7 +89,7 @@ def test_components_of_a_chain_a_star_and_random_edges(spark):
     assert sets == {members for members in expected.values() if len(members) > 1}
 
 
-def test_pairs_within_a_radius(spark):
+def test_pairs_within_a_radius_from_sharded_cells(spark, tight_limits):
     rng = random.Random(3)
     points = [(number, rng.randrange(2), rng.randrange(-20, 20), rng.randrange(-20, 20)) for number in range(150)]
     unplaced = [(150, None, 0, 0), (151, 0, None, 0)]
@@ -98,6 +99,17 @@ def test_pairs_within_a_radius(spark):
     ]
 
 
+def test_bit_sets_count_distinct_numbers_and_list_the_absent_ones(spark):
+    sets = {1: [*range(200), 5, 5], 2: [63, 64, 255, 299], 3: [-1], 4: [-(2**63), -65, 130, 300, 2**63 - 1]}
+    rows = frame(spark, [(key, number) for key, numbers in sets.items() for number in numbers], "id int, n bigint")
+    words = pack_bits(rows, ["id"], "n")
+    counts = words.groupBy("id").agg(F.sum(F.bit_count("bits")))
+    assert dict(counts.collect()) == {key: len(set(numbers)) for key, numbers in sets.items()}
+    assert values(absent_numbers(words, ["id"], 300, "n"), "id", "n") == [
+        (key, number) for key, numbers in sets.items() for number in range(300) if number not in numbers
+    ]
+
+
 def test_spans_merge_through_one_that_contains_others(spark):
     spans = [(1, hour(first), hour(last)) for first, last in ((0, 20), (2, 3), (10, 11), (23, 24), (27.5, 28))]
     rows = frame(spark, spans, "id int, first_time timestamp_ntz, last_time timestamp_ntz")
