@@ -1,5 +1,7 @@
 """Scoring turbines against other baselines than the plain mean of the whole fleet."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.numeric import NOISE, denoise
@@ -85,18 +87,23 @@ def clip_sigma(cleaned: DataFrame, threshold: float = DEFAULT_THRESHOLD, passes:
     """
     days = materialize(daily_means(cleaned).withColumnRenamed(DAILY_MEAN, "mean"))
     low, high = sigma_bounds(threshold, stddev=f"if(peer_stddev > {NOISE}, peer_stddev, NULL)")
-    limits, removals = [], []
-    left = peer_baseline(days, ["event_date"], "mean")
-    for number in range(1, passes + 1):
-        limits += [f"low_{number}", f"high_{number}"]
-        removals.append(f"WHEN mean < low_{number} OR mean > high_{number} THEN {number}")
-        narrowed = left.selectExpr("event_date", *limits[:-2], f"{low} AS low_{number}", f"{high} AS high_{number}")
-        kept = f"if(CASE {' '.join(removals)} END IS NULL, mean, NULL) AS kept"
-        left = peer_baseline(
-            join_by_date(days, narrowed, "event_date").selectExpr("*", kept), ["event_date", *limits], "kept"
+    limits = ["event_date", "low", "high", "cuts"]
+    left = peer_baseline(days, ["event_date"], "mean").withColumns(
+        columns(low=double(-math.inf), high=double(math.inf), cuts="array()")
+    )
+    for _ in range(passes):
+        narrowed = left.selectExpr(
+            "event_date",
+            f"greatest(low, {low}) AS low",
+            f"least(high, {high}) AS high",
+            f"concat(cuts, array(struct({low} AS low, {high} AS high))) AS cuts",
+        )
+        kept = join_by_date(days, narrowed, "event_date").selectExpr(
+            *limits, "if(mean BETWEEN low AND high, mean, NULL) AS mean"
         )
+        left = peer_baseline(kept, limits, "mean")
 
-    removed_in = f"CASE {' '.join(removals)} END"
+    removed_in = "int(nullif(array_position(transform(cuts, cut -> mean NOT BETWEEN cut.low AND cut.high), true), 0))"
     outcome = named(
         removed_in_round=removed_in,
         is_anomaly=f"{removed_in} IS NOT NULL",

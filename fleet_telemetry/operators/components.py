@@ -1,6 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.sql import named
 from fleet_telemetry.operators.joins import join_lookup
@@ -18,20 +19,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not (links := materialize(links.where("a != b").distinct())).isEmpty():
         own, other = (f"struct(xxhash64({len(merges)}, {node}) AS rank, {node} AS node)" for node in "ab")
-        merge = materialize(links.groupBy(*named(node="a")).agg(*named(component=f"min(least({own}, {other})).node")))
+        merge = materialize(links.groupBy(*named(_from="a")).agg(*named(_into=f"min(least({own}, {other})).node")))
         merges.append(merge)
         links = _follow(_follow(links, "a", merge), "b", merge)
 
-    if not merges:
-        return links.selectExpr("a AS node", "b AS component")
-    labels = merges.pop()
+    labels = merges.pop() if merges else links
     while merges:
-        labels = _follow(merges.pop(), "component", labels)
-    return labels
+        labels = _follow(merges.pop().toDF("a", "b"), "b", labels).toDF("_from", "_into")
+    return labels.toDF("node", "component")
 
 
-def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by the ones they merged into, where they did."""
-    joined = join_lookup(rows, labels.toDF(column, "_merged"), [column])
-    merged = f"coalesce(_merged, {column}) AS {column}"
-    return joined.selectExpr(*[merged if name == column else name for name in rows.columns])
+def _follow(pairs: DataFrame, side: str, merge: DataFrame) -> DataFrame:
+    """Replace the nodes on one side of the pairs by the ones they merged into, where they did."""
+    joined = join_lookup(pairs.withColumnRenamed(side, "_from"), merge, ["_from"])
+    return joined.withColumn(side, F.expr("coalesce(_into, _from)")).select("a", "b")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleet_telemetry.settings import shuffle_partitions
 from fleet_telemetry.sources.dataset import load
 from fleet_telemetry.sources.loads import split_evenly
 from fleet_telemetry.sources.scratch import scratch_path, short_lived_scratch
@@ -39,6 +40,17 @@ class StreamTarget:
         return writer.start(checkpointLocation=self.checkpoint)
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A sibling session whose streams keep their state in at most one partition per core.
+
+    Spark cannot merge small state partitions as it does shuffle partitions, and each writes files in every batch.
+    """
+    session = spark.newSession()
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,

@@ -15,7 +15,7 @@ from fleet_telemetry.operators.keys import dedupe, has_key, require_keys
 from fleet_telemetry.operators.outliers import in_range, plausible_value
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, on_dates
-from fleet_telemetry.streaming.runner import StreamTarget, replay
+from fleet_telemetry.streaming.runner import StreamTarget, replay, stateful_session
 from fleet_telemetry.turbines import DAY_KEY, DIRECTION, KEY, LATE_AFTER, POWER, READINGS, SPEED, is_late
 
 ON_TIME_TABLE = "on_time_readings"
@@ -154,13 +154,15 @@ def stream_daily_power_stats(spark: SparkSession, data_dir: str, database: str |
 
 def stream_closed_days(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Final daily power statistics for the days that a 36-hour watermark has closed, each published only once."""
-    days = replay(spark, data_dir, start_closed_days, StreamTarget.for_replay(spark, database)).read(CLOSED_TABLE)
+    target = StreamTarget.for_replay(spark, database)
+    days = replay(stateful_session(spark), data_dir, start_closed_days, target).read(CLOSED_TABLE)
     return days.select(*DAY_KEY, *days.drop(*DAY_KEY, "batch_id").columns)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Each turbine's last contact and last valid speed, direction and power, from a stream of the raw readings."""
-    return replay(spark, data_dir, start_latest_state, StreamTarget.for_replay(spark, database)).read(STATE_TABLE)
+    target = StreamTarget.for_replay(spark, database)
+    return replay(stateful_session(spark), data_dir, start_latest_state, target).read(STATE_TABLE)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
