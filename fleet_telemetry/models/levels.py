@@ -94,7 +94,7 @@ def _solve(patterns: DataFrame, cell_counts: np.ndarray, surplus: np.ndarray, to
 
 
 def _connected_days(patterns: DataFrame, days: np.ndarray) -> list[list[int]]:
-    """The sets of dates that are linked through turbines measured on more than one of them."""
+    """The sets of dates that are linked through turbines measured on more than one of them; a row per date."""
     if not patterns.where(f"size(days) = {len(days)}").isEmpty():
         return [days.tolist()]
     component = dict(connected_components(patterns.selectExpr("days[0] AS a", "explode(days) AS b")).collect())

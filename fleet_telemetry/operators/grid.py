@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -17,6 +18,8 @@ from fleet_telemetry.spec import MISSING, SeriesSpec
 ENTITY_BUCKETS = 1024
 OFF_GRID = -1
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -87,6 +90,8 @@ def measure_grid(rows: DataFrame, spec: SeriesSpec) -> Grid:
     else:
         return Grid(EPOCH, spec.step, 0)
     slot_count = (last - first) // spec.step + 1
+    if not spec.bounds and all(bucket.most_rows * 100 < slot_count for bucket in buckets):
+        log.warning("The grid from %s to %s is over 99%% empty; set bounds if a stray time stretched it", first, last)
     crowded = sorted(bucket.number for bucket in buckets if bucket.most_rows > 2 * slot_count)
     return Grid(first, spec.step, slot_count, tuple(crowded))
 

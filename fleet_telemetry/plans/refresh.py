@@ -11,6 +11,7 @@ from fleet_telemetry.sources.csv_files import read_feeds, restore_files
 from fleet_telemetry.sources.dataset import load, load_readings
 from fleet_telemetry.sources.scratch import materialize, scratch_path, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
+from fleet_telemetry.spec import Bounds
 from fleet_telemetry.turbines import (
     CLEANED_TABLE,
     DAILY_MEAN,
@@ -49,9 +50,11 @@ def describe_anomaly(anomaly: Row) -> str:
     return "{} turbine {}: {:.3f} MW against a fleet mean of {:.3f} MW, z = {:+.2f}, {:.0f}% complete".format(*anomaly)
 
 
-def publish_cleaned(warehouse: Warehouse, readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLIER) -> DataFrame:
+def publish_cleaned(
+    warehouse: Warehouse, readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLIER, bounds: Bounds | None = None
+) -> DataFrame:
     """Clean raw readings and replace the cleaned table with them."""
-    return warehouse.replace(CLEANED_TABLE, clean_turbines(readings, iqr_multiplier), "event_date")
+    return warehouse.replace(CLEANED_TABLE, clean_turbines(readings, iqr_multiplier, bounds), "event_date")
 
 
 def publish_summary(warehouse: Warehouse, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -67,14 +70,16 @@ def refresh_from_csv(
     database: str | None = DEFAULT_DATABASE,
     threshold: float = DEFAULT_THRESHOLD,
     iqr_multiplier: float = DEFAULT_MULTIPLIER,
+    bounds: Bounds | None = None,
 ) -> Refreshed:
     """Rebuild both published tables from the CSV files under a path or glob, and report the first anomalies.
 
     The text is parsed once. Nothing depends on what was stored before, so a run can always be repeated.
+    ``bounds`` gives the first and last hour to publish; by default they are those of the readings.
     """
     warehouse = Warehouse(spark, database)
     readings = require_keys(materialize(read_feeds(spark, input_path)), READINGS)
-    cleaned = publish_cleaned(warehouse, readings, iqr_multiplier)
+    cleaned = publish_cleaned(warehouse, readings, iqr_multiplier, bounds)
     summary = publish_summary(warehouse, threshold)
     anomalies = first_anomalies(summary).collect()
     for anomaly in anomalies:

@@ -157,8 +157,8 @@ class Warehouse:
 
     def dates(self, table: str) -> list[date]:
         """The dates that a date-partitioned table holds, from the catalog alone."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
-        values = (row[0].rpartition("=")[2] for row in listed)
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
+        values = (row[0].rpartition("=")[2] for row in partitions)
         return sorted(date.fromisoformat(value) for value in values if value != _NULL_PARTITION)
 
     def drop_dates(self, table: str, partition_by: str, dates: Iterable[date]) -> None:

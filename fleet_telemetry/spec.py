@@ -8,6 +8,8 @@ from typing import Literal
 
 MISSING = "is_missing_record"
 
+Bounds = tuple[datetime, datetime]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -72,7 +74,7 @@ class SeriesSpec:
     grain: Literal["day", "week", "month"] = "day"
     period: str = "event_date"
     precedence: tuple[str, ...] = ()
-    bounds: tuple[datetime, datetime] | None = None
+    bounds: Bounds | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.entity, str) or not self.entity:

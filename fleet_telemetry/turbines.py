@@ -11,7 +11,7 @@ from fleet_telemetry.operators.cleaning import clean
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD, score_against_peers
 from fleet_telemetry.operators.summary import summarise
 from fleet_telemetry.sources.dataset import load, load_readings
-from fleet_telemetry.spec import Measure, SeriesSpec
+from fleet_telemetry.spec import Bounds, Measure, SeriesSpec
 
 DEFAULT_MULTIPLIER = 1.5
 LATE_AFTER = timedelta(hours=36)
@@ -67,9 +67,11 @@ def spec_for(readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLIER) ->
     )
 
 
-def clean_turbines(readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLIER) -> DataFrame:
-    """Raw readings as a complete, cleaned hourly series per turbine."""
-    return clean(readings, spec_for(readings, iqr_multiplier)).drop(*ARRIVAL_COLUMNS)
+def clean_turbines(
+    readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLIER, bounds: Bounds | None = None
+) -> DataFrame:
+    """Raw readings as a complete, cleaned hourly series per turbine, between ``bounds`` if they are given."""
+    return clean(readings, replace(spec_for(readings, iqr_multiplier), bounds=bounds)).drop(*ARRIVAL_COLUMNS)
 
 
 def summarise_days(cleaned: DataFrame, **extra: str) -> DataFrame:

@@ -85,6 +85,14 @@ def test_the_grid_starts_at_the_earliest_time_unless_bounds_are_given(spark):
     assert in_time_order(bounded, "reading_time", MISSING) == [(hour(0), True), (hour(1), False)]
 
 
+def test_a_stray_time_is_reported_and_bounds_keep_it_out(spark, caplog):
+    readings = readings_frame(spark, [reading(1, 0), reading(1, 1), reading(1, -400_000)])
+    assert in_time_order(clean_turbines(readings, bounds=(hour(0), hour(1))), "reading_time") == [hour(0), hour(1)]
+    assert "stray time" not in caplog.text
+    assert measure_grid(readings, READINGS).slot_count == 400_002
+    assert "stray time" in caplog.text
+
+
 def test_a_day_without_readings_takes_the_turbine_median(spark):
     rows = [reading(1, 22, power=None)] + [reading(2, 24 + at, power=1.0 + at) for at in range(3)]
     summary = summarise_days(clean_turbines(readings_frame(spark, rows))).where(F.col("event_date") == START.date())
