@@ -24,7 +24,8 @@ FIELDS = {
 
 _MIN_LINES_PER_PART = 10_000
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
-_FEED_OPTIONS = {"header": True, "escape": '"'}
+# Spark fails a whole read on one line with more than maxColumns fields, and by default a 40 KB junk line can do that.
+_FEED_OPTIONS = {"header": True, "escape": '"', "maxColumns": 500_000}
 _LOSSLESS_OPTIONS = {
     "header": True,
     "escape": '"',

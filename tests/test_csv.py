@@ -8,11 +8,11 @@ from pyspark.errors import AnalysisException
 from fleet_telemetry.__main__ import main
 from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.plans.refresh import refresh_from_csv
-from fleet_telemetry.sources.csv_files import export_csv, read_export, read_feeds
+from fleet_telemetry.sources.csv_files import export_csv, read_export, read_feeds, restore_files
 from fleet_telemetry.sources.dataset import load_readings
-from fleet_telemetry.sources.lines import read_lines
+from fleet_telemetry.sources.lines import parse_lines, read_lines
 from fleet_telemetry.turbines import CLEANED_TABLE, READINGS, SUMMARY_TABLE
-from tests.support import HEADER, START, assert_same_rows, settings, values
+from tests.support import HEADER, START, assert_same_rows, lines_frame, settings, values
 
 TIME = "2024-03-01 00:00:00"
 
@@ -36,6 +36,16 @@ def test_an_unreadable_field_is_null_and_the_rest_of_its_line_stays(spark, tmp_p
     ]
 
 
+def test_files_and_lines_read_alike_however_bad_a_line_is(spark, tmp_path):
+    junk = [f"{TIME},1,5,90,2" + ",0" * 50_000, f'{TIME},2,5,90,"2', "\x00#", '"' * 9_999]
+    junk += [f"{TIME},3,{'9' * 9_999}x,\\,2"]
+    lines = lines_frame(spark, {"a.csv": [HEADER, *junk, f"{TIME},4,5,90,2"]})
+    restore_files(lines, str(tmp_path))
+    expected = [(1, 5.0, 90), (2, 5.0, 90), (3, None, None), (4, 5.0, 90)]
+    for rows in (read_feeds(spark, str(tmp_path)), parse_lines(lines)):
+        assert values(require_keys(rows, READINGS), "turbine_id", "wind_speed", "wind_direction") == expected
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3000)]
     (tmp_path / "long.csv").write_text("\n".join(lines))
