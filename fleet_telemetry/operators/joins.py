@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fleet_telemetry.functions.numeric import ceil_div, total
-from fleet_telemetry.functions.sql import named, quoted
+from fleet_telemetry.functions.sql import named, quoted, spare_name
 from fleet_telemetry.settings import broadcast_bytes, rows_per_task
 from fleet_telemetry.sources.scratch import materialize
 
@@ -54,22 +54,23 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     the row it also spreads exact copies, and unlike a random number it is the same when a task is retried.
     """
     types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS {types[key]})' for key in keys)}) AS _key_hash"
+    hashed, salts, salt = (spare_name(rows, name) for name in ("_key_hash", "_salts", "_salt"))
+    key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS {types[key]})' for key in keys)}) AS {hashed}"
     hot_keys = materialize(
         rows.groupBy(F.expr(key_hash))
-        .agg(*named(_salts=ceil_div("count(*)", rows_per_task(rows.sparkSession))))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
+        .agg(F.expr(ceil_div("count(*)", rows_per_task(rows.sparkSession))).alias(salts))
+        .where(f"{salts} > 1")
+        .orderBy(F.desc(salts))
         .limit(MAX_SALTED_KEYS)
     )
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        sized = side.selectExpr("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return sized.selectExpr("* EXCEPT (_key_hash, _salts)", f"{salt} AS _salt")
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        sized = side.selectExpr("*", key_hash).join(F.broadcast(hot_keys), hashed, "left")
+        return sized.selectExpr(f"* EXCEPT ({hashed}, {salts})", f"{value} AS {salt}")
 
-    spread = salted(rows, "pmod(xxhash64(spark_partition_id()), coalesce(_salts, 1))")
-    copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    spread = salted(rows, f"pmod(xxhash64(spark_partition_id()), coalesce({salts}, 1))")
+    copied = salted(lookup, f"explode(sequence(0, coalesce({salts}, 1) - 1))")
+    return spread.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _fits_broadcast(stored: DataFrame) -> bool:
