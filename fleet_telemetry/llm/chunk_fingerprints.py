@@ -23,7 +23,7 @@ CHUNK = np.dtype([("digest", ">u8"), ("length", ">u2")])
 
 @dataclass(frozen=True)
 class Chunker:
-    """Chunk sizes in bytes. Cuts are ``2 ** normalisation`` times rarer before ``usual``, and as much likelier after."""
+    """Chunk sizes in bytes. A cut is ``2 ** normalisation`` times rarer before ``usual`` and likelier after."""
 
     shortest: int = 16
     usual: int = 64

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleet_telemetry.llm.common import bounded_sample, let, read_table
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-SHORTEST_ASSIGNED = 6
+SHORTEST_VALUE = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"[0-9a-f]{24,}"
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -28,6 +28,7 @@ _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=
 _ALPHABET = "".join(_CLASSES)
 _CLASS_OF_STATE = [" ", *(characters for characters in _CLASSES for _ in characters)]
 _STATES = len(_CLASS_OF_STATE)
+_PLAIN_WORD = r"(?<![A-Za-z0-9+=])(?:[A-Z]?[a-z]{2,20}|[A-Z]{2,20})(?![A-Za-z0-9])"
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def labelled_samples(docs: DataFrame, max_docs: int = 1_000, per_doc: int = 32,
     Ordinary samples are the corpus's own words, joined in the usual styles of identifiers, paths and numbers, so the
     model knows its languages. Random ones are digests, spelt in the alphabets in which keys are issued.
     """
-    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+=])(?:[A-Z]?[a-z]{2,20}|[A-Z]{2,20})(?![A-Za-z0-9])"), 0)
+    words = F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0)
     draws = (
         bounded_sample(docs.select("doc_id", "text"), max_docs, seed)
         .select(F.xxhash64("text").alias("salt"), words.alias("words"))
@@ -139,7 +140,7 @@ def secret_spans(text: Column, model: RandomnessModel, min_length: int = 16, min
     """
     text = F.coalesce(text, F.lit(""))
     by_pattern = F.concat(
-        _spans(text, 0, ASSIGNMENT, lambda found: F.length(F.regexp_extract(found, ASSIGNMENT, 2)) >= SHORTEST_ASSIGNED),
+        _spans(text, 0, ASSIGNMENT, lambda found: F.length(F.regexp_extract(found, ASSIGNMENT, 2)) >= SHORTEST_VALUE),
         _spans(text, 1, ACCESS_KEY, lambda found: F.lit(True)),
         _spans(text, 2, HEX_RUN, lambda found: F.lit(True)),
     )

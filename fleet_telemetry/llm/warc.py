@@ -201,8 +201,8 @@ def page_index(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored = index.where(~is_revisit)
     originals = stored.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
-    revisits = salted_join(index.where(is_revisit).select("page_id", "record_type", "original"), originals, ["original"])
-    return stored.unionByName(revisits, allowMissingColumns=True).drop("original")
+    revisits = index.where(is_revisit).select("page_id", "record_type", "original")
+    return stored.unionByName(salted_join(revisits, originals, ["original"]), allowMissingColumns=True).drop("original")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
