@@ -22,6 +22,7 @@ from fleet_telemetry.sources.scratch import materialize
 
 _IDS = pa.list_(pa.int32())
 _SLICE_BYTES = 4 * 2**20
+_TIER = "floor(4 * log2(uses))"
 
 
 def encode_texts(
@@ -38,7 +39,7 @@ def encode_texts(
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col(key).alias("key"), utf8("text").alias("text"))
     lexicon = materialize(segment_words(_count_words(texts, vocabulary, longest_word), vocabulary))
-    is_common = F.col("tier") >= _lowest_tier_within(lexicon, broadcast_bytes)
+    is_common = F.expr(_TIER) >= _lowest_tier_within(lexicon, broadcast_bytes)
     common = docs.sparkSession.sparkContext.broadcast(lexicon.where(is_common).select("word", "ids").toArrow())
     rare_words = (
         _rare_words(texts, vocabulary, common, longest_word)
@@ -68,7 +69,7 @@ def encode_texts(
 
 
 def _count_words(texts: DataFrame, vocabulary: Vocabulary, longest_word: int) -> DataFrame:
-    """Each distinct ``word`` and its frequency ``tier``, which goes up by four when its count doubles."""
+    """Each distinct ``word`` and the number of its ``uses``, counted in each task before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,12 +78,12 @@ def _count_words(texts: DataFrame, vocabulary: Vocabulary, longest_word: int) ->
                 yield pa.record_batch([counted.field(0).cast(pa.string()), counted.field(1)], ["word", "uses"])
 
     counts = texts.select("text").mapInArrow(count, "word string, uses long").where(F.length("word") <= longest_word)
-    return counts.groupBy("word").agg(F.floor(4 * F.log2(F.sum("uses"))).alias("tier"))
+    return counts.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
 def _lowest_tier_within(lexicon: DataFrame, max_bytes: int) -> int:
     """The lowest tier from which on all words fit into ``max_bytes``. There are at most 256 tiers."""
-    sizes = lexicon.groupBy("tier").agg(F.sum(8 + F.octet_length("word") + 4 * F.size("ids")))
+    sizes = lexicon.groupBy(F.expr(_TIER)).agg(F.sum(8 + F.octet_length("word") + 4 * F.size("ids")))
     for tier, size in sorted(sizes.collect(), reverse=True):
         if (max_bytes := max_bytes - size) < 0:
             return tier + 1

@@ -9,35 +9,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleet_telemetry.llm.piece_vocabulary import Vocabulary
+from fleet_telemetry.sources.scratch import materialize
 
-# Per kind of model: the cost of the empty path, of a piece, of a character without one, and of a longer path.
-# A list of merges ends in a sentinel, so that one more merge always beats none.
-_BPE_COSTS = (f"array({2**63 - 1}L)", "merges", "array()", "sort_array({} || transform(edge.cost, m -> m + edge.start))")
-_UNIGRAM_COSTS = ("0D", "-score", "0D", "{} + edge.cost")
+# Per kind of model: the cost of the empty path, of a piece, and of a path with one more edge. A list of merges ends
+# in a sentinel, so that one more merge always beats none. A character without a piece costs nothing.
+_BPE_COSTS = (
+    f"array({2**63 - 1}L)",
+    "merges",
+    "if(edge.start + 1 = stop, {0}, sort_array({0} || transform(edge.cost, merge -> merge + edge.start)))",
+)
+_UNIGRAM_COSTS = ("0D", "-score", "{0} + coalesce(edge.cost, 0D)")
+# A character gives about three edges, so a task sorts some tens of megabytes and does not spill.
+_CHARACTERS_PER_TASK = 100_000
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the piece ``ids`` to a table with one row per ``word``. Null and empty words are left out.
+    """``word``, ``uses`` and the piece ``ids`` for a table of distinct words. Null and empty words are left out.
 
-    The piece table is broadcast; the model file bounds it. If ``words`` comes from grouping by word, the edges are
-    grouped where they are made, without a shuffle. A character that is no piece becomes its UTF-8 bytes. Of unigram
+    The piece table is broadcast; the model file bounds it. Words are dealt to tasks before they are exploded, so
+    their edges are grouped where they are made. A character that is no piece becomes its UTF-8 bytes. Of unigram
     paths with equal scores, that with the smallest ids wins. Work grows with the square of a word's length.
     """
-    empty, piece_cost, fallback_cost, extended = _BPE_COSTS if vocabulary.is_bpe else _UNIGRAM_COSTS
+    empty, piece_cost, extended = _BPE_COSTS if vocabulary.is_bpe else _UNIGRAM_COSTS
     pieces = words.sparkSession.createDataFrame(vocabulary.pieces).selectExpr("piece", "id", f"{piece_cost} AS cost")
-    byte_id = f"{vocabulary.first_byte_id} + int(conv(substr(hex(piece), 2 * place - 1, 2), 16, 10))"
-    edge_ids = f"if(id IS NULL, transform(sequence(1, octet_length(piece)), place -> {byte_id}), array(id))"
+    words = materialize(words.select("word", "uses").where("word != ''"))
+    characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     lattices = (
-        words.selectExpr("word", "struct(*) AS given", "explode(sequence(1, length(word))) AS stop")
-        .where("word != ''")
+        words.repartition(1 + characters // _CHARACTERS_PER_TASK, "word")
+        .selectExpr("*", "explode(sequence(1, length(word))) AS stop")
         .selectExpr("*", f"explode(sequence(greatest(stop - {vocabulary.longest_piece}, 0), stop - 1)) AS start")
         .selectExpr("*", "substr(word, start + 1, stop - start) AS piece")
         .join(F.broadcast(pieces), "piece", "left")
         .where("id IS NOT NULL OR stop = start + 1")
-        .selectExpr("*", f"struct(stop, start, {edge_ids} AS ids, coalesce(cost, {fallback_cost}) AS cost) AS edge")
-        .groupBy("word")
-        .agg(F.first("given").alias("given"), F.collect_list("edge").alias("edges"))
+        .groupBy("word", "uses")
+        .agg(F.collect_list(F.struct("start", "stop", "id", "cost")).alias("edges"))
     )
+    character = "substr(word, stop, 1)"
+    byte_id = f"{vocabulary.first_byte_id} + int(conv(substr(hex({character}), 2 * place - 1, 2), 16, 10))"
+    byte_ids = f"transform(sequence(1, octet_length({character})), place -> {byte_id})"
     best_path = f"""
         aggregate(
             sequence(1, length(word)),
@@ -46,10 +55,9 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 filter(edges, edge -> edge.stop = stop),
                 edge -> named_struct(
                     'cost', {extended.format("best[edge.start].cost")},
-                    'ids', best[edge.start].ids || edge.ids
+                    'ids', best[edge.start].ids || if(edge.id IS NULL, {byte_ids}, array(edge.id))
                 )
             ))),
             best -> element_at(best, -1).ids
         )"""
-    kept = (F.col("given")[name].alias(name) for name in words.columns if name.lower() != "ids")
-    return lattices.select(*kept, F.expr(best_path).alias("ids"))
+    return lattices.selectExpr("word", "uses", f"{best_path} AS ids")

@@ -70,11 +70,11 @@ def test_a_model_that_normalises_is_refused(vocabulary, tmp_path):
         altered(vocabulary, tmp_path, SQUEEZING_SPACES)
 
 
-def test_the_lattice_adds_no_shuffle_and_no_python(spark, vocabulary):
-    words = frame(spark, [(" the",), ("",), (None,)], "word string").groupBy("word").count()
+def test_the_lattice_shuffles_only_words_and_runs_no_python(spark, vocabulary):
+    words = frame(spark, [(" the", 1), ("", 1), (None, 1)], "word string, uses bigint")
     segmented = segment_words(words, vocabulary)
     plan = physical_plan(segmented)
-    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
+    assert "ENSURE_REQUIREMENTS" not in plan and "Python" not in plan
     assert values(segmented, "ids") == library_ids(vocabulary, ["the"])
 
 
