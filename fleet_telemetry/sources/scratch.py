@@ -9,6 +9,8 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
 _materialized: WeakSet[DataFrame] = WeakSet()
 _made_in_block: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_block")
@@ -52,6 +54,17 @@ def short_lived_scratch() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as soon as it ends, not when the driver next collects garbage."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple:
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(folder)
