@@ -11,15 +11,17 @@ from fleet_telemetry.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``, each linked ``node`` and its ``component``, which is named after one of its nodes.
 
-    In each pass every node merges into whichever of itself and its neighbours hashes lowest. That shrinks any
-    graph, long chains included, by a constant share on average, so the passes grow with the logarithm of the
-    largest component and each is smaller than the last.
+    In each pass every node merges into the node within two steps that hashes lowest. That collapses a star at once
+    and shrinks any graph, long chains included, by a constant share on average, so the passes grow with the
+    logarithm of the largest component and each is smaller than the last.
     """
     links = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
     merges = []
     while not (links := materialize(links.where("a != b").distinct())).isEmpty():
         own, other = (f"struct(xxhash64({len(merges)}, {node}) AS rank, {node} AS node)" for node in "ab")
-        merge = materialize(links.groupBy(*named(_from="a")).agg(*named(_into=f"min(least({own}, {other})).node")))
+        nearby = links.groupBy("b").agg(*named(_lowest=f"min(least({own}, {other}))"))
+        reach = join_lookup(links, nearby, ["b"], "inner")
+        merge = materialize(reach.groupBy(*named(_from="a")).agg(*named(_into="min(_lowest).node")))
         merges.append(merge)
         links = _follow(_follow(links, "a", merge), "b", merge)
 
