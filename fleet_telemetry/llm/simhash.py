@@ -67,14 +67,13 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 4, block: int = 512
     # Buckets that share a hash are merely compared together.
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
     entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select("fingerprint", bucket)
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("blocks")).where("blocks > 1")
+    shared = entries.groupBy("bucket").count().where("count > 1").selectExpr("bucket", f"ceil(count / {block}) blocks")
     tiles = (
-        join_lookup(entries, crowded, ["bucket"])
+        join_lookup(entries, shared, ["bucket"], "inner")
         .selectExpr("*", "pmod(xxhash64(fingerprint, bucket), blocks) AS own")
         .selectExpr("*", "explode_outer(array_remove(sequence(0L, blocks - 1), own)) AS other")
         .groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
         .agg(F.collect_list("fingerprint").alias("members"))
-        .where("size(members) > 1")
     )
 
     def span_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
