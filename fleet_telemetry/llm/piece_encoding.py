@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole corpora, with the ids that the model's own encoder gives.
 
-Every distinct word goes through the lattice once. Texts are then put together from the words' ids, without ever
-becoming a row per word: the commonest words are broadcast, and each text is joined with a list of its rare ones.
+Texts never become a row per word. The commonest words go through the lattice once and are broadcast; each text's
+other words go through it beside that text's key and come back as one list, which is joined to the text.
 """
 
 from collections.abc import Iterator
@@ -15,57 +15,74 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.sql import spare_name
-from fleet_telemetry.llm.common import read_table, utf8
+from fleet_telemetry.llm.common import read_table, utf8, with_fields
 from fleet_telemetry.llm.piece_lattice import segment_words
 from fleet_telemetry.llm.piece_vocabulary import Vocabulary, load_vocabulary
-from fleet_telemetry.sources.scratch import materialize
+from fleet_telemetry.sources.scratch import freeing_shuffles, materialize, short_lived_scratch
 
 _IDS = pa.list_(pa.int32())
 _SLICE_BYTES = 4 * 2**20
-_TIER = "floor(4 * log2(uses))"
 
 
 def encode_texts(
     docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 16 * 2**20, longest_word: int = 256
 ) -> DataFrame:
-    """Add ``ids``, the pieces of each row's whole ``text``, replacing any column of that name.
+    """Add the piece ``ids`` of each row's whole ``text``, and ``round_trip``: whether they decode to that text.
 
-    Null and empty texts have no ids, and repeated rows each get theirs. The two limits never change the result.
-    At most ``broadcast_bytes`` of words and ids are broadcast. The lattice takes words of up to ``longest_word``
-    characters, which bounds its groups; a longer run that cannot be cut is encoded sequentially where it stands.
+    Null and empty texts have no ids, repeated rows each get theirs, and the two columns replace any of the same
+    names. The limits never change the result. At most ``broadcast_bytes`` of words are broadcast, with at most one
+    id per byte. The lattice takes words of up to ``longest_word`` characters, which bounds its groups; a longer run
+    that cannot be cut is encoded sequentially where it stands.
     """
     key, rare = spare_name(docs, "text_key"), spare_name(docs, "rare_words")
     # The id spreads copies of one text over tasks. Texts that share a key merely share a longer list of words.
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col(key).alias("key"), utf8("text").alias("text"))
-    lexicon = materialize(segment_words(_count_words(texts, vocabulary, longest_word), vocabulary))
-    is_common = F.expr(_TIER) >= _lowest_tier_within(lexicon, broadcast_bytes)
-    common = docs.sparkSession.sparkContext.broadcast(lexicon.where(is_common).select("word", "ids").toArrow())
+    common, rare_bytes = _common_words(texts, vocabulary, broadcast_bytes, longest_word)
     rare_words = (
-        _rare_words(texts, vocabulary, common, longest_word)
-        .join(lexicon.where(~is_common), "word")
+        segment_words(_rare_words(texts, vocabulary, common, longest_word), vocabulary, rare_bytes, deal_by="key")
         .groupBy(F.col("key").alias(key))
-        .agg(F.collect_set(F.struct("word", "ids")).alias(rare))
+        .agg(F.collect_list(F.struct("word", "ids")).alias(rare))
     )
 
     def assemble(texts: pa.Array, rare: pa.Array) -> pa.Array:
         words = vocabulary.words(texts)
         used = words.values.dictionary_encode()
+        shared = common.value.filter(pc.is_in(common.value["word"], used.dictionary))
+        joined_words, joined_ids = rare.flatten().flatten()
         overlong = used.dictionary.filter(pc.greater(pc.utf8_length(used.dictionary), longest_word))
         overlong_ids = vocabulary.word_encoder().encode(overlong.to_pylist(), num_threads=1) if len(overlong) else []
-        joined_words, joined_ids = rare.flatten().flatten()
-        known = _concatenated([*common.value["word"].chunks, joined_words, overlong], pa.large_string())
-        ids = _concatenated([*common.value["ids"].chunks, joined_ids, pa.array(overlong_ids, _IDS)], _IDS)
-        per_word = ids.take(pc.index_in(used.dictionary, known)).take(used.indices)
+        known = _concatenated([*shared["word"].chunks, joined_words, overlong], pa.large_string())
+        known_ids = _concatenated([*shared["ids"].chunks, joined_ids, pa.array(overlong_ids, _IDS)], _IDS)
+        per_word = known_ids.take(pc.index_in(used.dictionary, known)).take(used.indices)
         if per_word.null_count:
             raise RuntimeError("The texts changed while they were being encoded")
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+        ids = pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+        return pa.StructArray.from_arrays([ids, pc.equal(vocabulary.decode(ids), texts)], ["ids", "round_trip"])
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def encode(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        return _concatenated([assemble(texts[rows], rare[rows]) for rows in _slices(pc.binary_length(texts))], _IDS)
+        return pa.concat_arrays([assemble(texts[rows], rare[rows]) for rows in _slices(pc.binary_length(texts))])
+
+    return with_fields(keyed.join(rare_words, key, "left"), encode(utf8("text"), rare)).drop(key, rare)
+
 
-    return keyed.join(rare_words, key, "left").withColumn("ids", encode(utf8("text"), rare)).drop(key, rare)
+@short_lived_scratch()
+def _common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int, longest_word: int) -> tuple[Broadcast, int]:
+    """The commonest words that fit into ``max_bytes``, with their ids; and the bytes of all uses of the others."""
+    spark = texts.sparkSession
+    with freeing_shuffles(spark):
+        words = materialize(_count_words(texts, vocabulary, longest_word))
+        # Four tiers to each doubling of the count make at most 256 rows.
+        tier, size = F.floor(4 * F.log2("uses")), F.octet_length("word")
+        tiers = sorted(words.groupBy(tier).agg(F.sum(size), F.sum(size * F.col("uses"))).collect())
+        taken = 0
+        while tiers and taken + tiers[-1][1] <= max_bytes:
+            taken += tiers.pop()[1]
+        common = words.where(tier > (tiers[-1][0] if tiers else -1)).select("word")
+        table = segment_words(common, vocabulary, taken).toArrow()
+    table = table.cast(pa.schema({"word": pa.large_string(), "ids": _IDS})).combine_chunks()
+    return spark.sparkContext.broadcast(table), sum(used for _, _, used in tiers)
 
 
 def _count_words(texts: DataFrame, vocabulary: Vocabulary, longest_word: int) -> DataFrame:
@@ -81,27 +98,19 @@ def _count_words(texts: DataFrame, vocabulary: Vocabulary, longest_word: int) ->
     return counts.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def _lowest_tier_within(lexicon: DataFrame, max_bytes: int) -> int:
-    """The lowest tier from which on all words fit into ``max_bytes``. There are at most 256 tiers."""
-    sizes = lexicon.groupBy(F.expr(_TIER)).agg(F.sum(8 + F.octet_length("word") + 4 * F.size("ids")))
-    for tier, size in sorted(sizes.collect(), reverse=True):
-        if (max_bytes := max_bytes - size) < 0:
-            return tier + 1
-    return 0
-
-
 def _rare_words(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast, longest_word: int) -> DataFrame:
     """``(key, word)`` for the words of each text that were not broadcast. The hot words are thus not among them."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value["word"].cast(pa.large_string()).combine_chunks()
         for batch in batches:
             for rows in _slices(pc.binary_length(batch["text"])):
                 words = vocabulary.words(batch["text"][rows])
-                uses = pa.table({"key": batch["key"][rows].take(words.value_parent_indices()), "word": words.values})
-                rare = uses.filter(pc.invert(pc.is_in(words.values, known)))
-                rare = rare.cast(pa.schema({"key": pa.int64(), "word": pa.string()}))
-                yield from rare.group_by(["key", "word"], use_threads=False).aggregate([]).to_batches()
+                used = words.values.dictionary_encode()
+                is_rare = np.ones(len(used.dictionary), bool)
+                is_rare[pc.index_in(common.value["word"], used.dictionary).drop_null().to_numpy()] = False
+                places = np.flatnonzero(is_rare[used.indices.to_numpy()])
+                keys = batch["key"][rows].take(words.offsets.to_numpy().searchsorted(places, side="right") - 1)
+                yield pa.record_batch([keys, words.values.take(places).cast(pa.string())], ["key", "word"])
 
     return texts.mapInArrow(pick, "key long, word string").where(F.length("word") <= longest_word)
 
@@ -122,29 +131,19 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
     Null gives the empty text. Control ids, the unknown id, nulls and ids outside the vocabulary add nothing, and
     bytes that are not UTF-8 become U+FFFD.
     """
-    surfaces = vocabulary.surfaces
-
-    def join(ids: pa.Array) -> list[str]:
-        ids = ids.fill_null(pa.scalar([], ids.type))
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        parts = surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(surfaces)))).fill_null(b"")
-        grouped = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), parts)
-        texts = pc.binary_join(grouped, pa.scalar(b"", surfaces.type)).to_pylist()
-        return [text.removeprefix(b" ").decode(errors="replace") for text in texts]
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(join(ids[rows]), pa.string()) for rows in _slices(ids.value_lengths())])
+        texts = (text for rows in _slices(ids.value_lengths()) for text in vocabulary.decode(ids[rows]).to_pylist())
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     return decode(ids)
 
 
 def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row: ``doc_id``, its ``ids``, their number ``n_pieces``, and whether decoding them gives the text back."""
-    restored = decode_ids("ids", vocabulary) == F.coalesce("text", F.lit(""))
-    return encode_texts(docs.select("doc_id", "text"), vocabulary).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), restored.alias("round_trip")
-    )
+    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "round_trip")
 
 
 def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -8,56 +8,60 @@ smallest sorted list of merges. That order is kept when a piece is appended, whi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleet_telemetry.llm.piece_vocabulary import Vocabulary
-from fleet_telemetry.sources.scratch import materialize
-
-# Per kind of model: the cost of the empty path, of a piece, and of a path with one more edge. A list of merges ends
-# in a sentinel, so that one more merge always beats none. A character without a piece costs nothing.
-_BPE_COSTS = (
-    f"array({2**63 - 1}L)",
-    "merges",
-    "if(edge.start + 1 = stop, {0}, sort_array({0} || transform(edge.cost, merge -> merge + edge.start)))",
-)
-_UNIGRAM_COSTS = ("0D", "-score", "{0} + coalesce(edge.cost, 0D)")
+from fleet_telemetry.llm.piece_vocabulary import PIECE_MARK, POSITION_STRIDE, Vocabulary
+
 # A character gives about three edges, so a task sorts some tens of megabytes and does not spill.
-_CHARACTERS_PER_TASK = 100_000
+_CHARACTERS_PER_TASK = 200_000
+
+# A path is a single array, which Spark compares much faster than a struct. For BPE it holds the sorted marks of its
+# merges and pieces; for a unigram model its cost, and then the marks of its pieces.
+_PLACED = f"transform(edge.marks, mark -> mark + edge.start * {POSITION_STRIDE}L)"
+_BPE_STEP = f"sort_array(flatten(array(best[edge.start], {_PLACED})))"
+_UNIGRAM_STEP = f"array(best[edge.start][0] + edge.cost) || slice(best[edge.start], 2, stop) || {_PLACED}"
+# Stands for a character that no piece spells.
+_NO_PIECE = POSITION_STRIDE - 1
 
 
-def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``word``, ``uses`` and the piece ``ids`` for a table of distinct words. Null and empty words are left out.
+def segment_words(words: DataFrame, vocabulary: Vocabulary, characters: int, deal_by: str = "word") -> DataFrame:
+    """Add the piece ``ids`` of ``word`` to the distinct rows of ``words``. Null and empty words are left out.
 
-    The piece table is broadcast; the model file bounds it. Words are dealt to tasks before they are exploded, so
-    their edges are grouped where they are made. A character that is no piece becomes its UTF-8 bytes. Of unigram
-    paths with equal scores, that with the smallest ids wins. Work grows with the square of a word's length.
+    Rows are dealt by a column to as many tasks as their total ``characters`` need, and only then exploded, so
+    edges are grouped where they are made. The piece table is broadcast; the model file bounds it. A character that
+    is no piece becomes its UTF-8 bytes. Of unigram paths with equal scores, that with the smallest ids wins.
+    Work grows with the square of a word's length.
     """
-    empty, piece_cost, extended = _BPE_COSTS if vocabulary.is_bpe else _UNIGRAM_COSTS
-    pieces = words.sparkSession.createDataFrame(vocabulary.pieces).selectExpr("piece", "id", f"{piece_cost} AS cost")
-    words = materialize(words.select("word", "uses").where("word != ''"))
-    characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
+    pieces = words.sparkSession.createDataFrame(vocabulary.pieces)
+    marks = f"coalesce(marks, array({PIECE_MARK + _NO_PIECE}L))"
     lattices = (
-        words.repartition(1 + characters // _CHARACTERS_PER_TASK, "word")
+        words.where("word != ''")
+        .repartition(1 + characters // _CHARACTERS_PER_TASK, deal_by)
+        .distinct()
         .selectExpr("*", "explode(sequence(1, length(word))) AS stop")
         .selectExpr("*", f"explode(sequence(greatest(stop - {vocabulary.longest_piece}, 0), stop - 1)) AS start")
         .selectExpr("*", "substr(word, start + 1, stop - start) AS piece")
         .join(F.broadcast(pieces), "piece", "left")
-        .where("id IS NOT NULL OR stop = start + 1")
-        .groupBy("word", "uses")
-        .agg(F.collect_list(F.struct("start", "stop", "id", "cost")).alias("edges"))
+        .where("marks IS NOT NULL OR stop = start + 1")
+        .selectExpr("*", f"struct(start, stop, coalesce(cost, 0) AS cost, {marks} AS marks) AS edge")
+        .groupBy(*words.columns)
+        .agg(F.collect_list("edge").alias("edges"))
     )
-    character = "substr(word, stop, 1)"
-    byte_id = f"{vocabulary.first_byte_id} + int(conv(substr(hex({character}), 2 * place - 1, 2), 16, 10))"
-    byte_ids = f"transform(sequence(1, octet_length({character})), place -> {byte_id})"
     best_path = f"""
         aggregate(
             sequence(1, length(word)),
-            array(named_struct('cost', {empty}, 'ids', CAST(array() AS array<int>))),
-            (best, stop) -> best || array(array_min(transform(
+            array(array(0L)),
+            (best, stop) -> flatten(array(best, array(array_min(transform(
                 filter(edges, edge -> edge.stop = stop),
-                edge -> named_struct(
-                    'cost', {extended.format("best[edge.start].cost")},
-                    'ids', best[edge.start].ids || if(edge.id IS NULL, {byte_ids}, array(edge.id))
-                )
-            ))),
-            best -> element_at(best, -1).ids
+                edge -> {_BPE_STEP if vocabulary.is_bpe else _UNIGRAM_STEP}
+            ))))),
+            best -> element_at(best, -1)
         )"""
-    return lattices.selectExpr("word", "uses", f"{best_path} AS ids")
+    piece_id = f"int(mark % {POSITION_STRIDE})"
+    character = f"substr(word, int((mark - {PIECE_MARK}L) DIV {POSITION_STRIDE}) + 1, 1)"
+    byte_id = f"{vocabulary.first_byte_id} + int(conv(substr(hex({character}), 2 * place - 1, 2), 16, 10))"
+    byte_ids = f"transform(sequence(1, octet_length({character})), place -> {byte_id})"
+    ids = f"""
+        flatten(transform(
+            filter({best_path}, mark -> mark >= {PIECE_MARK}L),
+            mark -> if({piece_id} = {_NO_PIECE}, {byte_ids}, array({piece_id}))
+        ))"""
+    return lattices.select(*words.columns, F.expr(ids).alias("ids"))

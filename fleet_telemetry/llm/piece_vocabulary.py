@@ -11,14 +11,14 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 SPACE_MARK = "▁"
-# A merge is one number, rank * MERGE_STRIDE + position, so that merges sort in the order in which BPE makes them.
-MERGE_STRIDE = 2**20
+# A mark is one number: rank * RANK_STRIDE + position * POSITION_STRIDE for a merge, so that merges sort in the order
+# in which BPE makes them, and PIECE_MARK + position * POSITION_STRIDE + id for a piece, which sorts after all merges.
+POSITION_STRIDE = 2**20
+RANK_STRIDE = 2**40
+PIECE_MARK = 2**62
 
 # Appended to a model, this protocol buffer field sets normalizer_spec.add_dummy_prefix to false.
 _NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
-_PIECE_SCHEMA = pa.schema(
-    {"piece": pa.string(), "id": pa.int32(), "score": pa.float64(), "merges": pa.list_(pa.int64())}
-)
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Vocabulary:
     model: bytes
     is_bpe: bool
     pieces: pa.Table
-    """What the lattice may use: ``piece``, ``id``, ``score`` and, for BPE, the ``merges`` that build the piece."""
+    """What the lattice may use: each ``piece``, its ``cost`` (minus its score, in millionths) and its ``marks``."""
     surfaces: pa.Array
     """The bytes that each id decodes to."""
     first_byte_id: int
@@ -47,6 +47,15 @@ class Vocabulary:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return pa.LargeListArray.from_arrays(cuts.searchsorted(ends), words)
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for, without the leading space that encoding adds."""
+        ids = ids.fill_null(pa.scalar([], ids.type))
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        parts = self.surfaces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self.surfaces)))).fill_null(b"")
+        grouped = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), parts)
+        texts = pc.binary_join(grouped, pa.scalar(b"", parts.type)).to_pylist()
+        return pa.array([text.removeprefix(b" ") for text in texts], parts.type)
+
     def word_encoder(self) -> SentencePieceProcessor:
         """The model's sequential encoder, set to take the parts that ``words`` makes."""
         return SentencePieceProcessor(model_proto=self.model + _NO_LEADING_SPACE)
@@ -86,9 +95,13 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     scores = {piece: processor.get_score(number) for piece, number in ids.items()}
     rank_of_score = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
     ranks = {piece: rank_of_score[score] for piece, score in scores.items()}
-    merges = [_merges(piece, ranks) if is_bpe else [] for piece in ids]
-    pieces = pa.table([list(ids), list(ids.values()), list(scores.values()), merges], schema=_PIECE_SCHEMA)
-    return Vocabulary(model, is_bpe, pieces.drop_null(), pa.array(surfaces, pa.large_binary()), first_byte_id, joinable)
+    usable = [
+        {"piece": piece, "cost": round(-scores[piece] * 1e6), "marks": [*merges, PIECE_MARK + number]}
+        for piece, number in ids.items()
+        if (merges := _merges(piece, ranks) if is_bpe else []) is not None
+    ]
+    pieces = pa.Table.from_pylist(usable)
+    return Vocabulary(model, is_bpe, pieces, pa.array(surfaces, pa.large_binary()), first_byte_id, joinable)
 
 
 def _is_bpe(processor: SentencePieceProcessor) -> bool:
@@ -100,13 +113,13 @@ def _is_bpe(processor: SentencePieceProcessor) -> bool:
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """The merges by which BPE builds a piece from its characters; None if it never arrives there."""
+    """The marks of the merges by which BPE builds a piece from its characters; None if it never arrives there."""
     cuts, merges = list(range(len(piece) + 1)), []
     while len(cuts) > 2:
         pairs = ((piece[start:end], cut) for start, cut, end in zip(cuts, cuts[1:], cuts[2:]))
-        possible = [ranks[joined] * MERGE_STRIDE + cut for joined, cut in pairs if joined in ranks]
+        possible = [ranks[joined] * RANK_STRIDE + cut * POSITION_STRIDE for joined, cut in pairs if joined in ranks]
         if not possible:
             return None
         merges.append(min(possible))
-        cuts.remove(merges[-1] % MERGE_STRIDE)
+        cuts.remove(merges[-1] % RANK_STRIDE // POSITION_STRIDE)
     return merges

@@ -71,8 +71,8 @@ def test_a_model_that_normalises_is_refused(vocabulary, tmp_path):
 
 
 def test_the_lattice_shuffles_only_words_and_runs_no_python(spark, vocabulary):
-    words = frame(spark, [(" the", 1), ("", 1), (None, 1)], "word string, uses bigint")
-    segmented = segment_words(words, vocabulary)
+    words = frame(spark, [(" the",), (" the",), ("",), (None,)], "word string")
+    segmented = segment_words(words, vocabulary, characters=10**6)
     plan = physical_plan(segmented)
     assert "ENSURE_REQUIREMENTS" not in plan and "Python" not in plan
     assert values(segmented, "ids") == library_ids(vocabulary, ["the"])
