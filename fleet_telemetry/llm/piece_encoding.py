@@ -45,10 +45,10 @@ def encode_texts(
         .agg(F.collect_list(F.struct("word", "ids")).alias(rare))
     )
 
-    def assemble(texts: pa.Array, rare: pa.Array) -> pa.Array:
+    def assemble(texts: pa.Array, rare: pa.Array, lexicon: pa.Table) -> pa.Array:
         words = vocabulary.words(texts)
         used = words.values.dictionary_encode()
-        shared = common.value.filter(pc.is_in(common.value["word"], used.dictionary))
+        shared = lexicon.filter(pc.is_in(lexicon["word"], used.dictionary))
         joined_words, joined_ids = rare.flatten().flatten()
         overlong = used.dictionary.filter(pc.greater(pc.utf8_length(used.dictionary), longest_word))
         overlong_ids = vocabulary.word_encoder().encode(overlong.to_pylist(), num_threads=1) if len(overlong) else []
@@ -62,7 +62,8 @@ def encode_texts(
 
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def encode(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        return pa.concat_arrays([assemble(texts[rows], rare[rows]) for rows in _slices(pc.binary_length(texts))])
+        lexicon, slices = pa.ipc.open_stream(common.value).read_all(), _slices(pc.binary_length(texts))
+        return pa.concat_arrays([assemble(texts[rows], rare[rows], lexicon) for rows in slices])
 
     return with_fields(keyed.join(rare_words, key, "left"), encode(utf8("text"), rare)).drop(key, rare)
 
@@ -82,7 +83,11 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int, long
         common = words.where(tier > (tiers[-1][0] if tiers else -1)).select("word")
         table = segment_words(common, vocabulary, taken).toArrow()
     table = table.cast(pa.schema({"word": pa.large_string(), "ids": _IDS})).combine_chunks()
-    return spark.sparkContext.broadcast(table), sum(used for _, _, used in tiers)
+    # Every machine keeps a broadcast on its disk, so it travels compressed.
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return spark.sparkContext.broadcast(packed.getvalue().to_pybytes()), sum(used for _, _, used in tiers)
 
 
 def _count_words(texts: DataFrame, vocabulary: Vocabulary, longest_word: int) -> DataFrame:
@@ -102,12 +107,13 @@ def _rare_words(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast, lon
     """``(key, word)`` for the words of each text that were not broadcast. The hot words are thus not among them."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.ipc.open_stream(common.value).read_all()["word"]
         for batch in batches:
             for rows in _slices(pc.binary_length(batch["text"])):
                 words = vocabulary.words(batch["text"][rows])
                 used = words.values.dictionary_encode()
                 is_rare = np.ones(len(used.dictionary), bool)
-                is_rare[pc.index_in(common.value["word"], used.dictionary).drop_null().to_numpy()] = False
+                is_rare[pc.index_in(known, used.dictionary).drop_null().to_numpy()] = False
                 places = np.flatnonzero(is_rare[used.indices.to_numpy()])
                 keys = batch["key"][rows].take(words.offsets.to_numpy().searchsorted(places, side="right") - 1)
                 yield pa.record_batch([keys, words.values.take(places).cast(pa.string())], ["key", "word"])

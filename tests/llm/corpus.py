@@ -12,8 +12,9 @@ SYLLABLES = {
 }
 # Every name that an operator adds or works with, to be passed in as an extra column.
 CLASHING = """score predicted fields lookup_key sampling_rate _salt _salts _key_hash host path rule verdict fingerprint
-    near_other ids text_key rare_words word key secrets payload content original n_words kept strictness stratum
-    component keeper stays n own_fingerprint row lang_pred identified size copies chance node target quality""".split()
+    near_other ids round_trip text_key rare_words word key secrets payload content original n_words kept strictness
+    stratum component keeper stays n own_fingerprint row lang_pred identified size copies chance node
+    target quality""".split()
 
 
 def prose(seed: int, words: int = 80, lang: str = "en") -> str:
