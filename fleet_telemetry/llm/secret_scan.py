@@ -28,6 +28,14 @@ _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=
 _ALPHABET = "".join(_CLASSES)
 _CLASS_OF_STATE = [" ", *(characters for characters in _CLASSES for _ in characters)]
 _STATES = len(_CLASS_OF_STATE)
+# Words that are common in the names of program code, whatever the language of the text around it.
+_CODE_WORDS = """access account add array async auth base buffer build by cache callback check child class client close
+    column config connection content context count create current data date default delete document element error event
+    exception factory field file filter find format from function get group handler header http id index info init input
+    instance is item json key length list load local log manager map max message method min model name new node number
+    object of on open option output parse path property query read remove request resource response result run server
+    service session set size source start state status stream string table test text time to type update url user value
+    version view with write""".split()
 _PLAIN_WORD = r"(?<![A-Za-z0-9+=])(?:[A-Z]?[a-z]{2,20}|[A-Z]{2,20})(?![A-Za-z0-9])"
 
 
@@ -86,18 +94,19 @@ def _probabilities(counts: Counter, smoothing: float) -> list[float]:
     return [probability(before, after) for before in range(_STATES) for after in range(_STATES)]
 
 
-def labelled_samples(docs: DataFrame, max_docs: int = 1_000, per_doc: int = 32, seed: int = 0) -> DataFrame:
+def labelled_samples(docs: DataFrame, max_docs: int = 1_000, per_doc: int = 36, seed: int = 0) -> DataFrame:
     """Training samples for a corpus that comes without any: ``per_doc`` of each label from up to ``max_docs`` texts.
 
-    Ordinary samples are the corpus's own words, joined in the usual styles of identifiers, paths and numbers, so the
-    model knows its languages. Random ones are digests, spelt in the alphabets in which keys are issued.
+    Ordinary samples are half the corpus's own words and half those of program code, joined in the usual styles of
+    identifiers, paths, numbers and dates. Random ones are digests, spelt in the usual alphabets of keys.
     """
     words = F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0)
     draws = (
         bounded_sample(docs.select("doc_id", "text"), max_docs, seed)
-        .select(F.xxhash64("text").alias("salt"), words.alias("words"))
+        .select(F.xxhash64("text").alias("salt"), F.posexplode(F.array(words, F.lit(_CODE_WORDS))).alias("at", "words"))
+        .withColumn("salt", F.xxhash64("salt", "at"))
         .selectExpr(
-            f"""inline(transform(sequence(1, {per_doc}), turn -> named_struct(
+            f"""inline(transform(sequence(1, {per_doc // 2}), turn -> named_struct(
                 'turn', turn,
                 'draw', string(shiftrightunsigned(xxhash64(salt, turn), 1)),
                 'parts', transform(sequence(1, 3), part -> lower(
@@ -117,6 +126,7 @@ def labelled_samples(docs: DataFrame, max_docs: int = 1_000, per_doc: int = 32,
         "replace(phrase, ' ', '-') || '-' || right(draw, 4)",
         "concat(parts[0], '/', parts[1], '/', right(draw, 4), '/', parts[2], '=', parts[0])",
         "concat_ws('-', left(draw, 4), substr(draw, 5, 4), substr(draw, 9, 4), right(draw, 4))",
+        "concat(date_from_unix_date(int(right(draw, 4)) * 3), '/', parts[0], '-', parts[1])",
     )
     random = (
         "left(noise, 32)",

@@ -61,8 +61,9 @@ def test_unseen_random_strings_are_told_from_identifiers(spark, model):
     keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(50)]
     names = [prose(seed, 5).replace(" ", joint) for seed in range(100, 150) for joint in ("", "_", "-")]
     names += ["getElementByClassName", "internationalization", "MAX_RETRY_ATTEMPTS", "2024-03-01/report-final"]
+    names += ["computeMonthlyInterestRate", "wind_turbine_blade_pitch"]
     assert sum(map(bool, found_in(spark, model, keys))) >= 0.95 * len(keys)
-    assert not any(found_in(spark, model, names))
+    assert [name for name, spans in zip(names, found_in(spark, model, names)) if spans] == []
 
 
 def test_the_model_adds_only_what_no_pattern_covers(spark, model):
