@@ -6,7 +6,7 @@ from fleet_telemetry.functions.sql import columns, double, listed, named
 from fleet_telemetry.functions.time import SECOND, steps_between
 from fleet_telemetry.operators.keys import has_key
 from fleet_telemetry.sources.dataset import load_readings
-from fleet_telemetry.sources.scratch import materialize
+from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.spec import MISSING
 from fleet_telemetry.turbines import (
@@ -22,12 +22,14 @@ from fleet_telemetry.turbines import (
 )
 
 PASSED_TABLE = "passed_turbine_readings"
+VERDICTS_TABLE = "quality_verdicts"
 ALERTS_TABLE = "quality_alerts"
 METRICS_TABLE = "run_metrics"
 
 _NULL_COUNTS = {"null_speed_count": SPEED, "null_direction_count": DIRECTION, "null_power_count": POWER}
 
 
+@short_lived_scratch()
 def gate(warehouse: Warehouse, cleaned: DataFrame, min_complete_pct: float = 90, max_null_pct: float = 10) -> DataFrame:
     """Publish the hours of turbine-days that meet both thresholds, store the others as alerts, return all verdicts.
 
@@ -44,7 +46,7 @@ def gate(warehouse: Warehouse, cleaned: DataFrame, min_complete_pct: float = 90,
         ELSE 'pass' END"""
     day_counts = {name: f"{count} OVER (PARTITION BY turbine_id, event_date)" for name, count in counts.items()}
     judged = materialize(cleaned.withColumns(columns(**day_counts)).withColumns(columns(verdict=verdict)))
-    verdicts = materialize(judged.select(*DAY_KEY, *counts, "verdict").distinct())
+    verdicts = warehouse.replace(VERDICTS_TABLE, judged.select(*DAY_KEY, *counts, "verdict").distinct())
     warehouse.replace(PASSED_TABLE, judged.where("verdict = 'pass'").select(*cleaned.columns), "event_date")
     warehouse.replace(ALERTS_TABLE, verdicts.where("verdict != 'pass'"))
     return verdicts

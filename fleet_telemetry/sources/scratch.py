@@ -65,6 +65,18 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has finished writing ``folder``."""
+    file_system, path = _locate(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(path)
+
+
+def absolute_path(spark: SparkSession, folder: str) -> str:
+    """A folder's path from the root of its file system, without scheme or host."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toUri().getPath()
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple:
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(folder)

@@ -47,6 +47,11 @@ class Warehouse:
         place = f" LOCATION {text_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
 
+    @property
+    def location(self) -> str:
+        """The folder that holds the database."""
+        return self.spark.catalog.getDatabase(quoted(self.database)).locationUri
+
     def has(self, table: str) -> bool:
         """Whether the table exists."""
         return self.spark.catalog.tableExists(self._name(table))
@@ -77,11 +82,15 @@ class Warehouse:
         return self.read(table).select(*like.columns)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
+        """Make ``rows`` the whole table and return them as stored. The old table stays until they are written."""
+        staging = f"{table}_staging" if self.has(table) else table
+        self._drop(staging)
+        self.create(staging, rows, partition_by)
+        self._insert(staging, rows, partition_by, overwrite=False)
         self._drop(_pending(table))
-        self._drop(table)
-        self.create(table, rows, partition_by)
-        self._insert(table, rows, partition_by, overwrite=False)
+        if staging != table:
+            self._drop(table)
+            self.spark.sql(f"ALTER TABLE {self._name(staging)} RENAME TO {self._name(table)}")
         return self.read(table).select(*rows.columns)
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -106,7 +115,7 @@ class Warehouse:
         self._insert(table, rows, partition_by, overwrite=True)
         self.drop_dates(table, partition_by, emptied)
 
-    def rewrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def rewrite(self, table: str, rows: DataFrame, partition_by: str | None = None, dates: Iterable[date] = ()) -> None:
         """Like ``overwrite``, for rows that are derived from the table itself.
 
         Overwriting Parquet files is not atomic, and here they are the only copy of their rows. The new rows
@@ -114,7 +123,7 @@ class Warehouse:
         """
         self.replace(_pending(table), rows)
         self.set_note(_pending(table), "complete")
-        self._finish_rewrite(table, partition_by)
+        self._finish_rewrite(table, partition_by, dates)
 
     def replace_keys(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> None:
         """Store ``rows``, one per key, in place of the stored rows with their keys. All other rows stay."""
@@ -198,9 +207,9 @@ class Warehouse:
             rows = rows.hint("rebalance", partition_by)
         rows.write.insertInto(self._name(table), overwrite=overwrite)
 
-    def _finish_rewrite(self, table: str, partition_by: str | None) -> None:
+    def _finish_rewrite(self, table: str, partition_by: str | None, dates: Iterable[date] = ()) -> None:
         if self.note(_pending(table)):
-            self.overwrite(table, self.read(_pending(table)), partition_by)
+            self.overwrite(table, self.read(_pending(table)), partition_by, dates)
             self._drop(_pending(table))
 
 
