@@ -11,9 +11,8 @@ _SPELLING = {
     "double": r"^ *+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN) *+\z",
 }
 
-# A comma and the field after it. The opening quote is consumed only if the whole field is properly quoted.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf',(?:"(?={_QUOTED_TEXT}"(?:,|\z)))?+((?<="){_QUOTED_TEXT}|[^,]*+)'
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def is_blank(line: str) -> str:
@@ -21,10 +20,19 @@ def is_blank(line: str) -> str:
     return f"(trim({line}) = '')"
 
 
-def split_fields(line: str) -> str:
-    """The fields of a line without their enclosing quotes; a comma inside quotes does not split."""
-    with_quotes = f"regexp_extract_all(',' || {line}, {text_literal(_FIELD)}, 1)"
-    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+def without_mark(line: str) -> str:
+    """A line without the byte-order mark that it may begin with."""
+    return f"if(startswith({line}, '{BYTE_ORDER_MARK}'), substr({line}, 2), {line})"
+
+
+def split_fields(line: str, separator: str = ",", keep_quotes: bool = False) -> str:
+    """The fields of a line, by default without their enclosing quotes; a separator inside quotes does not split."""
+    # A separator and the field after it. An opening quote counts only if the whole field is properly quoted.
+    opening = rf'"(?={_QUOTED_TEXT}"(?:{separator}|\z))'
+    quoted = rf'({opening}{_QUOTED_TEXT}"' if keep_quotes else rf'(?:{opening})?+((?<="){_QUOTED_TEXT}'
+    field = text_literal(f"{separator}{quoted}|[^{separator}]*+)")
+    with_quotes = f"regexp_extract_all('{separator}' || {line}, {field}, 1)"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, '{separator}'))"""
 
 
 def parse_field(text: str, data_type: str) -> str:

@@ -12,9 +12,9 @@ from fleet_telemetry.operators.grid import OFF_GRID, measure_grid
 from fleet_telemetry.operators.keys import dedupe, has_key
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
 from fleet_telemetry.plans.refresh import publish_cleaned, publish_summary
-from fleet_telemetry.sources.csv_files import FIELDS
+from fleet_telemetry.sources.csv_files import FIELDS, parse_lines
 from fleet_telemetry.sources.dataset import load
-from fleet_telemetry.sources.lines import LINE_COLUMNS, mark_data_lines, parse_lines
+from fleet_telemetry.sources.lines import LINE_COLUMNS, mark_data_lines
 from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.spec import MISSING

@@ -6,9 +6,9 @@ from fleet_telemetry.functions.sql import listed, named
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.keys import require_keys
-from fleet_telemetry.sources.csv_files import FIELDS
+from fleet_telemetry.sources.csv_files import FIELDS, parse_lines
 from fleet_telemetry.sources.dataset import load, load_readings
-from fleet_telemetry.sources.lines import file_marks, mark_data_lines, parse_lines
+from fleet_telemetry.sources.lines import file_marks, first_halves, mark_data_lines
 from fleet_telemetry.sources.loads import split_by_week
 from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
@@ -76,9 +76,7 @@ def incremental_file_load(spark: SparkSession, data_dir: str, database: str | No
     """Load the data set's CSV files as they grew: when half written, when complete, and once more unchanged."""
     warehouse = Warehouse(spark, database)
     lines = load(spark, data_dir, "csv_lines")
-    sized = join_lookup(lines, file_marks(lines), ["source_file"])
-    half_written = sized.where("line_no <= last_line_no - line_no").select(*lines.columns)
-    for run, visible in enumerate((half_written, lines, lines), start=1):
+    for run, visible in enumerate((first_halves(lines), lines, lines), start=1):
         load_new_lines(warehouse, visible, run)
     return warehouse.read(LINES_TABLE)
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.csv_fields import split_fields
 from fleet_telemetry.functions.sql import columns, named, text_literal
-from fleet_telemetry.sources.csv_files import FIELDS, HEADER
+from fleet_telemetry.sources.csv_files import FIELDS, HEADER, parse_lines
 from fleet_telemetry.sources.dataset import load
-from fleet_telemetry.sources.lines import FILLED_LINE_NO, LINE_COLUMNS, mark_data_lines, parse_lines
+from fleet_telemetry.sources.lines import FILLED_LINE_NO, LINE_COLUMNS, mark_data_lines
 from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 

@@ -4,13 +4,14 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from fleet_telemetry.functions.csv_fields import is_blank, parse_field
+from fleet_telemetry.functions.csv_fields import BYTE_ORDER_MARK, is_blank, parse_field, split_fields
 from fleet_telemetry.functions.numeric import floor_div
-from fleet_telemetry.functions.sql import listed
+from fleet_telemetry.functions.sql import columns, named
+from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.settings import rows_per_task, shuffle_partitions
+from fleet_telemetry.sources.scratch import materialize
 
 # The feed format: the header's names, and the column and type that each field binds to, by position.
 HEADER = ("timestamp", "turbine_id", "wind_speed", "wind_direction", "power_output")
@@ -23,66 +24,111 @@ FIELDS = {
 }
 
 _MIN_LINES_PER_PART = 10_000
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
-# Spark fails a whole read on one line with more than maxColumns fields, and by default a 40 KB junk line can do that.
-_FEED_OPTIONS = {"header": True, "escape": '"', "maxColumns": 500_000}
+_NAME_CHARS_PER_FOLDER = 200
+# The URI of a part of a restored file: the file's folder, the part's number and the file's encoded name.
+_RESTORED_PART = "'^(.*)/restored=(-?[0-9]+)~(.*)/[^/]*$'"
+_LINE_PLACE = ("_metadata.file_path AS uri", "_metadata.file_block_start AS block_start", "value AS line_text")
 _LOSSLESS_OPTIONS = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 
-def read_feeds(spark: SparkSession, path: str) -> DataFrame:
+def read_feeds(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
     """One typed row per data line of the CSV files under a path or glob, tagged with its file's name.
 
     Each file's first non-blank line is its header, whatever it says. A field that is absent or unreadable
-    is null and the rest of its line stays; surplus fields are ignored.
+    is null and the rest of its line stays; surplus fields are ignored, however many there are.
+    ``with_path`` adds the full ``source_path``, which tells equally named files apart.
     """
-    return _typed(spark.read.schema(_TEXT_SCHEMA).options(**_FEED_OPTIONS).csv(path))
+    rows = read_feed_lines(spark, path).where("is_data")
+    return rows.select(*FIELDS, "source_file", *["source_path"] * with_path)
+
+
+def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``parse_feed_lines`` of all files under a path or glob. Large files are read in blocks."""
+    return parse_feed_lines(spark.read.text(path, recursiveFileLookup=True).selectExpr(*_LINE_PLACE))
 
 
 def stream_feeds(spark: SparkSession, path: str) -> DataFrame:
-    """``read_feeds`` as a stream of the files that appear under ``path``, with the ``fields`` also as text."""
-    text_rows = spark.readStream.schema(_TEXT_SCHEMA).options(**_FEED_OPTIONS).csv(path)
-    return _typed(text_rows, f"array({listed(FIELDS)}) AS fields")
+    """A stream of the lines of the files that appear under ``path``. Its batches suit ``parse_feed_lines``."""
+    return spark.readStream.text(path, recursiveFileLookup=True).selectExpr(*_LINE_PLACE)
+
+
+def parse_feed_lines(lines: DataFrame) -> DataFrame:
+    """Every line of whole files, parsed once, with ``source_file``, ``source_path`` and whether it ``is_data``.
+
+    A line that lacks a key also keeps its ``fields`` as text.
+    """
+    parsed = materialize(
+        parse_lines(lines.selectExpr("*", "monotonically_increasing_id() AS position")).selectExpr(
+            *FIELDS,
+            "uri",
+            "block_start",
+            f"if({is_blank('line_text')}, NULL, position) AS position",
+            "if(reading_time IS NULL OR turbine_id IS NULL, fields, NULL) AS fields",
+        )
+    )
+    folder, part, name = (f"regexp_extract(uri, {_RESTORED_PART}, {group})" for group in (1, 2, 3))
+    name = f"translate(regexp_replace({name}, '/more[0-9]+=~', ''), '@', '%')"
+    files = (
+        parsed.groupBy("uri")
+        .agg(*named(first="min(struct(block_start, position)) FILTER (WHERE position IS NOT NULL)"))
+        .withColumns(
+            columns(
+                rank=f"if(first IS NULL, NULL, coalesce(try_cast({part} AS bigint), 0))",
+                source_file=_decoded(f"if({part} = '', substring_index(uri, '/', -1), {name})"),
+                source_path=_decoded(f"if({part} = '', uri, {folder} || '/' || {name})"),
+            )
+        )
+        .selectExpr("* EXCEPT (first, rank)", "min_by(first.position, rank) OVER (PARTITION BY source_path) AS header")
+    )
+    is_data = "(position != header) IS TRUE AS is_data"
+    return join_lookup(parsed, files, ["uri"]).selectExpr(*FIELDS, "source_file", "source_path", "fields", is_data)
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields`` as text, and the five typed columns that reading it as a feed gives."""
+    texts = [f"get(fields, {place})" for place in range(len(FIELDS))]
+    return lines.withColumns(columns(fields=split_fields("line_text"))).selectExpr("*", typed_fields(texts))
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Add archived lines (``source_file``, ``line_no``, ``line_text``) to ``folder`` as CSV files.
 
-    Spark names the files it writes itself, so each gets a folder ``restored=<part>~<name>``. A long file is cut into
-    several parts, each under its own header line, so that no task writes more than its share.
+    Spark names the files it writes itself, so each gets a folder ``restored=<part>~<name>``, and a long name goes on
+    in subfolders. A long file is cut into parts, so that no task writes more than its share; they are read as one.
     """
     spark = lines.sparkSession
-    fair_share = max(lines.count() // shuffle_partitions(spark), _MIN_LINES_PER_PART)
-    parts = lines.selectExpr("*", f"{floor_div('line_no', min(fair_share, rows_per_task(spark)))} AS part")
-    added_headers = (
-        parts.where(f"NOT {is_blank('line_text')}")
-        .select("source_file", "part")
-        .distinct()
-        .selectExpr("*", "min(part) OVER (PARTITION BY source_file) AS first_part")
-        .where("part > first_part")
-        .selectExpr("source_file", "part", f"'{','.join(HEADER)}' AS line_text")
-    )
+    name = "translate(replace(replace(url_encode(source_file), '+', '%20'), '*', '%2A'), '%', '@')"
+    count, longest = lines.selectExpr("count(*)", "3 * coalesce(max(octet_length(source_file)), 0)").first()
+    part_size = min(max(count // shuffle_partitions(spark), _MIN_LINES_PER_PART), rows_per_task(spark))
+    levels = {"restored": f"{floor_div('line_no', part_size)} || '~' || left({name}, {_NAME_CHARS_PER_FOLDER})"}
+    for start in range(_NAME_CHARS_PER_FOLDER, longest, _NAME_CHARS_PER_FOLDER):
+        levels[f"more{start}"] = f"'~' || substr({name}, {start + 1}, {_NAME_CHARS_PER_FOLDER})"
+    # Readers take a mark at the start of a file for its encoding. A line that is only a mark would turn blank.
+    text = f"if(rtrim(line_text) = '{BYTE_ORDER_MARK}', '{BYTE_ORDER_MARK}' || line_text, line_text)"
     (
-        parts.unionByName(added_headers, allowMissingColumns=True)
-        .selectExpr("part || '~' || replace(url_encode(source_file), '+', '%20') AS restored", "line_no", "line_text")
-        .repartition(shuffle_partitions(spark), "restored")
-        .sortWithinPartitions("restored", F.asc_nulls_first("line_no"))
+        lines.select(*named(**levels, line_text=text), "line_no")
+        .repartition(shuffle_partitions(spark), *levels)
+        .sortWithinPartitions(*levels, "line_no")
         .drop("line_no")
         .write.mode("append")
-        .partitionBy("restored")
+        .partitionBy(*levels)
         .text(folder)
     )
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows as CSV files with a header to a folder that must not exist yet, at full precision."""
-    rows.write.options(**_LOSSLESS_OPTIONS).csv(folder)
+    """Write rows as CSV files with a header to a folder that must not exist yet, at full precision.
+
+    Times are spelt as in the feeds, with a fraction of a second only where they have one.
+    """
+    spelt = (rows[name].cast("string") if kind == "timestamp_ntz" else rows[name] for name, kind in rows.dtypes)
+    rows.select(*spelt).write.options(**_LOSSLESS_OPTIONS).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -101,8 +147,5 @@ def typed_fields(texts: Iterable[str]) -> str:
     return f"inline(array(struct({', '.join(parsed)})))"
 
 
-def _typed(text_rows: DataFrame, *extra: str) -> DataFrame:
-    """Names arrive percent-encoded: a restored file's in the name of its folder, any other's in its URI."""
-    encoded = "substring_index(restored, '~', -1)" if "restored" in text_rows.columns else "_metadata.file_name"
-    name = f"if(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
-    return text_rows.selectExpr(typed_fields(FIELDS), f"{name} AS source_file", *extra)
+def _decoded(uri: str) -> str:
+    return f"url_decode(replace({uri}, '+', '%2B'))"

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleet_telemetry.functions.csv_fields import is_blank, split_fields
-from fleet_telemetry.functions.sql import columns, named
+from fleet_telemetry.functions.csv_fields import is_blank
+from fleet_telemetry.functions.sql import named
 from fleet_telemetry.operators.joins import join_lookup
-from fleet_telemetry.sources.csv_files import FIELDS, typed_fields
 from fleet_telemetry.sources.scratch import materialize
 
 LINE_COLUMNS = ["source_file", "line_no", "line_text"]
@@ -51,7 +50,7 @@ def mark_data_lines(lines: DataFrame, marks: DataFrame | None = None) -> DataFra
     return marked.select(*lines.columns, *named(is_data=f"({FILLED_LINE_NO} > header_line_no) IS TRUE"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields`` as text, and the five typed columns that reading it as a feed gives."""
-    texts = [f"get(fields, {place})" for place in range(len(FIELDS))]
-    return lines.withColumns(columns(fields=split_fields("line_text"))).selectExpr("*", typed_fields(texts))
+def first_halves(lines: DataFrame) -> DataFrame:
+    """The files as they were when half written: the lines numbered up to half of each file's highest."""
+    sized = join_lookup(lines, file_marks(lines), ["source_file"])
+    return sized.where("line_no <= last_line_no - line_no").select(*lines.columns)
