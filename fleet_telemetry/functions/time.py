@@ -66,11 +66,6 @@ def drop_zone(time: str) -> str:
     return f"({instant(EPOCH)} + {interval(MICROSECOND)} * unix_micros({time}))"
 
 
-def add_zone(time: str) -> str:
-    """A UTC wall-clock time as a zoned ``timestamp``, which is the only kind a watermark accepts."""
-    return f"timestamp_micros({micros_between(instant(EPOCH), time)})"
-
-
 def midnight(day: str) -> str:
     """The first instant of a date."""
     return f"CAST({day} AS TIMESTAMP_NTZ)"

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.functions.time import SECOND, interval, step_number, steps_between
+from fleet_telemetry.operators.joins import set_aside_unrelated
 from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
 from fleet_telemetry.operators.runs import merge_spans
 from fleet_telemetry.plans.incremental import revising
 from fleet_telemetry.plans.refresh import REPORT_COLUMNS
 from fleet_telemetry.sources.scratch import materialize
+from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.streaming.runner import StreamTarget, replay
 from fleet_telemetry.turbines import (
     DAILY_MEAN,
@@ -72,7 +74,7 @@ def start_silence_alerts(readings: DataFrame, target: StreamTarget, limit: timed
     """Keep a table of the times when a turbine was silent for longer than ``limit``, the ongoing ones included.
 
     The job remembers spans of unbroken contact, one row per silence rather than per reading. A late row is
-    one more span, which shortens, splits or closes the silence it falls in.
+    one more span, which shortens, splits or closes the silence it falls in. Only the turbines in a batch are sorted.
     """
 
     def store(batch: DataFrame, _: int) -> None:
@@ -82,8 +84,11 @@ def start_silence_alerts(readings: DataFrame, target: StreamTarget, limit: timed
             .agg(*named(first_time="min(reading_time)", last_time="max(reading_time)"))
             .drop("stretch")
         )
-        known = target.warehouse.resume(CONTACT_TABLE, like=heard)
-        target.warehouse.rewrite(CONTACT_TABLE, merge_spans(known.unionByName(heard), ["turbine_id"], limit))
+        resumed_at = "lead(first_time) OVER (PARTITION BY turbine_id ORDER BY first_time) AS resumed_at"
+        known = target.warehouse.resume(CONTACT_TABLE, like=heard.selectExpr("*", resumed_at))
+        related, unrelated = set_aside_unrelated(known, batch, ["turbine_id"])
+        merged = merge_spans(related.drop("resumed_at").unionByName(heard), ["turbine_id"], limit)
+        target.warehouse.rewrite(CONTACT_TABLE, merged.selectExpr("*", resumed_at).unionByName(unrelated))
         target.warehouse.overwrite(SILENCE_TABLE, _silences(target.warehouse.read(CONTACT_TABLE), limit))
 
     return target.start(require_keys(readings, READINGS).select(*KEY), store)
@@ -91,20 +96,18 @@ def start_silence_alerts(readings: DataFrame, target: StreamTarget, limit: timed
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The fleet anomaly alerts that are open once all raw readings have streamed in."""
-    target = StreamTarget.for_replay(spark, database)
-    return replay(spark, data_dir, start_anomaly_alerts, target).read(OPEN_ALERTS_TABLE)
+    return replay(Warehouse(spark, database), data_dir, start_anomaly_alerts).read(OPEN_ALERTS_TABLE)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Every silence of more than three hours, from a stream of the raw readings."""
-    return replay(spark, data_dir, start_silence_alerts, StreamTarget.for_replay(spark, database)).read(SILENCE_TABLE)
+    return replay(Warehouse(spark, database), data_dir, start_silence_alerts).read(SILENCE_TABLE)
 
 
 def _silences(spans: DataFrame, limit: timedelta) -> DataFrame:
     """The gaps between spans of contact. After a turbine's last span, the fleet's latest reading serves as now."""
-    resumed_at = "lead(first_time) OVER (PARTITION BY turbine_id ORDER BY first_time) AS resumed_at"
     return (
-        spans.selectExpr("turbine_id", "last_time AS silent_since", resumed_at)
+        spans.selectExpr("turbine_id", "last_time AS silent_since", "resumed_at")
         .withColumn("silent_until", F.coalesce("resumed_at", spans.select(F.max("last_time")).scalar()))
         .where(f"silent_until > silent_since + {interval(limit)}")
         .withColumns(columns(silent_seconds=steps_between("silent_since", "silent_until", SECOND)))

@@ -1,22 +1,22 @@
 """Append-only streams: landing CSV files, dropping repeats, and cleaning against frozen statistics."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleet_telemetry.functions.sql import columns, named
+from fleet_telemetry.functions.sql import named
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.joins import join_lookup, set_aside_unrelated
 from fleet_telemetry.operators.keys import has_key, keep_first, require_keys
 from fleet_telemetry.operators.outliers import flag_outliers, mask_flagged
 from fleet_telemetry.plans.profile import turbine_fences
-from fleet_telemetry.sources.csv_files import restore_files, stream_feeds
+from fleet_telemetry.sources.csv_files import FIELDS, parse_feed_lines, parse_lines, restore_files, stream_feeds
 from fleet_telemetry.sources.dataset import load
 from fleet_telemetry.sources.loads import split_by_hash
-from fleet_telemetry.sources.scratch import materialize, scratch_path
 from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, on_dates
-from fleet_telemetry.streaming.runner import StreamTarget, replay
+from fleet_telemetry.streaming.runner import StreamTarget, land, replay
 from fleet_telemetry.turbines import DAY_KEY, DIRECTION, KEY, READINGS
 
 RAW_TABLE = "raw_readings"
@@ -30,14 +30,15 @@ def start_ingest(feeds: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append each file of ``stream_feeds`` once to the raw table, and its rows without a key to quarantine."""
 
     def keyed(rows: DataFrame) -> DataFrame:
-        return assign_period(require_keys(rows, READINGS).drop("fields"), READINGS)
+        return assign_period(require_keys(rows, READINGS).select(*FIELDS, "source_file"), READINGS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.withColumns(columns(fields=f"if({has_key(READINGS)}, NULL, fields)")))
+        rows = parse_feed_lines(batch).where("is_data").select(*FIELDS, "source_file", "fields")
         target.warehouse.append_batch(RAW_TABLE, keyed(rows), batch_id, "event_date")
         target.warehouse.append_batch(KEYLESS_TABLE, rows.where(f"NOT {has_key(READINGS)}"), batch_id)
 
-    target.warehouse.create_batched(RAW_TABLE, keyed(feeds), "event_date")
+    layout = keyed(parse_lines(feeds.withColumnRenamed("uri", "source_file")))
+    target.warehouse.create_batched(RAW_TABLE, layout, "event_date")
     return target.start(feeds, store)
 
 
@@ -81,24 +82,24 @@ def clean_by_fences(readings: DataFrame, fences: DataFrame) -> DataFrame:
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Land the data set's CSV files in two waves, ingest them as a stream, and return the raw table."""
-    target, landing = StreamTarget.for_replay(spark, database), scratch_path(spark, "landing")
-    for files in split_by_hash(load(spark, data_dir, "csv_lines"), "source_file"):
-        restore_files(files, landing)
+    target = StreamTarget.within(Warehouse(spark, database), start_ingest)
+    for wave, files in enumerate(split_by_hash(load(spark, data_dir, "csv_lines"), "source_file")):
+        landing = land(target, "feeds", wave, partial(restore_files, files))
         start_ingest(stream_feeds(spark, landing), target).awaitTermination()
     return target.warehouse.read(RAW_TABLE).drop("batch_id")
 
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Each reading once, from a stream of the raw readings with all their repeats."""
-    stored = replay(spark, data_dir, start_dedupe, StreamTarget.for_replay(spark, database)).read(UNIQUE_TABLE)
+    stored = replay(Warehouse(spark, database), data_dir, start_dedupe).read(UNIQUE_TABLE)
     return stored.select(*KEY, "event_date", *stored.drop(*KEY, "event_date").columns)
 
 
 def stream_clean_readings(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Store the fences of a batch run, then clean the raw readings as a stream against them."""
-    target = StreamTarget.for_replay(spark, database)
-    target.warehouse.replace(FENCES_TABLE, turbine_fences(spark, data_dir))
-    return replay(spark, data_dir, start_cleaning, target).read(CHECKED_TABLE).drop("event_date")
+    warehouse = Warehouse(spark, database)
+    warehouse.replace(FENCES_TABLE, turbine_fences(spark, data_dir))
+    return replay(warehouse, data_dir, start_cleaning).read(CHECKED_TABLE).drop("event_date")
 
 
 def _append_unseen(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleet_telemetry.settings import shuffle_partitions
 from fleet_telemetry.sources.dataset import load
 from fleet_telemetry.sources.loads import split_evenly
-from fleet_telemetry.sources.scratch import scratch_path, short_lived_scratch
+from fleet_telemetry.sources.scratch import is_written, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 
 _ARRIVAL_TIME = {"turbine_readings": "ingested_at", "reading_edits": "issued_at"}
@@ -29,9 +28,9 @@ class StreamTarget:
     every: str | None = None
 
     @classmethod
-    def for_replay(cls, spark: SparkSession, database: str | None = None) -> StreamTarget:
-        """A target with a new checkpoint, for a database that does not hold the job's tables yet."""
-        return cls(Warehouse(spark, database), scratch_path(spark, "checkpoint"))
+    def within(cls, warehouse: Warehouse, job: Callable) -> StreamTarget:
+        """A target whose checkpoint lives with the database, so that the job always resumes where its tables are."""
+        return cls(warehouse, f"{warehouse.location}/{job.__name__}.checkpoint")
 
     def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Hand each batch of the stream and its id to ``store``."""
@@ -40,35 +39,33 @@ class StreamTarget:
         return writer.start(checkpointLocation=self.checkpoint)
 
 
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A sibling session whose streams keep their state in at most one partition per core.
-
-    Spark cannot merge small state partitions as it does shuffle partitions, and each writes files in every batch.
-    """
-    session = spark.newSession()
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session
+def land(target: StreamTarget, source: str, wave: int, write: Callable[[str], None]) -> str:
+    """Have ``write`` deliver one wave of a source, unless an earlier run did; return the source's landing folder."""
+    landing = f"{target.checkpoint}.{source}"
+    if not is_written(target.warehouse.spark, folder := f"{landing}/wave_{wave}"):
+        write(folder)
+    return landing
 
 
 def replay(
-    spark: SparkSession,
+    warehouse: Warehouse,
     data_dir: str,
     job: Callable[..., StreamingQuery],
-    target: StreamTarget,
     tables: tuple[str, ...] = ("turbine_readings",),
     waves: int = 3,
 ) -> Warehouse:
-    """Run ``job(*streams, target)`` over stored tables in the order their rows arrived; return its warehouse.
+    """Run ``job(*streams, target)`` over stored tables in the order their rows arrived; return the warehouse.
 
     The rows land in a folder wave by wave, and the job resumes from its checkpoint for each, as a scheduled one does.
+    Both are kept with the database, so replaying into it again only finishes what is left.
     """
-    folders = {table: scratch_path(spark, "landing") for table in tables}
+    spark, target = warehouse.spark, StreamTarget.within(warehouse, job)
     loads = {table: split_evenly(load(spark, data_dir, table), _ARRIVAL_TIME[table], waves) for table in tables}
     for wave in range(waves):
         streams = []
         for table in tables:
-            loads[table][wave].write.mode("append").parquet(folders[table])
-            streams.append(spark.readStream.schema(loads[table][wave].schema).parquet(folders[table]))
+            rows = loads[table][wave]
+            landing = land(target, table, wave, rows.write.mode("append").parquet)
+            streams.append(spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True))
         job(*streams, target).awaitTermination()
-    return target.warehouse
+    return warehouse

@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleet_telemetry.functions.sql import columns, double, listed, named
-from fleet_telemetry.functions.time import SECOND, add_zone, drop_zone
+from fleet_telemetry.functions.time import calendar_date
 from fleet_telemetry.operators.edits import net_edits, overlay_edits
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.joins import set_aside_unrelated
-from fleet_telemetry.operators.keys import dedupe, has_key, require_keys
+from fleet_telemetry.operators.keys import dedupe, has_key, keep_first, require_keys
 from fleet_telemetry.operators.outliers import in_range, plausible_value
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, on_dates
-from fleet_telemetry.streaming.runner import StreamTarget, replay, stateful_session
+from fleet_telemetry.streaming.runner import StreamTarget, replay
 from fleet_telemetry.turbines import DAY_KEY, DIRECTION, KEY, LATE_AFTER, POWER, READINGS, SPEED, is_late
 
 ON_TIME_TABLE = "on_time_readings"
 LATE_TABLE = "late_readings"
 DAILY_TABLE = "daily_power"
 CLOSED_TABLE = "closed_daily_power"
+CLOCK_TABLE = "fleet_clock"
+ACCEPTED_TABLE = "readings_before_closing"
+REFUSED_TABLE = "readings_after_closing"
 STATE_TABLE = "turbine_state"
 WINDOWS_TABLE = "feed_quality_windows"
 JOURNAL_TABLE = "readings_and_edits"
@@ -53,23 +56,29 @@ def start_daily_power(readings: DataFrame, target: StreamTarget, late_after: tim
 def start_closed_days(readings: DataFrame, target: StreamTarget, wait: timedelta = LATE_AFTER) -> StreamingQuery:
     """Append each turbine-day's power statistics once and for good, when the fleet has reported ``wait`` past its end.
 
-    This is for consumers that cannot take restatements. A watermark bounds the state to the open days, and rows
-    that arrive behind it are ignored. Of rows that share a turbine and time, the first to be processed counts.
+    This is for consumers that cannot take restatements. Only readings dated no later than their own arrival move
+    the fleet's clock, so one wrong logger closes nothing. No row is lost: it waits in a journal while its day is
+    open, or goes to a side table if the day has closed. Of rows that share a key, the lowest ``ingest_seq`` counts.
     """
-    days = (
-        require_keys(readings, READINGS)
-        .selectExpr("turbine_id", f"{add_zone('reading_time')} AS time", POWER.name)
-        .withWatermark("time", f"{wait // SECOND} seconds")
-        .dropDuplicates(["turbine_id", "time"])
-        .groupBy(F.window("time", "1 day"), "turbine_id")
-        .agg(*_power_figures())
-        .selectExpr(f"date({drop_zone('window.start')}) AS event_date", "* EXCEPT (window)")
-    )
+    warehouse = target.warehouse
 
-    def store(closed: DataFrame, batch_id: int) -> None:
-        target.warehouse.append_batch(CLOSED_TABLE, closed, batch_id, "event_date")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.where("reading_time <= ingested_at").selectExpr("max(reading_time) AS latest")
+        warehouse.append_batch(CLOCK_TABLE, latest, batch_id)
+        clocks = warehouse.read(CLOCK_TABLE).selectExpr(
+            *(f"max(latest) FILTER (WHERE batch_id < {bound})" for bound in (batch_id, batch_id + 1))
+        )
+        was_closed, is_closed = (
+            f"event_date < {calendar_date((clock - wait).date())}" if clock else "false" for clock in clocks.first()
+        )
+        warehouse.append_batch(REFUSED_TABLE, batch.where(was_closed), batch_id)
+        waiting = batch.where(f"NOT ({was_closed})").select(*KEY, "ingest_seq", POWER.name, "event_date")
+        warehouse.append_batch(ACCEPTED_TABLE, waiting, batch_id, "event_date")
+        closing = warehouse.read(ACCEPTED_TABLE).where(f"{is_closed} AND NOT ({was_closed})")
+        days = keep_first(closing, KEY, ["ingest_seq", "batch_id"]).groupBy(*DAY_KEY).agg(*_power_figures())
+        warehouse.append_batch(CLOSED_TABLE, days, batch_id, "event_date")
 
-    return target.start(days, store)
+    return target.start(assign_period(require_keys(readings, READINGS), READINGS), store)
 
 
 def start_latest_state(readings: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -127,18 +136,22 @@ def start_quality_monitor(
 def start_editing(readings: DataFrame, edits: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep a table of corrected readings, whether an edit arrives before or after its reading.
 
-    Both streams go into one journal, where an edit waits for its reading for as long as it takes.
+    Both streams go into one journal, where an edit waits for its reading for as long as it takes. Only the
+    turbine-days in a batch are worked out again; the other rows of their dates are not shuffled by key.
     """
 
     def store(batch: DataFrame, _: int) -> None:
         journal, dates = _journal(target.warehouse, JOURNAL_TABLE, batch)
+        journal, _ = set_aside_unrelated(journal, batch, DAY_KEY)
         kept = dedupe(journal.where("ingest_seq IS NOT NULL"), READINGS)
         matched = kept.join(net_edits(journal.where("edit_id IS NOT NULL"), READINGS), KEY, "left")
         edit_ids = listed(measure.column("edit_id") for measure in READINGS.measures)
         current = overlay_edits(matched.where("is_deleted IS NOT TRUE"), READINGS).selectExpr(
             *KEY, *_MEASURES, f"greatest({edit_ids}) AS last_edit_id", "event_date"
         )
-        target.warehouse.overwrite(EDITED_TABLE, materialize(current), "event_date", dates)
+        stored = on_dates(target.warehouse.resume(EDITED_TABLE, current, "event_date"), "event_date", dates)
+        _, untouched = set_aside_unrelated(stored, batch, DAY_KEY)
+        target.warehouse.rewrite(EDITED_TABLE, current.unionByName(untouched), "event_date", dates)
 
     both = readings.select(*KEY, "ingest_seq", *_MEASURES).unionByName(
         edits.select(*KEY, "edit_id", "edit_kind", "measure_name", "new_value"), allowMissingColumns=True
@@ -148,33 +161,30 @@ def start_editing(readings: DataFrame, edits: DataFrame, target: StreamTarget) -
 
 def stream_daily_power_stats(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Daily power statistics per turbine from a stream of the raw readings, without rows over 36 hours late."""
-    days = replay(spark, data_dir, start_daily_power, StreamTarget.for_replay(spark, database)).read(DAILY_TABLE)
+    days = replay(Warehouse(spark, database), data_dir, start_daily_power).read(DAILY_TABLE)
     return days.select(*DAY_KEY, *days.drop(*DAY_KEY).columns)
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Final daily power statistics for the days that a 36-hour watermark has closed, each published only once."""
-    target = StreamTarget.for_replay(spark, database)
-    days = replay(stateful_session(spark), data_dir, start_closed_days, target).read(CLOSED_TABLE)
+    """Final daily power statistics for the days that the fleet is 36 hours past, each published only once."""
+    days = replay(Warehouse(spark, database), data_dir, start_closed_days).read(CLOSED_TABLE)
     return days.select(*DAY_KEY, *days.drop(*DAY_KEY, "batch_id").columns)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Each turbine's last contact and last valid speed, direction and power, from a stream of the raw readings."""
-    target = StreamTarget.for_replay(spark, database)
-    return replay(stateful_session(spark), data_dir, start_latest_state, target).read(STATE_TABLE)
+    return replay(Warehouse(spark, database), data_dir, start_latest_state).read(STATE_TABLE)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Each feed's faulty rows over sliding 24-hour windows, from a stream of the raw readings."""
-    warehouse = replay(spark, data_dir, start_quality_monitor, StreamTarget.for_replay(spark, database))
+    warehouse = replay(Warehouse(spark, database), data_dir, start_quality_monitor)
     return warehouse.read(WINDOWS_TABLE).drop("batch_id", "window_date")
 
 
 def stream_apply_edits(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The corrected readings, from streams of the raw readings and of their edits."""
-    target = StreamTarget.for_replay(spark, database)
-    warehouse = replay(spark, data_dir, start_editing, target, ("turbine_readings", "reading_edits"))
+    warehouse = replay(Warehouse(spark, database), data_dir, start_editing, ("turbine_readings", "reading_edits"))
     return warehouse.read(EDITED_TABLE).drop("event_date")
 
 

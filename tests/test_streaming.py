@@ -182,3 +182,22 @@ def test_late_rows_split_and_close_silences(warehouse, target, landing):
         rows = [reading(turbine, at, seq=at) for turbine, at in contacts]
         alerts.start_silence_alerts(landing.after(rows), target).awaitTermination()
         assert values(warehouse.read(alerts.SILENCE_TABLE), "turbine_id", "silent_since", "resumed_at") == expected
+
+
+def test_a_wrong_clock_closes_no_day_and_every_row_is_accounted_for(warehouse, target, landing):
+    waves = (
+        [reading(1, 0, power=9.0, seq=9), reading(2, 9000, seq=1, delay=-8999)],
+        [reading(1, 0, power=2.0, seq=2), reading(1, 1, power=4.0, seq=3), reading(1, 60, seq=4)],
+        [reading(1, 2, seq=5, delay=70)],
+    )
+    for rows in waves:
+        tables.start_closed_days(landing.after(rows), target).awaitTermination()
+    assert values(warehouse.read(tables.CLOSED_TABLE), "reading_count", "avg_power_mw") == [(2, 3.0)]
+    assert values(warehouse.read(tables.ACCEPTED_TABLE), "ingest_seq") == [1, 2, 3, 4, 9]
+    assert values(warehouse.read(tables.REFUSED_TABLE), "ingest_seq") == [5]
+
+
+def test_a_job_called_again_on_its_database_adds_nothing(spark, warehouse, tmp_path):
+    readings_frame(spark, [reading(1, at) for at in range(9)]).write.parquet(f"{tmp_path}/turbine_readings.parquet")
+    for _ in range(2):
+        assert sum(values(tables.stream_quality_monitor(spark, str(tmp_path), warehouse.database), "row_count")) == 36
