@@ -52,4 +52,6 @@ def weibull_parameters(values: np.ndarray, counts: np.ndarray) -> tuple[float, f
             break
         low, high = (low, shape) if excess > 0 else (shape, high)
         shape = shape - step if low < shape - step < high else (low + high) / 2
+    else:
+        raise ArithmeticError("The Weibull shape did not converge")
     return shape, values.max() * (weights.sum() / counts.sum()) ** (1 / shape)

@@ -14,8 +14,6 @@ from fleet_telemetry.operators.quantiles import bounded_median
 # By default, models learn from the dates before this one and score this one and those after it.
 SCORE_FROM = date(2024, 3, 25)
 
-_ROWS_PER_WEIGHT = 5
-
 
 def attach_curve(hours: DataFrame, x: str, y: str, bin_width: float, name: str, learn_from: str = "true") -> DataFrame:
     """Add the column ``name``: the value at ``x`` of the turbine's own curve of ``y`` over ``x``.
@@ -52,13 +50,16 @@ def attach_curve(hours: DataFrame, x: str, y: str, bin_width: float, name: str,
     )
 
 
-def fit_linear(rows: DataFrame, features: Sequence[str], target: str, case: str = "0") -> str:
-    """Fit ``target`` by least squares in one pass, and return the expression that predicts it.
+def fit_linear(
+    rows: DataFrame, features: Sequence[str], target: str, case: str = "0", prior: str = "0D", ridge: float = 1.0
+) -> str:
+    """Fit ``target`` by ridge regression in one pass, and return the expression that predicts it.
 
-    Features and target must not be null. ``case``, an integer with only a few values, gets a separate fit for
-    each. The prediction is null for a case that had too few rows to learn from.
+    What is fitted is the correction to ``prior``, so the prediction moves smoothly from that expression, with no
+    rows to learn from, to least squares with many. Features and target must not be null. ``case``, an integer with
+    only a few values, gets a separate fit for each.
     """
-    terms = ["1D", *map(quoted, features), quoted(target)]
+    terms = ["1D", *map(quoted, features), f"({quoted(target)} - ({prior}))"]
     cells = list(combinations_with_replacement(range(len(terms)), 2))
     moments = f"array({', '.join(f'sum({terms[i]} * {terms[j]})' for i, j in cells)})"
     blends = []
@@ -66,8 +67,7 @@ def fit_linear(rows: DataFrame, features: Sequence[str], target: str, case: str
         gram = np.zeros((len(terms), len(terms)))
         for (i, j), moment in zip(cells, sums):
             gram[i, j] = gram[j, i] = moment
-        if gram[0, 0] >= _ROWS_PER_WEIGHT * len(terms):
-            weights = np.linalg.lstsq(gram[:-1, :-1], gram[:-1, -1], rcond=1e-10)[0]
-            blend = " + ".join(f"{double(weight)} * {term}" for weight, term in zip(weights, terms))
-            blends.append(f"WHEN {value} THEN {blend}")
-    return f"CASE {case} {' '.join(blends)} END" if blends else "double(NULL)"
+        weights = np.linalg.lstsq(gram[:-1, :-1] + ridge * np.eye(len(terms) - 1), gram[:-1, -1])[0]
+        blend = " + ".join(f"{double(weight)} * {term}" for weight, term in zip(weights, terms))
+        blends.append(f"WHEN {value} THEN {blend}")
+    return f"({prior} + CASE {case} {' '.join(blends)} ELSE 0 END)" if blends else f"({prior})"

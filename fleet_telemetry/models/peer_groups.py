@@ -57,4 +57,7 @@ def _best_clustering(points: DataFrame, groups: int, scatter: float) -> KMeansMo
         tried.append((empty_groups, model.summary.trainingCost, seed, model))
         if not empty_groups and model.summary.trainingCost <= _GOOD_ENOUGH * scatter:
             break
-    return min(tried)[-1]
+    empty_groups, *_, best = min(tried)
+    if empty_groups:
+        raise ArithmeticError(f"K-means left a group empty in each of {_MAX_STARTS} starts")
+    return best

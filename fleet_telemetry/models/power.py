@@ -71,14 +71,14 @@ def forecast(cleaned: DataFrame, hours_ahead: int = 6, score_from: date = SCORE_
     )
     first_scored = midnight(calendar_date(score_from))
     features = ["power", "speed", "day_power", "usual_power", *per_hour]
-    prediction = fit_linear(examples.where(f"target_time < {first_scored}"), features, "outcome")
+    prediction = fit_linear(examples.where(f"target_time < {first_scored}"), features, "outcome", prior="day_power")
     return examples.where(f"reading_time >= {first_scored}").selectExpr(
         "turbine_id",
         "reading_time AS origin_time",
         "target_time",
         "power AS origin_power_mw",
         "outcome AS actual_power_mw",
-        f"greatest(coalesce({prediction}, day_power), 0) AS forecast_power_mw",
+        f"greatest({prediction}, 0) AS forecast_power_mw",
     )
 
 

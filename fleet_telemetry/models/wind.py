@@ -63,8 +63,8 @@ def estimate_wind(cleaned: DataFrame, register: DataFrame, hold_out: str = "fals
     clues = ["site", "implied", "adjacent", "fleet"]
     at_hand = " + ".join(f"if({clue} IS NULL, 0, {2**place})" for place, clue in enumerate(clues))
     examples = clued.withColumns(columns(at_hand=at_hand, best_clue=f"coalesce({listed(clues)}, 1)")).fillna(0.0, clues)
-    blend = fit_linear(examples.where("relative IS NOT NULL"), clues, "relative", "at_hand")
-    estimate = f"greatest(coalesce({blend}, best_clue), 0) * usual AS estimated_wind_speed"
+    blend = fit_linear(examples.where("relative IS NOT NULL"), clues, "relative", "at_hand", prior="best_clue")
+    estimate = f"greatest({blend}, 0) * usual AS estimated_wind_speed"
     return examples.where("NOT is_visible").selectExpr(*KEY, "is_hidden", "hidden_wind_speed", estimate)
 
 

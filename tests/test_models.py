@@ -70,8 +70,14 @@ def test_a_curve_runs_through_bin_medians_and_is_flat_beyond_their_bins(spark):
 def test_a_linear_fit_per_case_copes_with_redundant_features(spark):
     rows = spark.range(203).selectExpr("id div 100 AS kind", "double(id) AS a", "2D * id AS b", "0D AS c")
     rows = rows.selectExpr("*", "if(kind = 0, 1 + a, 5 - 3 * a) AS y")
-    fitted = rows.selectExpr("kind", "y", f"{fit_linear(rows, ['a', 'b', 'c'], 'y', 'kind')} AS fitted").collect()
-    assert all(row.fitted == (pytest.approx(row.y) if row.kind < 2 else None) for row in fitted)
+    fitted = rows.selectExpr("y", f"{fit_linear(rows, ['a', 'b', 'c'], 'y', 'kind', ridge=0)} AS fitted").collect()
+    assert all(row.fitted == pytest.approx(row.y) for row in fitted)
+
+
+@pytest.mark.parametrize(("count", "expected"), [(0, 2), (1, 6), (3, 8), (799, 9.99)])
+def test_a_ridge_fit_moves_from_its_prior_to_the_data_with_no_threshold(spark, count, expected):
+    prediction = fit_linear(spark.range(count).selectExpr("10D AS y"), [], "y", prior="2D")
+    assert spark.range(1).selectExpr(prediction).first()[0] == pytest.approx(expected)
 
 
 def test_expected_power_is_far_better_than_the_usual_power(spark, fleet, hours):
