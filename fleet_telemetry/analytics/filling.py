@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleet_telemetry.functions.numeric import total
 from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.functions.time import HOUR, floor_time
 from fleet_telemetry.neighbours import RADIUS_M, find_spots
 from fleet_telemetry.operators.impute import next_valid, previous_valid
+from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.keys import dedupe
 from fleet_telemetry.operators.outliers import in_range, plausible_value
 from fleet_telemetry.operators.summary import by_measure
@@ -73,8 +73,8 @@ def nearest_direction(cleaned: DataFrame) -> DataFrame:
 def borrow_wind(cleaned: DataFrame, register: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
     """For each null speed, the mean of what the turbine's neighbours measured in that hour.
 
-    Only the gaps fan out to their neighbours. A turbine with a gap has no value to give, so it never counts
-    among its own donors.
+    Donors are found once per position and hour with a gap, however many turbines share that position. A turbine
+    with a gap has no value to give, so it never counts among its own donors.
     """
     spots = find_spots(register, radius_m)
     hours = believed_values(cleaned).select(*KEY, "speed", SPEED.final)
@@ -84,18 +84,19 @@ def borrow_wind(cleaned: DataFrame, register: DataFrame, radius_m: float = RADIU
         .groupBy(*named(neighbour="spot"), "reading_time")
         .agg(*named(donors="count(*)", speed_sum="sum(speed)"))
     )
-    borrowed = "sum(speed_sum) / sum(donors)"
-    fill = named(
-        donor_count=total("donors"),
-        neighbour_wind_speed=borrowed,
-        filled_wind_speed=f"coalesce({borrowed}, max({SPEED.final}))",
+    gaps = hours.where("speed IS NULL")
+    wanted = gaps.where("spot IS NOT NULL").select("spot", "reading_time").distinct()
+    borrowed = (
+        join_lookup(wanted, spots.nearby, ["spot"], "inner")
+        .join(offered, ["neighbour", "reading_time"])
+        .groupBy("spot", "reading_time")
+        .agg(*named(donors="sum(donors)", neighbour_wind_speed="sum(speed_sum) / sum(donors)"))
     )
-    return (
-        hours.where("speed IS NULL")
-        .join(spots.nearby, "spot", "left")
-        .join(offered, ["neighbour", "reading_time"], "left")
-        .groupBy(*KEY)
-        .agg(*fill)
+    return join_lookup(gaps, borrowed, ["spot", "reading_time"]).selectExpr(
+        *KEY,
+        "coalesce(donors, 0) AS donor_count",
+        "neighbour_wind_speed",
+        f"coalesce(neighbour_wind_speed, {SPEED.final}) AS filled_wind_speed",
     )
 
 

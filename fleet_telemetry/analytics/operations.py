@@ -44,10 +44,13 @@ def measure_availability(cleaned: DataFrame, working_wind: float = 5.0) -> DataF
     )
 
 
-def fit_trends(scored: DataFrame, min_days: int = 14, significance: float = 3.0) -> DataFrame:
+def fit_trends(
+    scored: DataFrame, min_days: int = 14, significance: float = 3.0, standstill_ratio: float = 0.05
+) -> DataFrame:
     """Per turbine, the least-squares trend of its daily ratio to the fleet, as a change per 30 days.
 
-    A turbine is degrading if the trend lies more than ``significance`` standard errors below zero.
+    A turbine is degrading if the trend lies more than ``significance`` standard errors below zero and fits better
+    than any single step, which would be a sudden fault. Days of standstill say nothing about wear and are left out.
     """
     if min_days < 3:
         raise ValueError(f"A trend's error needs at least three days, not {min_days}")
@@ -56,21 +59,28 @@ def fit_trends(scored: DataFrame, min_days: int = 14, significance: float = 3.0)
         mean_ratio="avg(fleet_ratio)",
         slope="regr_slope(fleet_ratio, months)",
         variance_ratio="try_divide(var_pop(fleet_ratio), var_pop(months))",
+        trend_explains="regr_slope(fleet_ratio, months) * regr_sxy(fleet_ratio, months)",
+        step_explains="max(pow(mean_so_far - overall_mean, 2) * try_divide(days_so_far * days, days - days_so_far))",
     )
     error = "sqrt(greatest(variance_ratio - slope * slope, 0) / (day_count - 2))"
     trend = named(
         change_per_30_days=f"if(day_count >= {min_days}, slope, NULL)",
         standard_error=f"if(day_count >= {min_days}, {error}, NULL)",
     )
-    is_degrading = f"(change_per_30_days + {double(significance)} * standard_error < -{NOISE}) IS TRUE"
+    is_falling = f"change_per_30_days + {double(significance)} * standard_error < -{NOISE}"
+    is_degrading = f"({is_falling} AND trend_explains > step_explains) IS TRUE"
+    so_far, overall = "OVER (PARTITION BY turbine_id ORDER BY event_date)", "OVER (PARTITION BY turbine_id)"
     return (
         _fleet_ratios(scored)
-        .where("fleet_ratio IS NOT NULL")
+        .where(f"fleet_ratio > {double(standstill_ratio)}")
         .withColumns(columns(months="unix_date(event_date) / 30"))
+        .withColumns(columns(days_so_far=f"count(*) {so_far}", mean_so_far=f"avg(fleet_ratio) {so_far}"))
+        .withColumns(columns(days=f"count(*) {overall}", overall_mean=f"avg(fleet_ratio) {overall}"))
         .groupBy("turbine_id")
         .agg(*moments)
-        .select("turbine_id", "day_count", "mean_ratio", *trend)
+        .select("*", *trend)
         .withColumns(columns(is_degrading=is_degrading))
+        .drop("slope", "variance_ratio", "trend_explains", "step_explains")
     )
 
 

@@ -17,14 +17,24 @@ SELECT turbine_id, date_trunc('month', event_date)::DATE AS month_start, count(m
 FROM hours GROUP BY ALL"""
 
 DEGRADATION_TRENDS = f"""{_WITH_RATIOS},
+running AS (SELECT * FROM ratios WHERE ratio > 0.05),
 fits AS (
     SELECT turbine_id, regr_slope(ratio, age) AS slope, regr_intercept(ratio, age) AS intercept
-    FROM ratios GROUP BY turbine_id HAVING count(*) >= 14
+    FROM running GROUP BY turbine_id HAVING count(*) >= 14
+),
+sides AS (
+    SELECT turbine_id, cut.age AS cut_age, var_pop(one.ratio) * count(*) AS squares
+    FROM running one JOIN running cut USING (turbine_id) GROUP BY turbine_id, cut.age, one.age <= cut.age
+),
+steps AS (
+    SELECT turbine_id, min(squares) AS step_squares
+    FROM (SELECT turbine_id, sum(squares) AS squares FROM sides GROUP BY turbine_id, cut_age) GROUP BY turbine_id
 )
 SELECT turbine_id, count(*) AS day_count, avg(ratio) AS mean_ratio, slope AS change_per_30_days,
     sqrt(sum((ratio - intercept - slope * age) ** 2) / (count(*) - 2) / regr_sxx(ratio, age)) AS standard_error,
-    coalesce(slope + 3 * standard_error < -1e-9, false) AS is_degrading
-FROM ratios LEFT JOIN fits USING (turbine_id) GROUP BY turbine_id, slope"""
+    coalesce(slope + 3 * standard_error < -1e-9 AND sum((ratio - intercept - slope * age) ** 2) < step_squares, false)
+        AS is_degrading
+FROM running JOIN steps USING (turbine_id) LEFT JOIN fits USING (turbine_id) GROUP BY turbine_id, slope, step_squares"""
 
 MAINTENANCE_EFFECTS = f"""{_WITH_RATIOS}, {ORDERS},
 finished AS (

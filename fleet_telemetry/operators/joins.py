@@ -19,7 +19,7 @@ _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``lookup``, which has at most one row per key. ``how`` is left, inner, semi or anti.
+    """Join ``rows`` to ``lookup``, which has one or a few rows per key. ``how`` is left, inner, semi or anti.
 
     The lookup is measured first. It is broadcast if it is small, and joined with salted hot keys otherwise.
     """

@@ -15,9 +15,8 @@ from fleet_telemetry.functions.time import (
     steps_between,
 )
 from fleet_telemetry.neighbours import RADIUS_M, neighbour_pairs
-from fleet_telemetry.operators.grid import restore_gaps
 from fleet_telemetry.operators.joins import join_lookup
-from fleet_telemetry.operators.keys import require_keys
+from fleet_telemetry.operators.keys import dedupe, require_keys
 from fleet_telemetry.operators.runs import aggregate_runs
 from fleet_telemetry.operators.summary import by_measure
 from fleet_telemetry.sources.dataset import load_readings
@@ -77,11 +76,13 @@ def find_stuck_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
         raise ValueError(f"A run has at least two readings, not {min_readings}")
 
     def repeated(measure: Measure) -> dict[str, str]:
-        hour_before = f"lag({measure.name}) OVER (PARTITION BY turbine_id ORDER BY reading_time)"
+        in_order = "OVER (PARTITION BY turbine_id ORDER BY reading_time)"
+        follows_on = f"lag(reading_time) {in_order} + {interval(HOUR)} = reading_time"
+        hour_before = f"if({follows_on}, lag({measure.name}) {in_order}, NULL)"
         return {"value": f"if({measure.name} = {hour_before}, double({finite(measure.name)}), NULL)"}
 
     repeats = (
-        restore_gaps(readings.where(is_aligned("reading_time", HOUR)), READINGS)
+        dedupe(readings.where(is_aligned("reading_time", HOUR)), READINGS)
         .selectExpr(*KEY, f"{by_measure(READINGS.measures, repeated)} AS repeats")
         .selectExpr(*KEY, "inline(repeats)")
         .where(f"value IS NOT NULL AND NOT (measure_name = '{POWER.name}' AND value = 0)")
