@@ -2,6 +2,7 @@
 
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser("fleet_telemetry", description=__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
     for flag, parameter, default, text in _OPTIONS:
         parser.add_argument(flag, dest=parameter, type=type(default), default=default, help=text)
+    bounds = "first and last hour to publish, in UTC; readings outside go to a quarantine table"
+    parser.add_argument("--bounds", nargs=2, type=datetime.fromisoformat, metavar=("FIRST", "LAST"), help=bounds)
     options = vars(parser.parse_args(arguments))
     spark = SparkSession.getActiveSession() or SparkSession.builder.enableHiveSupport().getOrCreate()
     anomalies = refresh_from_csv(spark, **options).anomalies

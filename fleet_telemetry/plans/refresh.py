@@ -1,15 +1,18 @@
 """The full refresh: raw readings in, cleaned hours and scored days out, and a list of anomalies to look at."""
 
 import logging
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from fleet_telemetry.functions.sql import columns
+from fleet_telemetry.functions.time import instant
 from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
 from fleet_telemetry.sources.csv_files import read_feeds, restore_files
 from fleet_telemetry.sources.dataset import load, load_readings
-from fleet_telemetry.sources.scratch import materialize, scratch_path, short_lived_scratch
+from fleet_telemetry.sources.scratch import scratch_path, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.spec import Bounds
 from fleet_telemetry.turbines import (
@@ -27,6 +30,7 @@ from fleet_telemetry.turbines import (
 )
 
 DEFAULT_DATABASE = "wind_turbine"
+STRAYS_TABLE = "out_of_bounds_readings"
 REPORT_COLUMNS = [*DAY_KEY, DAILY_MEAN, "fleet_mean_power_mw", "z_score", "completeness_pct"]
 
 log = logging.getLogger(__name__)
@@ -53,10 +57,21 @@ def describe_anomaly(anomaly: Row) -> str:
 def publish_cleaned(
     warehouse: Warehouse, readings: DataFrame, iqr_multiplier: float = DEFAULT_MULTIPLIER, bounds: Bounds | None = None
 ) -> DataFrame:
-    """Clean raw readings and replace the cleaned table with them."""
+    """Clean raw readings and replace the cleaned table with them. Rows outside any ``bounds`` count for nothing."""
+    if bounds:
+        readings = readings.where(_is_within(bounds))
     return warehouse.replace(CLEANED_TABLE, clean_turbines(readings, iqr_multiplier, bounds), "event_date")
 
 
+def quarantine_strays(warehouse: Warehouse, readings: DataFrame, bounds: Bounds) -> None:
+    """Replace the quarantine table with the keyed readings that lie outside the bounds, unchanged."""
+    warehouse.replace(STRAYS_TABLE, require_keys(readings, READINGS).where(f"NOT {_is_within(bounds)}"))
+
+
+def _is_within(bounds: Bounds) -> str:
+    return "(reading_time BETWEEN {} AND {})".format(*map(instant, bounds))
+
+
 def publish_summary(warehouse: Warehouse, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Replace the summary table from the stored cleaned table, so that both rest on the same rows."""
     scored = score_fleet(summarise_days(warehouse.read(CLEANED_TABLE)), threshold)
@@ -76,9 +91,12 @@ def refresh_from_csv(
 
     The text is parsed once. Nothing depends on what was stored before, so a run can always be repeated.
     ``bounds`` gives the first and last hour to publish; by default they are those of the readings.
+    Readings outside them go to a quarantine table.
     """
     warehouse = Warehouse(spark, database)
-    readings = require_keys(materialize(read_feeds(spark, input_path)), READINGS)
+    readings = require_keys(read_feeds(spark, input_path), READINGS)
+    if bounds:
+        quarantine_strays(warehouse, readings, bounds)
     cleaned = publish_cleaned(warehouse, readings, iqr_multiplier, bounds)
     summary = publish_summary(warehouse, threshold)
     anomalies = first_anomalies(summary).collect()
@@ -117,6 +135,23 @@ def clean_readings(
     return publish_cleaned(Warehouse(spark, database), load_readings(spark, data_dir), iqr_multiplier)
 
 
+@short_lived_scratch()
+def bounded_clean_readings(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    bounds: Bounds = (datetime(2024, 2, 22), datetime(2024, 4, 3, 23)),
+) -> DataFrame:
+    """Publish the cleaned series between two stated hours, so that loggers with wrong clocks cannot move the grid."""
+    warehouse = Warehouse(spark, database)
+    sources = [load_readings(spark, data_dir), load(spark, data_dir, "stray_readings")]
+    quarantine_strays(warehouse, sources[0].union(sources[1]), bounds)
+    # The two tables number their rows separately, and the first wins a tie.
+    ranked = [rows.withColumns(columns(ingest_seq=f"struct(ingest_seq, {rank})")) for rank, rows in enumerate(sources)]
+    return publish_cleaned(warehouse, ranked[0].union(ranked[1]), bounds=bounds)
+
+
+@short_lived_scratch()
 def scored_daily_summary(
     spark: SparkSession, data_dir: str, database: str | None = None, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:

@@ -17,6 +17,13 @@ SELECT reading_time, turbine_id, wind_speed, wind_direction, power_output, sourc
 
 CLEAN_READINGS = f"{WITH_CLEANED} SELECT {CLEANED_COLUMNS} FROM cleaned"
 
+_FIRST, _LAST = "TIMESTAMP '2024-02-22 00:00:00'", "TIMESTAMP '2024-04-03 23:00:00'"
+
+BOUNDED_CLEAN_READINGS = f"""WITH inside AS (
+    FROM (SELECT *, 0 AS origin FROM turbine_readings UNION ALL SELECT *, 1 FROM stray_readings)
+    WHERE reading_time BETWEEN {_FIRST} AND {_LAST}
+), {cleaning("inside", "ingest_seq, origin", span=f"{_FIRST}, {_LAST}")} SELECT {CLEANED_COLUMNS} FROM cleaned"""
+
 SCORED_DAILY_SUMMARY = f"{WITH_SCORED} SELECT * FROM scored"
 
 ANOMALY_REPORT = f"""{WITH_SCORED}

@@ -25,6 +25,7 @@ SCHEMAS = {
     "fault_reviews": "review_id bigint, turbine_id bigint, event_date date, fault_found boolean",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
+SCHEMAS["stray_readings"] = SCHEMAS["turbine_readings"]
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -4,7 +4,12 @@ Every ``*_sql`` module states the results of the module beside it, directly and
 """
 
 
-def cleaning(source: str = "turbine_readings", order: str = "ingest_seq", multiplier: float = 1.5) -> str:
+def cleaning(
+    source: str = "turbine_readings",
+    order: str = "ingest_seq",
+    multiplier: float = 1.5,
+    span: str = "min(reading_time), max(reading_time)",
+) -> str:
     """Common table expressions that lead from the raw rows in ``source`` to ``cleaned``."""
     return f"""
 keyed AS (SELECT * FROM {source} WHERE turbine_id IS NOT NULL AND reading_time IS NOT NULL),
@@ -12,7 +17,8 @@ survivors AS (
     SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY turbine_id, reading_time ORDER BY {order}) = 1
 ),
 spine AS (
-    SELECT unnest(generate_series(min(reading_time), max(reading_time), INTERVAL 1 HOUR)) AS reading_time FROM keyed
+    SELECT unnest(slot_times) AS reading_time
+    FROM (SELECT count(*), generate_series({span}, INTERVAL 1 HOUR) AS slot_times FROM keyed)
 ),
 grid AS (SELECT * FROM (SELECT DISTINCT turbine_id FROM keyed), spine),
 slots AS (

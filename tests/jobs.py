@@ -1,6 +1,7 @@
 """Finds every job that has a SQL statement: the constant ``NAME`` in ``<module>_sql`` states ``<module>.name``."""
 
 import importlib
+import inspect
 import pkgutil
 
 import fleet_telemetry
@@ -13,6 +14,6 @@ def jobs_with_sql() -> dict:
             jobs = importlib.import_module(module.name.removesuffix("_sql"))
             for name, statement in vars(importlib.import_module(module.name)).items():
                 job = getattr(jobs, name.lower(), None)
-                if name.isupper() and callable(job) and job.__code__.co_varnames[:2] == ("spark", "data_dir"):
+                if name.isupper() and callable(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
                     found[name.lower()] = (job, statement)
     return found

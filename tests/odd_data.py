@@ -32,6 +32,7 @@ def write_odd_data_set(folder) -> str:
         "work_orders": _orders(rng),
         "fault_reviews": _reviews(rng),
         "events": _events(rng),
+        "stray_readings": _strays(),
     }
     return write_data_set(folder, **tables)
 
@@ -249,3 +250,15 @@ def _events(rng):
         value = _sometimes(rng, rng.random() * (30 if user == 3 else 10), 0.1, None, math.nan, -1.0, 1e4)
         rows.append((event // 2, _sometimes(rng, time, 0.02, None), user, None, None if user == 8 else value, None))
     return rows + [(*row[:4], rng.choice([None, math.nan, 0.5]), None) for row in rows[:80] if row[2] != 8]
+
+
+def _strays():
+    """Wrong clocks: years off, just outside and exactly on the default bounds, and rivals of ordinary readings."""
+    times = [datetime(1970, 1, 1, 0, 7), datetime(2099, 1, 1), datetime(2024, 2, 21, 23, 59, 59), None]
+    keys = [(turbine, time) for turbine in (BUSY, 777) for time in times]
+    keys += [(2, datetime(2024, 2, 22)), (2, datetime(2024, 4, 3, 23)), (778, _at(0.5))]
+    keys += [(3, _at(hour)) for hour in range(20)]
+    return [
+        ((-1) ** number * 10**9 + number, time, turbine, 7.0, 10, 1.5, "stray.csv", 1, FIRST)
+        for number, (turbine, time) in enumerate(keys)
+    ]
