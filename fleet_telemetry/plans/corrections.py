@@ -5,10 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleet_telemetry.operators.edits import apply_edits, delete_keys, patch_values
-from fleet_telemetry.sources.csv_files import FIELDS, export_csv, read_export
+from fleet_telemetry.functions.csv_fields import split_fields
+from fleet_telemetry.functions.sql import columns
+from fleet_telemetry.operators.edits import apply_edits, delete_keys, net_edits, overlay_edits, patch_values
+from fleet_telemetry.operators.joins import join_lookup
+from fleet_telemetry.plans.refresh import refresh_from_csv
+from fleet_telemetry.sources.csv_files import FIELDS, HEADER, export_csv, parse_lines, read_export, restore_files
 from fleet_telemetry.sources.dataset import load, load_readings
-from fleet_telemetry.sources.scratch import materialize, scratch_path, short_lived_scratch
+from fleet_telemetry.sources.lines import mark_data_lines
+from fleet_telemetry.sources.scratch import is_written, materialize, scratch_path, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.turbines import (
     READINGS,
@@ -26,8 +31,28 @@ def score_edited_copy(readings: DataFrame, edits: DataFrame, folder: str) -> Dat
     The files hold the feed's five fields, so they also load as an ordinary feed, and then the sequence number.
     """
     edited = apply_edits(readings, edits, READINGS).select(*FIELDS, "ingest_seq")
-    export_csv(edited, folder)
-    return score_readings(materialize(read_export(readings.sparkSession, folder, edited.schema)))
+    as_feed = edited.toDF(*HEADER, "ingest_seq")
+    export_csv(as_feed, folder)
+    return score_readings(materialize(read_export(readings.sparkSession, folder, as_feed.schema).toDF(*edited.columns)))
+
+
+def edit_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
+    """Apply keyed edits to the lines of feed files. Only the fields that are set change; all other text stays."""
+    matched = join_lookup(parse_lines(mark_data_lines(lines)), net_edits(edits, READINGS), READINGS.key)
+    edited = overlay_edits(matched.where("(is_data AND is_deleted) IS NOT TRUE"), READINGS)
+    widths, new_texts = [], []
+    for measure in READINGS.measures:
+        place, is_set = list(FIELDS).index(measure.name), f"{measure.column('edit_id')} IS NOT NULL"
+        widths.append(f"if({is_set}, {place}, NULL)")
+        # The feed format has no word for infinity, but a number this large reads as it.
+        new_texts.append(f"WHEN place = {place} AND {is_set} THEN replace(string({measure.name}), 'Infinity', '1e999')")
+    field = f"CASE {' '.join(new_texts)} ELSE get(fields, place) END"
+    rewritten = f"array_join(transform(sequence(0, greatest(last_set, size(fields) - 1)), place -> {field}), ',', '')"
+    return (
+        edited.withColumns(columns(last_set=f"if(is_data, greatest({', '.join(widths)}), NULL)"))
+        .withColumns(columns(fields=f"if(last_set IS NULL, NULL, {split_fields('line_text', keep_quotes=True)})"))
+        .selectExpr("source_file", "line_no", f"if(last_set IS NULL, line_text, {rewritten}) AS line_text")
+    )
 
 
 @short_lived_scratch()
@@ -59,6 +84,19 @@ def refresh_after_edits(spark: SparkSession, data_dir: str, copy_folder: str | N
     return score_edited_copy(load_readings(spark, data_dir), load(spark, data_dir, "reading_edits"), folder)
 
 
+@short_lived_scratch()
+def edit_and_reload_feeds(
+    spark: SparkSession, data_dir: str, database: str | None = None, copy_folder: str | None = None
+) -> DataFrame:
+    """Copy the feed files with their corrections to a new folder, refresh from it, and return the cleaned table."""
+    folder = copy_folder or scratch_path(spark, "edited")
+    if is_written(spark, folder):
+        raise FileExistsError(f"{folder} already holds a copy")
+    restore_files(edit_lines(load(spark, data_dir, "csv_lines"), load(spark, data_dir, "reading_edits")), folder)
+    return refresh_from_csv(spark, folder, database).cleaned
+
+
+@short_lived_scratch()
 def backfill_date_range(
     spark: SparkSession,
     data_dir: str,

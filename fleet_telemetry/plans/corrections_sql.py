@@ -1,6 +1,15 @@
 """The results of the correction jobs in DuckDB SQL."""
 
-from fleet_telemetry.turbines_sql import EDITS, WITH_SCORED, cleaning, patching, scoring
+from fleet_telemetry.turbines_sql import (
+    BY_VALUE,
+    CLEANED_COLUMNS,
+    EDITS,
+    PARSING,
+    WITH_SCORED,
+    cleaning,
+    patching,
+    scoring,
+)
 
 _KEPT = "SELECT * FROM turbine_readings ANTI JOIN deletions USING (turbine_id, reading_time)"
 
@@ -11,6 +20,10 @@ PATCH_BY_KEYS = f"WITH {EDITS} SELECT * EXCLUDE (last_edit_id) FROM ({patching('
 REFRESH_AFTER_EDITS = f"""WITH {EDITS}, kept AS ({_KEPT}), edited AS ({patching("kept")}),
 {cleaning("edited")}, {scoring()} SELECT * FROM scored"""
 
+EDIT_AND_RELOAD_FEEDS = f"""WITH {PARSING}, {EDITS},
+kept AS (SELECT * FROM ingested ANTI JOIN deletions USING (turbine_id, reading_time)), edited AS ({patching("kept")}),
+{cleaning("edited", BY_VALUE)} SELECT {CLEANED_COLUMNS} FROM cleaned"""
+
 BACKFILL_DATE_RANGE = f"""
 SELECT *, 1 AS revision FROM ({WITH_SCORED} SELECT * FROM scored)
 WHERE event_date NOT BETWEEN DATE '2024-03-11' AND DATE '2024-03-17'

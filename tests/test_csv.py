@@ -7,12 +7,27 @@ from pyspark.errors import AnalysisException
 
 from fleet_telemetry.__main__ import main
 from fleet_telemetry.operators.keys import require_keys
-from fleet_telemetry.plans.refresh import refresh_from_csv
-from fleet_telemetry.sources.csv_files import export_csv, read_export, read_feeds, restore_files
-from fleet_telemetry.sources.dataset import load_readings
-from fleet_telemetry.sources.lines import parse_lines, read_lines
+from fleet_telemetry.plans.corrections import edit_lines, score_edited_copy
+from fleet_telemetry.plans.loading import incremental_file_load
+from fleet_telemetry.plans.refresh import STRAYS_TABLE, ingest_csv_files, refresh_from_csv
+from fleet_telemetry.quality import recovery
+from fleet_telemetry.sources.csv_files import export_csv, parse_lines, read_export, read_feeds, restore_files
+from fleet_telemetry.sources.dataset import SCHEMAS, load_readings
+from fleet_telemetry.sources.lines import read_lines
+from fleet_telemetry.streaming.ingest import stream_ingest_csv
 from fleet_telemetry.turbines import CLEANED_TABLE, READINGS, SUMMARY_TABLE
-from tests.support import HEADER, START, assert_same_rows, lines_frame, settings, values
+from tests.support import (
+    HEADER,
+    START,
+    assert_same_rows,
+    frame,
+    hour,
+    lines_frame,
+    reading,
+    readings_frame,
+    settings,
+    values,
+)
 
 TIME = "2024-03-01 00:00:00"
 
@@ -37,7 +52,7 @@ def test_an_unreadable_field_is_null_and_the_rest_of_its_line_stays(spark, tmp_p
 
 
 def test_files_and_lines_read_alike_however_bad_a_line_is(spark, tmp_path):
-    junk = [f"{TIME},1,5,90,2" + ",0" * 50_000, f'{TIME},2,5,90,"2', "\x00#", '"' * 9_999]
+    junk = [f"{TIME},1,5,90,2" + ",0" * 600_000, f'{TIME},2,5,90,"2', "\x00#", '"' * 9_999]
     junk += [f"{TIME},3,{'9' * 9_999}x,\\,2"]
     lines = lines_frame(spark, {"a.csv": [HEADER, *junk, f"{TIME},4,5,90,2"]})
     restore_files(lines, str(tmp_path))
@@ -85,3 +100,77 @@ def test_the_command_line_prints_the_anomalies(warehouse, tmp_path, capsys):
     assert capsys.readouterr().out.startswith("2024-03-01 turbine 0: 0.000 MW against a fleet mean of 2.625 MW")
     main([*arguments, "--anomaly-stddev", "3"])
     assert capsys.readouterr().out == "No anomalies.\n"
+
+
+def test_bounds_on_the_command_line_quarantine_stray_times(warehouse, tmp_path):
+    write_fleet(tmp_path, [1])
+    (tmp_path / "stray.csv").write_text(f"{HEADER}\n1970-01-01 00:00:00,77,1,1,1\n2024-02-29 23:53:00,0,1,1,1")
+    main(["--input", str(tmp_path), "--database", warehouse.database, "--bounds", TIME, "2024-03-01 01:00"])
+    assert warehouse.read(CLEANED_TABLE).count() == 8 * 2
+    assert values(warehouse.read(STRAYS_TABLE), "turbine_id") == [0, 77]
+
+
+def test_every_loader_takes_any_file_name_and_any_first_line(spark, tmp_path):
+    headers = {"风电场" * 27 + ".csv": HEADER, "tab@*~.csv": "\t", "mark.csv": "\ufeff", "_a=b%41.csv": f"{TIME},9,9,9,9"}
+    files = {name: [header, f"{TIME},1,5,90,2"] for name, header in headers.items()}
+    lines_frame(spark, files).write.parquet(f"{tmp_path}/csv_lines.parquet")
+    for job in (ingest_csv_files, stream_ingest_csv, incremental_file_load):
+        assert values(job(spark, str(tmp_path)), "source_file", "turbine_id") == [(name, 1) for name in sorted(files)]
+
+
+def test_a_file_read_in_blocks_loses_only_its_header_and_keeps_its_path(spark, tmp_path):
+    paths = [tmp_path / site / "feed.csv" for site in ("site a", "site b")]
+    for path in paths:
+        path.parent.mkdir()
+        path.write_text(" \n" * 2000 + "\n".join(f"{TIME},{turbine},5,90,2" for turbine in range(200)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}):
+        found = values(read_feeds(spark, str(tmp_path), with_path=True), "source_path", "turbine_id")
+    assert [turbine for _, turbine in found] == [*range(1, 200)] * 2
+    assert found[0][0].endswith(str(paths[0])) and found[-1][0].endswith(str(paths[1]))
+
+
+def edits_frame(spark, *edits):
+    rows = [(number, 1, hour(at), *change, START, None) for number, (at, *change) in enumerate(edits)]
+    return frame(spark, rows, SCHEMAS["reading_edits"])
+
+
+def test_an_edited_copy_loads_as_an_ordinary_feed(spark, warehouse, tmp_path):
+    edits = [(1, "delete", None, None), (2, "set", "wind_speed", None), (3, "set", "power_output", 99.0)]
+    edits += [(4, "set", "wind_direction", 500.0), (5, "set", "wind_speed", -3.0)]
+    readings = readings_frame(spark, [reading(1, at) for at in range(12)])
+    score_edited_copy(readings, edits_frame(spark, *edits), f"{tmp_path}/copy")
+    cleaned = refresh_from_csv(spark, f"{tmp_path}/copy", warehouse.database).cleaned.orderBy("reading_time").collect()
+    flags = ("is_missing_record", "wind_speed_imputed", "power_output_outlier", "wind_direction_outlier")
+    assert [[at for at, row in enumerate(cleaned) if row[flag]] for flag in flags] == [[1], [1, 2, 5], [3], [4]]
+
+
+def test_editing_lines_changes_only_the_fields_that_are_set(spark):
+    before = [f"{hour(0)},1,h", f"{hour(0)},1,5,90,2", f'"{hour(1)}",1,"a,""b",90,2,x', "", f"{hour(2)},1", "junk"]
+    after = [before[0], f'"{hour(1)}",1,"a,""b",,0.1,x', "", f"{hour(2)},1,,7", "junk"]
+    changes = [(1, "set", "power_output", 0.1), (1, "set", "wind_direction", 1.5), (2, "set", "wind_direction", 7.0)]
+    edits = edits_frame(spark, (0, "delete", None, None), *changes)
+    once = edit_lines(lines_frame(spark, {"a.csv": before}), edits)
+    for edited in (once, edit_lines(once, edits)):
+        assert values(edited, "line_text", by=["line_no"]) == after
+
+
+def test_misread_lines_are_recovered_or_corrected_once(spark, warehouse, tmp_path):
+    files = {
+        "fine.csv": [f"\ufeff{HEADER}", f"{TIME},1,NaN,,2", "junk"],
+        "formats.csv": [HEADER, "2024-03-01T00:00:00,2,5,90,2", f'{TIME},3,"5,5",90,2'],
+        "headless.csv": [f"\ufeff{TIME},4,5,90,2", f"{TIME},5,5,90,2"],
+        "semicolons.csv": ["\ufeff", HEADER.replace(",", ";"), f'{TIME};6;5,5;90;"2,5"'],
+        "swapped.csv": ["TIMESTAMP, turbine_id,power_output,wind_direction,wind_speed,wind_speed", f"{TIME},7,2,90,5,1"],
+    }
+    lines_frame(spark, files).write.parquet(f"{tmp_path}/csv_lines.parquet")
+    for _ in range(2):
+        mended = recovery.recover_misread_lines(spark, str(tmp_path), warehouse.database)
+    assert values(mended, "turbine_id", "outcome", "wind_speed", "power_output") == [
+        (2, "recovered", 5, 2),
+        (3, "corrected", 5.5, 2),
+        (4, "recovered", 5, 2),
+        (6, "recovered", 5.5, 2.5),
+        (7, "corrected", 5, 2),
+    ]
+    assert values(warehouse.read(recovery.RAW_TABLE), "power_output", by=["turbine_id"]) == [2, 2, 2, 2, 2, 2.5, 2]
+    assert values(warehouse.read(recovery.UNREADABLE_TABLE), "line_text") == ["junk"]
