@@ -11,8 +11,13 @@ from fleet_telemetry.spec import MISSING, SeriesSpec
 
 def clean(rows: DataFrame, spec: SeriesSpec, grid: Grid | None = None) -> DataFrame:
     """One row per entity and slot, with each measure as it arrived, masked and filled, and flags for all three."""
+    return clean_with_workings(rows, spec, grid).selectExpr(*map(quoted, published_columns(rows, spec)))
+
+
+def published_columns(rows: DataFrame, spec: SeriesSpec) -> tuple[str, ...]:
+    """The columns, in order, that cleaning ``rows`` gives."""
     payload = [name for name in rows.columns if name not in (*spec.key, spec.period)]
-    names = (
+    return (
         *spec.key,
         *payload,
         MISSING,
@@ -22,7 +27,6 @@ def clean(rows: DataFrame, spec: SeriesSpec, grid: Grid | None = None) -> DataFr
         *[measure.final for measure in spec.measures],
         *[measure.imputed for measure in spec.measures],
     )
-    return clean_with_workings(rows, spec, grid).selectExpr(*map(quoted, names))
 
 
 def clean_with_workings(rows: DataFrame, spec: SeriesSpec, grid: Grid | None = None) -> DataFrame:

@@ -85,7 +85,8 @@ def absorb_load(
     with revising(warehouse, HISTORY_TABLE, readings, threshold, iqr_multiplier) as (cleaned, turbines):
         if turbines is None:
             _store_changed_dates(warehouse, CLEANED_TABLE, cleaned)
-            stale_dates = warehouse.dates(CLEANED_TABLE)
+            stored = filter(warehouse.has, (CLEANED_TABLE, SUMMARY_TABLE))
+            stale_dates = sorted({day for table in stored for day in warehouse.dates(table)})
         else:
             stale_dates = _store_turbines(warehouse, cleaned, turbines)
         days = summarise_days(on_dates(warehouse.read(CLEANED_TABLE), "event_date", stale_dates))
@@ -152,7 +153,7 @@ def _store_changed_dates(
         stored = on_dates(stored, "event_date", dates)
     changed = changed_dates(stored, rows, "event_date", decimals)
     if changed:
-        warehouse.overwrite(table, on_dates(rows, "event_date", changed), "event_date")
+        warehouse.overwrite(table, on_dates(rows, "event_date", changed), "event_date", changed)
 
 
 def _store_turbines(warehouse: Warehouse, cleaned: DataFrame, turbines: DataFrame) -> list[date]:

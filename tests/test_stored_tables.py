@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.time import instant
-from fleet_telemetry.plans import corrections, incremental, layers, loading, maintenance, refresh
+from fleet_telemetry.plans import corrections, frozen, incremental, layers, loading, maintenance, refresh
 from fleet_telemetry.quality import deliveries, files, monitoring
 from fleet_telemetry.sources.scratch import materialize, scratch_path, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
@@ -219,3 +219,34 @@ def test_new_metrics_replace_only_their_own_dates(spark, warehouse):
     monitoring.store_metrics(warehouse, frame(spark, [(FIRST_DAY, 1), (SECOND_DAY, 1)], schema))
     stored = monitoring.store_metrics(warehouse, frame(spark, [(SECOND_DAY, 2)], schema))
     assert values(stored, "event_date", "row_count") == [(FIRST_DAY, 1), (SECOND_DAY, 2)]
+
+
+def test_a_failed_replace_leaves_the_old_table(spark, warehouse):
+    warehouse.replace("numbers", spark.range(5))
+    with pytest.raises(Exception, match="on purpose"):
+        warehouse.replace("numbers", spark.range(5).selectExpr("if(id < 4, id, raise_error('on purpose')) AS id"))
+    assert warehouse.read("numbers").count() == 5
+    assert warehouse.replace("numbers", spark.range(2)).count() == 2
+
+
+def test_a_date_that_a_shifted_grid_no_longer_reaches_is_dropped(spark, warehouse):
+    for hours in ([22, 23, 24], [21.5]):
+        incremental.absorb_load(warehouse, readings_frame(spark, [reading(1, at) for at in hours]))
+    assert warehouse.dates(CLEANED_TABLE) == warehouse.dates(SUMMARY_TABLE) == [FIRST_DAY]
+
+
+def test_frozen_fences_judge_a_later_load_which_touches_only_its_own_date(spark, warehouse):
+    first = [reading(1, at, power=1.0 + at, direction=10 * at) for at in range(4)]
+    later = readings_frame(spark, [reading(1, 48 + at, power=9.0, direction=None) for at in range(9)] + [reading(2, 50)])
+    frozen.absorb_with_frozen_fences(warehouse, readings_frame(spark, first))
+    untouched = files_on(warehouse, CLEANED_TABLE, FIRST_DAY)
+    with stop_at(warehouse, "overwrite", SUMMARY_TABLE):
+        frozen.absorb_with_frozen_fences(warehouse, later)
+    frozen.absorb_with_frozen_fences(warehouse, later)
+
+    summary = warehouse.read(SUMMARY_TABLE)
+    days = values(summary, *DAY_KEY, "upper_fence_mw", "power_outlier_reading_count", "max_power_output_mw")
+    assert days == [(FIRST_DAY, 1, 6, 0, 4), (THIRD_DAY, 1, 6, 9, 2), (THIRD_DAY, 2, 2, 0, 2)]
+    third_day = warehouse.read(CLEANED_TABLE).where(F.col("event_date") == THIRD_DAY)
+    assert values(third_day, "turbine_id", "wind_direction_clean") == [(1, 30)] * 24 + [(2, 90)] * 24
+    assert files_on(warehouse, CLEANED_TABLE, FIRST_DAY) == untouched
