@@ -36,10 +36,14 @@ _UNSETTLED = "unsettled"
 
 
 class Revision(NamedTuple):
-    """The freshly ``cleaned`` history of some ``turbines``, or of all if that is ``None``."""
+    """The freshly ``cleaned`` history of some ``turbines``, or of all if that is ``None``.
+
+    ``in_step`` says that the last run finished, with the same settings, so the stored tables agree with each other.
+    """
 
     cleaned: DataFrame
     turbines: DataFrame | None
+    in_step: bool
 
 
 @contextmanager
@@ -55,21 +59,33 @@ def revising(
     spec = spec_for(readings, iqr_multiplier)
     keyed = require_keys(readings, spec)
     warehouse.create(table, like=keyed)
-    last_state = warehouse.note(table)
+    last_state = warehouse.note(table) or _UNSETTLED
     warehouse.set_note(table, _UNSETTLED)
     # Cleaning keeps one row per key, so rows that a replayed load appends again do no harm.
     warehouse.append(table, keyed)
 
     history, turbines = warehouse.read(table), None
     grid = measure_grid(history, spec)
-    state = f"{grid.start}/{grid.slot_count}/{iqr_multiplier}/{threshold}"
+    settings = f"/{iqr_multiplier}/{threshold}"
+    state = f"{grid.start}/{grid.slot_count}{settings}"
     if state == last_state:
         turbines = materialize(entity_roster(keyed, spec))
         history = materialize(join_lookup(history, turbines, spec.entity, "semi"))
-    yield Revision(clean(history, spec, grid).drop(*ARRIVAL_COLUMNS), turbines)
+    yield Revision(clean(history, spec, grid).drop(*ARRIVAL_COLUMNS), turbines, last_state.endswith(settings))
     warehouse.set_note(table, state)
 
 
+def store_revision(warehouse: Warehouse, table: str, rows: DataFrame, revision: Revision) -> list[date]:
+    """Store a revision's ``rows`` on the dates where they differ, and return the dates to score again.
+
+    Those are the changed dates, or all dates if the scores may be out of step with the table.
+    """
+    if revision.turbines is not None:
+        return _store_turbines(warehouse, table, rows, revision.turbines)
+    changed = _store_changed_dates(warehouse, table, rows)
+    return changed if revision.in_step else sorted({*changed, *warehouse.dates(table)})
+
+
 @short_lived_scratch()
 def absorb_load(
     warehouse: Warehouse,
@@ -82,13 +98,12 @@ def absorb_load(
     Only dates whose rows come out different are written. That is decided against what is stored, so a run also
     repairs whatever an interrupted one left out of step.
     """
-    with revising(warehouse, HISTORY_TABLE, readings, threshold, iqr_multiplier) as (cleaned, turbines):
-        if turbines is None:
-            _store_changed_dates(warehouse, CLEANED_TABLE, cleaned)
-            stored = filter(warehouse.has, (CLEANED_TABLE, SUMMARY_TABLE))
-            stale_dates = sorted({day for table in stored for day in warehouse.dates(table)})
-        else:
-            stale_dates = _store_turbines(warehouse, cleaned, turbines)
+    with revising(warehouse, HISTORY_TABLE, readings, threshold, iqr_multiplier) as revision:
+        stale_dates = store_revision(warehouse, CLEANED_TABLE, revision.cleaned, revision)
+        if revision.in_step and not stale_dates:
+            return
+        if not revision.in_step and warehouse.has(SUMMARY_TABLE):
+            stale_dates = sorted({*stale_dates, *warehouse.dates(SUMMARY_TABLE)})
         days = summarise_days(on_dates(warehouse.read(CLEANED_TABLE), "event_date", stale_dates))
         _store_changed_dates(warehouse, SUMMARY_TABLE, score_fleet(days, threshold), stale_dates, decimals=9)
 
@@ -142,26 +157,27 @@ def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_changed_dates(
     warehouse: Warehouse, table: str, rows: DataFrame, dates: list[date] | None = None, decimals: int | None = None
-) -> None:
-    """Store ``rows``, which are all the rows of ``dates`` (by default of the table), where they differ."""
+) -> list[date]:
+    """Store ``rows``, all the rows of ``dates`` (by default of the table), where they differ; return those dates."""
     stored = warehouse.resume(table, rows, "event_date")
     if not warehouse.dates(table):
         warehouse.append(table, rows, "event_date")
-        return
+        return warehouse.dates(table)
     rows = materialize(rows)
     if dates is not None:
         stored = on_dates(stored, "event_date", dates)
     changed = changed_dates(stored, rows, "event_date", decimals)
     if changed:
         warehouse.overwrite(table, on_dates(rows, "event_date", changed), "event_date", changed)
+    return changed
 
 
-def _store_turbines(warehouse: Warehouse, cleaned: DataFrame, turbines: DataFrame) -> list[date]:
-    """Swap in the cleaned rows of some turbines on the dates where they differ, and return those dates."""
-    cleaned = materialize(cleaned)
-    stored = warehouse.resume(CLEANED_TABLE, cleaned, "event_date")
-    changed = changed_dates(stored.join(turbines, "turbine_id", "semi"), cleaned, "event_date")
+def _store_turbines(warehouse: Warehouse, table: str, rows: DataFrame, turbines: DataFrame) -> list[date]:
+    """Swap in the rows of some turbines on the dates where they differ, and return those dates."""
+    rows = materialize(rows)
+    stored = warehouse.resume(table, rows, "event_date")
+    changed = changed_dates(stored.join(turbines, "turbine_id", "semi"), rows, "event_date")
     if changed:
-        merged = stored.join(turbines, "turbine_id", "anti").unionByName(cleaned)
-        warehouse.rewrite(CLEANED_TABLE, on_dates(merged, "event_date", changed), "event_date")
+        merged = stored.join(turbines, "turbine_id", "anti").unionByName(rows)
+        warehouse.rewrite(table, on_dates(merged, "event_date", changed), "event_date")
     return changed

@@ -12,10 +12,10 @@ from fleet_telemetry.operators.joins import set_aside_unrelated
 from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
 from fleet_telemetry.operators.runs import merge_spans
-from fleet_telemetry.plans.incremental import revising
+from fleet_telemetry.plans.incremental import revising, store_revision
 from fleet_telemetry.plans.refresh import REPORT_COLUMNS
 from fleet_telemetry.sources.scratch import materialize
-from fleet_telemetry.sources.warehouse import Warehouse
+from fleet_telemetry.sources.warehouse import Warehouse, on_dates
 from fleet_telemetry.streaming.runner import StreamTarget, replay
 from fleet_telemetry.turbines import (
     DAILY_MEAN,
@@ -38,34 +38,46 @@ SILENCE_TABLE = "silence_alerts"
 SILENCE_LIMIT = timedelta(hours=3)
 
 
-def start_anomaly_alerts(
+def update_anomaly_alerts(
+    warehouse: Warehouse,
     readings: DataFrame,
-    target: StreamTarget,
+    batch_id: int,
     threshold: float = DEFAULT_THRESHOLD,
     iqr_multiplier: float = DEFAULT_MULTIPLIER,
-) -> StreamingQuery:
-    """Keep open exactly the anomalies that a full refresh would flag on the rows seen so far, and log each change.
+) -> None:
+    """Keep open exactly the anomalies that a full refresh would flag on all batches so far, and log each change.
 
     Unless a batch extends the grid, only its own turbines are cleaned again; the others' daily means are stored.
+    Only dates whose means changed are written and scored again, except that all are scored after a stop.
     The log is written before the open alerts. A batch repeated before they change logs the same rows over its
     first ones, and one repeated afterwards finds nothing to log.
     """
-    warehouse = target.warehouse
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with revising(warehouse, HISTORY_TABLE, batch, threshold, iqr_multiplier) as (cleaned, turbines):
-            days = summarise_days(cleaned).select(*DAY_KEY, DAILY_MEAN, "completeness_pct")
-            if turbines is not None:
-                days = days.unionByName(warehouse.read(DAYS_TABLE).join(turbines, "turbine_id", "anti"))
-            days = materialize(days)
-            warehouse.overwrite(DAYS_TABLE, days)
-        scored = score_fleet(days, threshold)
+    with revising(warehouse, HISTORY_TABLE, readings, threshold, iqr_multiplier) as revision:
+        days = summarise_days(revision.cleaned).select(*DAY_KEY, DAILY_MEAN, "completeness_pct")
+        stale_dates = store_revision(warehouse, DAYS_TABLE, days, revision)
+        if revision.in_step and not stale_dates:
+            return
+        scored = score_fleet(on_dates(warehouse.read(DAYS_TABLE), "event_date", stale_dates), threshold)
         alerts = materialize(scored.where("is_anomaly").select(*REPORT_COLUMNS))
-        were_open = warehouse.resume(OPEN_ALERTS_TABLE, like=alerts)
+        stored = warehouse.resume(OPEN_ALERTS_TABLE, like=alerts)
+        is_stale = F.col("event_date").isin(stale_dates) if revision.in_step else F.lit(True)
+        were_open = stored.where(is_stale)
         raised = alerts.join(were_open, DAY_KEY, "anti").withColumn("action", F.lit("raised"))
         withdrawn = were_open.join(alerts, DAY_KEY, "anti").withColumn("action", F.lit("withdrawn"))
         warehouse.append_batch(ALERT_LOG_TABLE, raised.unionByName(withdrawn), batch_id)
-        warehouse.rewrite(OPEN_ALERTS_TABLE, alerts)
+        warehouse.rewrite(OPEN_ALERTS_TABLE, alerts.unionByName(stored.where(~is_stale)))
+
+
+def start_anomaly_alerts(
+    readings: DataFrame,
+    target: StreamTarget,
+    threshold: float = DEFAULT_THRESHOLD,
+    iqr_multiplier: float = DEFAULT_MULTIPLIER,
+) -> StreamingQuery:
+    """Raise and withdraw fleet anomaly alerts with each batch of a stream, by ``update_anomaly_alerts``."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        update_anomaly_alerts(target.warehouse, batch, batch_id, threshold, iqr_multiplier)
 
     return target.start(require_keys(readings, READINGS).select(*KEY, "ingest_seq", POWER.name), store)
 

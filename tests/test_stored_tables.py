@@ -13,6 +13,7 @@ from fleet_telemetry.plans import corrections, frozen, incremental, layers, load
 from fleet_telemetry.quality import deliveries, files, monitoring
 from fleet_telemetry.sources.scratch import materialize, scratch_path, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
+from fleet_telemetry.streaming import alerts
 from fleet_telemetry.turbines import CLEANED_TABLE, DAY_KEY, KEY, SUMMARY_TABLE, clean_turbines, score_readings
 from tests.support import HEADER, assert_same_rows, frame, hour, lines_frame, reading, readings_frame, stop_at, values
 
@@ -250,3 +251,43 @@ def test_frozen_fences_judge_a_later_load_which_touches_only_its_own_date(spark,
     third_day = warehouse.read(CLEANED_TABLE).where(F.col("event_date") == THIRD_DAY)
     assert values(third_day, "turbine_id", "wind_direction_clean") == [(1, 30)] * 24 + [(2, 90)] * 24
     assert files_on(warehouse, CLEANED_TABLE, FIRST_DAY) == untouched
+
+
+def record_scored_dates(monkeypatch, module):
+    """A list that receives the dates of each of the module's calls of ``score_fleet``."""
+    scored, score_fleet = [], module.score_fleet
+
+    def recording(days, threshold):
+        scored.append(values(days.select("event_date").distinct(), "event_date"))
+        return score_fleet(days, threshold)
+
+    monkeypatch.setattr(module, "score_fleet", recording)
+    return scored
+
+
+def test_a_load_that_adds_a_day_rescores_that_day_and_a_new_threshold_all(spark, warehouse, monkeypatch):
+    scored = record_scored_dates(monkeypatch, incremental)
+    for hours, threshold in (([0, 23], 2.0), ([24], 2.0), ([48], 3.0)):
+        incremental.absorb_load(warehouse, readings_frame(spark, [reading(1, at) for at in hours]), threshold)
+    assert scored == [[FIRST_DAY], [SECOND_DAY], [FIRST_DAY, SECOND_DAY, THIRD_DAY]]
+
+
+def test_a_batch_rescores_only_changed_dates_and_keeps_the_other_alerts(spark, warehouse, monkeypatch):
+    def one_stopped(stopped, at):
+        return readings_frame(spark, [reading(turbine, at, power=2.0 * (turbine != stopped)) for turbine in range(8)])
+
+    scored = record_scored_dates(monkeypatch, alerts)
+    alerts.update_anomaly_alerts(warehouse, one_stopped(3, 23), 0)
+    alerts.update_anomaly_alerts(warehouse, one_stopped(5, 24), 1)
+    assert scored == [[FIRST_DAY], [SECOND_DAY]]
+    assert values(warehouse.read(alerts.OPEN_ALERTS_TABLE), *DAY_KEY) == [(FIRST_DAY, 3), (SECOND_DAY, 5)]
+
+    earlier_copy = readings_frame(spark, [reading(3, 23, seq=0)])
+    with stop_at(warehouse, "rewrite", alerts.OPEN_ALERTS_TABLE):
+        alerts.update_anomaly_alerts(warehouse, earlier_copy, 2)
+    for _ in range(2):
+        alerts.update_anomaly_alerts(warehouse, earlier_copy, 2)
+    assert scored[2:] == [[FIRST_DAY], [FIRST_DAY, SECOND_DAY]]
+    assert values(warehouse.read(alerts.OPEN_ALERTS_TABLE), *DAY_KEY) == [(SECOND_DAY, 5)]
+    logged = values(warehouse.read(alerts.ALERT_LOG_TABLE), "batch_id", "turbine_id", "action")
+    assert logged == [(0, 3, "raised"), (1, 5, "raised"), (2, 3, "withdrawn")]
