@@ -21,16 +21,30 @@ class ByteGru(NamedTuple):
         return self._read_out(self._states(_symbols(windows)), windows)
 
     def _states(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """States by (step, direction, window, unit). ``trace`` receives what backpropagation needs of each step."""
-        states = np.empty((*symbols.shape, self.inputs.shape[-1]), self.inputs.dtype)
+        """States by (step, direction, window, unit). ``trace`` receives what backpropagation needs of each step.
+
+        A gate is applied by dividing by ``1 + exp(-x)``, and ``tanh(x)`` is ``2 / (1 + exp(-2x)) - 1``, because ``exp``
+        is much the cheaper function. The factors go into the weights, and an overflow gives the right limit.
+        """
+        factors = np.array([-1, -1, -2], self.inputs.dtype)[:, None, None]
+        inputs, recurrent = self.inputs * factors, self.recurrent * factors[:, None]
+        states = np.empty((*symbols.shape, inputs.shape[-1]), inputs.dtype)
         state = np.zeros_like(states[0])
-        for step, symbol in enumerate(symbols):
-            given, recalled = self.inputs.take(symbol, axis=1), state @ self.recurrent
-            reset, update = 0.5 + 0.5 * np.tanh(0.5 * (given[:2] + recalled[:2]))
-            candidate = np.tanh(given[2] + reset * recalled[2])
+        given, recalled = np.empty((2, 3, *state.shape), state.dtype)
+        divisors, (reset_divisor, update_divisor, candidate) = given[:2], given
+        for symbol, after in zip(symbols, states):
+            inputs.take(symbol, axis=1, out=given, mode="clip")
+            np.matmul(state, recurrent, out=recalled)
+            divisors += recalled[:2]
+            _one_plus_exp(divisors)
+            candidate += np.divide(recalled[2], reset_divisor, out=after)
+            np.divide(2, _one_plus_exp(candidate), out=candidate)
+            candidate -= 1
             if trace is not None:
-                trace.append((state, reset, update, candidate, recalled[2]))
-            state = np.add(candidate, update * (state - candidate), out=states[step])
+                trace.append((state, *(1 / divisors), candidate.copy(), recalled[2] / -2))
+            np.subtract(state, candidate, out=after)
+            after /= update_divisor
+            state = np.add(after, candidate, out=after)
         return states
 
     def _read_out(self, states: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -70,6 +84,12 @@ class ByteGru(NamedTuple):
         return ByteGru(d_inputs, d_recurrent, (directed @ states).sum(axis=0), errors.sum(axis=(0, 2))[:, None])
 
 
+def _one_plus_exp(values: np.ndarray) -> np.ndarray:
+    """``1 + exp(values)``, in place."""
+    with np.errstate(over="ignore"):
+        return np.add(np.exp(values, out=values), 1, out=values)
+
+
 def _symbols(windows: np.ndarray) -> np.ndarray:
     """Rows of the input weights by (step, direction, window)."""
     forward = np.ascontiguousarray(windows.T, np.intp)

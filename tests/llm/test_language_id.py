@@ -47,6 +47,24 @@ def test_backpropagation_matches_finite_differences(network):
             weights[place] -= 1e-7
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("scale", [1, 10_000])
+def test_the_recurrence_is_the_textbook_one_even_with_saturated_gates(network, scale):
+    network, text = network._replace(inputs=network.inputs * scale), list(b"gated units")
+
+    def scores(direction, symbols):
+        state = np.zeros(3)
+        for symbol in symbols:
+            given, recalled = network.inputs[:, 256 * direction + symbol], state @ network.recurrent[:, direction]
+            reset, update = 0.5 + 0.5 * np.tanh((given[:2] + recalled[:2]) / 2)
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield network.output[direction] @ state
+
+    odds = np.exp(np.array([*scores(0, text)]) + np.array([*scores(1, text[::-1])])[::-1] + network.bias.T)
+    found = network.probabilities(np.array([text], np.uint8))[:, :, 0]
+    assert np.allclose(found, odds / odds.sum(axis=1, keepdims=True))
+
+
 def test_each_position_sees_both_sides_but_not_the_padding(network):
     plain, other_end, other_start = network.probabilities(np.array([[1, 2, 3], [1, 2, 4], [4, 2, 3]], np.uint8)).T
     assert plain[0, 0] != other_end[0, 0] and plain[0, 2] != other_start[0, 2]
