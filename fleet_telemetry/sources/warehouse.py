@@ -74,6 +74,8 @@ class Warehouse:
 
         A table that does not exist yet is created empty, with the columns of ``like``.
         """
+        if not self.has(table) and self.has(_staging(table)):
+            self._promote(table)
         self.create(table, like, partition_by)
         if partition_by and self._property(table, _APPENDING) == "true":
             # Spark moves files into place before it tells the catalog about their partitions.
@@ -83,14 +85,14 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. The old table stays until they are written."""
-        staging = f"{table}_staging" if self.has(table) else table
+        staging = _staging(table) if self.has(table) else table
         self._drop(staging)
         self.create(staging, rows, partition_by)
         self._insert(staging, rows, partition_by, overwrite=False)
         self._drop(_pending(table))
         if staging != table:
             self._drop(table)
-            self.spark.sql(f"ALTER TABLE {self._name(staging)} RENAME TO {self._name(table)}")
+            self._promote(table)
         return self.read(table).select(*rows.columns)
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -105,7 +107,8 @@ class Warehouse:
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and drop those of ``dates`` that get no row.
 
-        A table without a partition column is replaced whole. ``rows`` must not be read from the table.
+        A table without a partition column is replaced whole. ``rows`` may be read from a partitioned table itself,
+        but only if the caller can restore those partitions after a stop; otherwise use ``rewrite``.
         """
         self.create(table, rows, partition_by)
         if partition_by and not self._property(table, _DYNAMIC):
@@ -198,6 +201,10 @@ class Warehouse:
         if self.has(table):
             self.spark.sql(f"DROP TABLE {self._name(table)}")
 
+    def _promote(self, table: str) -> None:
+        """Give a finished replacement the name of the table, which has just been dropped."""
+        self.spark.sql(f"ALTER TABLE {self._name(_staging(table))} RENAME TO {self._name(table)}")
+
     def _insert(self, table: str, rows: DataFrame, partition_by: str | None, overwrite: bool) -> None:
         session = rows.sparkSession
         session.catalog.refreshTable(self._name(table))
@@ -213,5 +220,9 @@ class Warehouse:
             self._drop(_pending(table))
 
 
+def _staging(table: str) -> str:
+    return f"{table}_staging"
+
+
 def _pending(table: str) -> str:
     return f"{table}_pending"

@@ -137,21 +137,31 @@ def start_editing(readings: DataFrame, edits: DataFrame, target: StreamTarget) -
     """Keep a table of corrected readings, whether an edit arrives before or after its reading.
 
     Both streams go into one journal, where an edit waits for its reading for as long as it takes. Only the
-    turbine-days in a batch are worked out again; the other rows of their dates are not shuffled by key.
+    turbine-days in a batch are worked out again; the other rows of their dates are not shuffled by key, and are
+    written once. A batch that is repeated after a stop restores its whole dates from the journal.
     """
+    warehouse = target.warehouse
 
-    def store(batch: DataFrame, _: int) -> None:
-        journal, dates = _journal(target.warehouse, JOURNAL_TABLE, batch)
-        journal, _ = set_aside_unrelated(journal, batch, DAY_KEY)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        journal, dates = _journal(warehouse, JOURNAL_TABLE, batch)
+        is_intact = warehouse.note(JOURNAL_TABLE) not in (None, str(batch_id))
+        warehouse.set_note(JOURNAL_TABLE, str(batch_id))
+        if is_intact:
+            touched, _ = set_aside_unrelated(journal, batch, DAY_KEY)
+            stored = on_dates(warehouse.read(EDITED_TABLE), "event_date", dates)
+            current = edited(touched).unionByName(set_aside_unrelated(stored, batch, DAY_KEY)[1])
+        else:
+            current = edited(journal)
+        warehouse.overwrite(EDITED_TABLE, current, "event_date", dates)
+
+    def edited(journal: DataFrame) -> DataFrame:
         kept = dedupe(journal.where("ingest_seq IS NOT NULL"), READINGS)
         matched = kept.join(net_edits(journal.where("edit_id IS NOT NULL"), READINGS), KEY, "left")
         edit_ids = listed(measure.column("edit_id") for measure in READINGS.measures)
         current = overlay_edits(matched.where("is_deleted IS NOT TRUE"), READINGS).selectExpr(
             *KEY, *_MEASURES, f"greatest({edit_ids}) AS last_edit_id", "event_date"
         )
-        stored = on_dates(target.warehouse.resume(EDITED_TABLE, current, "event_date"), "event_date", dates)
-        _, untouched = set_aside_unrelated(stored, batch, DAY_KEY)
-        target.warehouse.rewrite(EDITED_TABLE, current.unionByName(untouched), "event_date", dates)
+        return materialize(current)
 
     both = readings.select(*KEY, "ingest_seq", *_MEASURES).unionByName(
         edits.select(*KEY, "edit_id", "edit_kind", "measure_name", "new_value"), allowMissingColumns=True

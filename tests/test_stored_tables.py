@@ -230,6 +230,13 @@ def test_a_failed_replace_leaves_the_old_table(spark, warehouse):
     assert warehouse.replace("numbers", spark.range(2)).count() == 2
 
 
+def test_a_replace_stopped_between_its_two_names_is_finished_on_resuming(spark, warehouse):
+    numbers = warehouse.replace("numbers", spark.range(5))
+    with stop_at(warehouse, "_promote", "numbers"):
+        warehouse.replace("numbers", numbers.where("id > 2"))
+    assert values(warehouse.resume("numbers", numbers), "id") == [3, 4]
+
+
 def test_a_date_that_a_shifted_grid_no_longer_reaches_is_dropped(spark, warehouse):
     for hours in ([22, 23, 24], [21.5]):
         incremental.absorb_load(warehouse, readings_frame(spark, [reading(1, at) for at in hours]))

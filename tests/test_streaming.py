@@ -163,6 +163,19 @@ def test_edits_wait_for_their_reading_and_deletions_are_final(spark, warehouse,
         assert values(warehouse.read(tables.EDITED_TABLE), "reading_time", "power_output", "last_edit_id") == expected
 
 
+def test_a_date_torn_while_being_edited_is_restored_from_the_journal(spark, warehouse, landing, tmp_path):
+    def run(rows):
+        tables.start_editing(landing.after(rows), edits.after([]), once).awaitTermination()
+
+    edits, once = Landing(spark, tmp_path, "reading_edits"), StreamTarget(warehouse, f"{tmp_path}/checkpoint")
+    run([reading(1, 0, seq=1)])
+    with stop_at(warehouse, "overwrite", tables.EDITED_TABLE):
+        run([reading(2, 0, seq=2)])
+    warehouse.drop_dates(tables.EDITED_TABLE, "event_date", [START.date()])
+    run([reading(3, 0, seq=3)])
+    assert values(warehouse.read(tables.EDITED_TABLE), "turbine_id") == [1, 2, 3]
+
+
 def test_an_alert_is_withdrawn_by_another_turbine_and_each_change_is_logged_once(warehouse, target, landing):
     fleet = [reading(turbine, 0, power=3.0 if turbine else 0.0, seq=turbine) for turbine in range(6)]
     with stop_at(warehouse, "rewrite", alerts.OPEN_ALERTS_TABLE):
