@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.numeric import ceil_div
 from fleet_telemetry.functions.sql import listed, named, quoted
-from fleet_telemetry.functions.time import EPOCH, MICROSECOND, instant, interval, micros_between, naive_utc
+from fleet_telemetry.functions.time import EPOCH, MICROSECOND, instant, interval, micros_between, midnight, naive_utc
 from fleet_telemetry.operators.keys import dedupe, keep_first, precedence, require_keys
 from fleet_telemetry.settings import rows_per_task, shuffle_partitions
 from fleet_telemetry.spec import MISSING, SeriesSpec
@@ -38,6 +38,15 @@ class Grid:
         """The number of the last slot."""
         return self.slot_count - 1
 
+    @property
+    def end(self) -> datetime:
+        """The time of the last slot."""
+        return self.start + self.step * self.last_slot
+
+    def reaching(self, time: datetime) -> Grid:
+        """This grid with any further slots up to a time."""
+        return replace(self, slot_count=max(self.slot_count, (time - self.start) // self.step + 1))
+
     def time_of(self, slot: str) -> str:
         """The time of a slot number."""
         return f"({instant(self.start)} + {interval(self.step)} * ({slot}))"
@@ -52,6 +61,11 @@ class Grid:
         """The number of the first slot at or after a time, counting on beyond both ends of the grid."""
         return ceil_div(micros_between(instant(self.start), time), self.step // MICROSECOND)
 
+    def slots_on(self, date: str) -> tuple[str, str]:
+        """The numbers of the grid's first and last slot on a date."""
+        opens, next_opens = (self.first_slot_from(midnight(f"{date} + {days}")) for days in (0, 1))
+        return f"greatest({opens}, 0)", f"least({next_opens} - 1, {self.last_slot})"
+
     def outgrows_task(self, spark: SparkSession) -> bool:
         """Whether one entity's slots are too many for a single task."""
         return self.slot_count > rows_per_task(spark)
@@ -124,6 +138,13 @@ def restore_gaps(rows: DataFrame, spec: SeriesSpec, grid: Grid | None = None) ->
     return restore(rows, spec, grid)
 
 
+def restore_days(rows: DataFrame, days: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFrame:
+    """Like ``restore_gaps``, for the listed entity-``days`` alone. Each slot keeps the columns of its day."""
+    numbered = days.selectExpr("*", f"{_count_up(*grid.slots_on(quoted(spec.period)))} AS _slot")
+    slots = numbered.selectExpr("* EXCEPT (_slot)", f"{grid.time_of('_slot')} AS {quoted(spec.time)}")
+    return _fill_slots(slots, rows, spec)
+
+
 def _restore_in_order(rows: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFrame:
     """One shuffle by entity, and no join: each row emits the slots from its predecessor up to its own.
 
@@ -159,8 +180,12 @@ def _restore_in_order(rows: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFram
 
 def _restore_by_join(rows: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFrame:
     """Partitioned by entity and time, for histories that no single task should hold."""
+    return _fill_slots(expected_slots(entity_roster(rows, spec), spec, grid), rows, spec)
+
+
+def _fill_slots(slots: DataFrame, rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     arrived = dedupe(rows, spec).selectExpr("*", f"false AS {MISSING}")
-    return expected_slots(entity_roster(rows, spec), spec, grid).join(arrived, spec.key, "left").fillna({MISSING: True})
+    return slots.join(arrived, spec.key, "left").fillna({MISSING: True})
 
 
 def _count_up(first: str, last: str, step: int = 1) -> str:

@@ -84,6 +84,22 @@ def attach_quantiles(
     return rows.selectExpr("*", *arrays.values()).selectExpr(f"* EXCEPT ({listed(arrays)})", *picks)
 
 
+def attach_counted_quantiles(
+    counts: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Give every row its group's quantiles of ``column``, where each row stands for ``copies`` equal values."""
+    value, group = quoted(column), f"PARTITION BY {listed(keys)}"
+    copies = f"sum(if({value} IS NULL, 0, copies))"
+    ranked = counts.selectExpr(
+        "*", f"{copies} OVER ({group} ORDER BY {value}) AS _reached", f"{copies} OVER ({group}) AS _total"
+    )
+    picks = {
+        name: f"min(if(_reached >= {_rank('_total', share)}, {value}, NULL)) OVER ({group})"
+        for name, share in shares.items()
+    }
+    return ranked.select("*", *named(**picks)).drop("_reached", "_total")
+
+
 def _rank(count: str, share: float) -> str:
     """``ceil(share * count)`` in integers, because ``0.07 * 100`` is above 7 in floating point."""
     exact = Fraction(str(share))

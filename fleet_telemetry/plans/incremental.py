@@ -1,24 +1,19 @@
 """Keeping the published tables current load by load, and showing what late rows restate."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date, datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.operators.changes import changed_dates
-from fleet_telemetry.operators.cleaning import clean
-from fleet_telemetry.operators.grid import entity_roster, measure_grid
 from fleet_telemetry.operators.joins import join_lookup
-from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
+from fleet_telemetry.plans.ledger import Revision, revising
 from fleet_telemetry.sources.dataset import load_readings
 from fleet_telemetry.sources.loads import split_at
 from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse, on_dates
 from fleet_telemetry.turbines import (
-    ARRIVAL_COLUMNS,
     CLEANED_TABLE,
     DAILY_MEAN,
     DAY_KEY,
@@ -27,52 +22,10 @@ from fleet_telemetry.turbines import (
     is_late,
     score_fleet,
     score_readings,
-    spec_for,
     summarise_days,
 )
 
 HISTORY_TABLE = "reading_history"
-_UNSETTLED = "unsettled"
-
-
-class Revision(NamedTuple):
-    """The freshly ``cleaned`` history of some ``turbines``, or of all if that is ``None``.
-
-    ``in_step`` says that the last run finished, with the same settings, so the stored tables agree with each other.
-    """
-
-    cleaned: DataFrame
-    turbines: DataFrame | None
-    in_step: bool
-
-
-@contextmanager
-def revising(
-    warehouse: Warehouse, table: str, readings: DataFrame, threshold: float, iqr_multiplier: float
-) -> Iterator[Revision]:
-    """Add a load to the history in ``table``, and yield the cleaned rows that it may have changed.
-
-    A new row can move its turbine's fences, medians and carried directions on any date, so the turbines in the
-    load are cleaned again from their whole history. The others are too only if the grid or the settings have
-    changed, or if the block did not finish last time.
-    """
-    spec = spec_for(readings, iqr_multiplier)
-    keyed = require_keys(readings, spec)
-    warehouse.create(table, like=keyed)
-    last_state = warehouse.note(table) or _UNSETTLED
-    warehouse.set_note(table, _UNSETTLED)
-    # Cleaning keeps one row per key, so rows that a replayed load appends again do no harm.
-    warehouse.append(table, keyed)
-
-    history, turbines = warehouse.read(table), None
-    grid = measure_grid(history, spec)
-    settings = f"/{iqr_multiplier}/{threshold}"
-    state = f"{grid.start}/{grid.slot_count}{settings}"
-    if state == last_state:
-        turbines = materialize(entity_roster(keyed, spec))
-        history = materialize(join_lookup(history, turbines, spec.entity, "semi"))
-    yield Revision(clean(history, spec, grid).drop(*ARRIVAL_COLUMNS), turbines, last_state.endswith(settings))
-    warehouse.set_note(table, state)
 
 
 def store_revision(warehouse: Warehouse, table: str, rows: DataFrame, revision: Revision) -> list[date]:
@@ -80,8 +33,8 @@ def store_revision(warehouse: Warehouse, table: str, rows: DataFrame, revision:
 
     Those are the changed dates, or all dates if the scores may be out of step with the table.
     """
-    if revision.turbines is not None:
-        return _store_turbines(warehouse, table, rows, revision.turbines)
+    if revision.days is not None:
+        return _store_days(warehouse, table, rows, revision)
     changed = _store_changed_dates(warehouse, table, rows)
     return changed if revision.in_step else sorted({*changed, *warehouse.dates(table)})
 
@@ -172,12 +125,14 @@ def _store_changed_dates(
     return changed
 
 
-def _store_turbines(warehouse: Warehouse, table: str, rows: DataFrame, turbines: DataFrame) -> list[date]:
-    """Swap in the rows of some turbines on the dates where they differ, and return those dates."""
-    rows = materialize(rows)
-    stored = warehouse.resume(table, rows, "event_date")
-    changed = changed_dates(stored.join(turbines, "turbine_id", "semi"), rows, "event_date")
+def _store_days(warehouse: Warehouse, table: str, rows: DataFrame, revision: Revision) -> list[date]:
+    """Swap in the rows of some turbine-days on the dates where they differ, and return those dates.
+
+    They are written once, straight over the table: after a stop, the next run restores it from the history.
+    """
+    stored = on_dates(warehouse.resume(table, rows, "event_date"), "event_date", revision.dates)
+    replaced, kept = (join_lookup(stored, revision.days, DAY_KEY, how) for how in ("semi", "anti"))
+    changed = changed_dates(replaced, rows, "event_date")
     if changed:
-        merged = stored.join(turbines, "turbine_id", "anti").unionByName(rows)
-        warehouse.rewrite(table, on_dates(merged, "event_date", changed), "event_date")
+        warehouse.overwrite(table, on_dates(rows.unionByName(kept), "event_date", changed), "event_date")
     return changed

@@ -12,7 +12,8 @@ from fleet_telemetry.operators.joins import set_aside_unrelated
 from fleet_telemetry.operators.keys import require_keys
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
 from fleet_telemetry.operators.runs import merge_spans
-from fleet_telemetry.plans.incremental import revising, store_revision
+from fleet_telemetry.plans.incremental import store_revision
+from fleet_telemetry.plans.ledger import revising
 from fleet_telemetry.plans.refresh import REPORT_COLUMNS
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.sources.warehouse import Warehouse, on_dates
@@ -47,7 +48,7 @@ def update_anomaly_alerts(
 ) -> None:
     """Keep open exactly the anomalies that a full refresh would flag on all batches so far, and log each change.
 
-    Unless a batch extends the grid, only its own turbines are cleaned again; the others' daily means are stored.
+    Only the turbine-days that a batch can change are cleaned again; the others' daily means are stored.
     Only dates whose means changed are written and scored again, except that all are scored after a stop.
     The log is written before the open alerts. A batch repeated before they change logs the same rows over its
     first ones, and one repeated afterwards finds nothing to log.
@@ -100,8 +101,8 @@ def start_silence_alerts(readings: DataFrame, target: StreamTarget, limit: timed
         known = target.warehouse.resume(CONTACT_TABLE, like=heard.selectExpr("*", resumed_at))
         related, unrelated = set_aside_unrelated(known, batch, ["turbine_id"])
         merged = merge_spans(related.drop("resumed_at").unionByName(heard), ["turbine_id"], limit)
-        target.warehouse.rewrite(CONTACT_TABLE, merged.selectExpr("*", resumed_at).unionByName(unrelated))
-        target.warehouse.overwrite(SILENCE_TABLE, _silences(target.warehouse.read(CONTACT_TABLE), limit))
+        spans = target.warehouse.replace(CONTACT_TABLE, merged.selectExpr("*", resumed_at).unionByName(unrelated))
+        target.warehouse.replace(SILENCE_TABLE, _silences(spans, limit))
 
     return target.start(require_keys(readings, READINGS).select(*KEY), store)
 
