@@ -106,3 +106,55 @@ def test_a_value_on_a_fence_passes_and_a_negative_one_counts_in_the_quartiles(sp
     rows = [reading(1, at, power=power) for at, power in enumerate([-0.5, 1.0, 2.0, 3.0, 6.0])]
     fences = profile.fence_table(readings_frame(spark, rows)).where("measure_name = 'power_output'")
     assert values(fences, *fences.columns[2:]) == [(5, 1.0, 3.0, -2.0, 6.0, 1, 2.0)]
+
+
+def test_energy_of_an_unregistered_turbine_counts_for_the_fleet(spark):
+    rows = [reading(1, 0, power=1.0), reading(1, 2, power=3.0), reading(2, 1, power=5.0)]
+    rolled = energy.roll_up_energy(cleaned(spark, rows), register(spark, 0)).where("scope != 'turbine'")
+    expected = [("fleet", 9.0, 11.0), ("site", 4.0, 1.0), ("unassigned", 5.0, 10.0)]
+    assert values(rolled, "scope", "measured_mwh", "imputed_mwh") == expected
+
+
+def test_an_hour_above_the_usual_power_makes_up_for_no_loss(spark):
+    rows = [reading(1, at, power=power) for at, power in enumerate([1.0, 3.0, 8.0])]
+    losses = energy.estimate_losses(cleaned(spark, rows), register(spark, 0))
+    assert values(losses, "actual_mwh", "expected_mwh", "lost_mwh") == [(12.0, 9.0, 2.0)]
+
+
+def test_the_northern_sector_runs_from_345_to_14_degrees(spark):
+    rows = [reading(1, at, direction=direction) for at, direction in enumerate([344, 345, 14, 15])]
+    rose = energy.wind_by_sector(cleaned(spark, rows), register(spark, 0))
+    assert values(rose, "share", by=["sector_degrees"]) == [0.5, 0.25, *[0] * 9, 0.25]
+
+
+def test_a_standstill_counts_from_the_working_wind_on(spark):
+    hours = [(4.9, 0.0), (5.0, 0.0), (5.0, 1.0), (6.0, None)]
+    rows = [reading(1, at, speed=speed, power=power) for at, (speed, power) in enumerate(hours)]
+    months = operations.measure_availability(cleaned(spark, rows))
+    assert values(months, "windy_hours", "standstill_hours", "unknown_hours", "availability") == [(2, 1, 1, 0.5)]
+
+
+def test_a_gap_in_the_data_is_no_ramp(spark):
+    rows = [reading(1, at, power=power) for at, power in enumerate([1.0, 4.0, 3.0])] + [reading(2, 1, power=9.0)]
+    ramps = operations.find_ramps(cleaned(spark, rows), register(spark, 0, 500))
+    assert values(ramps, "hour_count", "largest_rise_mw", "largest_fall_mw", "mean_swing_mw") == [(2, 3.0, 1.0, 2.0)]
+
+
+def test_work_is_judged_by_seven_days_on_each_side_without_its_own(spark):
+    scored = frame(spark, [scored_day(1, *entry) for entry in {0: 9.0, 1: 2.0, 8: 0.0, 15: 4.0}.items()], SCORED)
+    orders = frame(spark, [(1, 1, hour(8 * 24), hour(8 * 24 + 5), None)], SCHEMAS["work_orders"])
+    assert values(operations.compare_around_work(scored, orders), "ratio_before", "ratio_after") == [(0.5, 1.0)]
+
+
+def test_overlapping_orders_cover_an_hour_once_and_not_the_hour_they_end(spark):
+    spans = [(7, 1, hour(22), hour(25), None), (8, 1, hour(23.5), hour(26), None), (5, 1, hour(30), None, None)]
+    readings = readings_frame(spark, [reading(1, 0), reading(1, 30)])
+    explained = outages.match_outages_to_work(readings, frame(spark, spans, SCHEMAS["work_orders"]))
+    assert values(explained, "missing_hours", "covered_hours", "order_count", "first_work_order_id") == [(29, 4, 2, 7)]
+
+
+def test_silent_and_unregistered_turbines_show_in_service_completeness(spark):
+    readings = readings_frame(spark, [reading(1, 0), reading(1, 0), reading(1, 1.5), reading(3, 3)])
+    found = outages.completeness_in_service(readings, register(spark, 0, 500))
+    expected = [("reporting", 4, 1, 0), ("silent", 4, 0, 0), ("unregistered", 0, 0, 1)]
+    assert values(found, "status", "expected_hours", "observed_hours", "unexpected_hours") == expected
