@@ -77,7 +77,7 @@ def stale_days(
     gained slots, if a fence has passed one of its values, or if a value that it borrows has changed.
     """
     day, dates = [*spec.entity, spec.period], (calendar_date(time.date()) for time in (grid.start, grid.end))
-    touched = arrived.groupBy(*day).agg(*named(_touched="count(*) > 0", **_edges(spec, "new_")))
+    touched = arrived.groupBy(*day).agg(*named(_touched="count(*) > 0", **_edges(spec, "new_"))).repartition(*spec.entity)
     days = (
         roster.selectExpr("*", f"explode(sequence({', '.join(dates)})) AS {quoted(spec.period)}")
         .join(digests, day, "left")

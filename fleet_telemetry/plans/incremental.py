@@ -6,13 +6,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.operators.changes import changed_dates
-from fleet_telemetry.operators.joins import join_lookup
+from fleet_telemetry.operators.joins import join_sparse
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
 from fleet_telemetry.plans.ledger import Revision, revising
 from fleet_telemetry.sources.dataset import load_readings
 from fleet_telemetry.sources.loads import split_at
 from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
-from fleet_telemetry.sources.warehouse import Warehouse, on_dates
+from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, needs_regrouping, on_dates
 from fleet_telemetry.turbines import (
     CLEANED_TABLE,
     DAILY_MEAN,
@@ -114,14 +114,15 @@ def _store_changed_dates(
     """Store ``rows``, all the rows of ``dates`` (by default of the table), where they differ; return those dates."""
     stored = warehouse.resume(table, rows, "event_date")
     if not warehouse.dates(table):
-        warehouse.append(table, rows, "event_date")
+        warehouse.append(table, rows, "event_date", needs_regrouping(dates or distinct_dates(rows, "event_date")))
         return warehouse.dates(table)
     rows = materialize(rows)
     if dates is not None:
         stored = on_dates(stored, "event_date", dates)
     changed = changed_dates(stored, rows, "event_date", decimals)
     if changed:
-        warehouse.overwrite(table, on_dates(rows, "event_date", changed), "event_date", changed)
+        regroup = needs_regrouping(changed)
+        warehouse.overwrite(table, on_dates(rows, "event_date", changed), "event_date", changed, regroup)
     return changed
 
 
@@ -131,8 +132,9 @@ def _store_days(warehouse: Warehouse, table: str, rows: DataFrame, revision: Rev
     They are written once, straight over the table: after a stop, the next run restores it from the history.
     """
     stored = on_dates(warehouse.resume(table, rows, "event_date"), "event_date", revision.dates)
-    replaced, kept = (join_lookup(stored, revision.days, DAY_KEY, how) for how in ("semi", "anti"))
+    replaced, kept = (join_sparse(stored, revision.days, DAY_KEY, how) for how in ("semi", "anti"))
     changed = changed_dates(replaced, rows, "event_date")
     if changed:
-        warehouse.overwrite(table, on_dates(rows.unionByName(kept), "event_date", changed), "event_date")
+        whole_dates = on_dates(rows.unionByName(kept), "event_date", changed)
+        warehouse.overwrite(table, whole_dates, "event_date", regroup=needs_regrouping(changed))
     return changed

@@ -3,30 +3,35 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleet_telemetry.operators.cleaning import clean_with_workings, published_columns
+from fleet_telemetry.operators.cleaning import clean_with_workings, materialize_cleaned, published_columns
 from fleet_telemetry.operators.grid import OFF_GRID, Grid, measure_grid
 from fleet_telemetry.operators.impute import assign_period
-from fleet_telemetry.operators.joins import join_lookup, set_aside_unrelated
+from fleet_telemetry.operators.joins import join_sparse, set_aside_unrelated
 from fleet_telemetry.operators.keys import dedupe, require_keys
 from fleet_telemetry.operators.revision import clean_days, digest_days, fence_columns, stale_days, tally, value_counts
-from fleet_telemetry.sources.scratch import materialize
-from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, on_dates
+from fleet_telemetry.settings import dense_rows, session_settings
+from fleet_telemetry.sources.scratch import materialize, materialize_bucketed
+from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, needs_regrouping, on_dates
 from fleet_telemetry.spec import SeriesSpec
 from fleet_telemetry.turbines import ARRIVAL_COLUMNS, DAY_KEY, spec_for
 
 _UNSETTLED = "{}"
+# Lets tables that are partitioned by turbine join on turbine and date as they lie.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 class Revision(NamedTuple):
-    """The freshly ``cleaned`` hours of some turbine-``days`` on ``dates``, or of all if those are ``None``.
+    """The freshly ``cleaned`` hours of some turbine-days on ``dates``, or of all if that is ``None``.
 
+    ``days`` lists those of them on dates that had been cleaned before, whose stored rows they replace.
     ``in_step`` says that the last run finished, with the same settings, so the stored tables agree with each other.
     """
 
@@ -52,22 +57,27 @@ def revising(
     warehouse.set_note(table, _UNSETTLED)
 
     in_step, revision = last_run.get("settings") == settings, None
-    if in_step and last_run["slots"]:
-        grid = Grid(datetime.fromisoformat(last_run["start"]), spec.step, last_run["slots"])
+    with dense_rows(warehouse.spark):
         spans = load.groupBy(spec.period).agg(F.min(spec.time), F.max(spec.time)).collect()
-        if all(first >= grid.start for _, first, _ in spans):
-            grid = grid.reaching(max((last for _, _, last in spans), default=grid.end))
-            revision = ledger.extend(on_dates(history, spec.period, [day for day, _, _ in spans]), load, grid)
-    if revision is None:
-        cleaned, grid = ledger.rebuild(load)
-        revision = Revision(cleaned, in_step)
-    yield revision
+        dates = [day for day, _, _ in spans]
+        if in_step and last_run["slots"]:
+            grid = Grid(datetime.fromisoformat(last_run["start"]), spec.step, last_run["slots"])
+            if all(first >= grid.start for _, first, _ in spans):
+                grid = grid.reaching(max((last for _, _, last in spans), default=grid.end))
+                revision = ledger.extend(history, load, dates, grid)
+        if revision is None:
+            cleaned, grid = ledger.rebuild(load, dates)
+            revision = Revision(cleaned, in_step)
+        yield revision
     warehouse.set_note(table, json.dumps({"start": str(grid.start), "slots": grid.slot_count, "settings": settings}))
 
 
 @dataclass(frozen=True)
 class _Ledger:
-    """The raw history by date, and two tables that it can always restore: value counts and digests of days."""
+    """The raw history by date, and two tables that it can always restore: value counts and digests of days.
+
+    The counts are bucketed by turbine, so a load shuffles only what it adds to them.
+    """
 
     warehouse: Warehouse
     history: str
@@ -81,40 +91,62 @@ class _Ledger:
     def digests(self) -> str:
         return f"{self.history}_day_digests"
 
-    def rebuild(self, load: DataFrame) -> tuple[DataFrame, Grid]:
+    def rebuild(self, load: DataFrame, load_dates: list[date]) -> tuple[DataFrame, Grid]:
         """Add a load and clean all history. Rows that a stopped run had already added count once."""
         warehouse, spec = self.warehouse, self.spec
-        warehouse.append(self.history, load, spec.period)
+        warehouse.append(self.history, load, spec.period, needs_regrouping(load_dates))
         history = warehouse.read(self.history).drop(spec.period)
         grid = measure_grid(history, spec)
-        cleaned = self._settle(clean_with_workings(history, spec, grid), load)
-        warehouse.replace(self.counts, value_counts(tally(cleaned, spec)))
-        warehouse.replace(self.digests, digest_days(cleaned, spec))
+        by_turbine = partial(materialize_bucketed, keys=spec.entity, database=warehouse.database)
+        store = materialize if grid.outgrows_task(warehouse.spark) else by_turbine
+        cleaned = materialize_cleaned(self._published(clean_with_workings(history, spec, grid), load), spec, store)
+        warehouse.replace(self.counts, value_counts(tally(cleaned, spec)), bucket_by=self._buckets(grid))
+        warehouse.replace(self.digests, digest_days(cleaned, spec), bucket_by=self._buckets(grid))
         return cleaned.drop(*fence_columns(spec)), grid
 
-    def extend(self, same_dates: DataFrame, load: DataFrame, grid: Grid) -> Revision:
-        """Add a load, given the history of its dates, and clean the days that it makes stale."""
+    def extend(self, history: DataFrame, load: DataFrame, load_dates: list[date], grid: Grid) -> Revision:
+        """Add a load to the history, and clean the days that it makes stale."""
         warehouse, spec = self.warehouse, self.spec
         on_grid = f"{grid.slot_of(spec.time)} != {OFF_GRID}"
-        known = materialize(set_aside_unrelated(same_dates, load, DAY_KEY)[0])
+        shared = set(load_dates).intersection(warehouse.dates(self.history))
+        same_dates, revisiting = (on_dates(rows, spec.period, shared) for rows in (history, load))
+        known = materialize(set_aside_unrelated(same_dates, revisiting, DAY_KEY)[0])
         before = dedupe(known.where(on_grid), spec)
-        arrived = materialize(dedupe(known.unionByName(load).where(on_grid), spec))
-        tallies = warehouse.read(self.counts).unionByName(tally(arrived, spec).union(tally(before, spec, -1)))
-        counts = warehouse.replace(self.counts, value_counts(tallies))
-        identity = [*spec.key, *spec.precedence] if spec.precedence else load.columns
-        warehouse.append(self.history, dedupe(load, spec).join(known, identity, "anti"), spec.period)
+        survivors = self._survivors(known, load)
+        arrived = survivors.where(on_grid).drop("is_new")
+        tallies = tally(arrived, spec).union(tally(before, spec, -1))
+        warehouse.append(self.counts, value_counts(tallies.repartition(*spec.entity)))
+        counts = warehouse.replace(self.counts, value_counts(warehouse.read(self.counts)), None, self._buckets(grid))
+        added = survivors.where("is_new").drop("is_new")
+        warehouse.append(self.history, added, spec.period, needs_regrouping(load_dates))
 
         digests = warehouse.read(self.digests)
-        roster = digests.select(*spec.entity).union(load.select(*spec.entity)).distinct()
-        days = materialize(stale_days(digests, roster, arrived, counts, spec, grid))
+        roster = digests.select(*spec.entity).union(survivors.select(*spec.entity)).distinct()
+        with session_settings(warehouse.spark, _JOIN_IN_PLACE):
+            days = materialize(stale_days(digests, roster, arrived, counts, spec, grid))
         dates = distinct_dates(days, spec.period)
-        rows = join_lookup(on_dates(warehouse.read(self.history), spec.period, dates), days, DAY_KEY, "semi")
-        cleaned = self._settle(clean_days(rows.drop(spec.period), days, spec, grid), load)
-        kept = join_lookup(digests, days, DAY_KEY, "anti")
+        known_dates = distinct_dates(on_dates(digests, spec.period, dates), spec.period)
+        revisited = materialize(on_dates(days, spec.period, known_dates).select(*DAY_KEY))
+        history = warehouse.read(self.history)
+        rows = on_dates(history, spec.period, set(dates).difference(known_dates)).unionByName(
+            join_sparse(on_dates(history, spec.period, known_dates), revisited, DAY_KEY, "semi")
+        )
+        cleaned = materialize_cleaned(self._published(clean_days(rows.drop(spec.period), days, spec, grid), load), spec)
+        kept = join_sparse(digests, revisited, DAY_KEY, "anti")
         warehouse.replace(self.digests, digest_days(cleaned, spec).unionByName(kept))
-        return Revision(cleaned.drop(*fence_columns(spec)), True, days, dates)
-
-    def _settle(self, workings: DataFrame, load: DataFrame) -> DataFrame:
-        """The published columns and the fences, computed once."""
-        published = published_columns(load.drop(*ARRIVAL_COLUMNS), self.spec)
-        return materialize(workings.select(*published, *fence_columns(self.spec)))
+        return Revision(cleaned.drop(*fence_columns(spec)), True, revisited, dates)
+
+    def _survivors(self, known: DataFrame, load: DataFrame) -> DataFrame:
+        """The surviving row of each key, and whether it ``is_new``. A stored row wins a tie."""
+        spec = self.spec
+        both = known.withColumn("is_new", F.lit(False)).unionByName(load.withColumn("is_new", F.lit(True)))
+        stored_first = replace(spec, precedence=(*spec.precedence, "is_new")) if spec.precedence else spec
+        return materialize(assign_period(dedupe(both.drop(spec.period), stored_first), spec))
+
+    def _buckets(self, grid: Grid) -> tuple[str, ...]:
+        """What to bucket by: nothing, if a turbine's history is so long that cleaning spreads it over tasks."""
+        return () if grid.outgrows_task(self.warehouse.spark) else self.spec.entity
+
+    def _published(self, workings: DataFrame, load: DataFrame) -> DataFrame:
+        """The published columns and the fences."""
+        return workings.select(*published_columns(load.drop(*ARRIVAL_COLUMNS), self.spec), *fence_columns(self.spec))

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleet_telemetry.functions.sql import quoted
+from fleet_telemetry.settings import shuffle_partitions
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -37,6 +40,20 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return stored
 
 
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str], database: str) -> DataFrame:
+    """Like ``materialize``, for rows that were just shuffled by ``keys``. Readers need not shuffle by those again.
+
+    Spark learns of buckets only from the catalog, so the scratch files are entered in ``database`` for a moment.
+    """
+    spark, table = rows.sparkSession, f"{quoted(database)}.scratch_{uuid.uuid4().hex}"
+    path = scratch_path(spark, "rows")
+    rows.write.bucketBy(shuffle_partitions(spark), *keys).saveAsTable(table, "parquet", path=path)
+    _made_in_block.get([]).append((spark, path))
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """At the end of a block or a decorated function, free the tables that ``materialize`` made in it.
