@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleet_telemetry.functions.sql import listed, named
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.joins import join_lookup
-from fleet_telemetry.operators.keys import require_keys
+from fleet_telemetry.operators.keys import reduce_groups, require_keys
+from fleet_telemetry.settings import dense_rows
 from fleet_telemetry.sources.csv_files import FIELDS, parse_lines
 from fleet_telemetry.sources.dataset import load, load_readings
 from fleet_telemetry.sources.lines import file_marks, first_halves, mark_data_lines
@@ -63,7 +64,8 @@ def upsert(warehouse: Warehouse, readings: DataFrame) -> None:
     changes = assign_period(require_keys(readings, READINGS), READINGS).selectExpr(
         *KEY, "event_date", *_VALUES, "ingested_at AS first_ingested_at", "ingest_seq AS first_ingest_seq"
     )
-    warehouse.merge(CURRENT_TABLE, changes, _latest_versions, "event_date", READINGS.entity)
+    with dense_rows(warehouse.spark):
+        warehouse.merge(CURRENT_TABLE, changes, _latest_versions, "event_date", READINGS.entity)
 
 
 def current_readings(warehouse: Warehouse) -> DataFrame:
@@ -84,8 +86,9 @@ def incremental_file_load(spark: SparkSession, data_dir: str, database: str | No
 def upsert_readings(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Merge the raw readings, one week of arrivals at a time, into a table of current readings."""
     warehouse = Warehouse(spark, database)
-    for weekly_load in split_by_week(load_readings(spark, data_dir), "ingested_at"):
-        upsert(warehouse, weekly_load)
+    with dense_rows(spark):
+        for weekly_load in split_by_week(load_readings(spark, data_dir), "ingested_at"):
+            upsert(warehouse, weekly_load)
     return current_readings(warehouse)
 
 
@@ -95,4 +98,5 @@ def _latest_versions(rows: DataFrame) -> DataFrame:
         first_ingested_at="min(first_ingested_at)",
         first_ingest_seq="min(first_ingest_seq)",
     )
-    return rows.groupBy(*KEY, "event_date").agg(*kept).select("*", "latest.*").select(*rows.columns)
+    latest = reduce_groups(rows, READINGS.entity, lambda some: some.groupBy(*KEY).agg(*kept))
+    return assign_period(latest, READINGS).select("*", "latest.*").select(*rows.columns)
