@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleet_telemetry.functions.numeric import denoise, finite, floor_div
+from fleet_telemetry.functions.numeric import denoise, finite
 from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.functions.time import (
     DAY,
@@ -16,9 +16,10 @@ from fleet_telemetry.functions.time import (
 )
 from fleet_telemetry.neighbours import RADIUS_M, neighbour_pairs
 from fleet_telemetry.operators.joins import join_lookup
-from fleet_telemetry.operators.keys import dedupe, require_keys
+from fleet_telemetry.operators.keys import dedupe, require_keys, split_crowded
 from fleet_telemetry.operators.runs import aggregate_runs
 from fleet_telemetry.operators.summary import by_measure
+from fleet_telemetry.settings import shuffle_partitions
 from fleet_telemetry.sources.dataset import load_readings
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.spec import Measure
@@ -40,8 +41,8 @@ _SHORTEST_VECTOR = 1e-6
 def measure_cadence(readings: DataFrame) -> DataFrame:
     """Per turbine, its distinct times and the smallest, median and largest gap between them in whole seconds.
 
-    No task sorts a busy logger's whole history. Times are reduced to one row per second, then to a histogram
-    of gaps per day, which has at most a few hundred rows; only these meet in a window per turbine.
+    No task sorts a busy logger's whole history. A crowded day is reduced to one row per second, and every day to
+    a histogram of gaps, which has at most a few hundred rows; only these meet in a window per turbine.
     """
     earlier_days = "PARTITION BY turbine_id ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     # Times that share a second with an earlier one make gaps of 0, which rank below all others. A turbine's very
@@ -172,7 +173,10 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_gap_histograms(readings: DataFrame) -> DataFrame:
-    """Per turbine, day and ``gap``, the seconds that follow such a gap; it is null for a day's first second."""
+    """Per turbine, day and ``gap``, the seconds that follow such a gap; it is null for a day's first second.
+
+    On a day that is not crowded, each distinct time counts as a second of its own.
+    """
     per_second = named(
         times="count(DISTINCT reading_time)", first_time="min(reading_time)", last_time="max(reading_time)"
     )
@@ -183,12 +187,15 @@ def _daily_gap_histograms(readings: DataFrame) -> DataFrame:
         first_time="min(first_time)",
         last_time="max(last_time)",
     )
+    times = require_keys(readings, READINGS).select(*KEY, *named(day=step_number("reading_time", DAY)))
+    crowded, others = split_crowded(times, ["turbine_id", "day"])
+    thinned = crowded.groupBy("turbine_id", "day", *named(second=step_number("reading_time", SECOND))).agg(*per_second)
     return (
-        require_keys(readings, READINGS)
-        .groupBy("turbine_id", *named(second=step_number("reading_time", SECOND)))
-        .agg(*per_second)
-        .withColumns(columns(day=floor_div("second", DAY // SECOND)))
-        .withColumns(columns(previous="lag(last_time) OVER (PARTITION BY turbine_id, day ORDER BY second)"))
+        others.selectExpr("turbine_id", "day", "1L AS times", "reading_time AS first_time", "reading_time AS last_time")
+        .unionByName(thinned.drop("second"))
+        .repartition(shuffle_partitions(readings.sparkSession), "turbine_id", "day")
+        .withColumns(columns(previous="lag(last_time) OVER (PARTITION BY turbine_id, day ORDER BY first_time)"))
+        .where("previous IS DISTINCT FROM first_time")
         .groupBy("turbine_id", "day", *named(gap=steps_between("previous", "first_time", SECOND)))
         .agg(*per_gap)
     )
