@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -10,7 +11,7 @@ from fleet_telemetry.functions.csv_fields import BYTE_ORDER_MARK, is_blank, pars
 from fleet_telemetry.functions.numeric import floor_div
 from fleet_telemetry.functions.sql import columns, named
 from fleet_telemetry.operators.joins import join_lookup
-from fleet_telemetry.settings import rows_per_task, shuffle_partitions
+from fleet_telemetry.settings import rows_per_task, session_settings, shuffle_partitions
 from fleet_telemetry.sources.scratch import materialize
 
 # The feed format: the header's names, and the column and type that each field binds to, by position.
@@ -23,6 +24,7 @@ FIELDS = {
     "power_output": "double",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LINES_PER_PART = 10_000
 _NAME_CHARS_PER_FOLDER = 200
 # The URI of a part of a restored file: the file's folder, the part's number and the file's encoded name.
@@ -50,7 +52,18 @@ def read_feeds(spark: SparkSession, path: str, with_path: bool = False) -> DataF
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """``parse_feed_lines`` of all files under a path or glob. Large files are read in blocks."""
-    return parse_feed_lines(spark.read.text(path, recursiveFileLookup=True).selectExpr(*_LINE_PLACE))
+    with listing_in_bulk(spark):
+        lines = spark.read.text(path, recursiveFileLookup=True)
+    return parse_feed_lines(lines.selectExpr(*_LINE_PLACE))
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, list folders in two tasks per core rather than in one task each.
+
+    What a task reports to the driver about itself is several times larger than the entry of a feed's file.
+    """
+    tasks = min(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get(_LISTING_TASKS)))
+    return session_settings(spark, {_LISTING_TASKS: tasks})
 
 
 def stream_feeds(spark: SparkSession, path: str) -> DataFrame:

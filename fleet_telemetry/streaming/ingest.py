@@ -12,7 +12,14 @@ from fleet_telemetry.operators.joins import join_lookup, set_aside_unrelated
 from fleet_telemetry.operators.keys import has_key, keep_first, require_keys
 from fleet_telemetry.operators.outliers import flag_outliers, mask_flagged
 from fleet_telemetry.plans.profile import turbine_fences
-from fleet_telemetry.sources.csv_files import FIELDS, parse_feed_lines, parse_lines, restore_files, stream_feeds
+from fleet_telemetry.sources.csv_files import (
+    FIELDS,
+    listing_in_bulk,
+    parse_feed_lines,
+    parse_lines,
+    restore_files,
+    stream_feeds,
+)
 from fleet_telemetry.sources.dataset import load
 from fleet_telemetry.sources.loads import split_by_hash
 from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, on_dates
@@ -82,10 +89,14 @@ def clean_by_fences(readings: DataFrame, fences: DataFrame) -> DataFrame:
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Land the data set's CSV files in two waves, ingest them as a stream, and return the raw table."""
-    target = StreamTarget.within(Warehouse(spark, database), start_ingest)
-    for wave, files in enumerate(split_by_hash(load(spark, data_dir, "csv_lines"), "source_file")):
-        landing = land(target, "feeds", wave, partial(restore_files, files))
-        start_ingest(stream_feeds(spark, landing), target).awaitTermination()
+    target, feeds = StreamTarget.within(Warehouse(spark, database), start_ingest), None
+    with listing_in_bulk(spark):
+        for wave, files in enumerate(split_by_hash(load(spark, data_dir, "csv_lines"), "source_file")):
+            landing = land(target, "feeds", wave, partial(restore_files, files))
+            if feeds is None:
+                # Defining a stream lists all of its files, so the later waves use the first one's definition.
+                feeds = stream_feeds(spark, landing)
+            start_ingest(feeds, target).awaitTermination()
     return target.warehouse.read(RAW_TABLE).drop("batch_id")
 
 
