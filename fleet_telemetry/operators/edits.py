@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, IntegralType
 
 from fleet_telemetry.functions.sql import columns, named, quoted, text_literal
-from fleet_telemetry.operators.joins import join_lookup
+from fleet_telemetry.operators.joins import join_sparse
 from fleet_telemetry.operators.keys import has_key
 from fleet_telemetry.spec import Measure, SeriesSpec
 
@@ -16,19 +16,19 @@ from fleet_telemetry.spec import Measure, SeriesSpec
 def delete_keys(rows: DataFrame, edits: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The rows whose key no deletion names. A null key matches nothing, so such rows stay."""
     deleted = edits.where(f"{has_key(spec)} AND edit_kind = 'delete'").select(*spec.key).distinct()
-    return join_lookup(rows, deleted, spec.key, "anti").select(*rows.columns)
+    return join_sparse(rows, deleted, spec.key, "anti").select(*rows.columns)
 
 
 def patch_values(rows: DataFrame, edits: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Set measures on every row with an edited key, and count the measures set in ``patched_measures``."""
-    matched = join_lookup(rows, net_edits(edits.where("edit_kind = 'set'"), spec), spec.key)
+    matched = join_sparse(rows, net_edits(edits.where("edit_kind = 'set'"), spec), spec.key)
     patched = " + ".join(f"int({_is_edited(measure)})" for measure in spec.measures)
     return overlay_edits(matched, spec).select(*rows.columns, *named(patched_measures=patched))
 
 
 def apply_edits(rows: DataFrame, edits: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Delete and patch in one join. A deleted key stays deleted, whatever other edits it has."""
-    matched = join_lookup(rows, net_edits(edits, spec), spec.key)
+    matched = join_sparse(rows, net_edits(edits, spec), spec.key)
     return overlay_edits(matched.where("is_deleted IS NOT TRUE"), spec).select(*rows.columns)
 
 

@@ -10,6 +10,7 @@ from fleet_telemetry.functions.sql import columns
 from fleet_telemetry.operators.edits import apply_edits, delete_keys, net_edits, overlay_edits, patch_values
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.plans.refresh import refresh_from_csv
+from fleet_telemetry.settings import dense_rows
 from fleet_telemetry.sources.csv_files import FIELDS, HEADER, export_csv, parse_lines, read_export, restore_files
 from fleet_telemetry.sources.dataset import load, load_readings
 from fleet_telemetry.sources.lines import mark_data_lines
@@ -30,10 +31,12 @@ def score_edited_copy(readings: DataFrame, edits: DataFrame, folder: str) -> Dat
 
     The files hold the feed's five fields, so they also load as an ordinary feed, and then the sequence number.
     """
+    spark = readings.sparkSession
     edited = apply_edits(readings, edits, READINGS).select(*FIELDS, "ingest_seq")
     as_feed = edited.toDF(*HEADER, "ingest_seq")
     export_csv(as_feed, folder)
-    return score_readings(materialize(read_export(readings.sparkSession, folder, as_feed.schema).toDF(*edited.columns)))
+    with dense_rows(spark):
+        return score_readings(materialize(read_export(spark, folder, as_feed.schema).toDF(*edited.columns)))
 
 
 def edit_lines(lines: DataFrame, edits: DataFrame) -> DataFrame:
