@@ -10,11 +10,11 @@ from fleet_telemetry.functions.sql import columns, double, listed, named
 from fleet_telemetry.functions.time import calendar_date
 from fleet_telemetry.operators.edits import net_edits, overlay_edits
 from fleet_telemetry.operators.impute import assign_period
-from fleet_telemetry.operators.joins import set_aside_unrelated
+from fleet_telemetry.operators.joins import join_sparse, set_aside_unrelated
 from fleet_telemetry.operators.keys import dedupe, has_key, keep_first, require_keys
 from fleet_telemetry.operators.outliers import in_range, plausible_value
 from fleet_telemetry.sources.scratch import materialize
-from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, on_dates
+from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, needs_regrouping, on_dates
 from fleet_telemetry.streaming.runner import StreamTarget, replay
 from fleet_telemetry.turbines import DAY_KEY, DIRECTION, KEY, LATE_AFTER, POWER, READINGS, SPEED, is_late
 
@@ -147,21 +147,24 @@ def start_editing(readings: DataFrame, edits: DataFrame, target: StreamTarget) -
         is_intact = warehouse.note(JOURNAL_TABLE) not in (None, str(batch_id))
         warehouse.set_note(JOURNAL_TABLE, str(batch_id))
         if is_intact:
-            touched, _ = set_aside_unrelated(journal, batch, DAY_KEY)
-            stored = on_dates(warehouse.read(EDITED_TABLE), "event_date", dates)
-            current = edited(touched).unionByName(set_aside_unrelated(stored, batch, DAY_KEY)[1])
+            shared = set(dates).intersection(warehouse.dates(EDITED_TABLE))
+            stored = on_dates(warehouse.read(EDITED_TABLE), "event_date", shared)
+            revisited = materialize(on_dates(batch, "event_date", shared).select(*DAY_KEY).distinct())
+            touched, _ = set_aside_unrelated(on_dates(journal, "event_date", shared), revisited, DAY_KEY)
+            stale = touched.unionByName(on_dates(journal, "event_date", set(dates) - shared))
+            current = edited(stale).unionByName(set_aside_unrelated(stored, revisited, DAY_KEY)[1])
         else:
             current = edited(journal)
-        warehouse.overwrite(EDITED_TABLE, current, "event_date", dates)
+        warehouse.overwrite(EDITED_TABLE, current, "event_date", dates, needs_regrouping(dates))
 
     def edited(journal: DataFrame) -> DataFrame:
-        kept = dedupe(journal.where("ingest_seq IS NOT NULL"), READINGS)
-        matched = kept.join(net_edits(journal.where("edit_id IS NOT NULL"), READINGS), KEY, "left")
+        changes = net_edits(journal.where("edit_id IS NOT NULL"), READINGS)
+        matched = join_sparse(journal.where("ingest_seq IS NOT NULL"), changes, KEY)
         edit_ids = listed(measure.column("edit_id") for measure in READINGS.measures)
-        current = overlay_edits(matched.where("is_deleted IS NOT TRUE"), READINGS).selectExpr(
-            *KEY, *_MEASURES, f"greatest({edit_ids}) AS last_edit_id", "event_date"
+        versions = overlay_edits(matched.where("is_deleted IS NOT TRUE"), READINGS).selectExpr(
+            *KEY, *_MEASURES, f"greatest({edit_ids}) AS last_edit_id", "ingest_seq"
         )
-        return materialize(current)
+        return materialize(assign_period(dedupe(versions, READINGS).drop("ingest_seq"), READINGS))
 
     both = readings.select(*KEY, "ingest_seq", *_MEASURES).unionByName(
         edits.select(*KEY, "edit_id", "edit_kind", "measure_name", "new_value"), allowMissingColumns=True
@@ -215,6 +218,6 @@ def _journal(warehouse: Warehouse, table: str, rows: DataFrame) -> tuple[DataFra
 
     A repeated batch is appended again, so whatever is derived from a journal must ignore repeated rows.
     """
-    warehouse.append(table, rows, "event_date")
     dates = distinct_dates(rows, "event_date")
+    warehouse.append(table, rows, "event_date", needs_regrouping(dates))
     return on_dates(warehouse.read(table), "event_date", dates), dates
