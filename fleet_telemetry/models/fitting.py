@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.sql import DataFrame
 
-from fleet_telemetry.functions.sql import columns, double, named, quoted
+from fleet_telemetry.functions.sql import columns, double, listed, named, quoted
 from fleet_telemetry.operators.impute import next_valid, previous_valid
 from fleet_telemetry.operators.quantiles import bounded_median
 
@@ -15,20 +15,28 @@ from fleet_telemetry.operators.quantiles import bounded_median
 SCORE_FROM = date(2024, 3, 25)
 
 
-def attach_curve(hours: DataFrame, x: str, y: str, bin_width: float, name: str, learn_from: str = "true") -> DataFrame:
+def attach_curve(
+    hours: DataFrame,
+    x: str,
+    y: str,
+    bin_width: float,
+    name: str,
+    learn_from: str = "true",
+    turbine: Sequence[str] = ("turbine_id",),
+) -> DataFrame:
     """Add the column ``name``: the value at ``x`` of the turbine's own curve of ``y`` over ``x``.
 
     Each bin of ``x`` gives a knot at the medians of its ``learn_from`` rows, so stops and faults in a minority of
     hours do not bend the curve. It runs straight from knot to knot, on to the edges of the outermost knots' bins,
     and flat from there. Without knots the value is null. Fitting and applying are windows within a turbine, and
-    add no shuffle to cleaned hours.
+    add no shuffle to hours that are partitioned by any of the ``turbine`` columns, as cleaned ones are.
     """
     width = double(bin_width)
     usable = f"({learn_from}) AND {x} IS NOT NULL AND {y} IS NOT NULL"
-    along_curve = f"PARTITION BY turbine_id ORDER BY _bin, {x}"
+    along_curve = f"PARTITION BY {listed(turbine)} ORDER BY _bin, {x}"
 
     def bin_median(value: str) -> str:
-        return f"{bounded_median(f'if({usable}, {value}, NULL)')} OVER (PARTITION BY turbine_id, _bin)"
+        return f"{bounded_median(f'if({usable}, {value}, NULL)')} OVER (PARTITION BY {listed(turbine)}, _bin)"
 
     segment_slope = "try_divide(_above.y - _below.y, _above.x - _below.x)"
     slope = f"coalesce({previous_valid(segment_slope, along_curve)}, {next_valid(segment_slope, along_curve)}, 0)"
@@ -42,7 +50,7 @@ def attach_curve(hours: DataFrame, x: str, y: str, bin_width: float, name: str,
     )
     return (
         hours.withColumns(columns(_bin=f"floor({x} / {width})"))
-        .sortWithinPartitions("turbine_id", "_bin", x)
+        .sortWithinPartitions(*turbine, "_bin", x)
         .withColumns(columns(_knot=knot))
         .withColumns(around)
         .withColumns(columns(**{name: f"if({x} IS NULL, NULL, {on_curve})"}))

@@ -5,15 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.kernels import weibull_parameters
+from fleet_telemetry.functions.numeric import ceil_div
 from fleet_telemetry.functions.sql import columns, listed, named
 from fleet_telemetry.models.fitting import attach_curve, fit_linear
 from fleet_telemetry.operators.joins import join_lookup
+from fleet_telemetry.settings import dense_rows
 from fleet_telemetry.sources.scratch import materialize
-from fleet_telemetry.turbines import HOURLY_ORDER, KEY, believed_values, load_cleaned, load_register, sites
+from fleet_telemetry.turbines import KEY, believed_values, load_cleaned, load_register, sites
 
 # Outside these shares of its peak, a turbine's power is flat and says little about the wind.
 _LOWEST_LOAD, _HIGHEST_LOAD = 0.01, 0.7
 _LOAD_BIN = 0.05
+# A site with more turbines than this is spread over several tasks.
+_TURBINES_PER_BLOCK = 256
 
 
 def fit_weibull(cleaned: DataFrame, min_values: int = 24) -> DataFrame:
@@ -53,12 +57,27 @@ def estimate_wind(cleaned: DataFrame, register: DataFrame, hold_out: str = "fals
     Four clues are blended: the rest of the site, the rest of the fleet, the adjacent hours, and the speed that
     the turbine's power implies. All are relative to the turbine's mean speed. A linear blend is learned for each
     combination of clues that can be at hand, from visible hours treated as if they were unknown.
+
+    The hours are brought together by site while they are still narrow, so a site's clue is a window. Only the sums of
+    the few sites that span several blocks, and those of the fleet, are joined back.
     """
-    clued = hours = materialize(_own_clues(cleaned, hold_out).join(sites(register), "turbine_id", "left"))
+    placed = sites(register)
+    sizes = placed.groupBy("site_id").agg(*named(blocks=ceil_div("count(*)", _TURBINES_PER_BLOCK)))
+    block = "hash(site_id, coalesce(pmod(xxhash64(turbine_id), blocks), turbine_id)) AS block"
+    by_site = believed_values(cleaned).join(join_lookup(placed, sizes, ["site_id"]), "turbine_id", "left")
+    own = _own_clues(by_site.selectExpr("*", block).repartition("block"), hold_out)
+
+    sums = {"group_sum": "sum(relative)", "group_size": "count(relative)"}
+    in_block = {name: f"{total} OVER (PARTITION BY block, site_id, reading_time)" for name, total in sums.items()}
     others_mean = "try_divide(group_sum - coalesce(relative, 0), group_size - int(relative IS NOT NULL))"
-    for clue, group in (("site", ["site_id", "reading_time"]), ("fleet", ["reading_time"])):
-        sums = hours.groupBy(*group).agg(*named(group_sum="sum(relative)", group_size="count(relative)"))
-        clued = join_lookup(clued, sums, group).selectExpr(*clued.columns, f"{others_mean} AS {clue}")
+    with dense_rows(cleaned.sparkSession):
+        hours = materialize(own.withColumns(columns(**in_block)).drop("block"))
+    large_sites = hours.where("blocks > 1").groupBy("site_id", "reading_time").agg(*named(**sums))
+    clued = hours.withColumns(columns(site=f"if(blocks = 1, {others_mean}, NULL)")).drop(*sums)
+    clued = join_lookup(clued, large_sites, ["site_id", "reading_time"])
+    clued = clued.withColumns(columns(site=f"coalesce(site, {others_mean})")).drop(*sums)
+    clued = join_lookup(clued, hours.groupBy("reading_time").agg(*named(**sums)), ["reading_time"])
+    clued = clued.withColumns(columns(fleet=others_mean))
 
     clues = ["site", "implied", "adjacent", "fleet"]
     at_hand = " + ".join(f"if({clue} IS NULL, 0, {2**place})" for place, clue in enumerate(clues))
@@ -79,25 +98,29 @@ def learned_wind_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_wind(load_cleaned(spark, data_dir), load_register(spark, data_dir), hold_out)
 
 
-def _own_clues(cleaned: DataFrame, hold_out: str) -> DataFrame:
+def _own_clues(believed: DataFrame, hold_out: str) -> DataFrame:
     """What a turbine's own visible data says about each of its hours, for turbines with a visible speed."""
-    turbine = "OVER (PARTITION BY turbine_id)"
+    turbine = "OVER (PARTITION BY block, turbine_id)"
+    in_order = "OVER (PARTITION BY block, turbine_id ORDER BY reading_time)"
+    hiding = columns(is_hidden=f"speed IS NOT NULL AND ({hold_out})", visible=f"if({hold_out}, NULL, speed)")
     hours = (
-        believed_values(cleaned)
-        .withColumns(columns(is_hidden=f"speed IS NOT NULL AND ({hold_out})", visible=f"if({hold_out}, NULL, speed)"))
+        believed.withColumns(hiding)
         .withColumns(columns(usual=f"avg(visible) {turbine}", load=f"try_divide(power, max(power) {turbine})"))
         .where("usual IS NOT NULL")
         .withColumns(columns(relative="try_divide(visible, usual)"))
         .withColumns(
             columns(
-                before=f"lag(relative) OVER ({HOURLY_ORDER})",
-                after=f"lead(relative) OVER ({HOURLY_ORDER})",
+                before=f"lag(relative) {in_order}",
+                after=f"lead(relative) {in_order}",
                 load=f"if(load BETWEEN {_LOWEST_LOAD} AND {_HIGHEST_LOAD}, load, NULL)",
             )
         )
     )
-    return attach_curve(hours, "load", "relative", _LOAD_BIN, "implied").selectExpr(
+    return attach_curve(hours, "load", "relative", _LOAD_BIN, "implied", turbine=("block", "turbine_id")).selectExpr(
         *KEY,
+        "site_id",
+        "blocks",
+        "block",
         "is_hidden",
         "visible IS NOT NULL AS is_visible",
         "if(is_hidden, speed, NULL) AS hidden_wind_speed",
