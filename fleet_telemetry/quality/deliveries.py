@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleet_telemetry.functions.sql import columns, listed, named
 from fleet_telemetry.functions.time import SECOND, steps_between
 from fleet_telemetry.operators.bitsets import pack_bits
-from fleet_telemetry.operators.joins import join_lookup
-from fleet_telemetry.operators.keys import dedupe, require_keys
+from fleet_telemetry.operators.joins import join_lookup, join_sparse
+from fleet_telemetry.operators.keys import dedupe, reduce_groups, require_keys
 from fleet_telemetry.operators.quantiles import exact_quantiles
+from fleet_telemetry.settings import dense_rows
 from fleet_telemetry.sources.dataset import load, load_readings
 from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
 from fleet_telemetry.sources.warehouse import Warehouse
@@ -31,10 +32,11 @@ def sort_out_conflicts(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     keyed = require_keys(readings, READINGS)
     variant, values = f"struct({listed(_MEASURES)})", f"struct({listed(keyed.drop(*KEY).columns)})"
     verdict = named(agrees=f"min({variant}) = max({variant})", first=f"min_by({values}, ingest_seq)")
-    verdicts = materialize(keyed.groupBy(*KEY).agg(*verdict))
-    warehouse.replace(AGREED_TABLE, verdicts.where("agrees").select(*KEY, "first.*"))
+    with dense_rows(warehouse.spark):
+        verdicts = materialize(reduce_groups(keyed, READINGS.entity, lambda some: some.groupBy(*KEY).agg(*verdict)))
+        warehouse.replace(AGREED_TABLE, verdicts.where("agrees").select(*KEY, "first.*"))
     variants = materialize(
-        join_lookup(keyed, verdicts.where("NOT agrees").select(*KEY), KEY, "semi")
+        join_sparse(keyed, verdicts.where("NOT agrees").select(*KEY), KEY, "semi")
         .groupBy(*KEY, *_MEASURES)
         .agg(*named(first_ingest_seq="min(ingest_seq)", send_count="count(DISTINCT ingest_seq)"))
     )
