@@ -69,4 +69,5 @@ def reduce_groups(rows: DataFrame, group: Sequence[str], reduce: Callable[[DataF
 
 def dedupe(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """One row per entity and time: the first by the spec's precedence. Rows without a key are dropped."""
-    return keep_first(require_keys(rows, spec), spec.key, precedence(rows, spec))
+    order = precedence(rows, spec)
+    return reduce_groups(require_keys(rows, spec), spec.entity, lambda some: keep_first(some, spec.key, order))
