@@ -1,7 +1,9 @@
 """What the text operators share: reading tables, per-text functions, bounded samples and safe joins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from pyspark.sql.types import DataType
 from fleet_telemetry.functions.sql import spare_name
 from fleet_telemetry.operators.joins import join_lookup
 
+_SLICE_BYTES = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One Parquet table of the corpus in ``data_dir``: ``documents``, ``labels`` or ``pages``."""
@@ -33,6 +37,34 @@ def per_text(function: Callable, returns: str, *texts: Column | str) -> Column:
     return F.arrow_udf(over_batch, spark_type)(*map(utf8, texts))
 
 
+def map_slices(function: Callable, sizes: pa.Array, *columns: pa.Array) -> Iterator:
+    """``function`` of each run of rows of ``columns`` whose ``sizes`` come to a few megabytes. No row is cut.
+
+    That bounds the working memory whatever the size of a batch, and what a run used is released after it.
+    """
+    run = np.cumsum(sizes.fill_null(0).to_numpy()) // _SLICE_BYTES
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(run)]):
+        result = function(*(column[start:stop] for column in columns))
+        _release_memory()
+        yield result
+
+
+def join_slices(results: Iterable[pa.Array]) -> pa.Array:
+    """The results of ``map_slices`` as one array, with the memory of the parts released."""
+    whole = pa.concat_arrays(list(results))
+    _release_memory()
+    return whole
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system, both Arrow's and that of Python and numpy.
+
+    Allocators keep it otherwise, and Spark reuses its Python workers, so one job's peak would be the next one's floor.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct``, computed once, as columns. They replace columns of the same names."""
     held = spare_name(rows, "fields")

@@ -10,12 +10,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.sql import spare_name
 from fleet_telemetry.llm.byte_gru import PAD, ByteGru, fit
-from fleet_telemetry.llm.common import bounded_sample, fold, per_text, read_table, uniform, utf8, with_fields
+from fleet_telemetry.llm.common import (
+    bounded_sample,
+    fold,
+    join_slices,
+    map_slices,
+    per_text,
+    read_table,
+    uniform,
+    utf8,
+    with_fields,
+)
 
 UNDETERMINED = "und"
 
@@ -40,7 +51,10 @@ class LanguageModel:
 
     def identify(self, batch: pa.Array) -> pa.Array:
         """Per text, the language with the highest mean probability over all its bytes, and that mean."""
-        texts = [text if self._can_judge(text) else b"" for text in batch.to_pylist()]
+        return join_slices(map_slices(self._identify_slice, pc.binary_length(batch), batch))
+
+    def _identify_slice(self, rows: pa.Array) -> pa.Array:
+        texts = [text if self._can_judge(text) else b"" for text in rows.to_pylist()]
         windows, owners = _windows(texts, self.window)
         totals = np.zeros((len(texts), 1 + len(self.languages)))
         for some, probabilities in self._probabilities(windows):

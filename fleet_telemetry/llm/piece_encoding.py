@@ -5,7 +5,7 @@ other words go through it beside that text's key and come back as one list, whic
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_telemetry.functions.sql import spare_name
-from fleet_telemetry.llm.common import read_table, utf8, with_fields
+from fleet_telemetry.llm.common import join_slices, map_slices, read_table, utf8, with_fields
 from fleet_telemetry.llm.piece_lattice import segment_words
 from fleet_telemetry.llm.piece_vocabulary import Vocabulary, load_vocabulary
 from fleet_telemetry.sources.scratch import freeing_shuffles, materialize, short_lived_scratch
 
 _IDS = pa.list_(pa.int32())
-_SLICE_BYTES = 4 * 2**20
 
 
 def encode_texts(
@@ -45,7 +44,7 @@ def encode_texts(
         .agg(F.collect_list(F.struct("word", "ids")).alias(rare))
     )
 
-    def assemble(texts: pa.Array, rare: pa.Array, lexicon: pa.Table) -> pa.Array:
+    def assemble(lexicon: pa.Table, texts: pa.Array, rare: pa.Array) -> pa.Array:
         words = vocabulary.words(texts)
         used = words.values.dictionary_encode()
         shared = lexicon.filter(pc.is_in(lexicon["word"], used.dictionary))
@@ -57,13 +56,15 @@ def encode_texts(
         per_word = known_ids.take(pc.index_in(used.dictionary, known)).take(used.indices)
         if per_word.null_count:
             raise RuntimeError("The texts changed while they were being encoded")
-        ids = pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+
+    def checked(lexicon: pa.Table, texts: pa.Array, rare: pa.Array) -> pa.Array:
+        ids = assemble(lexicon, texts, rare)
         return pa.StructArray.from_arrays([ids, pc.equal(vocabulary.decode(ids), texts)], ["ids", "round_trip"])
 
     @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
     def encode(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        lexicon, slices = pa.ipc.open_stream(common.value).read_all(), _slices(pc.binary_length(texts))
-        return pa.concat_arrays([assemble(texts[rows], rare[rows], lexicon) for rows in slices])
+        return join_slices(map_slices(partial(checked, _unpacked(common)), pc.binary_length(texts), texts, rare))
 
     return with_fields(keyed.join(rare_words, key, "left"), encode(utf8("text"), rare)).drop(key, rare)
 
@@ -90,14 +91,20 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int, long
     return spark.sparkContext.broadcast(packed.getvalue().to_pybytes()), sum(used for _, _, used in tiers)
 
 
+def _unpacked(common: Broadcast) -> pa.Table:
+    return pa.ipc.open_stream(common.value).read_all()
+
+
 def _count_words(texts: DataFrame, vocabulary: Vocabulary, longest_word: int) -> DataFrame:
     """Each distinct ``word`` and the number of its ``uses``, counted in each task before the shuffle."""
 
+    def count_slice(texts: pa.Array) -> pa.RecordBatch:
+        counted = vocabulary.words(texts).values.value_counts()
+        return pa.record_batch([counted.field(0).cast(pa.string()), counted.field(1)], ["word", "uses"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _slices(pc.binary_length(batch["text"])):
-                counted = vocabulary.words(batch["text"][rows]).values.value_counts()
-                yield pa.record_batch([counted.field(0).cast(pa.string()), counted.field(1)], ["word", "uses"])
+            yield from map_slices(count_slice, pc.binary_length(batch["text"]), batch["text"])
 
     counts = texts.select("text").mapInArrow(count, "word string, uses long").where(F.length("word") <= longest_word)
     return counts.groupBy("word").agg(F.sum("uses").alias("uses"))
@@ -106,27 +113,23 @@ def _count_words(texts: DataFrame, vocabulary: Vocabulary, longest_word: int) ->
 def _rare_words(texts: DataFrame, vocabulary: Vocabulary, common: Broadcast, longest_word: int) -> DataFrame:
     """``(key, word)`` for the words of each text that were not broadcast. The hot words are thus not among them."""
 
+    def pick_slice(known: pa.ChunkedArray, keys: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        words = vocabulary.words(texts)
+        used = words.values.dictionary_encode()
+        is_rare = np.ones(len(used.dictionary), bool)
+        is_rare[pc.index_in(known, used.dictionary).drop_null().to_numpy()] = False
+        places = np.flatnonzero(is_rare[used.indices.to_numpy()])
+        owners = keys.take(words.offsets.to_numpy().searchsorted(places, side="right") - 1)
+        return pa.record_batch([owners, words.values.take(places).cast(pa.string())], ["key", "word"])
+
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.ipc.open_stream(common.value).read_all()["word"]
+        unknown = partial(pick_slice, _unpacked(common)["word"])
         for batch in batches:
-            for rows in _slices(pc.binary_length(batch["text"])):
-                words = vocabulary.words(batch["text"][rows])
-                used = words.values.dictionary_encode()
-                is_rare = np.ones(len(used.dictionary), bool)
-                is_rare[pc.index_in(known, used.dictionary).drop_null().to_numpy()] = False
-                places = np.flatnonzero(is_rare[used.indices.to_numpy()])
-                keys = batch["key"][rows].take(words.offsets.to_numpy().searchsorted(places, side="right") - 1)
-                yield pa.record_batch([keys, words.values.take(places).cast(pa.string())], ["key", "word"])
+            yield from map_slices(unknown, pc.binary_length(batch["text"]), batch["key"], batch["text"])
 
     return texts.mapInArrow(pick, "key long, word string").where(F.length("word") <= longest_word)
 
 
-def _slices(sizes: pa.Array) -> list[slice]:
-    """Runs of rows of a few megabytes, which bounds the working memory whatever the size of a batch."""
-    run = np.cumsum(sizes.fill_null(0).to_numpy()) // _SLICE_BYTES
-    return [slice(*ends) for ends in pairwise([0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(run)])]
-
-
 def _concatenated(arrays: list[pa.Array], kind: pa.DataType) -> pa.Array:
     return pa.concat_arrays([array.cast(kind) for array in arrays])
 
@@ -140,7 +143,7 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        texts = (text for rows in _slices(ids.value_lengths()) for text in vocabulary.decode(ids[rows]).to_pylist())
+        texts = (text for some in map_slices(vocabulary.decode, ids.value_lengths(), ids) for text in some.to_pylist())
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     return decode(ids)
