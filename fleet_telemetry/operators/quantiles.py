Stop rereading loads and stored hours in incremental_refresh

Symptom: incremental_refresh read 35.1 million rows to absorb 1.09 million readings in three loads.
Evidence: Spark's event log shows each later load scanning its source four times, the stale dates' history twice and the cleaned table three times; its plan sorts the value counts four times.
Fix: Reuse what a load has already worked out: store the load and the stale days' rows once, take dates from the grid, compare only dates that may be unchanged, summarise only revised days and sort the counts once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4792 -> 4148 s, shuffle 4.41 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 17.77 -> 11.86 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 22378 -> 18518 s, shuffle 25.35 -> 24.59 GB, spill 2.66 -> 2.65 GB, read 110.73 -> 70.24 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 4840 -> 4156 s, shuffle 3.90 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 20.59 -> 13.30 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -85,19 +85,21 @@ def attach_quantiles(
 
 
 def attach_counted_quantiles(
-    counts: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]
+    counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, Mapping[str, float]], order: str
 ) -> DataFrame:
-    """Give every row its group's quantiles of ``column``, where each row stands for ``copies`` equal values."""
-    value, group = quoted(column), f"PARTITION BY {listed(keys)}"
-    copies = f"sum(if({value} IS NULL, 0, copies))"
-    ranked = counts.selectExpr(
-        "*", f"{copies} OVER ({group} ORDER BY {value}) AS _reached", f"{copies} OVER ({group}) AS _total"
-    )
-    picks = {
-        name: f"min(if(_reached >= {_rank('_total', share)}, {value}, NULL)) OVER ({group})"
-        for name, share in shares.items()
-    }
-    return ranked.select("*", *named(**picks)).drop("_reached", "_total")
+    """Give every row the quantiles of its group, where each row stands for ``copies`` equal values.
+
+    ``wanted`` maps each column to its ``{new column: share}``. Wherever such a column is not null it must equal
+    the column ``order``, so that one sort serves them all.
+    """
+    group, sums, picks = f"PARTITION BY {listed(keys)}", {}, {}
+    for number, (column, shares) in enumerate(wanted.items()):
+        value, reached, total = quoted(column), f"_reached_{number}", f"_total_{number}"
+        copies = f"sum(if({value} IS NULL, 0, copies))"
+        sums |= {reached: f"{copies} OVER ({group} ORDER BY {quoted(order)})", total: f"{copies} OVER ({group})"}
+        for name, share in shares.items():
+            picks[name] = f"min(if({reached} >= {_rank(total, share)}, {value}, NULL)) OVER ({group})"
+    return counts.select("*", *named(**sums)).select("*", *named(**picks)).drop(*sums)
 
 
 def _rank(count: str, share: float) -> str:

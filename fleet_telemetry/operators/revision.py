@@ -35,11 +35,12 @@ def value_counts(tallies: DataFrame) -> DataFrame:
 def limits(counts: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Each entity's exact fences and fallback medians, from its ``value_counts``."""
     fenced = replace(spec, measures=tuple(spec.fenced))
-    for m in fenced.measures:
-        counts = attach_counted_quantiles(counts, spec.entity, m.name, {m.column("q1"): 0.25, m.column("q3"): 0.75})
+    quartiles = {m.name: {m.column("q1"): 0.25, m.column("q3"): 0.75} for m in fenced.measures}
+    middles = {m.masked: {m.column("entity_median"): 0.5} for m in fenced.measures}
+    counts = counts.selectExpr("*", f"coalesce({listed(quartiles)}) AS _value")
+    counts = attach_counted_quantiles(counts, spec.entity, quartiles, "_value")
     counts = mask_flagged(flag_outliers(add_fences(counts, fenced), fenced), fenced)
-    for m in fenced.measures:
-        counts = attach_counted_quantiles(counts, spec.entity, m.masked, {m.column("entity_median"): 0.5})
+    counts = attach_counted_quantiles(counts, spec.entity, middles, "_value")
     medians = (m.column("entity_median") for m in fenced.measures)
     return counts.select(*spec.entity, *fence_columns(spec), *medians).distinct()
 
@@ -75,6 +76,7 @@ def stale_days(
 
     ``arrived`` holds all current readings of the days that a load touched. Besides those, a day is stale if it has
     gained slots, if a fence has passed one of its values, or if a value that it borrows has changed.
+    A day ``is_altered`` if its cleaned rows must differ. A touched one need not, as the load may only repeat it.
     """
     day, dates = [*spec.entity, spec.period], (calendar_date(time.date()) for time in (grid.start, grid.end))
     touched = arrived.groupBy(*day).agg(*named(_touched="count(*) > 0", **_edges(spec, "new_"))).repartition(*spec.entity)
@@ -92,7 +94,8 @@ def stale_days(
         days = days.selectExpr("*", f"{carried_in} AS {quoted(_last_resort(measure))}")
 
     first_slot, last_slot = grid.slots_on(quoted(spec.period))
-    reasons = ["_touched", f"slot_count IS DISTINCT FROM {last_slot} - {first_slot} + 1"]
+    grown = f"slot_count IS DISTINCT FROM {last_slot} - {first_slot} + 1"
+    reasons = ["_touched", grown]
     for measure in spec.measures:
         borrows, opening = _derived(measure, "borrows", "opening")
         reasons.append(f"({borrows} AND {opening} IS DISTINCT FROM {quoted(_last_resort(measure))})")
@@ -100,7 +103,8 @@ def stale_days(
         under, lowest, highest, over = _derived(measure, "under", "lowest", "highest", "over")
         lower, upper = _derived(measure, "lower_fence", "upper_fence")
         reasons += [f"{under} >= {lower}", f"{lowest} < {lower}", f"{highest} > {upper}", f"{over} <= {upper}"]
-    return days.where(" OR ".join(reasons)).select(*day, *fence_columns(spec), *map(_last_resort, spec.measures))
+    stale, altered = days.where(" OR ".join(reasons)), named(is_altered=f"_touched IS NULL OR {grown}")
+    return stale.select(*day, *fence_columns(spec), *map(_last_resort, spec.measures), *altered)
 
 
 def clean_days(rows: DataFrame, days: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFrame:

@@ -9,6 +9,7 @@ from fleet_telemetry.operators.changes import changed_dates
 from fleet_telemetry.operators.joins import join_sparse
 from fleet_telemetry.operators.peers import DEFAULT_THRESHOLD
 from fleet_telemetry.plans.ledger import Revision, revising
+from fleet_telemetry.settings import dense_rows
 from fleet_telemetry.sources.dataset import load_readings
 from fleet_telemetry.sources.loads import split_at
 from fleet_telemetry.sources.scratch import materialize, short_lived_scratch
@@ -28,14 +29,17 @@ from fleet_telemetry.turbines import (
 HISTORY_TABLE = "reading_history"
 
 
-def store_revision(warehouse: Warehouse, table: str, rows: DataFrame, revision: Revision) -> list[date]:
+def store_revision(
+    warehouse: Warehouse, table: str, rows: DataFrame, revision: Revision, differing: Sequence[date] = ()
+) -> list[date]:
     """Store a revision's ``rows`` on the dates where they differ, and return the dates to score again.
 
     Those are the changed dates, or all dates if the scores may be out of step with the table.
+    Dates that the caller knows to be ``differing`` need not be compared.
     """
     if revision.days is not None:
-        return _store_days(warehouse, table, rows, revision)
-    changed = _store_changed_dates(warehouse, table, rows)
+        return _store_days(warehouse, table, rows, revision, differing)
+    changed = _store_changed_dates(warehouse, table, rows, revision.dates, whole_table=True)
     return changed if revision.in_step else sorted({*changed, *warehouse.dates(table)})
 
 
@@ -48,16 +52,27 @@ def absorb_load(
 ) -> None:
     """Bring the cleaned and summary tables to what a full refresh of all loads so far would give.
 
-    Only dates whose rows come out different are written. That is decided against what is stored, so a run also
-    repairs whatever an interrupted one left out of step.
+    Only dates whose rows come out different are written. After a stop, that is decided against all that is stored,
+    so a run also repairs whatever an interrupted one left out of step.
     """
+    if warehouse.has(HISTORY_TABLE):
+        # Fitting a load into a history takes several passes over it, each of which would compute it afresh.
+        with dense_rows(warehouse.spark):
+            readings = materialize(readings)
     with revising(warehouse, HISTORY_TABLE, readings, threshold, iqr_multiplier) as revision:
-        stale_dates = store_revision(warehouse, CLEANED_TABLE, revision.cleaned, revision)
+        differing = [] if revision.altered is None else distinct_dates(revision.altered, "event_date")
+        stale_dates = store_revision(warehouse, CLEANED_TABLE, revision.cleaned, revision, differing)
         if revision.in_step and not stale_dates:
             return
         if not revision.in_step and warehouse.has(SUMMARY_TABLE):
             stale_dates = sorted({*stale_dates, *warehouse.dates(SUMMARY_TABLE)})
-        days = summarise_days(on_dates(warehouse.read(CLEANED_TABLE), "event_date", stale_dates))
+        days = summarise_days(revision.cleaned)
+        if revision.days is not None:
+            # The other turbine-days keep their stored figures and are only scored again.
+            stored = warehouse.read(SUMMARY_TABLE).select(*days.columns)
+            days = days.unionByName(join_sparse(stored, revision.days, DAY_KEY, "anti"))
+        # These rows lie by turbine, so each task would write a tiny file for every date.
+        days = on_dates(days, "event_date", stale_dates).hint("rebalance", "event_date")
         _store_changed_dates(warehouse, SUMMARY_TABLE, score_fleet(days, threshold), stale_dates, decimals=9)
 
 
@@ -109,15 +124,23 @@ def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_changed_dates(
-    warehouse: Warehouse, table: str, rows: DataFrame, dates: list[date] | None = None, decimals: int | None = None
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    dates: list[date],
+    whole_table: bool = False,
+    decimals: int | None = None,
 ) -> list[date]:
-    """Store ``rows``, all the rows of ``dates`` (by default of the table), where they differ; return those dates."""
+    """Store ``rows``, all the rows of ``dates``, where they differ; return those dates.
+
+    If they are the ``whole_table``, its other dates are dropped and count as changed.
+    """
     stored = warehouse.resume(table, rows, "event_date")
     if not warehouse.dates(table):
-        warehouse.append(table, rows, "event_date", needs_regrouping(dates or distinct_dates(rows, "event_date")))
+        warehouse.append(table, rows, "event_date", needs_regrouping(dates))
         return warehouse.dates(table)
     rows = materialize(rows)
-    if dates is not None:
+    if not whole_table:
         stored = on_dates(stored, "event_date", dates)
     changed = changed_dates(stored, rows, "event_date", decimals)
     if changed:
@@ -126,14 +149,18 @@ def _store_changed_dates(
     return changed
 
 
-def _store_days(warehouse: Warehouse, table: str, rows: DataFrame, revision: Revision) -> list[date]:
+def _store_days(
+    warehouse: Warehouse, table: str, rows: DataFrame, revision: Revision, differing: Sequence[date]
+) -> list[date]:
     """Swap in the rows of some turbine-days on the dates where they differ, and return those dates.
 
     They are written once, straight over the table: after a stop, the next run restores it from the history.
     """
     stored = on_dates(warehouse.resume(table, rows, "event_date"), "event_date", revision.dates)
     replaced, kept = (join_sparse(stored, revision.days, DAY_KEY, how) for how in ("semi", "anti"))
-    changed = changed_dates(replaced, rows, "event_date")
+    in_doubt = set(revision.dates).difference(differing)
+    before, after = (on_dates(side, "event_date", in_doubt) for side in (replaced, rows))
+    changed = sorted([*differing, *changed_dates(before, after, "event_date")])
     if changed:
         whole_dates = on_dates(rows.unionByName(kept), "event_date", changed)
         warehouse.overwrite(table, whole_dates, "event_date", regroup=needs_regrouping(changed))

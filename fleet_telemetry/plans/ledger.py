@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -29,16 +29,18 @@ _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 class Revision(NamedTuple):
-    """The freshly ``cleaned`` hours of some turbine-days on ``dates``, or of all if that is ``None``.
+    """The freshly ``cleaned`` hours of some turbine-days on ``dates``, or of all if ``days`` is ``None``.
 
     ``days`` lists those of them on dates that had been cleaned before, whose stored rows they replace.
+    ``altered`` lists those whose hours are known to have changed, without a look at the stored ones.
     ``in_step`` says that the last run finished, with the same settings, so the stored tables agree with each other.
     """
 
     cleaned: DataFrame
     in_step: bool
+    dates: list[date]
     days: DataFrame | None = None
-    dates: list[date] | None = None
+    altered: DataFrame | None = None
 
 
 @contextmanager
@@ -58,16 +60,15 @@ def revising(
 
     in_step, revision = last_run.get("settings") == settings, None
     with dense_rows(warehouse.spark):
-        spans = load.groupBy(spec.period).agg(F.min(spec.time), F.max(spec.time)).collect()
-        dates = [day for day, _, _ in spans]
         if in_step and last_run["slots"]:
-            grid = Grid(datetime.fromisoformat(last_run["start"]), spec.step, last_run["slots"])
-            if all(first >= grid.start for _, first, _ in spans):
-                grid = grid.reaching(max((last for _, _, last in spans), default=grid.end))
-                revision = ledger.extend(history, load, dates, grid)
+            spans = load.groupBy(spec.period).agg(F.min(spec.time), F.max(spec.time)).collect()
+            old_grid = Grid(datetime.fromisoformat(last_run["start"]), spec.step, last_run["slots"])
+            if all(first >= old_grid.start for _, first, _ in spans):
+                grid = old_grid.reaching(max((last for _, _, last in spans), default=old_grid.end))
+                revision = ledger.extend(history, load, [day for day, _, _ in spans], old_grid, grid)
         if revision is None:
-            cleaned, grid = ledger.rebuild(load, dates)
-            revision = Revision(cleaned, in_step)
+            cleaned, grid = ledger.rebuild(history, load)
+            revision = Revision(cleaned, in_step, _dates_of(grid))
         yield revision
     warehouse.set_note(table, json.dumps({"start": str(grid.start), "slots": grid.slot_count, "settings": settings}))
 
@@ -91,12 +92,12 @@ class _Ledger:
     def digests(self) -> str:
         return f"{self.history}_day_digests"
 
-    def rebuild(self, load: DataFrame, load_dates: list[date]) -> tuple[DataFrame, Grid]:
+    def rebuild(self, history: DataFrame, load: DataFrame) -> tuple[DataFrame, Grid]:
         """Add a load and clean all history. Rows that a stopped run had already added count once."""
         warehouse, spec = self.warehouse, self.spec
-        warehouse.append(self.history, load, spec.period, needs_regrouping(load_dates))
+        grid = measure_grid(history.unionByName(load), spec)
+        warehouse.append(self.history, load, spec.period, needs_regrouping(_dates_of(grid)))
         history = warehouse.read(self.history).drop(spec.period)
-        grid = measure_grid(history, spec)
         by_turbine = partial(materialize_bucketed, keys=spec.entity, database=warehouse.database)
         store = materialize if grid.outgrows_task(warehouse.spark) else by_turbine
         cleaned = materialize_cleaned(self._published(clean_with_workings(history, spec, grid), load), spec, store)
@@ -104,7 +105,9 @@ class _Ledger:
         warehouse.replace(self.digests, digest_days(cleaned, spec), bucket_by=self._buckets(grid))
         return cleaned.drop(*fence_columns(spec)), grid
 
-    def extend(self, history: DataFrame, load: DataFrame, load_dates: list[date], grid: Grid) -> Revision:
+    def extend(
+        self, history: DataFrame, load: DataFrame, load_dates: list[date], old_grid: Grid, grid: Grid
+    ) -> Revision:
         """Add a load to the history, and clean the days that it makes stale."""
         warehouse, spec = self.warehouse, self.spec
         on_grid = f"{grid.slot_of(spec.time)} != {OFF_GRID}"
@@ -125,16 +128,16 @@ class _Ledger:
         with session_settings(warehouse.spark, _JOIN_IN_PLACE):
             days = materialize(stale_days(digests, roster, arrived, counts, spec, grid))
         dates = distinct_dates(days, spec.period)
-        known_dates = distinct_dates(on_dates(digests, spec.period, dates), spec.period)
+        known_dates = [day for day in dates if day <= old_grid.end.date()]
         revisited = materialize(on_dates(days, spec.period, known_dates).select(*DAY_KEY))
         history = warehouse.read(self.history)
-        rows = on_dates(history, spec.period, set(dates).difference(known_dates)).unionByName(
-            join_sparse(on_dates(history, spec.period, known_dates), revisited, DAY_KEY, "semi")
-        )
+        # Cleaning passes over its rows more than once, and these few are picked from all the history of their dates.
+        recalled = materialize(join_sparse(on_dates(history, spec.period, known_dates), revisited, DAY_KEY, "semi"))
+        rows = on_dates(history, spec.period, set(dates).difference(known_dates)).unionByName(recalled)
         cleaned = materialize_cleaned(self._published(clean_days(rows.drop(spec.period), days, spec, grid), load), spec)
         kept = join_sparse(digests, revisited, DAY_KEY, "anti")
         warehouse.replace(self.digests, digest_days(cleaned, spec).unionByName(kept))
-        return Revision(cleaned.drop(*fence_columns(spec)), True, revisited, dates)
+        return Revision(cleaned.drop(*fence_columns(spec)), True, dates, revisited, days.where("is_altered"))
 
     def _survivors(self, known: DataFrame, load: DataFrame) -> DataFrame:
         """The surviving row of each key, and whether it ``is_new``. A stored row wins a tie."""
@@ -150,3 +153,9 @@ class _Ledger:
     def _published(self, workings: DataFrame, load: DataFrame) -> DataFrame:
         """The published columns and the fences."""
         return workings.select(*published_columns(load.drop(*ARRIVAL_COLUMNS), self.spec), *fence_columns(self.spec))
+
+
+def _dates_of(grid: Grid) -> list[date]:
+    """The dates from the grid's first slot to its last."""
+    first = grid.start.date()
+    return [first + timedelta(days=offset) for offset in range((grid.end.date() - first).days + 1)]

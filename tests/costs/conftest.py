@@ -1,11 +1,12 @@
-"""Watching the plans by which jobs write their tables."""
+"""Watching the plans by which jobs read and write their tables."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import physical_plan
+from tests.support import physical_plan, readings_frame
 
 
 @pytest.fixture
@@ -24,3 +25,28 @@ def plans(monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "insertInto", inserting)
     monkeypatch.setattr(DataFrameWriter, "parquet", writing)
     return recorded
+
+
+@pytest.fixture
+def scans(spark, plans, monkeypatch):
+    """Gives the number of scans of each table in the plans that were written or collected since the last call."""
+    frame_class = type(spark.range(0))
+    collect = frame_class.collect
+
+    def collecting(rows):
+        plans["collected"] += physical_plan(rows)
+        return collect(rows)
+
+    def since_last_call():
+        counted = Counter(re.findall(r"FileScan parquet spark_catalog\.\w+\.(\w+)", "".join(plans.values())))
+        plans.clear()
+        return counted
+
+    monkeypatch.setattr(frame_class, "collect", collecting)
+    return since_last_call
+
+
+@pytest.fixture
+def landed(spark, warehouse):
+    """Takes raw readings and gives them as the table ``landed``, whose scans can be counted."""
+    return lambda rows: warehouse.replace("landed", readings_frame(spark, rows))

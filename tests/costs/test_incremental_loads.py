@@ -1,9 +1,9 @@
-"""An incremental load shuffles what it brings, not what earlier loads stored."""
+"""An incremental load shuffles what it brings, not what earlier loads stored, and reads neither over and over."""
 
 from fleet_telemetry.operators.revision import limits
 from fleet_telemetry.plans.incremental import HISTORY_TABLE, absorb_load
-from fleet_telemetry.turbines import CLEANED_TABLE, READINGS
-from tests.support import physical_plan, reading, readings_frame
+from fleet_telemetry.turbines import CLEANED_TABLE, READINGS, SUMMARY_TABLE, clean_turbines, score_readings
+from tests.support import assert_same_rows, physical_plan, reading, readings_frame
 
 
 def test_stored_hours_and_value_counts_are_not_shuffled(spark, warehouse, plans):
@@ -12,3 +12,36 @@ def test_stored_hours_and_value_counts_are_not_shuffled(spark, warehouse, plans)
     assert warehouse.read(CLEANED_TABLE).count() == 62
     assert "Exchange hashpartitioning" not in plans[CLEANED_TABLE] + plans[HISTORY_TABLE]
     assert "Exchange" not in physical_plan(limits(warehouse.read(f"{HISTORY_TABLE}_value_counts"), READINGS))
+
+
+def test_a_later_load_and_the_stored_hours_that_it_moves_are_read_once(warehouse, landed, scans):
+    absorb_load(warehouse, landed([reading(1, at, power=9.0 if at == 23 else 2.0) for at in range(20, 25)]))
+    assert scans()[CLEANED_TABLE] == 0
+
+    absorb_load(warehouse, landed([reading(1, at, power=9.0) for at in (25, 26)]))
+    counted = scans()
+    assert counted["landed"] == counted[CLEANED_TABLE] == 1
+    assert counted[HISTORY_TABLE] == 2, "one scan for the readings that the load meets, one for the stale days"
+    assert physical_plan(limits(warehouse.read(f"{HISTORY_TABLE}_value_counts"), READINGS)).count("Sort [") == 1
+    assert warehouse.read(CLEANED_TABLE).where("power_output_outlier").isEmpty()
+
+
+def test_odd_loads_match_a_full_refresh_and_rewrite_no_date_that_stays_the_same(spark, warehouse):
+    def first_date_files():
+        paths = (path for table in (CLEANED_TABLE, SUMMARY_TABLE) for path in warehouse.read(table).inputFiles())
+        return {path for path in paths if "=2024-03-01" in path}
+
+    first = [reading(1, at, power=9.0, seq=at) for at in range(23, 28)]
+    first += [reading(2, 23, None, None, None, seq=1), reading(3, 24, seq=2)]
+    absorb_load(warehouse, readings_frame(spark, first))
+    untouched = first_date_files()
+
+    odd = [first[0], first[-2], reading(None, 3, seq=3), reading(4, None, seq=4), reading(3, 23.5, seq=5)]
+    odd += [reading(3, 30, power=float("nan"), seq=6)] * 2
+    for rows in (odd, []):
+        absorb_load(warehouse, readings_frame(spark, rows))
+
+    everything = readings_frame(spark, first + odd)
+    for table, expected in ((CLEANED_TABLE, clean_turbines(everything)), (SUMMARY_TABLE, score_readings(everything))):
+        assert_same_rows(warehouse.read(table).select(*expected.columns), expected)
+    assert first_date_files() == untouched != set()
