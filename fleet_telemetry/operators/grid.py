@@ -140,19 +140,24 @@ def restore_gaps(rows: DataFrame, spec: SeriesSpec, grid: Grid | None = None) ->
 
 
 def restore_days(
-    rows: DataFrame, days: DataFrame, spec: SeriesSpec, grid: Grid, together: Sequence[str] = ()
+    rows: DataFrame,
+    days: DataFrame,
+    spec: SeriesSpec,
+    grid: Grid,
+    together: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``restore_gaps``, for the listed entity-``days`` alone. Each slot keeps the columns of its day.
 
     A day's own row leads its readings through one shuffle, by entity and day or by those of them named ``together``.
-    Windows over these need no other.
+    Windows over these need no other. ``sizes`` is as for ``split_crowded``.
     """
     day, time, order = [*spec.entity, spec.period], quoted(spec.time), precedence(rows, spec)
     payload = [quoted(name) for name in rows.columns if name not in spec.key]
     slotted = require_keys(rows, spec).selectExpr(
         *map(quoted, spec.entity), f"date({time}) AS {quoted(spec.period)}", f"{grid.slot_of(time)} AS _own", *payload
     )
-    crowded, others = split_crowded(slotted.where(f"_own != {OFF_GRID}"), together or day)
+    crowded, others = split_crowded(slotted.where(f"_own != {OFF_GRID}"), together or day, sizes)
     in_day = f"OVER (PARTITION BY {listed(day)} ORDER BY {', '.join(['_own', *order])}"
     of_day = {name: f"first({quoted(name)}) {in_day} ROWS UNBOUNDED PRECEDING)" for name in days.drop(*day).columns}
     first_slot, last_slot = grid.slots_on(quoted(spec.period))

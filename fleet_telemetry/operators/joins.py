@@ -47,13 +47,16 @@ def join_by_date(rows: DataFrame, per_date: DataFrame, date: str) -> DataFrame:
     return rows.join(F.broadcast(per_date), date, "left")
 
 
-def set_aside_unrelated(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def set_aside_unrelated(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], keys_stored: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without shuffling them, into those that may share a key with ``changes`` and the rest.
 
     This spares a large table the shuffle when a small batch meets it. If the batch has too many keys to
     broadcast, some other keys count as related too: the same ones in every call.
+    ``keys_stored`` says that ``changes`` is read from a table with one row per key, so none has to be made.
     """
-    touched = materialize(changes.select(*keys).distinct())
+    touched = changes.select(*keys) if keys_stored else materialize(changes.select(*keys).distinct())
     if not _fits_broadcast(touched):
         return _sift(rows, touched, keys)
     related, unrelated = (rows.join(F.broadcast(touched), list(keys), how) for how in ("semi", "anti"))

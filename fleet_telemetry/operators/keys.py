@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from fleet_telemetry.functions.sql import listed, quoted, spare_name
+from fleet_telemetry.functions.sql import listed, named, quoted, spare_name
 from fleet_telemetry.functions.time import drop_zone
 from fleet_telemetry.settings import rows_per_task
 from fleet_telemetry.spec import SeriesSpec
@@ -45,29 +45,46 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
-def split_crowded(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def group_sizes(rows: DataFrame, group: Sequence[str], **extra: str) -> DataFrame:
+    """One row per group with its size, for ``split_crowded``. Any ``extra`` aggregates come from the same pass."""
+    return rows.groupBy(*map(quoted, group)).agg(*named(_row_count="count(*)", **extra))
+
+
+def unit_sizes(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Sizes for ``split_crowded`` that need no shuffle: each row stands for itself."""
+    return rows.selectExpr(*map(quoted, group), "1L AS _row_count")
+
+
+def split_crowded(rows: DataFrame, group: Sequence[str], sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without shuffling them, into groups that may fill over a tenth of a task and all others.
 
-    Groups are counted by hash bucket, which bounds what is broadcast.
+    Groups are counted by hash bucket, which bounds what is broadcast. That takes a pass over ``rows``, unless
+    ``sizes`` are given for all of them that can crowd a group. Sizes by only some of its columns will do.
     """
+    sizes = unit_sizes(rows, group) if sizes is None else sizes
+    group = [column for column in group if column in sizes.columns]
     bucket, name = F.expr(f"pmod(xxhash64({listed(group)}), {_GROUP_BUCKETS})"), spare_name(rows, "_bucket")
-    full = rows.groupBy(bucket.alias(name)).count().where(f"count * 10 > {rows_per_task(rows.sparkSession)}")
+    counted = sizes.groupBy(bucket.alias(name)).agg(*named(count="sum(_row_count)"))
+    full = counted.where(f"count * 10 > {rows_per_task(rows.sparkSession)}")
     buckets = F.broadcast(full.select(name))
     crowded, others = (rows.join(buckets, bucket == F.col(name), how) for how in ("semi", "anti"))
     return crowded, others
 
 
-def reduce_groups(rows: DataFrame, group: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduce_groups(
+    rows: DataFrame, group: Sequence[str], reduce: Callable[[DataFrame], DataFrame], sizes: DataFrame | None = None
+) -> DataFrame:
     """Apply ``reduce``, an aggregation or window whose keys include ``group`` and are nearly unique.
 
     Reducing such rows ahead of the shuffle saves little, and makes each task hold all that it reads. Only crowded
     groups go that way, spread by their whole keys. The others are shuffled as they are, each to one task.
+    ``sizes`` is as for ``split_crowded``.
     """
-    crowded, others = split_crowded(rows, group)
+    crowded, others = split_crowded(rows, group, sizes)
     return reduce(others.repartition(*map(quoted, group))).unionByName(reduce(crowded))
 
 
-def dedupe(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+def dedupe(rows: DataFrame, spec: SeriesSpec, sizes: DataFrame | None = None) -> DataFrame:
     """One row per entity and time: the first by the spec's precedence. Rows without a key are dropped."""
     order = precedence(rows, spec)
-    return reduce_groups(require_keys(rows, spec), spec.entity, lambda some: keep_first(some, spec.key, order))
+    return reduce_groups(require_keys(rows, spec), spec.entity, lambda some: keep_first(some, spec.key, order), sizes)

@@ -5,6 +5,7 @@ carried into it. Counts of each entity's values give the first two exactly, and
 tells whether their moving matters to it. Periods must be days, and the fenced measures the ones filled by medians.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -50,8 +51,11 @@ def fence_columns(spec: SeriesSpec) -> list[str]:
     return [measure.column(side) for measure in spec.fenced for side in ("lower_fence", "upper_fence")]
 
 
-def digest_days(cleaned: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Per cleaned entity-day: its values nearest to each fence on both sides, and what it takes from other days."""
+def digest_days(cleaned: DataFrame, spec: SeriesSpec, summarise: Callable[..., DataFrame]) -> DataFrame:
+    """Per cleaned entity-day: its values nearest to each fence on both sides, and what it takes from other days.
+
+    These are handed to ``summarise`` as extra aggregates, so one pass gives a day's digest and its summary.
+    """
     time, figures = quoted(spec.time), _edges(spec)
     for measure in spec.measures:
         masked = quoted(measure.masked)
@@ -66,7 +70,7 @@ def digest_days(cleaned: DataFrame, spec: SeriesSpec) -> DataFrame:
             measure.column("highest"): f"max({quoted(measure.masked)})",
             measure.column("over"): f"min({value}) FILTER (WHERE {value} > {upper})",
         }
-    return cleaned.groupBy(*spec.entity, spec.period).agg(*named(slot_count="count(*)", **figures))
+    return summarise(cleaned, slot_count="count(*)", **figures)
 
 
 def stale_days(
@@ -107,10 +111,12 @@ def stale_days(
     return stale.select(*day, *fence_columns(spec), *map(_last_resort, spec.measures), *altered)
 
 
-def clean_days(rows: DataFrame, days: DataFrame, spec: SeriesSpec, grid: Grid) -> DataFrame:
+def clean_days(
+    rows: DataFrame, days: DataFrame, spec: SeriesSpec, grid: Grid, sizes: DataFrame | None = None
+) -> DataFrame:
     """The cleaned slots of the ``stale_days``, from their raw ``rows``. No group is larger than one entity-day."""
     day = [*spec.entity, spec.period]
-    masked = mask_flagged(flag_outliers(restore_days(rows, days, spec, grid), spec), spec)
+    masked = mask_flagged(flag_outliers(restore_days(rows, days, spec, grid, sizes=sizes), spec), spec)
     medians = {quoted(m.masked): {m.column("period_median"): 0.5} for m in spec.filled_by("median")}
     in_day = f"PARTITION BY {listed(day)} ORDER BY {quoted(spec.time)}"
     carried = {m.column("previous"): previous_valid(quoted(m.masked), in_day) for m in spec.filled_by("carry")}

@@ -23,7 +23,6 @@ from fleet_telemetry.turbines import (
     is_late,
     score_fleet,
     score_readings,
-    summarise_days,
 )
 
 HISTORY_TABLE = "reading_history"
@@ -66,7 +65,7 @@ def absorb_load(
             return
         if not revision.in_step and warehouse.has(SUMMARY_TABLE):
             stale_dates = sorted({*stale_dates, *warehouse.dates(SUMMARY_TABLE)})
-        days = summarise_days(revision.cleaned)
+        days = revision.summary
         if revision.days is not None:
             # The other turbine-days keep their stored figures and are only scored again.
             stored = warehouse.read(SUMMARY_TABLE).select(*days.columns)

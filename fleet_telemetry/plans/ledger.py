@@ -15,13 +15,13 @@ from fleet_telemetry.operators.cleaning import clean_with_workings, materialize_
 from fleet_telemetry.operators.grid import OFF_GRID, Grid, measure_grid
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.joins import join_sparse, set_aside_unrelated
-from fleet_telemetry.operators.keys import dedupe, require_keys
+from fleet_telemetry.operators.keys import dedupe, group_sizes, require_keys, unit_sizes
 from fleet_telemetry.operators.revision import clean_days, digest_days, fence_columns, stale_days, tally, value_counts
 from fleet_telemetry.settings import dense_rows, session_settings
 from fleet_telemetry.sources.scratch import materialize, materialize_bucketed
 from fleet_telemetry.sources.warehouse import Warehouse, distinct_dates, needs_regrouping, on_dates
 from fleet_telemetry.spec import SeriesSpec
-from fleet_telemetry.turbines import ARRIVAL_COLUMNS, DAY_KEY, spec_for
+from fleet_telemetry.turbines import ARRIVAL_COLUMNS, DAY_KEY, spec_for, summarise_days
 
 _UNSETTLED = "{}"
 # Lets tables that are partitioned by turbine join on turbine and date as they lie.
@@ -31,18 +31,30 @@ _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 class Revision(NamedTuple):
     """The freshly ``cleaned`` hours of some turbine-days on ``dates``, or of all if ``days`` is ``None``.
 
+    ``summary`` has their unscored daily figures.
     ``days`` lists those of them on dates that had been cleaned before, whose stored rows they replace.
     ``altered`` lists those whose hours are known to have changed, without a look at the stored ones.
     ``in_step`` says that the last run finished, with the same settings, so the stored tables agree with each other.
     """
 
     cleaned: DataFrame
+    summary: DataFrame
     in_step: bool
     dates: list[date]
     days: DataFrame | None = None
     altered: DataFrame | None = None
 
 
+class _Load(NamedTuple):
+    """A load's ``rows``, and what one pass over them finds: the size of each turbine-day, the dates and the range."""
+
+    rows: DataFrame
+    sizes: DataFrame
+    dates: list[date]
+    first_time: datetime
+    last_time: datetime
+
+
 @contextmanager
 def revising(
     warehouse: Warehouse, table: str, readings: DataFrame, threshold: float, iqr_multiplier: float
@@ -61,14 +73,14 @@ def revising(
     in_step, revision = last_run.get("settings") == settings, None
     with dense_rows(warehouse.spark):
         if in_step and last_run["slots"]:
-            spans = load.groupBy(spec.period).agg(F.min(spec.time), F.max(spec.time)).collect()
+            measured = _measure_load(load, spec)
             old_grid = Grid(datetime.fromisoformat(last_run["start"]), spec.step, last_run["slots"])
-            if all(first >= old_grid.start for _, first, _ in spans):
-                grid = old_grid.reaching(max((last for _, _, last in spans), default=old_grid.end))
-                revision = ledger.extend(history, load, [day for day, _, _ in spans], old_grid, grid)
+            if measured.first_time >= old_grid.start:
+                grid = old_grid.reaching(measured.last_time)
+                revision = ledger.extend(history, measured, old_grid, grid)
         if revision is None:
-            cleaned, grid = ledger.rebuild(history, load)
-            revision = Revision(cleaned, in_step, _dates_of(grid))
+            cleaned, summary, grid = ledger.rebuild(history, load)
+            revision = Revision(cleaned, summary, in_step, _dates_of(grid))
         yield revision
     warehouse.set_note(table, json.dumps({"start": str(grid.start), "slots": grid.slot_count, "settings": settings}))
 
@@ -92,7 +104,7 @@ class _Ledger:
     def digests(self) -> str:
         return f"{self.history}_day_digests"
 
-    def rebuild(self, history: DataFrame, load: DataFrame) -> tuple[DataFrame, Grid]:
+    def rebuild(self, history: DataFrame, load: DataFrame) -> tuple[DataFrame, DataFrame, Grid]:
         """Add a load and clean all history. Rows that a stopped run had already added count once."""
         warehouse, spec = self.warehouse, self.spec
         grid = measure_grid(history.unionByName(load), spec)
@@ -102,18 +114,17 @@ class _Ledger:
         store = materialize if grid.outgrows_task(warehouse.spark) else by_turbine
         cleaned = materialize_cleaned(self._published(clean_with_workings(history, spec, grid), load), spec, store)
         warehouse.replace(self.counts, value_counts(tally(cleaned, spec)), bucket_by=self._buckets(grid))
-        warehouse.replace(self.digests, digest_days(cleaned, spec), bucket_by=self._buckets(grid))
-        return cleaned.drop(*fence_columns(spec)), grid
+        digests, summary = self._digest(cleaned)
+        warehouse.replace(self.digests, digests, bucket_by=self._buckets(grid))
+        return cleaned.drop(*fence_columns(spec)), summary, grid
 
-    def extend(
-        self, history: DataFrame, load: DataFrame, load_dates: list[date], old_grid: Grid, grid: Grid
-    ) -> Revision:
+    def extend(self, history: DataFrame, load: _Load, old_grid: Grid, grid: Grid) -> Revision:
         """Add a load to the history, and clean the days that it makes stale."""
         warehouse, spec = self.warehouse, self.spec
         on_grid = f"{grid.slot_of(spec.time)} != {OFF_GRID}"
-        shared = set(load_dates).intersection(warehouse.dates(self.history))
-        same_dates, revisiting = (on_dates(rows, spec.period, shared) for rows in (history, load))
-        known = materialize(set_aside_unrelated(same_dates, revisiting, DAY_KEY)[0])
+        shared = set(load.dates).intersection(warehouse.dates(self.history))
+        same_dates, revisiting = (on_dates(rows, spec.period, shared) for rows in (history, load.sizes))
+        known = materialize(set_aside_unrelated(same_dates, revisiting, DAY_KEY, keys_stored=True)[0])
         before = dedupe(known.where(on_grid), spec)
         survivors = self._survivors(known, load)
         arrived = survivors.where(on_grid).drop("is_new")
@@ -121,10 +132,10 @@ class _Ledger:
         warehouse.append(self.counts, value_counts(tallies.repartition(*spec.entity)))
         counts = warehouse.replace(self.counts, value_counts(warehouse.read(self.counts)), None, self._buckets(grid))
         added = survivors.where("is_new").drop("is_new")
-        warehouse.append(self.history, added, spec.period, needs_regrouping(load_dates))
+        warehouse.append(self.history, added, spec.period, needs_regrouping(load.dates))
 
         digests = warehouse.read(self.digests)
-        roster = digests.select(*spec.entity).union(survivors.select(*spec.entity)).distinct()
+        roster = digests.select(*spec.entity).union(load.sizes.select(*spec.entity)).distinct()
         with session_settings(warehouse.spark, _JOIN_IN_PLACE):
             days = materialize(stale_days(digests, roster, arrived, counts, spec, grid))
         dates = distinct_dates(days, spec.period)
@@ -134,17 +145,27 @@ class _Ledger:
         # Cleaning passes over its rows more than once, and these few are picked from all the history of their dates.
         recalled = materialize(join_sparse(on_dates(history, spec.period, known_dates), revisited, DAY_KEY, "semi"))
         rows = on_dates(history, spec.period, set(dates).difference(known_dates)).unionByName(recalled)
-        cleaned = materialize_cleaned(self._published(clean_days(rows.drop(spec.period), days, spec, grid), load), spec)
+        # New dates hold only survivors, one for a slot, so they crowd no day.
+        workings = clean_days(rows.drop(spec.period), days, spec, grid, unit_sizes(recalled.where(on_grid), DAY_KEY))
+        cleaned = materialize_cleaned(self._published(workings, load.rows), spec)
+        renewed, summary = self._digest(cleaned)
         kept = join_sparse(digests, revisited, DAY_KEY, "anti")
-        warehouse.replace(self.digests, digest_days(cleaned, spec).unionByName(kept))
-        return Revision(cleaned.drop(*fence_columns(spec)), True, dates, revisited, days.where("is_altered"))
+        warehouse.replace(self.digests, renewed.unionByName(kept))
+        return Revision(cleaned.drop(*fence_columns(spec)), summary, True, dates, revisited, days.where("is_altered"))
 
-    def _survivors(self, known: DataFrame, load: DataFrame) -> DataFrame:
+    def _survivors(self, known: DataFrame, load: _Load) -> DataFrame:
         """The surviving row of each key, and whether it ``is_new``. A stored row wins a tie."""
         spec = self.spec
-        both = known.withColumn("is_new", F.lit(False)).unionByName(load.withColumn("is_new", F.lit(True)))
+        both = known.withColumn("is_new", F.lit(False)).unionByName(load.rows.withColumn("is_new", F.lit(True)))
         stored_first = replace(spec, precedence=(*spec.precedence, "is_new")) if spec.precedence else spec
-        return materialize(assign_period(dedupe(both.drop(spec.period), stored_first), spec))
+        sizes = load.sizes.unionByName(unit_sizes(known, spec.entity), allowMissingColumns=True)
+        return materialize(assign_period(dedupe(both.drop(spec.period), stored_first, sizes), spec))
+
+    def _digest(self, cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The digests and the summary of cleaned turbine-days, from one pass over their hours."""
+        both = materialize(digest_days(cleaned, self.spec, summarise_days))
+        figures = summarise_days(cleaned).drop(*DAY_KEY).columns
+        return both.drop(*figures), both.select(*DAY_KEY, *figures)
 
     def _buckets(self, grid: Grid) -> tuple[str, ...]:
         """What to bucket by: nothing, if a turbine's history is so long that cleaning spreads it over tasks."""
@@ -155,6 +176,15 @@ class _Ledger:
         return workings.select(*published_columns(load.drop(*ARRIVAL_COLUMNS), self.spec), *fence_columns(self.spec))
 
 
+def _measure_load(rows: DataFrame, spec: SeriesSpec) -> _Load:
+    """Measure a load. The times of an empty one neither precede nor extend any grid."""
+    sizes = materialize(group_sizes(rows, DAY_KEY, first_time=f"min({spec.time})", last_time=f"max({spec.time})"))
+    spans = sizes.groupBy(spec.period).agg(F.min("first_time"), F.max("last_time")).collect()
+    first_time = min((first for _, first, _ in spans), default=datetime.max)
+    last_time = max((last for _, _, last in spans), default=datetime.min)
+    return _Load(rows, sizes, [day for day, _, _ in spans], first_time, last_time)
+
+
 def _dates_of(grid: Grid) -> list[date]:
     """The dates from the grid's first slot to its last."""
     first = grid.start.date()

@@ -18,16 +18,7 @@ from fleet_telemetry.plans.refresh import REPORT_COLUMNS
 from fleet_telemetry.sources.scratch import materialize
 from fleet_telemetry.sources.warehouse import Warehouse, on_dates
 from fleet_telemetry.streaming.runner import StreamTarget, replay
-from fleet_telemetry.turbines import (
-    DAILY_MEAN,
-    DAY_KEY,
-    DEFAULT_MULTIPLIER,
-    KEY,
-    POWER,
-    READINGS,
-    score_fleet,
-    summarise_days,
-)
+from fleet_telemetry.turbines import DAILY_MEAN, DAY_KEY, DEFAULT_MULTIPLIER, KEY, POWER, READINGS, score_fleet
 
 HISTORY_TABLE = "power_history"
 DAYS_TABLE = "daily_mean_power"
@@ -54,7 +45,7 @@ def update_anomaly_alerts(
     first ones, and one repeated afterwards finds nothing to log.
     """
     with revising(warehouse, HISTORY_TABLE, readings, threshold, iqr_multiplier) as revision:
-        days = summarise_days(revision.cleaned).select(*DAY_KEY, DAILY_MEAN, "completeness_pct")
+        days = revision.summary.select(*DAY_KEY, DAILY_MEAN, "completeness_pct")
         stale_dates = store_revision(warehouse, DAYS_TABLE, days, revision)
         if revision.in_step and not stale_dates:
             return

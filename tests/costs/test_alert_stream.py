@@ -1,9 +1,11 @@
-"""The alert stream adds a batch to its history without shuffling it again, and stores it tightly."""
+"""The alert stream adds a batch to its history without shuffling or reading it over and over, and packs it."""
 
+from fleet_telemetry.plans.refresh import REPORT_COLUMNS
 from fleet_telemetry.sources.warehouse import Warehouse
 from fleet_telemetry.streaming import alerts
 from fleet_telemetry.streaming.runner import replay
-from tests.support import reading, readings_frame, values
+from fleet_telemetry.turbines import score_readings
+from tests.support import assert_same_rows, reading, readings_frame, values
 
 
 def test_batches_land_packed_and_reach_the_history_without_a_shuffle(spark, tmp_path, plans):
@@ -13,3 +15,19 @@ def test_batches_land_packed_and_reach_the_history_without_a_shuffle(spark, tmp_
     assert values(warehouse.read(alerts.HISTORY_TABLE), "ingest_seq") == [1, 2]
     assert "Exchange" not in plans[alerts.HISTORY_TABLE]
     assert {path.suffixes[-2] for path in tmp_path.glob("database/*/wave_*/part-*")} == {".zstd"}
+
+
+def test_a_batch_is_measured_once_and_its_hours_are_summarised_once(spark, warehouse, landed, plans, scans):
+    fleet = [reading(turbine, 0, power=3.0 if turbine else 0.0, seq=10 + turbine) for turbine in range(8)]
+    alerts.update_anomaly_alerts(warehouse, readings_frame(spark, fleet), 0)
+    odd = [reading(0, 0, power=3.0, seq=1), reading(1, 0, power=0.0, seq=2), reading(8, 0, power=None, seq=3)] * 2
+    odd += [fleet[2], reading(None, 0, seq=4), reading(9, None, seq=5), reading(10, 0.5, seq=6)]
+    alerts.update_anomaly_alerts(warehouse, landed(odd), 1)
+
+    expected = score_readings(readings_frame(spark, fleet + odd)).where("is_anomaly").select(*REPORT_COLUMNS)
+    assert_same_rows(warehouse.read(alerts.OPEN_ALERTS_TABLE), expected)
+    logged = values(warehouse.read(alerts.ALERT_LOG_TABLE), "batch_id", "turbine_id", "action")
+    assert logged == [(0, 0, "raised"), (1, 0, "withdrawn"), (1, 1, "raised")]
+    assert values(warehouse.read(alerts.DAYS_TABLE), "turbine_id") == [*range(9), 10]
+    assert "Aggregate" not in plans[alerts.DAYS_TABLE]
+    assert scans()["landed"] == 3, "one scan measures the batch, one is for crowded turbines and one for the others"

@@ -2,7 +2,7 @@
 
 import re
 
-from fleet_telemetry.operators.keys import dedupe
+from fleet_telemetry.operators.keys import dedupe, group_sizes, split_crowded
 from fleet_telemetry.settings import ROWS_PER_TASK
 from fleet_telemetry.turbines import READINGS
 from tests.support import physical_plan, reading, readings_frame, settings, values
@@ -14,3 +14,12 @@ def test_quiet_turbines_reach_the_shuffle_unsorted(spark):
         survivors = dedupe(readings_frame(spark, rows), READINGS)
     assert re.search(r"Exchange .*REPARTITION_BY_COL.*\n.*LeftAnti", physical_plan(survivors))
     assert values(survivors, "ingest_seq") == [1, 10, 11]
+
+
+def test_sizes_counted_beforehand_find_the_same_crowded_turbines(spark):
+    rows = readings_frame(spark, [reading(1, at % 3) for at in range(6)] + [reading(2, 0)] * 5 + [reading(None, 0)])
+    for sizes in (None, group_sizes(rows, READINGS.key)):
+        with settings(spark, {ROWS_PER_TASK: 50}):
+            crowded, others = split_crowded(rows, READINGS.entity, sizes)
+        assert values(crowded, "turbine_id") == [1] * 6
+        assert values(others, "turbine_id") == [None] + [2] * 5
