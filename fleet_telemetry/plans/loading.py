@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleet_telemetry.functions.sql import listed, named
+from fleet_telemetry.functions.time import EPOCH, MICROSECOND, SECOND, instant, micros_between
 from fleet_telemetry.operators.impute import assign_period
 from fleet_telemetry.operators.joins import join_lookup
 from fleet_telemetry.operators.keys import reduce_groups, require_keys
@@ -92,11 +93,19 @@ def upsert_readings(spark: SparkSession, data_dir: str, database: str | None = N
     return current_readings(warehouse)
 
 
-def _latest_versions(rows: DataFrame) -> DataFrame:
+def _latest_versions(rows: DataFrame, load_sizes: DataFrame) -> DataFrame:
+    """One row per key, from the rows of a load and the stored ones that they may replace.
+
+    They are shuffled in lots: a turbine's readings with the same date and fraction of a second. A lot has at most
+    86,400 stored rows, however fast the turbine logs, so only the load can crowd it and the table is not counted.
+    """
     kept = named(
         latest=f"max_by(struct({listed(_VALUES)}), ingest_seq)",
         first_ingested_at="min(first_ingested_at)",
         first_ingest_seq="min(first_ingest_seq)",
     )
-    latest = reduce_groups(rows, READINGS.entity, lambda some: some.groupBy(*KEY).agg(*kept))
+    fraction = f"pmod({micros_between(instant(EPOCH), 'reading_time')}, {SECOND // MICROSECOND})"
+    in_lots = rows.selectExpr(f"hash(event_date, {fraction}) AS _lot", "*")
+    lot = [*READINGS.entity, "_lot"]
+    latest = reduce_groups(in_lots, lot, lambda some: some.groupBy(*KEY, "_lot").agg(*kept), load_sizes)
     return assign_period(latest, READINGS).select("*", "latest.*").select(*rows.columns)

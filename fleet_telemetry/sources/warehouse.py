@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleet_telemetry.functions.sql import listed, quoted, text_literal
 from fleet_telemetry.functions.time import calendar_date
 from fleet_telemetry.operators.joins import set_aside_unrelated
+from fleet_telemetry.operators.keys import group_sizes
 from fleet_telemetry.settings import shuffle_partitions
 from fleet_telemetry.sources.scratch import materialize, scratch_path
 
@@ -169,25 +170,27 @@ class Warehouse:
         self,
         table: str,
         changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
         partition_by: str,
         entity: Sequence[str],
     ) -> None:
         """Fold ``changes`` into a date-partitioned table, reading and writing only the dates they fall on.
 
         ``combine`` reduces an entity's stored and new rows of a date to one per key. If it ignores repeats, so
-        does the merge.
+        does the merge. It also gets the ``group_sizes`` of the changes by date and entity, so as not to count again.
         """
         stored = self.resume(table, changes, partition_by)
-        touched = distinct_dates(changes, partition_by)
+        keys = [partition_by, *entity]
+        sizes = materialize(group_sizes(changes, keys))
+        touched = distinct_dates(sizes, partition_by)
         regroup = needs_regrouping(touched)
         if shared := sorted(set(touched).intersection(self.dates(table))):
-            stored, revisiting = (on_dates(rows, partition_by, shared) for rows in (stored, changes))
-            related, unrelated = set_aside_unrelated(stored, revisiting, [partition_by, *entity])
-            merged = combine(related.unionByName(changes)).unionByName(unrelated)
+            stored, revisiting = (on_dates(rows, partition_by, shared) for rows in (stored, sizes))
+            related, unrelated = set_aside_unrelated(stored, revisiting, keys, keys_stored=True)
+            merged = combine(related.unionByName(changes), sizes).unionByName(unrelated)
             self.rewrite(table, merged, partition_by, regroup=regroup)
         elif touched:
-            self.overwrite(table, combine(changes), partition_by, regroup=regroup)
+            self.overwrite(table, combine(changes, sizes), partition_by, regroup=regroup)
 
     def create_batched(self, table: str, like: DataFrame, partition_by: str | None = None) -> None:
         """Create an empty table for ``append_batch``, unless it exists."""

@@ -112,7 +112,7 @@ def start_quality_monitor(
     counts = {"row_count": "count(*)", **{name: f"count_if(fault = '{name}')" for name in _FAULTS}}
     alert = columns(alert=f"({' + '.join(_FAULTS)}) * 100 > row_count * {double(max_faulty_pct)}")
 
-    def add_up(rows: DataFrame) -> DataFrame:
+    def add_up(rows: DataFrame, _: DataFrame) -> DataFrame:
         # Stored counts include a repeated batch's own, so they are the larger of the two.
         totals = {name: f"if(min(batch_id) = max(batch_id), max({name}), sum({name}))" for name in counts}
         return rows.groupBy(*window_key).agg(*named(**totals, batch_id="max(batch_id)")).withColumns(alert)

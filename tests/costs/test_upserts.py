@@ -1,7 +1,10 @@
 """A merge copies the other rows of its dates without shuffling them, unless that would scatter them."""
 
+import pytest
+
 from fleet_telemetry.plans import loading
-from tests.support import reading, readings_frame, values
+from fleet_telemetry.turbines import KEY
+from tests.support import TIGHT_LIMITS, hour, reading, readings_frame, settings, values
 
 
 def test_rewritten_dates_are_regrouped_only_if_they_are_many(spark, warehouse, plans):
@@ -12,3 +15,29 @@ def test_rewritten_dates_are_regrouped_only_if_they_are_many(spark, warehouse, p
 
     loading.upsert(warehouse, readings_frame(spark, [reading(3, 24 * day) for day in range(101)]))
     assert "REBALANCE" in plans[loading.CURRENT_TABLE]
+
+
+def test_a_load_is_counted_once_and_the_stored_rows_are_not(spark, warehouse, landed, scans):
+    loading.upsert(warehouse, readings_frame(spark, [reading(1, 0), reading(2, 0)]))
+    loading.upsert(warehouse, landed([reading(1, 0, seq=9)]))
+    # Each has a scan for crowded turbines and one for the others. The third counts the load, or copies stored rows.
+    counted = scans()
+    assert counted["landed"] == counted[loading.CURRENT_TABLE] == 3
+
+
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS], ids=["usual", "crowded"])
+def test_keyless_repeated_and_empty_loads_and_fractions_of_a_second(spark, warehouse, limits):
+    moment = 0.0001
+    first = [reading(1, 0, seq=5), reading(1, moment, seq=6), reading(2, 0, seq=7), reading(3, 0, seq=8)]
+    later = [reading(1, moment, power=None, seq=9), reading(1, 0, power=7.0, seq=1), reading(1, 24, seq=10), first[2]]
+    keyless = [reading(None, 0, seq=11), reading(1, None, seq=12)]
+    with settings(spark, limits):
+        for rows in ([], first * 2, later * 2 + keyless, keyless):
+            loading.upsert(warehouse, readings_frame(spark, rows))
+    assert values(loading.current_readings(warehouse), *KEY, "ingest_seq", "power_output", "was_resent") == [
+        (1, hour(0), 5, 2.0, True),
+        (1, hour(moment), 9, None, True),
+        (1, hour(24), 10, 2.0, False),
+        (2, hour(0), 7, 2.0, False),
+        (3, hour(0), 8, 2.0, False),
+    ]
